@@ -1,0 +1,39 @@
+"""Sources of streams: a folder in which files land, or a stored table played back for a backfill."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from scoreloom.functions.times import instant
+from scoreloom.sources.folders import Folder, NoteLog
+
+
+def landing_stream(folder: Folder, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that land anywhere below a folder, oldest first."""
+    reader = folder.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder.path)
+
+
+def replay(table: DataFrame, arrival: str, folder: Folder, batches: int) -> DataFrame:
+    """Every row of a table, unchanged, as a stream of about ``batches`` batches in order of arrival.
+
+    The rows are laid out in ``folder`` by period, without a shuffle. A restart finds them there.
+    """
+    layout, files = NoteLog(folder / "layout"), folder / "files"
+    if not layout.count():
+        shares = [step / batches for step in range(1, batches + 1)]
+        ends = table.agg(F.percentile_approx(arrival, shares)).first()[0] or []
+        period = sum((F.when(F.col(arrival) > instant(end), 1).otherwise(0) for end in ends[:-1]), F.lit(0))
+        paths = files.write(table.withColumn("period", F.format_string("p%04d", period)), "period").inputFiles()
+        # A file stream takes files in the order of their modification times.
+        for position, path in enumerate(sorted(paths), start=1):
+            file_system, file = Folder(folder.spark, path).hadoop()
+            file_system.setTimes(file, position * 1000, -1)
+        layout.append({"files_per_batch": max(1, math.ceil(len(paths) / batches))})
+    return landing_stream(files, table.schema, layout.last()["files_per_batch"])
