@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 
 def utc_now() -> datetime:
     """The current time in UTC, without a zone."""
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return to_utc(datetime.now(timezone.utc))
+
+
+def to_utc(moment: datetime) -> datetime:
+    """The time in UTC, without a zone. One that carries no zone is taken to be UTC already."""
+    return moment if moment.tzinfo is None else moment.astimezone(timezone.utc).replace(tzinfo=None)
 
 
 def instant(moment: datetime) -> Column:
-    """A constant time. One that carries a zone is converted to UTC."""
-    if moment.tzinfo is not None:
-        moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    """A constant time."""
+    return F.lit(to_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
 def within(time: str, start: datetime, end: datetime) -> Column:

@@ -66,6 +66,11 @@ class Workspace:
         if not deployment or deployment["model_version"] != version:
             self._deployments.append({"model_version": version, "switched_at": utc_now().isoformat()})
 
+    def deploy(self, version: int) -> None:
+        """Make a registered version the champion and let it serve."""
+        self.registry.move_alias(CHAMPION, version)
+        self.switch_serving(version)
+
     @contextmanager
     def exclusive(self, holder: str, take_over: bool = False) -> Iterator[None]:
         """Hold the workspace for one run. ``take_over`` claims it from a run that was killed."""

@@ -42,9 +42,10 @@ def gradient_boosting(
     return classification.GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=learning_rate, seed=seed)
 
 
-def default_candidates() -> dict[str, Estimator]:
-    """The models that compete in a retraining. The first listed wins a tie."""
-    return {RANDOM_FOREST: random_forest(), GRADIENT_BOOSTING: gradient_boosting()}
+def default_candidates(trees: int | None = None) -> dict[str, Estimator]:
+    """The models that compete in a retraining, optionally with another number of trees. The first wins a tie."""
+    size = {} if trees is None else {"trees": trees}
+    return {RANDOM_FOREST: random_forest(**size), GRADIENT_BOOSTING: gradient_boosting(**size)}
 
 
 @dataclass(frozen=True)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from scoreloom import loans
 from scoreloom.jobs.serve import RESPONSE, answer, answer_by_version, decode
-from scoreloom.models.registry import CHAMPION, Registry
+from scoreloom.jobs.workspace import Workspace
+from scoreloom.models.registry import CHAMPION, MissingModel, Registry
 from scoreloom.sources.appends import AppendOnlyTable
 from scoreloom.sources.folders import Folder
 from scoreloom.sources.snapshots import SnapshotTable
@@ -29,6 +31,19 @@ def score_stream(
     return run.for_each_batch(_first_arrivals(requests), respond)
 
 
+def serve_stream(requests: DataFrame, workspace: Workspace, responses: Folder, run: StreamRun) -> StreamingQuery:
+    """Answer each request once with the version that is deployed when its batch is processed."""
+    load = lru_cache(maxsize=1)(workspace.registry.load)
+
+    def respond(batch: DataFrame, batch_id: int) -> None:
+        version = workspace.serving_version()
+        if version is None:
+            raise MissingModel("no version is deployed")
+        append_responses(answer(batch, workspace.store.read(), load(version), version), responses, batch_id)
+
+    return run.for_each_batch(_first_arrivals(requests), respond)
+
+
 def score_stream_with_swaps(
     requests: DataFrame, store: Callable[[], DataFrame], registry: Registry, responses: Folder, run: StreamRun
 ) -> StreamingQuery:
