@@ -37,15 +37,22 @@ def decode_id(body: Column, key: str) -> Column:
 
     The verdict is the first that applies of ``bad_json``, ``not_object``, ``no_id`` (absent or null),
     ``bad_id`` (neither a whole 64-bit number nor a string of digits) and ``ok``. Of a repeated key the
-    last counts. The usual body, which holds nothing but the id, needs no JSON parser.
+    last counts. The usual body, a flat object of plain values, needs no JSON parser.
     """
-    bare = F.regexp_extract(body, rf'\A\{{"{re.escape(key)}": ?(0|[1-9]\d{{0,17}})\}}\z', 1)
-    return (
-        F.when(bare != "", _outcome("ok", bare.cast("long")))
-        .when(~is_json(body), _outcome("bad_json"))
+    parsed = (
+        F.when(~is_json(body), _outcome("bad_json"))
         .when(~body.rlike(r"\A\s*+\{"), _outcome("not_object"))
         .otherwise(bind(_text_of(body, key), lambda text: _judge(body, key, text)))
     )
+    plain_id = F.regexp_extract(body, _plain_object(key), 1)
+    return bind(plain_id, lambda digits: F.when(digits != "", _outcome("ok", digits)).otherwise(parsed))
+
+
+def _plain_object(key: str) -> str:
+    """A pattern for objects without nesting or escapes that hold the key once, with a short natural number."""
+    gap, text, name = r"[ \t\r\n]*+", r'"[^"\\\x00-\x1f]*+"', f'"{re.escape(key)}"'
+    other = rf"{gap}(?!{name}){text}{gap}:{gap}(?:{text}|true|false|null|0|[1-9]\d*+){gap}"
+    return rf"\A{gap}\{{(?:{other},)*+{gap}{name}{gap}:{gap}(0|[1-9]\d{{0,17}}){gap}(?:,{other})*+\}}{gap}\z"
 
 
 def _outcome(verdict: Column | str, entity: Column | None = None) -> Column:

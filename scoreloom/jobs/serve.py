@@ -11,6 +11,7 @@ from scoreloom.models.ensemble import TreeEnsemble
 from scoreloom.models.registry import CHAMPION, MAX_VERSIONS, Registry
 from scoreloom.models.scoring import decision, score_with_own_version
 from scoreloom.operators.cleaning import computed_once, drop_copies
+from scoreloom.operators.joins import lookup
 from scoreloom.operators.sizing import collect_at_most, reusable
 from scoreloom.operators.thresholds import drawn_approval, with_approve_chance
 from scoreloom.sources.folders import Folder
@@ -25,6 +26,8 @@ RESPONSE = record(
     model_version=STRING,
 )
 
+_VIEW = loans.LOAN_FEATURES
+
 
 def decode(requests: DataFrame) -> DataFrame:
     """Add each body's ``verdict``, and its ``applicant_id`` if that is ``ok``. Works on streams."""
@@ -37,21 +40,20 @@ def unique_requests(requests: DataFrame) -> DataFrame:
     return drop_copies(decode(requests).select("request_id", "requested_at", loans.APPLICANT), "request_id")
 
 
-def with_stored_inputs(requests: DataFrame, store: DataFrame, *extra: str) -> DataFrame:
-    """Add the model inputs, and any further features, that the online store holds for each request."""
-    return loans.LOAN_FEATURES.online_features(requests, store, [*loans.MODEL_INPUTS.columns, *extra])
-
-
 def answer(requests: DataFrame, store: DataFrame, model: TreeEnsemble, version: int) -> DataFrame:
-    """The response to each decoded request, from one version."""
-    scored = with_stored_inputs(requests, store).withColumn("probability", model.probability())
-    return _responses(scored, F.lit(version))
+    """The response to each decoded request, from one version.
+
+    Stored rows are scored before the join, so an applicant is scored once however often they ask, and only
+    a probability is shuffled.
+    """
+    scored = _VIEW.project(store).select(loans.APPLICANT, "annual_income", model.probability().alias("probability"))
+    return _responses(lookup(requests, scored, [loans.APPLICANT]), F.lit(version))
 
 
 def answer_by_version(requests: DataFrame, store: DataFrame, registry: Registry, version: str) -> DataFrame:
     """The response to each decoded request, from the version that it names in the given column."""
-    among = versions_named(requests, version)
-    scored = score_with_own_version(with_stored_inputs(requests, store), registry, version, among)
+    featured = _VIEW.online_features(requests, store, registry.inputs.columns)
+    scored = score_with_own_version(featured, registry, version, versions_named(requests, version))
     return _responses(scored, F.col(version))
 
 
@@ -59,10 +61,12 @@ def answer_mitigated(
     requests: DataFrame, store: DataFrame, model: TreeEnsemble, rules: DataFrame, seed: int
 ) -> DataFrame:
     """Decide the scorable requests by the fairness rule of the stored gender, with one draw per applicant."""
-    scorable = with_stored_inputs(requests, store, loans.SENSITIVE).where(model.inputs.scorable())
-    scored = scorable.select("request_id", loans.APPLICANT, loans.SENSITIVE, model.probability().alias("probability"))
-    chances = with_approve_chance(scored, rules, [loans.SENSITIVE], "probability").drop("has_rule")
-    return chances.withColumn("approved", drawn_approval(loans.APPLICANT, seed))
+    scorable = _VIEW.project(store).where(model.inputs.scorable())
+    scored = scorable.select(loans.APPLICANT, loans.SENSITIVE, model.probability().alias("probability"))
+    chances = with_approve_chance(scored, rules, [loans.SENSITIVE], "probability")
+    decided = lookup(requests.select("request_id", loans.APPLICANT), chances, [loans.APPLICANT])
+    answered = decided.dropna(subset=["has_rule"]).drop("has_rule")
+    return answered.withColumn("approved", drawn_approval(loans.APPLICANT, seed))
 
 
 def versions_named(rows: DataFrame, version: str) -> list[int]:

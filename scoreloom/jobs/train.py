@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
-from functools import reduce
 from typing import Any
 
 from pyspark.ml import Estimator
@@ -16,6 +15,7 @@ from scoreloom.jobs.journal import Cycle
 from scoreloom.models.fitting import FittedModel, default_candidates, fit_models, saved_ensemble
 from scoreloom.models.registry import CHAMPION
 from scoreloom.models.runs import Run
+from scoreloom.models.scoring import one_row_per_model
 from scoreloom.operators.evaluation import evaluate, mark_best
 from scoreloom.operators.sampling import stratified_split
 from scoreloom.operators.sizing import collect_at_most
@@ -88,11 +88,13 @@ def _fit_and_evaluate(
     rows = split(loans.trainable(applications), key)
     training, held_out = rows.where("NOT is_test"), rows.where("is_test")
     fitted = fit_models(training, key, loans.LABEL, loans.MODEL_INPUTS, candidates)
-    scored = [
-        model.score(held_out).select(F.lit(name).alias("candidate"), loans.LABEL, "probability")
-        for name, model in fitted.items()
+    saved = {name: save_model(model, models, name) for name, model in fitted.items()}
+    # Candidates are judged in the stored form in which they would serve.
+    scores = [
+        F.struct(F.lit(name).alias("candidate"), saved_ensemble(folder).probability().alias("probability"))
+        for name, folder in saved.items()
     ]
-    quality = evaluate(reduce(DataFrame.unionByName, scored), ["candidate"], "probability", loans.LABEL)
+    quality = evaluate(one_row_per_model(held_out, [loans.LABEL], scores), ["candidate"], "probability", loans.LABEL)
     # Without both labels among the held-out rows there is no AUC, and the first candidate is taken.
     ranked = mark_best(quality.withColumn("merit", F.expr("coalesce(roc_auc, 0)")), "candidate", "merit", list(fitted))
 
@@ -105,7 +107,7 @@ def _fit_and_evaluate(
             **{param.name: value for param, value in candidates[row.candidate].extractParamMap().items()},
             "feature_columns": list(loans.MODEL_INPUTS.columns),
             "training_rows": training_rows,
-            "model_path": save_model(fitted[row.candidate], models, row.candidate).uri(),
+            "model_path": saved[row.candidate].uri(),
         }
         sizes = {"training_rows": training_rows, "test_rows": result.pop("n_rows")}
         results.append({"is_champion": result.pop("is_best"), **result, **sizes, "params": params})

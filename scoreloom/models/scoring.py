@@ -27,6 +27,12 @@ def decision(probability: str) -> list[Column]:
     return [approves(probability).alias("approved"), reported.alias("approval_probability")]
 
 
+def one_row_per_model(rows: DataFrame, keep: Sequence[str], scores: Sequence[Column]) -> DataFrame:
+    """The ``keep`` columns once with the fields of each struct of scores, all computed in one pass."""
+    # Before a plain ``inline`` Spark tests that the array is not empty, and would score twice to do so.
+    return rows.select(*keep, F.array(*scores).alias("_scores")).select(*keep, F.inline_outer("_scores"))
+
+
 def score_with_each(
     rows: DataFrame,
     registry: Registry,
@@ -44,13 +50,13 @@ def score_with_each(
         return F.struct(label, *(score(model).alias(name) for name, score in scores.items()))
 
     passes = [
-        rows.select(*keep, F.array(*(scored_by(*entry) for entry in models.items())).alias("_scored"))
+        one_row_per_model(rows, keep, [scored_by(*entry) for entry in models.items()])
         for models in registry.load_in_passes()
     ]
     if not passes:
         nothing = ["CAST(NULL AS long) AS model_version", *(f"CAST(NULL AS double) AS {name}" for name in scores)]
         return rows.where("false").selectExpr(*keep, *nothing)
-    return reduce(DataFrame.unionByName, passes).select(*keep, F.inline("_scored"))
+    return reduce(DataFrame.unionByName, passes)
 
 
 def score_with_own_version(rows: DataFrame, registry: Registry, version: str, among: Collection[int]) -> DataFrame:

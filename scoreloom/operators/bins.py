@@ -10,17 +10,14 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.expressions import literal
 from scoreloom.operators.cleaning import finite_values
+from scoreloom.operators.distances import both_sides
 from scoreloom.operators.ranking import Ranking
 from scoreloom.operators.sizing import collect_at_most
 
 
 def shared_histograms(baseline: DataFrame, current: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
     """Both sides' counts and shares on equal bins from each column's ``lo`` to its ``hi``, empty bins included."""
-    values = (
-        finite_values(baseline, columns)
-        .withColumn("old", F.lit(True))
-        .unionByName(finite_values(current, columns).withColumn("old", F.lit(False)))
-    )
+    values = finite_values(both_sides(baseline, current, columns), columns, ["_old"]).withColumnRenamed("_old", "old")
     ends = collect_at_most(values.groupBy("column_name").agg(F.min("value"), F.max("value")), len(columns), "columns")
     span = _of_column({name: [low, high] for name, low, high in ends})
     bounds = {"lo": span[0], "hi": span[1]}

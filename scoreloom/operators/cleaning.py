@@ -43,8 +43,9 @@ def category_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]
 
 
 def _long(rows: DataFrame, columns: Sequence[str], keep: Sequence[str], data_type: str) -> DataFrame:
-    values = [F.expr(f"CAST(`{name}` AS {data_type}) AS `{name}`") for name in columns]
-    return rows.unpivot(list(keep), values, "column_name", "value")
+    # After ``unpivot``, Spark 4.1 generates code that does not compile once the name is used twice.
+    pairs = [part for name in columns for part in (F.lit(name), F.expr(f"CAST(`{name}` AS {data_type})"))]
+    return rows.select(*keep, F.stack(F.lit(len(columns)), *pairs).alias("column_name", "value"))
 
 
 def computed_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.expressions import literal
 from scoreloom.operators.cleaning import category_values, finite_values
-from scoreloom.operators.joins import as_of_join
-from scoreloom.operators.sizing import collect_at_most, reusable
+from scoreloom.operators.periods import against_baseline
+from scoreloom.operators.sizing import collect_at_most
 from scoreloom.operators.totals import running_totals, with_totals
+from scoreloom.sources.schemas import STRING, frame_of, record
 
 # Distances are measured in baseline standard deviations, but never in a smaller unit than this.
 MIN_DEVIATION = 0.001
@@ -44,13 +45,19 @@ _SHARE_STATISTICS = {
             abs({_P} - {_Q}), sqrt({_POOLED} * (1 - {_POOLED}) * (try_divide(1, b_total) + try_divide(1, c_total)))
         )), 0)""",
 }
-_GAP = "abs(try_divide(b_upto, b_total) - try_divide(c_upto, c_total))"
-_ORDER_STATISTICS = {"ks": f"max({_GAP})", "wasserstein": "greatest(0D, sum(area))"}
+# For numbers a row also has the gap between the distribution functions, and their area up to the next value.
+_ORDER_STATISTICS = {"ks": "max(gap)", "wasserstein": "greatest(0D, sum(area))"}
+
+
+def both_sides(baseline: DataFrame, current: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
+    """The columns of both tables in one, where ``_old`` marks the baseline's rows."""
+    old, new = baseline.select(*columns), current.select(*columns)
+    return old.withColumn("_old", F.lit(True)).unionByName(new.withColumn("_old", F.lit(False)))
 
 
 def compare_categories(baseline: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Compare the shares of each column's non-null values: one row per ``column_name``."""
-    counts = _side_counts(category_values(_both_sides(baseline, current, columns), columns, ["b", "c"]), columns, [])
+    counts = _side_counts(category_values(both_sides(baseline, current, columns), columns, ["_old"]), columns, [])
     counts = with_totals(counts, ["column_name"], {"b_total": F.sum("b"), "c_total": F.sum("c")})
     return counts.groupBy("column_name").agg(*_statistics(_SHARE_STATISTICS), F.count("value").alias("n_values"))
 
@@ -63,12 +70,13 @@ def compare_numbers(
     The rows also hold ``baseline_mean`` and ``current_mean``.
     """
     keys = [*by, "column_name"]
-    values = finite_values(_both_sides(baseline, current, [*by, *columns]), columns, [*by, "b", "c"])
+    values = finite_values(both_sides(baseline, current, [*by, *columns]), columns, [*by, "_old"])
     counts = _side_counts(values, columns, by).withColumn("mass", F.expr("coalesce(value * b, 0)"))
     steps = running_totals(counts, keys, "value", ["b", "c", "mass"])
     variance = "try_divide(sum(if(b > 0, b * pow(value - mass_total / b_total, 2), 0)), max(b_total))"
     return (
-        steps.withColumn("area", F.expr(f"{_GAP} * (next_value - value)"))
+        steps.withColumn("gap", F.expr("abs(try_divide(b_upto, b_total) - try_divide(c_upto, c_total))"))
+        .withColumn("area", F.expr("gap * (next_value - value)"))
         .groupBy(*keys)
         .agg(
             *_statistics(_SHARE_STATISTICS | _ORDER_STATISTICS),
@@ -86,31 +94,23 @@ def compare_periods(
     """Compare every period of the current rows with one baseline.
 
     Gives one row per period and ``column_name`` with finite values on both sides. The baseline is not
-    repeated for each period. Its distribution is built once and each current value looks up its place in
-    it, so the work grows with the sum of the two sides, whatever the number of periods.
+    repeated for each period, so the work grows with the sum of the two sides.
 
     With a ``resolution``, values are first moved to a grid of that spacing, in baseline deviations, which
     widens in proportion in the tails. Both sides then shrink to a few thousand counts before any shuffle,
     and the scaled Wasserstein distance is off by at most ``resolution * (1.42 + distance / 2)``.
     """
-    old, new = finite_values(baseline, columns), finite_values(current, columns, [period])
+    old, new = finite_values(baseline, columns), finite_values(current.dropna(subset=[period]), columns, [period])
     moments = _moments(old, len(columns))
     value = F.col("value") if resolution is None else _snapped(moments, resolution)
-    # Sums are taken around the mean, so that their differences keep their digits.
-    centred = F.col("value") - moments["mean"]
-
-    old = old.groupBy("column_name", value.alias("value")).agg(F.count("*").alias("b"), F.lit(1).alias("one"))
-    old = old.withColumn("level", centred).withColumn("mass", F.expr("level * b"))
-    curve = reusable(running_totals(old, ["column_name"], "value", ["b", "mass", "one"]))
-    new = new.where(moments.isNotNull()).groupBy(period, "column_name", value.alias("value"))
-    steps = running_totals(new.agg(F.count("*").alias("c")), [period, "column_name"], "value", ["c"])
-
+    values = new.where(moments.isNotNull()).unionByName(old, allowMissingColumns=True)
+    counts = values.groupBy("column_name", period, value.alias("value")).agg(F.count("*").alias("n"))
     return (
-        _with_areas(reusable(steps.drop("next_value").withColumn("level", centred)), curve, period)
+        against_baseline(counts, period)
         .groupBy(period, "column_name")
         .agg(
             *_statistics(_SHARE_STATISTICS | _ORDER_STATISTICS),
-            F.expr("max(one_total) + count_if(b = 0 AND c > 0) AS n_values"),
+            F.expr("sum(baseline_values) + count_if(b = 0 AND c > 0) AS n_values"),
         )
         .withColumn("baseline_std", moments["std"])
     )
@@ -121,47 +121,6 @@ def scaled_wasserstein() -> Column:
     return F.col("wasserstein") / F.greatest("baseline_std", F.lit(MIN_DEVIATION))
 
 
-def _with_areas(steps: DataFrame, curve: DataFrame, period: str) -> DataFrame:
-    """Two rows per current value, for the foot and the top of its step, whose ``area`` adds up to the distance.
-
-    Seen from the axis of shares, a value v that holds the shares from u0 to u1 adds the integral of
-    |v - Q(u)| over them, Q being the baseline's quantile function. v - Q(u) changes sign only at F(v), the
-    baseline's share at or below v, so that integral is S(u0) - S(u1), where S(u) is the integral from u to
-    F(v). The running ``mass`` of the baseline integrates Q, and one lookup each finds it at F(v) and at u.
-    """
-    by_value = curve.selectExpr("column_name", "value AS found", "b AS b_found", "b_upto AS b_below", "mass_upto")
-    ends = (
-        as_of_join(steps, by_value, "column_name", "value", "found")
-        .fillna(0, ["b_below", "mass_upto"])
-        .withColumn("b_here", F.expr("if(found <=> value, b_found, 0)"))
-        .selectExpr(
-            f"`{period}`",
-            "column_name",
-            "level",
-            "c_total",
-            "b_below",
-            "mass_upto",
-            """inline(array(
-                struct(1 AS sign, 0L AS b, 0L AS c, b_below - b_here AS b_upto, c_upto - c AS c_upto),
-                struct(-1 AS sign, b_here AS b, c AS c, b_below AS b_upto, c_upto AS c_upto)))""",
-        )
-        .withColumn("share", F.expr("c_upto / c_total"))
-    )
-    by_share = curve.selectExpr(
-        "column_name",
-        "(b_upto - b) / b_total AS share_from",
-        "mass_upto - mass AS mass_from",
-        "level AS quantile",
-        "b_total",
-        "one_total",
-    )
-    span = "(b_below / b_total - share)"
-    under_quantiles = "((mass_upto - mass_from) / b_total - (share - share_from) * quantile)"
-    return as_of_join(reusable(ends), by_share, "column_name", "share", "share_from").withColumn(
-        "area", F.expr(f"sign * signum({span}) * (level * {span} - {under_quantiles})")
-    )
-
-
 def _moments(values: DataFrame, n_columns: int) -> Column:
     """The ``mean`` and ``std`` of the row's column, as constants; null for a column without values."""
     moments = values.groupBy("column_name").agg(F.avg("value"), F.stddev_pop("value"))
@@ -176,20 +135,14 @@ def _snapped(moments: Column, resolution: float) -> Column:
     return mean + unit * F.signum(deviations) * F.sinh(cell * resolution)
 
 
-def _both_sides(baseline: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
-    def side(rows: DataFrame, is_baseline: int) -> DataFrame:
-        return rows.select(*columns, F.lit(is_baseline).alias("b"), F.lit(1 - is_baseline).alias("c"))
-
-    return side(baseline, 1).unionByName(side(current, 0))
-
-
 def _side_counts(values: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Count each value on both sides. Without groups, a null of no weight keeps empty columns in sight."""
+    """Count each value on both sides. Without groups, a null of neither side keeps empty columns in sight."""
     if not by:
-        names = F.explode(literal(list(columns), "array<string>")).alias("column_name")
-        empty = values.sparkSession.range(0, 1, 1, 1).select(names, F.lit(0).alias("b"), F.lit(0).alias("c"))
-        values = values.unionByName(empty, allowMissingColumns=True)
-    return values.groupBy(*by, "column_name", "value").agg(F.sum("b").alias("b"), F.sum("c").alias("c"))
+        names = frame_of(values.sparkSession, [{"column_name": name} for name in columns], record(column_name=STRING))
+        values = values.unionByName(names, allowMissingColumns=True)
+    return values.groupBy(*by, "column_name", "value").agg(
+        F.expr("count_if(_old) AS b"), F.expr("count_if(NOT _old) AS c")
+    )
 
 
 def _statistics(formulas: dict[str, str]) -> list[Column]:

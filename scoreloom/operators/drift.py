@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.tails import chi_square_tail, kolmogorov_tail, normal_tail
-from scoreloom.operators.distances import compare_categories, compare_numbers, scaled_wasserstein
+from scoreloom.operators.distances import both_sides, compare_categories, compare_numbers, scaled_wasserstein
 
 
 @dataclass(frozen=True)
@@ -133,9 +133,6 @@ def proportion_tests(
 ) -> DataFrame:
     """The pooled two-proportion test of each yes-or-no ``trait``, ignoring rows where it is null."""
 
-    def side(rows: DataFrame, is_baseline: bool) -> DataFrame:
-        return rows.select(F.lit(is_baseline).alias("_old"), *(has.alias(name) for name, has in traits.items()))
-
     def shares(name: str) -> Column:
         has = f"CAST(`{name}` AS int)"
         return F.struct(
@@ -150,8 +147,7 @@ def proportion_tests(
     z = """CASE WHEN least(n_baseline, n_current) = 0 THEN NULL WHEN pooled IN (0, 1) THEN 0D
         ELSE (baseline_share - current_share) / sqrt(pooled * (1 - pooled) * (1 / n_baseline + 1 / n_current)) END"""
     return (
-        side(baseline, True)
-        .unionByName(side(current, False))
+        both_sides(baseline, current, [has.alias(name) for name, has in traits.items()])
         .agg(F.array(*map(shares, traits)).alias("traits"))
         .select(F.inline("traits"))
         .withColumn("z", F.expr(z))

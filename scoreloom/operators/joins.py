@@ -33,12 +33,12 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
         return rows.join(F.broadcast(table), key, "left").select(*columns)
 
     n_rows = rows.count()
+    rows = rows.withColumn("_hash", F.xxhash64(*(F.col(name).try_cast(table.schema[name].dataType) for name in key)))
+    table = table.withColumn("_hash", F.xxhash64(*key))
     if n_rows * _HASH_BYTES <= small_input_bytes(rows.sparkSession):
-        typed_key = [F.col(name).cast(table.schema[name].dataType) for name in key]
-        wanted = rows.select(F.xxhash64(*typed_key).alias("_wanted")).distinct()
-        table = table.join(F.broadcast(wanted), F.xxhash64(*key) == F.col("_wanted"), "left_semi")
-    if hot := hot_groups(rows, key, n_rows):
-        ways = F.when(in_groups(key, hot), max(hot.values())).otherwise(1)
+        table = table.join(F.broadcast(rows.select("_hash").distinct()), "_hash", "left_semi")
+    if hot := hot_groups(rows, ["_hash"], n_rows):
+        ways = F.when(in_groups(["_hash"], hot), max(hot.values())).otherwise(1)
         rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), ways).cast("int"))
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
         key = [*key, "_salt"]

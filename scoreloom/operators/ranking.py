@@ -52,7 +52,7 @@ class Ranking:
             self._slices.window.orderBy(*self._order).rowsBetween(Window.unboundedPreceding, 0)
         )
         found = (
-            rows.where(F.col(SLICE).isin({place[SLICE] for place in places}))
+            self._slices.only({place[SLICE] for place in places})
             .groupBy(*keys, *self._order)
             .count()
             .withColumn("_upto", upto)

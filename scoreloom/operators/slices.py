@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from scoreloom.operators.cleaning import computed_once
 from scoreloom.operators.sizing import is_small
 
 SLICE = "_slice"
@@ -51,9 +52,13 @@ class Slices:
         """One slice of one group."""
         return Window.partitionBy(*self.by, SLICE)
 
-    def summarize(self, *aggregates: Column) -> DataFrame:
-        """Aggregate each slice of the groups that were cut: at most ``2 * MAX_SLICES`` rows."""
-        return self.rows.where(in_groups(self.by, self.cut_groups)).groupBy(*self.by, SLICE).agg(*aggregates)
+    def only(self, numbers: Collection[int]) -> DataFrame:
+        """The rows of some of the slices."""
+        return computed_once(self.rows, [SLICE]).where(F.col(SLICE).isin(*numbers))
+
+    def summarize(self, *aggregates: Column, per: Sequence[str] = ()) -> DataFrame:
+        """Aggregate each slice of the groups that were cut: without ``per``, at most ``2 * MAX_SLICES`` rows."""
+        return self.rows.where(in_groups(self.by, self.cut_groups)).groupBy(*self.by, SLICE, *per).agg(*aggregates)
 
     def attach(self, rows: DataFrame, summary: DataFrame) -> DataFrame:
         """Broadcast a summary to the rows of its slices. Rows of uncut groups get nulls."""

@@ -128,7 +128,6 @@ def _trainable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_and_score(rows: DataFrame, estimator: Estimator, out: Folder, *keep: str) -> DataFrame:
-    model = train.fit_one(rows.where("NOT is_test"), KEY, estimator)
-    train.save_model(model, out / "models", "model")
-    prediction = approves("probability").cast("long").alias("prediction")
-    return model.score(rows).select(KEY, *keep, loans.LABEL, "is_test", "probability", prediction)
+    saved = train.save_model(train.fit_one(rows.where("NOT is_test"), KEY, estimator), out / "models", "model")
+    scored = rows.select(KEY, *keep, loans.LABEL, "is_test", saved_ensemble(saved).probability().alias("probability"))
+    return scored.withColumn("prediction", approves("probability").cast("long"))

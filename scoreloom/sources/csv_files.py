@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import operator
+import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scoreloom.functions.expressions import bind
 from scoreloom.functions.text import csv_fields, finite_number, whole_number
 from scoreloom.operators.cleaning import computed_once
 from scoreloom.sources.folders import Folder
@@ -20,6 +22,7 @@ MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null", "NULL", "None")
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _READERS = {BIGINT: whole_number, DOUBLE: finite_number, STRING: lambda text: text}
+_PLAIN = {BIGINT: r"-?\d{1,18}+", DOUBLE: r"-?\d{1,18}+(?:\.\d++)?+", STRING: r"\w++"}
 
 
 def write_csv(rows: DataFrame, folder: Folder) -> None:
@@ -37,7 +40,7 @@ def read_csv(folder: Folder, schema: StructType, missing: Sequence[str] = MISSIN
     reader = folder.spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
     texts = reader.csv(folder.path, as_text, columnNameOfCorruptRecord="_damaged")
     fields = F.when(F.col("_damaged").isNull(), F.array(*schema.names))
-    return _typed(texts.select(fields.alias("_fields")), schema, missing)
+    return _spread(texts.select(_typed_record(fields, schema, missing).alias("_record")))
 
 
 def infer_schema(folder: Folder, missing: Sequence[str] = MISSING_TOKENS) -> StructType:
@@ -57,25 +60,42 @@ def parse_lines(lines: DataFrame, line: str, schema: StructType, missing: Sequen
     """Add ``malformed`` and the fields of the schema, read from a column of CSV lines. Works on streams.
 
     A line is malformed if its quoting is broken, it has another number of fields, or a number field
-    holds other text. All its fields are null then.
+    holds other text. All its fields are null then. Spark's own parser, which is several times faster,
+    takes the lines that are too plain for it to misread.
     """
-    return _typed(lines.withColumn("_fields", csv_fields(F.col(line))), schema, missing)
+    text = F.col(line)
+    strictly = _typed_record(csv_fields(text), schema, missing)
+    quickly = F.when(text.rlike(_plain_line(schema, missing)), F.from_csv(text, schema.toDDL()))
+    return _spread(lines.withColumn("_record", quickly.otherwise(strictly)))
 
 
-def _typed(rows: DataFrame, schema: StructType, missing: Sequence[str]) -> DataFrame:
+def _plain_line(schema: StructType, missing: Sequence[str]) -> str:
+    """A pattern for lines whose fields are all present and simple, with or without quotes."""
+    fields = []
+    for field in schema:
+        plain = _PLAIN[field.dataType]
+        if lookalikes := [re.escape(token) for token in missing if re.fullmatch(plain, token)]:
+            plain = f'(?!(?:{"|".join(lookalikes)})(?![^",])){plain}'
+        fields.append(f'(?:{plain}|"{plain}")')
+    return rf"\A{','.join(fields)}\z"
+
+
+def _typed_record(fields: Column, schema: StructType, missing: Sequence[str]) -> Column:
+    """An array of texts as a struct of the schema; null if any of them does not fit."""
     if unreadable := [field.name for field in schema if field.dataType not in _READERS]:
         raise ValueError(f"CSV fields must be bigint, double or string, unlike {', '.join(unreadable)}")
-    kept = [name for name in rows.columns if name != "_fields"]
-    fields = F.col("_fields")
-    present = F.transform(fields, lambda text: F.when(~text.isin(*missing), text))
-    rows = rows.withColumn("_fields", F.when(F.array_size(fields) == len(schema), present))
-
-    texts = {name: fields[position] for position, name in enumerate(schema.names)}
-    values = {name: F.col(name) for name in schema.names}
-    rows = rows.withColumns({field.name: _READERS[field.dataType](texts[field.name]) for field in schema})
-    unread = [texts[name].isNotNull() & values[name].isNull() for name in schema.names]
-    rows = rows.select(*kept, reduce(operator.or_, unread, fields.isNull()).alias("malformed"), *schema.names)
-
-    sound = ~F.col("malformed")
-    rows = computed_once(rows, ["malformed", *schema.names])
-    return rows.withColumns({name: F.when(sound, value) for name, value in values.items()})
+
+    def typed(texts: Column) -> Column:
+        def if_all_read(values: Column) -> Column:
+            read = [texts[at].isNull() | values[name].isNotNull() for at, name in enumerate(schema.names)]
+            return F.when(reduce(operator.and_, read), values)
+
+        values = F.struct(*(_READERS[field.dataType](texts[at]).alias(field.name) for at, field in enumerate(schema)))
+        return F.when(F.array_size(texts) == len(schema), bind(values, if_all_read))
+
+    return bind(F.transform(fields, lambda text: F.when(~text.isin(*missing), text)), typed)
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    kept = [name for name in rows.columns if name != "_record"]
+    return computed_once(rows, ["_record"]).select(*kept, F.col("_record").isNull().alias("malformed"), "_record.*")

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB statements and with each other."""
+"""Making small frames, and comparing Spark results with DuckDB statements and with each other."""
 
 from __future__ import annotations
 
@@ -9,11 +9,26 @@ from collections.abc import Callable, Iterable
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from scoreloom.tables import SCHEMAS
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A small frame of known size."""
+    declared = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(declared.names, row)) for row in rows], to_arrow_schema(declared))
+    return spark.createDataFrame(table, declared)
+
+
+def values_of(spark: SparkSession, expression: Callable[[Column], Column], inputs: Iterable, data_type: str) -> list:
+    """An expression's value for each input, in order, computed on executors."""
+    rows = frame(spark, enumerate(inputs), f"position long, x {data_type}").repartition(2)
+    return [value for _, value in sorted(rows.select("position", expression(rows.x)).collect())]
+
+
 def statement_of(plan: Callable[..., DataFrame]) -> str | None:
     """The SQL that stands beside a ready-made query, if there is any."""
     twin = f"{plan.__module__}_sql"
