@@ -44,7 +44,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             options[parameter.name] = Folder(spark, options[parameter.name])
     try:
         _present(command(**options))
-    except (StageFailed, AlreadyRunning, MissingModel, SchemaMismatch) as refusal:
+    except (StageFailed, AlreadyRunning, MissingModel, SchemaMismatch, FileExistsError) as refusal:
         _log.error("%s", refusal)
         return 1
     return 0
@@ -60,18 +60,22 @@ def _parser() -> argparse.ArgumentParser:
         subcommand = subcommands.add_parser(name, help=_summary(command), description=inspect.getdoc(command))
         subcommand.set_defaults(command=command)
         for parameter in _parameters(command):
-            flag, kind = f"--{parameter.name.replace('_', '-')}", _kind(parameter)
-            if kind == "bool":
-                subcommand.add_argument(flag, action="store_true")
-            elif parameter.name == "name":
-                subcommand.add_argument("name", choices=list(named_plans()), metavar="name")
-            elif parameter.default is inspect.Parameter.empty:
-                subcommand.add_argument(flag, type=_PARSERS.get(kind, str), required=True)
-            else:
-                subcommand.add_argument(flag, type=_PARSERS.get(kind, str), default=parameter.default)
+            _add_option(subcommand, parameter)
     return parser
 
 
+def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    if parameter.name == "name":
+        parser.add_argument("name", choices=list(named_plans()), metavar="name", help="see the queries command")
+        return
+    if _kind(parameter) == "bool":
+        how = {"action": "store_true"}
+    else:
+        required = parameter.default is inspect.Parameter.empty
+        how = {"type": _PARSERS.get(_kind(parameter), str), "required": required, "default": parameter.default}
+    parser.add_argument(f"--{parameter.name.replace('_', '-')}", help=commands.OPTION_HELP[parameter.name], **how)
+
+
 def _parameters(command: Callable[..., Any]) -> list[inspect.Parameter]:
     return list(inspect.signature(command).parameters.values())
 

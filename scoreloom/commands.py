@@ -26,7 +26,8 @@ from scoreloom.plans.catalog import named_plans
 from scoreloom.sources.folders import Folder
 from scoreloom.sources.schemas import conform
 from scoreloom.sources.snapshots import SnapshotTable
-from scoreloom.streaming import features, loop, monitors, scoring
+from scoreloom.streaming import features as feature_streams
+from scoreloom.streaming import loop, monitors, scoring
 from scoreloom.streaming.replay import landing_stream
 from scoreloom.streaming.runner import StreamRun
 from scoreloom.tables import MODEL_LOGS, SCHEMAS, Tables
@@ -65,12 +66,14 @@ def ingest(source: Folder, raw_csv: Folder) -> DataFrame:
     return ingest_job.ingest(source.read(), raw_csv)
 
 
-def prepare(source: Folder, features: Folder, lines: bool = False, as_of: datetime | None = None) -> dict[str, Any]:
-    """Turn CSV files, or with --lines a table of delivered lines, into the feature table."""
-    if lines:
+def prepare(
+    source: Folder, features: Folder, from_lines: bool = False, split_files: bool = False, as_of: datetime | None = None
+) -> dict[str, Any]:
+    """Turn CSV files, or a table of delivered lines, into the feature table."""
+    if from_lines:
         records = prepare_job.delivered_records(_table(source, "application_lines"))
     else:
-        records = prepare_job.ingested_records(source)
+        records = prepare_job.ingested_records(source, multiline=not split_files)
     stored = prepare_job.prepare(records, features, _run_time(as_of))
     return {"rows": stored.count(), "columns": dict(stored.dtypes)}
 
@@ -170,7 +173,7 @@ def release(
 
 def stream_prepare(lines: Folder, history: Folder, checkpoint: Folder, every: str | None = None) -> StreamingQuery:
     """Clean delivered lines as they land and append their features to a history."""
-    return features.prepare_stream(_landing(lines, "application_lines"), history, StreamRun(checkpoint, every))
+    return feature_streams.prepare_stream(_landing(lines, "application_lines"), history, StreamRun(checkpoint, every))
 
 
 def stream_materialize(
@@ -178,7 +181,7 @@ def stream_materialize(
 ) -> StreamingQuery:
     """Upsert feature rows into the online store as they land."""
     rows, store = _landing(history, "feature_history"), Workspace(workspace).store
-    return features.materialize_stream(rows, "feature_row_id", store, StreamRun(checkpoint, every))
+    return feature_streams.materialize_stream(rows, "feature_row_id", store, StreamRun(checkpoint, every))
 
 
 def stream_serve(
@@ -250,6 +253,40 @@ ALL = (
     stream_loop,
 )
 
+OPTION_HELP = {
+    "applications": "folder in which new applications land",
+    "as_of": "the run time, in ISO form (default: now, in UTC)",
+    "baseline": "Parquet table that counts as normal, such as the feature table",
+    "checkpoint": "folder for the stream's progress",
+    "copy_key": "column whose equal values mark copies of one row",
+    "current": "Parquet table of new applications",
+    "cycle": "name of the retraining; a used name resumes it (default: a new one)",
+    "every": "keep running and start a batch at this interval, such as '1 minute'",
+    "features": "the Parquet feature table",
+    "from_lines": "the source is a Parquet table of delivered lines",
+    "history": "Parquet table of feature rows over time",
+    "hold_if_biased": "keep a version that the audit flags from serving",
+    "key": "column that is unique in the feature table",
+    "lines": "Parquet table of delivered CSV lines",
+    "output": "folder for the result and for all else that the query writes",
+    "predictions": "folder in which served predictions land",
+    "raw_csv": "folder of the raw CSV data set",
+    "report": "folder of the report",
+    "requests": "Parquet table of JSON requests",
+    "responses": "folder of the response table",
+    "row_id": "column whose highest value wins among rows with one key and time",
+    "rows": "number of applications",
+    "seed": "seed of the draws",
+    "since": "start of the range to load, in ISO form",
+    "source": "the input",
+    "split_files": "no record spans lines, so a large file may be read by many tasks",
+    "tables": "folder that holds the tables as NAME.parquet",
+    "take_over": "claim the workspace from a run that was killed",
+    "trees": "trees per candidate (default: 200 for the forest, 150 for boosting)",
+    "version": "a registered version (default: the champion)",
+    "workspace": "folder of the online store, registry, run log and reports",
+}
+
 
 def _table(location: Folder, name: str) -> DataFrame:
     return conform(location.read(), SCHEMAS[name])

@@ -47,7 +47,8 @@ class Journal:
         started_at = utc_now().isoformat()
 
         def close(**outcome: Any) -> None:
-            NoteLog(self.folder / stage).append({**outcome, "started_at": started_at, "ended_at": utc_now().isoformat()})
+            times = {"started_at": started_at, "ended_at": utc_now().isoformat()}
+            NoteLog(self.folder / stage).append({**outcome, **times})
 
         try:
             result = work()

@@ -23,9 +23,10 @@ def delivered_records(lines: DataFrame) -> DataFrame:
     return parse_lines(lines.where("line_no > 1 AND trim(raw_line) != ''"), "raw_line", loans.RAW_RECORD)
 
 
-def ingested_records(raw_csv: Folder) -> DataFrame:
+def ingested_records(raw_csv: Folder, multiline: bool = True) -> DataFrame:
     """Read the raw CSV data set. Each record's ``line_id`` is unique and follows from its place in the files."""
-    return read_csv(raw_csv, loans.RAW_RECORD).withColumn(LINE_ID, F.monotonically_increasing_id())
+    records = read_csv(raw_csv, loans.RAW_RECORD, multiline=multiline)
+    return records.withColumn(LINE_ID, F.monotonically_increasing_id())
 
 
 def feature_rows(records: DataFrame, *keep: str) -> DataFrame:

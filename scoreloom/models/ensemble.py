@@ -1,8 +1,8 @@
 """Scoring with a tree ensemble that is stored as a list of nodes.
 
 Written as nested ``CASE`` expressions, even fifty small trees outgrow the method size that the JVM will
-compile and run several times slower than the Arrow function below; a full forest does not compile at
-all. So the trees are applied to Arrow batches inside each task, and only the sum of leaves comes back.
+compile, and run slower than the Arrow function below; a full forest is sixty times larger. So the trees
+are applied to Arrow batches inside each task, and only the sum of leaves comes back.
 """
 
 from __future__ import annotations
@@ -18,8 +18,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from scoreloom.models.inputs import ModelInputs
+from scoreloom.session import ship_with_tasks
 from scoreloom.sources.schemas import DOUBLE, INT, STRING, record
 
+ship_with_tasks(__name__)
+
 RANDOM_FOREST = "random_forest"
 GRADIENT_BOOSTING = "gradient_boosting"
 
@@ -28,6 +31,9 @@ NODE = record(
     tree_no=INT, node_no=INT, feature=STRING, threshold=DOUBLE, left_no=INT, right_no=INT, leaf_value=DOUBLE
 )
 
+# Nested (input, threshold, left, right) tuples that end in leaf numbers, and the leaf values from left to right.
+_Tree = tuple[Any, np.ndarray]
+
 
 @dataclass(frozen=True)
 class TreeEnsemble:
@@ -59,8 +65,7 @@ class TreeEnsemble:
             return total / len(trees)
         return 1.0 / (1.0 + F.exp(-(total + self.base_margin)))
 
-    def _trees(self) -> list[tuple[Any, np.ndarray]]:
-        """Each tree as nested ``(input, threshold, left, right)`` tuples, and its leaf values from left to right."""
+    def _trees(self) -> list[_Tree]:
         nodes = {(node["tree_no"], node["node_no"]): node for node in self.nodes}
         position = {name: number for number, name in enumerate(self.inputs.columns)}
 
@@ -79,33 +84,35 @@ class TreeEnsemble:
         return trees
 
 
-def _leaf_sum(trees: list[tuple[Any, np.ndarray]]) -> Callable[..., Column]:
-    """An Arrow function of a row mask and the encoded inputs. It needs only NumPy on the executors."""
-    leaf_type = np.min_scalar_type(max((len(values) - 1 for _, values in trees), default=0))
+def _leaf_sum(trees: list[_Tree]) -> Callable[..., Column]:
+    """An Arrow function of a row mask and the encoded inputs."""
 
     def leaf_sum(wanted: pa.Array, *inputs: pa.Array) -> pa.Array:
         mask = wanted.fill_null(False).to_numpy(zero_copy_only=False)
-        if not mask.any():
-            return pa.nulls(len(mask), pa.float64())
-        columns = [values.to_numpy(zero_copy_only=False)[mask] for values in inputs]
-
-        @lru_cache(maxsize=1024)
-        def goes_right(column: int, threshold: float) -> np.ndarray:
-            return (columns[column] > threshold).astype(leaf_type)
-
-        # Leaves on the right have the higher numbers, so a maximum picks the branch without any jump.
-        def leaf_reached(node: Any) -> Any:
-            if isinstance(node, int):
-                return node
-            column, threshold, left, right = node
-            reached = goes_right(column, threshold) * leaf_reached(right)
-            return np.maximum(reached, leaf_reached(left), out=reached)
-
-        total = np.zeros(len(columns[0]))
-        for root, values in trees:
-            total += values.take(leaf_reached(root))
-        result = np.zeros(len(mask))
-        result[mask] = total
-        return pa.array(result, mask=~mask)
+        sums = np.zeros(len(mask))
+        if mask.any():
+            sums[mask] = _sum_of_leaves(trees, [values.to_numpy(zero_copy_only=False)[mask] for values in inputs])
+        return pa.array(sums, mask=~mask)
 
     return F.arrow_udf(leaf_sum, DOUBLE)
+
+
+def _sum_of_leaves(trees: list[_Tree], columns: list[np.ndarray]) -> np.ndarray:
+    leaf_type = np.min_scalar_type(max((len(values) - 1 for _, values in trees), default=0))
+
+    @lru_cache(maxsize=1024)
+    def goes_right(column: int, threshold: float) -> np.ndarray:
+        return (columns[column] > threshold).astype(leaf_type)
+
+    # Leaves on the right have the higher numbers, so a maximum picks the branch for all rows at once.
+    def leaf_reached(node: Any) -> Any:
+        if isinstance(node, int):
+            return node
+        column, threshold, left, right = node
+        reached = goes_right(column, threshold) * leaf_reached(right)
+        return np.maximum(reached, leaf_reached(left), out=reached)
+
+    total = np.zeros(len(columns[0]))
+    for root, values in trees:
+        total += values.take(leaf_reached(root))
+    return total

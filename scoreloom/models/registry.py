@@ -79,8 +79,7 @@ class Registry:
 
     def newest_version(self) -> int:
         """The highest registered version; 0 in an empty registry."""
-        newest = self.versions.read().select("model_version").orderBy(F.desc("model_version")).first()
-        return newest.model_version if newest else 0
+        return self.versions.highest("model_version") or 0
 
     def load(self, version: int) -> TreeEnsemble:
         """One version, with its saved encoder."""
@@ -101,10 +100,21 @@ class Registry:
         if batch:
             yield self._load(batch)
 
-    def with_alias_at(self, rows: DataFrame, at: str, alias: str = CHAMPION) -> DataFrame:
-        """Add the ``change_id`` and ``<alias>_version`` in force at each row's time; null before the first move."""
+    def last_change_id(self) -> int:
+        """The id of the move that was stored last; 0 in an empty registry."""
+        return self.moves.highest("change_id") or 0
+
+    def with_alias_at(
+        self, rows: DataFrame, at: str, alias: str = CHAMPION, last_change_id: int | None = None
+    ) -> DataFrame:
+        """Add the ``change_id`` and ``<alias>_version`` in force at each row's time; null before the first move.
+
+        Moves that were stored after ``last_change_id`` are ignored.
+        """
         version = f"{alias}_version"
         moves = self._moves_of(alias).withColumnRenamed("model_version", version)
+        if last_change_id is not None:
+            moves = moves.where(F.col("change_id") <= last_change_id)
         latest_first = moves.orderBy(F.desc("changed_at"), F.desc("change_id")).take(MAX_INLINE_MOVES + 1)
         if len(latest_first) > MAX_INLINE_MOVES:
             keyed = reusable(rows.withColumn("alias_name", F.lit(alias)))
@@ -142,10 +152,10 @@ class Registry:
             raise MissingModel(f"the registry has no version {version}")
         if self.resolve(alias) == version:
             return
-        last_id, last_time = self.moves.read().agg(F.max("change_id"), F.max("changed_at")).first()
         # A clock that runs behind the last writer's must not leave the move without effect.
-        changed_at = max(filter(None, (utc_now(), last_time)))
-        move = {"change_id": (last_id or 0) + 1, "alias_name": alias, "model_version": version, "changed_at": changed_at}
+        now = max(filter(None, (utc_now(), self.moves.highest("changed_at"))))
+        change_id = self.last_change_id() + 1
+        move = {"change_id": change_id, "alias_name": alias, "model_version": version, "changed_at": now}
         self.moves.add(frame_of(self.moves.folder.spark, [move], ALIAS_CHANGE))
 
     def publish(self, model: TreeEnsemble, source_run_id: str, promoted_by: str, alias: str = CHAMPION) -> int:

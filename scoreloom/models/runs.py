@@ -62,8 +62,7 @@ class RunLog:
 
     def next_cycle_id(self) -> int:
         """The highest logged cycle plus 1."""
-        last = self.read().select("cycle_id").orderBy(F.desc("cycle_id")).first()
-        return (last.cycle_id if last else 0) + 1
+        return (self.table.highest("cycle_id") or 0) + 1
 
     def log(self, cycle_id: int, runs: Sequence[Run]) -> None:
         """Append finished runs."""

@@ -104,10 +104,10 @@ def compare_periods(
     moments = _moments(old, len(columns))
     value = F.col("value") if resolution is None else _snapped(moments, resolution)
     values = new.where(moments.isNotNull()).unionByName(old, allowMissingColumns=True)
-    counts = values.groupBy("column_name", period, value.alias("value")).agg(F.count("*").alias("n"))
+    by_value = values.groupBy("column_name", F.col(period).alias("period"), value.alias("value"))
     return (
-        against_baseline(counts, period)
-        .groupBy(period, "column_name")
+        against_baseline(by_value.agg(F.count("*").alias("n")))
+        .groupBy(F.col("period").alias(period), "column_name")
         .agg(
             *_statistics(_SHARE_STATISTICS | _ORDER_STATISTICS),
             F.expr("sum(baseline_values) + count_if(b = 0 AND c > 0) AS n_values"),

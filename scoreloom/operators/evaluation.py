@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.functions.expressions import literal
-from scoreloom.functions.numeric import is_finite, ordinal_code
+from scoreloom.functions.numeric import clip, is_finite, ordinal_code
 from scoreloom.operators.totals import running_totals
 
 DECISION_THRESHOLD = 0.5
@@ -20,6 +20,9 @@ DECISION_THRESHOLD = 0.5
 AUC_QUANTILES = 1000
 AUC_SKETCH_ACCURACY = 10_000
 
+# The sketches of a huge scan are merged in this many parts, so that no one task receives them all.
+AUC_SKETCH_SHARDS = 256
+
 
 def judgeable(rows: DataFrame, score: str, label: str) -> DataFrame:
     """The rows with a finite score and a label of 0 or 1."""
@@ -106,20 +109,23 @@ def approximate_auc(rows: DataFrame, by: Sequence[str], score: str, label: str)
     bins, this keeps its bound however the scores are concentrated.
     """
     shares = literal([(step + 0.5) / AUC_QUANTILES for step in range(AUC_QUANTILES)], "array<double>")
-    sketches = rows.groupBy(*by, label).agg(
+    sharded = rows.withColumn("shard", F.spark_partition_id() % AUC_SKETCH_SHARDS)
+    sketches = sharded.groupBy(*by, label, "shard").agg(
         *_label_counts(label), F.percentile_approx(score, shares, AUC_SKETCH_ACCURACY).alias("quantiles")
     )
-    points = sketches.withColumn("quantile", F.explode("quantiles")).drop("quantiles")
-
-    # A group has at most 2 * AUC_QUANTILES points. This is the rank-sum form of the AUC.
+    # Each quantile carries its sketch's whole count, so the counts below are AUC_QUANTILES times too high.
+    points = sketches.select(*by, "positives", "negatives", F.explode("quantiles").alias("quantile"))
     ascending = Window.partitionBy(*by).orderBy("quantile")
-    ranked = points.withColumn("mid_rank", (F.rank().over(ascending) + F.count("*").over(ascending)) / 2)
-    right = F.sum(F.when(F.col(label) == 1, F.col("mid_rank"))) - AUC_QUANTILES * (AUC_QUANTILES + 1) / 2
-    n_positive, n_negative = F.max("positives"), F.max("negatives")
-    return ranked.groupBy(*by).agg(
-        n_positive.alias("n_positive"),
-        n_negative.alias("n_negative"),
-        F.when((n_positive > 0) & (n_negative > 0), right / AUC_QUANTILES**2).alias("roc_auc"),
+    tied = F.sum("negatives").over(ascending.rangeBetween(Window.currentRow, Window.currentRow))
+    auc = F.expr("try_divide(sum(positives * beaten), 1D * sum(positives) * sum(negatives))")
+    return (
+        points.withColumn("beaten", F.sum("negatives").over(ascending) - tied / 2)
+        .groupBy(*by)
+        .agg(
+            F.expr(f"sum(positives) DIV {AUC_QUANTILES} AS n_positive"),
+            F.expr(f"sum(negatives) DIV {AUC_QUANTILES} AS n_negative"),
+            clip(auc, 0, 1).alias("roc_auc"),
+        )
     )
 
 

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.operators.sizing import is_small
+from scoreloom.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # The width along x of the stretches that are thinned out between the first and the last stage.
 _STRETCH = 10_000_000
@@ -24,26 +27,11 @@ def upper_hull(points: DataFrame, by: Sequence[str], x: str, y: str) -> DataFram
 
     ``x`` and ``y`` are counts, and ``x`` is unique in a group.
     """
-    by = list(by)
 
     def corners(table: pa.Table) -> pa.Table:
         if table.num_rows < 3:
             return table
-        group = np.zeros(table.num_rows, np.int64)
-        for name in by:
-            codes = table[name].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
-            group = np.unique(group * table.num_rows + codes, return_inverse=True)[1]
-        xs, ys = table[x].to_numpy(), table[y].to_numpy()
-        kept = np.lexsort((xs, group))
-        if max(xs.max(), ys.max()) >= 2**31:
-            xs, ys = xs.astype(object), ys.astype(object)
-        while len(kept) > 2:
-            run, rise = np.diff(xs[kept]), np.diff(ys[kept])
-            sags = (rise[:-1] * run[1:] <= rise[1:] * run[:-1]) & (group[kept[:-2]] == group[kept[2:]])
-            if not sags.any():
-                break
-            kept = np.delete(kept, np.flatnonzero(sags) + 1)
-        return table.take(kept)
+        return table.take(_corner_rows(_group_numbers(table, by), table[x].to_numpy(), table[y].to_numpy()))
 
     def corners_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -54,3 +42,25 @@ def upper_hull(points: DataFrame, by: Sequence[str], x: str, y: str) -> DataFram
         points = points.mapInArrow(corners_of_batches, schema)
         points = points.groupBy(*by, F.floor(F.col(x) / _STRETCH)).applyInArrow(corners, schema)
     return points.groupBy(*by).applyInArrow(corners, schema)
+
+
+def _group_numbers(table: pa.Table, by: Sequence[str]) -> np.ndarray:
+    numbers = np.zeros(table.num_rows, np.int64)
+    for name in by:
+        codes = table[name].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+        numbers = np.unique(numbers * table.num_rows + codes, return_inverse=True)[1]
+    return numbers
+
+
+def _corner_rows(group: np.ndarray, xs: np.ndarray, ys: np.ndarray) -> np.ndarray:
+    """Drop the points that lie on or under the line between their neighbours, until none does."""
+    kept = np.lexsort((xs, group))
+    # Products of larger counts would overflow 64 bits.
+    if max(xs.max(), ys.max()) >= 2**31:
+        xs, ys = xs.astype(object), ys.astype(object)
+    while True:
+        run, rise = np.diff(xs[kept]), np.diff(ys[kept])
+        sags = (rise[:-1] * run[1:] <= rise[1:] * run[:-1]) & (group[kept[:-2]] == group[kept[2:]])
+        if not sags.any():
+            return kept
+        kept = np.delete(kept, np.flatnonzero(sags) + 1)

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from scoreloom.operators.sizing import reusable
 from scoreloom.operators.slices import SLICE, Slices, slice_groups
+from scoreloom.session import ship_with_tasks
 from scoreloom.sources.schemas import BIGINT, DOUBLE, STRING, record
 from scoreloom.sources.scratch import pin
 
+ship_with_tasks(__name__)
 
-def against_baseline(counts: DataFrame, period: str) -> DataFrame:
-    """Align value counts: ``n`` per ``column_name``, period and ``value``, the baseline having a null period.
+
+def against_baseline(counts: DataFrame) -> DataFrame:
+    """Align value counts: ``n`` per ``column_name``, ``period`` and ``value``, the baseline having a null period.
 
     Gives a row for each value of a period, with its counts ``b`` and ``c`` and the totals of both sides, the
     larger ``gap`` between the distribution functions just before and at it, and their ``area`` up to the
@@ -28,83 +31,95 @@ def against_baseline(counts: DataFrame, period: str) -> DataFrame:
     slices = slice_groups(reusable(counts), ["column_name"], ["value"])
     rows = slices.rows.withColumn("inside", F.lit(True))
     if slices.cut_groups:
-        rows = rows.unionByName(_outside_counts(slices, period))
-
-    def align(table: pa.Table) -> pa.Table:
-        table = table.sort_by([(period, "ascending"), ("value", "ascending"), ("inside", "ascending")])
-        n_current = table.num_rows - table[period].null_count
-        current, baseline = table.slice(0, n_current), table.slice(n_current)
-
-        knots, b, b_inside = (baseline[name].to_numpy() for name in ("value", "n", "inside"))
-        knots, b, b_inside = np.r_[table["value"].to_numpy().min(), knots], np.r_[0, b], np.r_[False, b_inside]
-        b_total = b.sum()
-        b_share = np.cumsum(b) / b_total
-        # Less a unit step at the median, the function is 0 in both tails, so far outliers cost no digits.
-        median = knots[np.searchsorted(b_share, 0.5)]
-        rest = b_share - (knots >= median)
-        under_rest = np.r_[0.0, np.cumsum(rest[:-1] * np.diff(knots))]
-
-        def surplus(x: np.ndarray, level: np.ndarray | int) -> np.ndarray:
-            """An antiderivative of the baseline's distribution function minus the level."""
-            knot = np.searchsorted(knots, x, side="right") - 1
-            return under_rest[knot] + rest[knot] * (x - knots[knot]) + ((x >= median) - level) * (x - median)
-
-        start, c, inside = (current[name].to_numpy() for name in ("value", "n", "inside"))
-        group = current[period].combine_chunks().dictionary_encode().indices.to_numpy()
-        is_first, is_last = np.diff(group, prepend=-1) != 0, np.diff(group, append=-1) != 0
-        c_upto = np.cumsum(c)
-        c_upto -= (c_upto - c)[is_first][group]
-        c_total = c_upto[is_last][group]
-        level = c_upto / c_total
-
-        # Between two values of a period its function is level, and the baseline's crosses it at most once.
-        top = table["value"].to_numpy().max()
-        end = np.where(is_last, top, np.roll(start, -1))
-        crossing = np.clip(np.r_[knots, top][np.searchsorted(b_share, level)], start, end)
-        area = surplus(start, level) + surplus(end, level) - 2 * surplus(crossing, level)
-        area[is_first] += surplus(start[is_first], 0) - surplus(knots[:1], 0)
-
-        at = np.searchsorted(knots, start, side="right") - 1
-        b_here = np.where(inside & b_inside[at] & (knots[at] == start), b[at], 0)
-        gap = b_share[at] - level
-        gap = np.maximum(np.abs(gap), np.abs(gap - b_here / b_total + c / c_total))
-        aligned = {
-            "b": b_here,
-            "c": c * inside,
-            "b_total": np.full(n_current, b_total),
-            "c_total": c_total,
-            "baseline_values": is_first * b_inside.sum(),
-            "gap": gap * inside,
-            "area": area,
-        }
-        return pa.table({period: current[period], "column_name": current["column_name"], **aligned})
-
+        rows = rows.unionByName(_outside_counts(slices))
     schema = record(
-        **{period: counts.schema[period].dataType},
+        period=counts.schema["period"].dataType,
         column_name=STRING,
         **dict.fromkeys(["b", "c", "b_total", "c_total", "baseline_values"], BIGINT),
         gap=DOUBLE,
         area=DOUBLE,
     )
-    return rows.groupBy("column_name", SLICE).applyInArrow(align, schema)
+    return rows.groupBy("column_name", SLICE).applyInArrow(_align_slice, schema)
 
 
-def _outside_counts(slices: Slices, period: str) -> DataFrame:
+def _outside_counts(slices: Slices) -> DataFrame:
     """For each slice and period, the baseline included, its counts below and above, placed at the slice's ends."""
-    sizes = pin(slices.summarize(F.sum("n").alias("n"), F.min("value").alias("low"), per=[period]))
-    upwards = Window.partitionBy("column_name").orderBy(SLICE)
+    sizes = pin(slices.summarize(F.sum("n").alias("n"), F.min("value").alias("low"), per=["period"]))
     ends = sizes.groupBy("column_name", SLICE).agg(F.min("low").alias("low"))
-    ends = ends.withColumn("high", F.lead("low").over(upwards))
+    ends = ends.withColumn("high", F.lead("low").over(Window.partitionBy("column_name").orderBy(SLICE)))
 
-    # Every period gets a row for each of its column's slices, of which there are at most MAX_SLICES.
-    places = ends.join(sizes.select("column_name", period).distinct(), "column_name")
-    own = Window.partitionBy("column_name", period).orderBy(SLICE)
-    below = F.sum("n").over(own.rangeBetween(Window.unboundedPreceding, -1))
-    above = F.sum("n").over(own.orderBy(F.desc(SLICE)).rangeBetween(Window.unboundedPreceding, -1))
+    # Every period gets a row for each of its column's slices, whose number is bounded.
+    places = ends.join(sizes.select("column_name", "period").distinct(), "column_name")
+    earlier = Window.partitionBy("column_name", "period").rangeBetween(Window.unboundedPreceding, -1)
+    below, above = (F.sum("n").over(earlier.orderBy(direction(SLICE))) for direction in (F.asc, F.desc))
     return (
         places.unionByName(sizes.drop("low"), allowMissingColumns=True)
         .withColumns({"below": below, "above": above})
-        .select("column_name", period, SLICE, F.expr("stack(2, low, below, high, above) AS (value, n)"))
+        .select("column_name", "period", SLICE, F.expr("stack(2, low, below, high, above) AS (value, n)"))
         .dropna(subset=["value", "n"])
         .withColumn("inside", F.lit(False))
     )
+
+
+class _Distribution:
+    """The distribution function of ascending values with their counts, from ``bottom`` on."""
+
+    def __init__(self, rows: pa.Table, bottom: float):
+        self.knots = np.r_[bottom, rows["value"].to_numpy()]
+        counts = np.r_[0, rows["n"].to_numpy()]
+        self.own_counts = counts * np.r_[False, rows["inside"].to_numpy()]
+        self.total = counts.sum()
+        self.shares = np.cumsum(counts) / self.total
+        # Less a unit step at the median, the function is 0 in both tails, so far outliers cost no digits.
+        self._median = self.knots[np.searchsorted(self.shares, 0.5)]
+        self._rest = self.shares - (self.knots >= self._median)
+        self._under_rest = np.r_[0.0, np.cumsum(self._rest[:-1] * np.diff(self.knots))]
+
+    def last_knot(self, x: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.knots, x, side="right") - 1
+
+    def area_to(self, level: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The area between the function and a level, which it crosses at most once, from start to end."""
+
+        def antiderivative(x: np.ndarray) -> np.ndarray:
+            knot = self.last_knot(x)
+            step = ((x >= self._median) - level) * (x - self._median)
+            return self._under_rest[knot] + self._rest[knot] * (x - self.knots[knot]) + step
+
+        crossing = np.clip(self.knots[np.searchsorted(self.shares, level)], start, end)
+        return antiderivative(start) + antiderivative(end) - 2 * antiderivative(crossing)
+
+
+def _align_slice(table: pa.Table) -> pa.Table:
+    table = table.sort_by([("period", "ascending"), ("value", "ascending"), ("inside", "ascending")])
+    values, n_current = table["value"].to_numpy(), table.num_rows - table["period"].null_count
+    current, baseline = table.slice(0, n_current), _Distribution(table.slice(n_current), values.min())
+
+    value, count, inside = (current[name].to_numpy() for name in ("value", "n", "inside"))
+    period = current["period"].combine_chunks().dictionary_encode().indices.to_numpy()
+    is_first, is_last = np.diff(period, prepend=-1) != 0, np.diff(period, append=-1) != 0
+    upto = np.cumsum(count)
+    upto -= (upto - count)[is_first][period]
+    total = upto[is_last][period]
+
+    # A period's function is 0 before its first value, and level from each value to the next.
+    area = baseline.area_to(upto / total, value, np.where(is_last, values.max(), np.roll(value, -1)))
+    area[is_first] += baseline.area_to(np.zeros(1), baseline.knots[:1], value[is_first])
+
+    knot = baseline.last_knot(value)
+    matching = baseline.own_counts[knot] * (inside & (baseline.knots[knot] == value))
+    gap_at = baseline.shares[knot] - upto / total
+    gap_before = gap_at - matching / baseline.total + count / total
+    return pa.table(
+        {
+            "period": current["period"],
+            "column_name": current["column_name"],
+            "b": matching,
+            "c": count * inside,
+            "b_total": np.full(n_current, baseline.total),
+            "c_total": total,
+            "baseline_values": is_first * np.count_nonzero(baseline.own_counts),
+            "gap": np.maximum(np.abs(gap_at), np.abs(gap_before)) * inside,
+            "area": area,
+        }
+    )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 from typing import Any
 
@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from scoreloom.functions.numeric import exceeds, is_finite
 from scoreloom.operators.cleaning import finite_values
 from scoreloom.operators.sizing import collect_at_most
-from scoreloom.operators.slices import MAX_SLICES, SLICE, slice_groups
+from scoreloom.operators.slices import SLICE, Slices, slice_groups
 from scoreloom.sources.schemas import BIGINT, INT, frame_of, record
 
-MAX_RANKED_GROUPS = 100_000
+MAX_COUNTED_SLICES = 2_000_000
 
 
 class Ranking:
@@ -30,12 +30,10 @@ class Ranking:
     ``sizes`` holds the number of rows in each group. Rows with a null group take no part.
     """
 
-    def __init__(self, rows: DataFrame, group: str, order: Sequence[str]):
+    def __init__(self, rows: DataFrame, group: str, order: Sequence[str], slicer: Callable[..., Slices] = slice_groups):
         self._group, self._order = group, list(order)
-        self._slices = slice_groups(rows.where(F.col(group).isNotNull()).select(group, *order), [group], order)
-        counts = collect_at_most(
-            self._slices.rows.groupBy(group, SLICE).count(), MAX_RANKED_GROUPS + MAX_SLICES, f"values of {group}"
-        )
+        self._slices = slicer(rows.where(F.col(group).isNotNull()).select(group, *order), [group], order)
+        counts = collect_at_most(self._slices.rows.groupBy(group, SLICE).count(), MAX_COUNTED_SLICES, "slices")
         self._slice_sizes: dict[Any, dict[int, int]] = defaultdict(dict)
         for value, number, size in sorted(counts):
             self._slice_sizes[value][number] = size
@@ -52,7 +50,7 @@ class Ranking:
             self._slices.window.orderBy(*self._order).rowsBetween(Window.unboundedPreceding, 0)
         )
         found = (
-            self._slices.only({place[SLICE] for place in places})
+            rows.where(F.col(SLICE).isin({place[SLICE] for place in places}))
             .groupBy(*keys, *self._order)
             .count()
             .withColumn("_upto", upto)

@@ -15,7 +15,8 @@ from scoreloom.functions.draws import random_bits
 from scoreloom.functions.expressions import literal
 from scoreloom.operators.ranking import Ranking
 from scoreloom.operators.sizing import is_small
-from scoreloom.sources.schemas import BIGINT, record
+from scoreloom.operators.slices import slice_random
+from scoreloom.sources.schemas import record
 
 
 def split_quotas(sizes: Mapping[Any, int], test_share: float) -> dict[Any, int]:
@@ -52,11 +53,10 @@ def _drawn(
     rows: DataFrame, key: str, stratum: Column, draw: Column, quotas: Callable[[dict[Any, int]], dict[Any, int]]
 ) -> Column:
     """Whether a row is among the lowest draws of its stratum, given the quotas for the strata's sizes."""
-    ranking = Ranking(rows.select(stratum.alias("_stratum"), draw.alias("_draw"), key), "_stratum", ["_draw", key])
+    draws = rows.select(stratum.alias("_stratum"), draw.alias("_draw"), key)
+    ranking = Ranking(draws, "_stratum", ["_draw", key], slice_random)
     last = ranking.at({value: [quota] for value, quota in quotas(ranking.sizes).items() if quota})
     entries = [{"stratum": value, "last": row.asDict()} for value, (row,) in last.items()]
-    entry_type = record(
-        stratum=rows.select(stratum).schema[0].dataType, last=record(_draw=BIGINT, **{key: rows.schema[key].dataType})
-    )
+    entry_type = record(stratum=draws.schema["_stratum"].dataType, last=draws.drop("_stratum").schema)
     limit = F.try_element_at(F.map_from_entries(literal(entries, ArrayType(entry_type))), stratum)
     return F.coalesce(F.struct(draw.alias("_draw"), key) <= limit, F.lit(False))

@@ -1,9 +1,8 @@
 """Cutting large groups into ordered slices, so that no window puts a whole group into one task.
 
-Rows are lined up by the hash of their group and then by the group's own order. A sample picks evenly
-spaced cuts in that line. Most groups fall between two cuts and stay whole; a hot group owns many cuts
-and is spread over as many slices. An operator then works within (group, slice) and patches the few cut
-groups from a summary with at most two rows per cut.
+A sample shows which groups overfill a slice and gives evenly spaced cuts along their order. All other
+groups stay whole. An operator then works within (group, slice) and patches the few groups that were cut
+from a summary with one row per slice.
 
 The cuts are constants of the plan. A task that is run again assigns the same slices, and a poor sample
 can only cost balance, never change a result.
@@ -11,18 +10,19 @@ can only cost balance, never change a result.
 
 from __future__ import annotations
 
+import itertools
 import json
 import math
-from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DoubleType
 
-from scoreloom.operators.cleaning import computed_once
-from scoreloom.operators.sizing import is_small
+from scoreloom.functions.expressions import bind
+from scoreloom.operators.sizing import input_bytes, is_small
 
 SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.scoreloom.sliceRows"
@@ -32,6 +32,14 @@ DEFAULT_SLICE_ROWS = 50_000
 MAX_SLICES = 2**14
 SAMPLES_PER_SLICE = 16
 
+# So many groups may share their cuts. That bounds the slices of all cut groups, and with them a summary.
+_FEW_GROUPS = 16
+MAX_SUMMARY_ROWS = _FEW_GROUPS * (MAX_SLICES + 1)
+
+# Random numbers get a slice for every so many stored bytes, and at least this many slices.
+_RANDOM_SLICE_BYTES = 2**20
+_FEWEST_RANDOM_SLICES = 64
+
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -52,12 +60,8 @@ class Slices:
         """One slice of one group."""
         return Window.partitionBy(*self.by, SLICE)
 
-    def only(self, numbers: Collection[int]) -> DataFrame:
-        """The rows of some of the slices."""
-        return computed_once(self.rows, [SLICE]).where(F.col(SLICE).isin(*numbers))
-
     def summarize(self, *aggregates: Column, per: Sequence[str] = ()) -> DataFrame:
-        """Aggregate each slice of the groups that were cut: without ``per``, at most ``2 * MAX_SLICES`` rows."""
+        """Aggregate each slice of the groups that were cut: without ``per``, at most ``MAX_SUMMARY_ROWS`` rows."""
         return self.rows.where(in_groups(self.by, self.cut_groups)).groupBy(*self.by, SLICE, *per).agg(*aggregates)
 
     def attach(self, rows: DataFrame, summary: DataFrame) -> DataFrame:
@@ -72,55 +76,76 @@ def slice_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Sl
 
     Rows equal in group and order share a slice; ``has_hot_row`` tells if one such set overfills it.
     """
-    position = F.struct(_group_hash(by).alias("_group"), *order)
-    sample = [] if is_small(rows) else _sorted_sample(rows, position, rows.count())
-    cuts = sample[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
-    sliced = rows.withColumn(SLICE, F.lit(0))
-    if not cuts:
-        return Slices(sliced, by)
-
-    # A binary search with one projection per step, which keeps it inside generated code.
-    sliced = sliced.withColumn("_position", position)
-    cut_type = ArrayType(sliced.schema["_position"].dataType)
-    number = F.col(SLICE)
-    for step in reversed(range(len(cuts).bit_length())):
-        pivots = ",".join(cuts[2**step - 1 :: 2 ** (step + 1)])
-        pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), cut_type, _EXACT_TIMES), number)
-        sliced = sliced.withColumn(SLICE, number * 2 + F.when(F.col("_position") > pivot, 1).otherwise(0))
-    cut_groups = frozenset(json.loads(cut)["_group"] for cut in cuts)
-    return Slices(sliced.drop("_position"), by, cut_groups, has_hot_row=len(set(cuts)) < len(cuts))
+    samples = {} if is_small(rows) else _hot_samples(rows, by, order, rows.count())
+    if not samples:
+        return Slices(rows.withColumn(SLICE, F.lit(0)), by)
+
+    cuts = [cut for sample in samples.values() for cut in sample[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]]
+    if len(samples) <= _FEW_GROUPS and [rows.schema[name].dataType for name in order] == [DoubleType()]:
+        numbered = _number_by_value(rows, order[0], cuts)
+    else:
+        numbered = _number_by_position(rows, _position(by, order), cuts)
+    sliced = numbered.withColumn(SLICE, F.coalesce(F.when(in_groups(by, samples), F.col(SLICE).cast("int")), F.lit(0)))
+    return Slices(sliced, by, frozenset(samples), has_hot_row=len(set(cuts)) < len(cuts))
+
+
+def slice_random(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Slices:
+    """Slice groups whose order begins with a uniformly random bigint. Its top bits do that without any pass."""
+    wanted = min(max(input_bytes(rows) // _RANDOM_SLICE_BYTES, _FEWEST_RANDOM_SLICES), MAX_SLICES)
+    return Slices(rows.withColumn(SLICE, F.shiftright(order[0], 65 - wanted.bit_length()).cast("int")), by)
 
 
 def hot_groups(rows: DataFrame, by: Sequence[str], n_rows: int) -> dict[int, int]:
     """For each group that overfills a slice, by its hash, the number of slices it would fill."""
-    sample = Counter(_sorted_sample(rows, F.struct(_group_hash(by).alias("_group")), n_rows))
-    return {
-        json.loads(group)["_group"]: math.ceil(hits / SAMPLES_PER_SLICE)
-        for group, hits in sample.items()
-        if hits > SAMPLES_PER_SLICE
-    }
+    samples = _hot_samples(rows, by, [], n_rows)
+    return {group: math.ceil(len(sample) / SAMPLES_PER_SLICE) for group, sample in samples.items()}
 
 
 def in_groups(by: Sequence[str], hashes: Collection[int]) -> Column:
     """Whether a row belongs to one of the groups with these hashes."""
-    return F.expr(f"{_group_hash_sql(by)} IN ({', '.join(f'{value}L' for value in sorted(hashes))})")
+    return F.expr(f"{_group_hash(by)} IN ({', '.join(f'{value}L' for value in sorted(hashes))})")
+
 
+def _number_by_position(rows: DataFrame, position: Column, cuts: Sequence[str]) -> DataFrame:
+    """Count the cuts below each row by bisection."""
+    cut_type = ArrayType(rows.select(position).schema[0].dataType)
+    bounds = F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type, _EXACT_TIMES)
+    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
 
-def _group_hash(by: Sequence[str]) -> Column:
-    return F.expr(_group_hash_sql(by))
+    def cuts_below(place: Column) -> Column:
+        def bisect(passed: Column, stride: Column) -> Column:
+            return F.when(place > F.try_element_at(bounds, passed + stride), passed + stride).otherwise(passed)
 
+        return F.aggregate(strides, F.lit(0), bisect)
 
-def _group_hash_sql(by: Sequence[str]) -> str:
+    return rows.withColumn(SLICE, bind(position, cuts_below))
+
+
+def _number_by_value(rows: DataFrame, value: str, cuts: Sequence[str]) -> DataFrame:
+    """Cut every group at the values of all groups' cuts, which MLlib searches several times faster."""
+    splits = {float(json.loads(cut).get(value, 0)) for cut in cuts}
+    splits = [-math.inf, *sorted(filter(math.isfinite, splits | {0.0})), math.inf]
+    return Bucketizer(splits=splits, inputCol=value, outputCol=SLICE, handleInvalid="keep").transform(rows)
+
+
+def _group_hash(by: Sequence[str]) -> str:
     return f"xxhash64({', '.join(['0', *(f'`{name}`' for name in by)])})"
 
 
-def _sorted_sample(rows: DataFrame, position: Column, n_rows: int) -> list[str]:
-    """About ``SAMPLES_PER_SLICE`` positions per slice, in order, as JSON; none if one slice is enough."""
+def _position(by: Sequence[str], order: Sequence[str]) -> Column:
+    return F.struct(F.expr(_group_hash(by)).alias("_group"), *order)
+
+
+def _hot_samples(rows: DataFrame, by: Sequence[str], order: Sequence[str], n_rows: int) -> dict[int, list[str]]:
+    """For each group that overfills a slice, about ``SAMPLES_PER_SLICE`` positions per slice, as JSON in order."""
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     if n_rows <= slice_rows:
-        return []
+        return {}
     most = MAX_SLICES * SAMPLES_PER_SLICE
     fraction = min(1.0, SAMPLES_PER_SLICE / slice_rows, 0.95 * most / n_rows)
-    sample = rows.select(position.alias("position")).sample(fraction=fraction, seed=0)
-    texts = sample.orderBy("position").limit(most).select(F.to_json("position", _EXACT_TIMES))
-    return [text for (text,) in texts.collect()]
+    sample = rows.sample(fraction=fraction, seed=0).select(_position(by, order).alias("position"))
+    in_order = sample.repartition(1).sortWithinPartitions("position").limit(most)
+    texts = in_order.select(F.to_json("position", _EXACT_TIMES).alias("text"))
+    groups = itertools.groupby((row.text for row in texts.collect()), key=lambda text: json.loads(text)["_group"])
+    samples = {group: list(positions) for group, positions in groups}
+    return {group: positions for group, positions in samples.items() if len(positions) > SAMPLES_PER_SLICE}

@@ -103,7 +103,8 @@ _CATEGORIES = compared_categories(BASELINE, ["gender", "previous_defaults", "cre
 def by_period(baseline: str, unit: str) -> str:
     """The comparison of each ``period`` of new applications with its own copy of the baseline."""
     period = f"date_trunc('{unit}', applied_at)::DATE"
-    old = f"(SELECT *, unnest((SELECT list(DISTINCT {period}) FROM {CURRENT})) AS period FROM {sql.long_values(baseline)})"
+    periods = f"(SELECT list(DISTINCT {period}) FROM {CURRENT})"
+    old = f"(SELECT *, unnest({periods}) AS period FROM {sql.long_values(baseline)})"
     return compared(old, sql.long_values(CURRENT, f"{period} AS period,"), "period, column_name")
 
 
@@ -160,7 +161,8 @@ WHERE n > 0 AND m > 0"""
 
 DRIFT_HISTOGRAMS = f"""
 WITH tagged AS (
-    SELECT *, true AS is_old FROM {sql.long_values(BASELINE)} UNION ALL SELECT *, false FROM {sql.long_values(CURRENT)}),
+    SELECT *, true AS is_old FROM {sql.long_values(BASELINE)}
+    UNION ALL SELECT *, false FROM {sql.long_values(CURRENT)}),
 span AS (
     SELECT column_name, min(value) AS lo, max(value) AS hi, count(*) FILTER (is_old) AS n,
         count(*) FILTER (NOT is_old) AS m

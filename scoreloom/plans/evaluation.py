@@ -15,7 +15,7 @@ from scoreloom.models.ensemble import GRADIENT_BOOSTING, RANDOM_FOREST
 from scoreloom.models.registry import CHAMPION
 from scoreloom.models.scoring import approves, score_with_each
 from scoreloom.operators import evaluation
-from scoreloom.operators.fairness import gaps, group_metrics
+from scoreloom.operators.fairness import VERDICT_COLUMNS, gaps, group_metrics
 from scoreloom.operators.joins import as_of_join
 from scoreloom.operators.sizing import reusable
 from scoreloom.sources.scratch import output_folder, pin
@@ -96,7 +96,7 @@ def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(quality, version, "left")
         .join(fairness, version, "left")
         .fillna({"bias_flagged": False})
-        .select(version, "roc_auc", "parity_diff", "odds_diff", flagged, verdict.otherwise("not_better").alias("verdict"))
+        .select(version, "roc_auc", *VERDICT_COLUMNS, verdict.otherwise("not_better").alias("verdict"))
     )
 
 

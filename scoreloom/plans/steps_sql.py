@@ -57,7 +57,8 @@ FROM {sql.SCORECARD} GROUP BY gender"""
 
 ORDINAL_ENCODE_FIXED = f"""
 SELECT application_id, credit_score_bucket,
-    CASE credit_score_bucket WHEN 'poor' THEN 0 WHEN 'fair' THEN 1 WHEN 'good' THEN 2 WHEN 'excellent' THEN 3 END AS code
+    CASE credit_score_bucket WHEN 'poor' THEN 0 WHEN 'fair' THEN 1 WHEN 'good' THEN 2
+         WHEN 'excellent' THEN 3 END AS code
 FROM {_DERIVED}"""
 
 DECISION_THRESHOLD = f"""

@@ -20,7 +20,7 @@ from scoreloom.sources.schemas import BIGINT, TIMESTAMP, record
 from scoreloom.sources.scratch import output_folder
 from scoreloom.sources.snapshots import SnapshotTable
 from scoreloom.streaming import features, loop, monitors, scoring
-from scoreloom.streaming.replay import replay
+from scoreloom.streaming.replay import landing_stream, replay
 from scoreloom.streaming.runner import StreamRun
 from scoreloom.tables import MODEL_LOGS, Tables
 
@@ -37,18 +37,26 @@ class _Backfill:
     out: Folder
 
     @classmethod
-    def of(cls, feed: DataFrame, arrival: str, out_dir: str | None, batches: int) -> _Backfill:
-        out = output_folder(feed.sparkSession, out_dir)
-        checkpoint = out / "checkpoint"
-        run = StreamRun(checkpoint, settings=SMALL_BACKFILL) if is_small(feed) else StreamRun(checkpoint)
-        return cls(replay(feed, arrival, out / "replay", batches), run, out)
+    def of(cls, tables: Tables, name: str, arrival: str, out_dir: str | None, batches: int) -> _Backfill:
+        """For jobs that do not depend on arrival order: a table of enough files is streamed where it lies."""
+        feed, out = tables.read(name), output_folder(tables.spark, out_dir)
+        if files_per_batch := len(feed.inputFiles()) // max(batches, 2):
+            stream = landing_stream(tables.location(name), feed.schema, files_per_batch)
+        else:
+            stream = replay(feed, arrival, out / "replay", batches)
+        return cls(stream, _run_for(feed, out), out)
+
+
+def _run_for(feed: DataFrame, out: Folder) -> StreamRun:
+    checkpoint = out / "checkpoint"
+    return StreamRun(checkpoint, settings=SMALL_BACKFILL) if is_small(feed) else StreamRun(checkpoint)
 
 
 def stream_prepare_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Clean CSV deliveries as they arrive and append their features to the offline history."""
-    backfill = _Backfill.of(Tables(spark, data_dir).read("application_lines"), "delivered_at", out_dir, batches)
+    backfill = _Backfill.of(Tables(spark, data_dir), "application_lines", "delivered_at", out_dir, batches)
     table = backfill.out / "features"
     features.prepare_stream(backfill.stream, table, backfill.run).awaitTermination()
     return features.read_prepared(table)
@@ -59,7 +67,7 @@ def stream_materialize(
 ) -> DataFrame:
     """Keep the online store current from arriving feature rows; a late row never replaces a newer one."""
     tables = Tables(spark, data_dir)
-    backfill = _Backfill.of(tables.read("feature_history"), "created_at", out_dir, batches)
+    backfill = _Backfill.of(tables, "feature_history", "created_at", out_dir, batches)
     store = Workspace(backfill.out).store
     stored = record(applicant_id=BIGINT, feature_row_id=BIGINT, event_timestamp=TIMESTAMP, **loans.PROFILE)
     store.table.adopt(tables.location("online_features"), stored)
@@ -71,7 +79,7 @@ def stream_materialize(
 def stream_score(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES) -> DataFrame:
     """Answer requests as they arrive, from the online store and the champion loaded at the start."""
     tables = Tables(spark, data_dir)
-    backfill = _Backfill.of(tables.read("prediction_requests"), "requested_at", out_dir, batches)
+    backfill = _Backfill.of(tables, "prediction_requests", "requested_at", out_dir, batches)
     store, responses = tables.read("online_features"), backfill.out / "responses"
     scoring.score_stream(backfill.stream, lambda: store, tables.registry, responses, backfill.run).awaitTermination()
     return scoring.read_responses(responses)
@@ -82,7 +90,7 @@ def stream_model_swap(
 ) -> DataFrame:
     """Keep answering requests while the champion changes, each response naming the version that made it."""
     tables = Tables(spark, data_dir)
-    backfill = _Backfill.of(tables.read("prediction_requests"), "requested_at", out_dir, batches)
+    backfill = _Backfill.of(tables, "prediction_requests", "requested_at", out_dir, batches)
     store, responses = tables.read("online_features"), backfill.out / "responses"
     query = scoring.score_stream_with_swaps(backfill.stream, lambda: store, tables.registry, responses, backfill.run)
     query.awaitTermination()
@@ -94,7 +102,7 @@ def stream_drift_windows(
 ) -> DataFrame:
     """Judge each day of arriving applications for drift, revising a day when late rows come in."""
     tables = Tables(spark, data_dir)
-    backfill = _Backfill.of(tables.read("incoming_applications"), "received_at", out_dir, batches)
+    backfill = _Backfill.of(tables, "incoming_applications", "received_at", out_dir, batches)
     report = SnapshotTable(backfill.out / "daily_drift")
     monitors.watch_drift(backfill.stream, tables.read("loan_applications"), report, backfill.run).awaitTermination()
     return report.read()
@@ -105,7 +113,7 @@ def stream_parity_monitor(
 ) -> DataFrame:
     """Keep running approval rates per version and gender from served decisions, and flag wide parity gaps."""
     tables = Tables(spark, data_dir)
-    backfill = _Backfill.of(tables.read("served_predictions"), "served_at", out_dir, batches)
+    backfill = _Backfill.of(tables, "served_predictions", "served_at", out_dir, batches)
     store, report = tables.read("online_features"), SnapshotTable(backfill.out / "parity")
     monitors.watch_parity(backfill.stream, lambda: store, report, backfill.run).awaitTermination()
     return report.read()
@@ -117,8 +125,8 @@ def continuous_retraining(
     """Run the closed loop over the requests, applications and deliveries, and give its log of one row per batch."""
     tables = Tables(spark, data_dir)
     feeds = (tables.read(name) for name in ("prediction_requests", "incoming_applications", "application_lines"))
-    backfill = _Backfill.of(loop.events(*feeds), "arrived_at", out_dir, batches)
-    workspace = Workspace(backfill.out).start_from(tables, "online_features", *MODEL_LOGS)
+    arrivals, out = loop.events(*feeds), output_folder(spark, out_dir)
+    workspace = Workspace(out).start_from(tables, "online_features", *MODEL_LOGS)
     closed = loop.ClosedLoop(workspace, training_baseline(tables.read("loan_applications")), how)
-    closed.start(backfill.stream, backfill.run).awaitTermination()
+    closed.start(replay(arrivals, "arrived_at", out / "replay", batches), _run_for(arrivals, out)).awaitTermination()
     return closed.steps.read()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -37,6 +38,11 @@ class AppendOnlyTable:
             return self.folder.read(self.schema)
         return frame_of(self.folder.spark, [], self.schema)
 
+    def highest(self, column: str) -> Any:
+        """The largest stored value of a column; ``None`` without rows."""
+        top = self.read().select(column).orderBy(column, ascending=False).first()
+        return top[0] if top else None
+
     def add(self, rows: DataFrame) -> None:
         """Append the rows whose key is new, so that a repeated or half-done append just completes."""
         rows = conform(rows, self.schema)

@@ -20,24 +20,32 @@ from scoreloom.sources.schemas import BIGINT, DOUBLE, STRING, record
 # Fields that stand for a missing value, whether quoted or not.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null", "NULL", "None")
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _READERS = {BIGINT: whole_number, DOUBLE: finite_number, STRING: lambda text: text}
 _PLAIN = {BIGINT: r"-?\d{1,18}+", DOUBLE: r"-?\d{1,18}+(?:\.\d++)?+", STRING: r"\w++"}
 
 
 def write_csv(rows: DataFrame, folder: Folder) -> None:
     """Store the rows as CSV in place of earlier ones: a header in each file, nulls empty, text intact."""
-    rows.write.mode("overwrite").options(**_DIALECT).csv(folder.path)
+    folder.replacing(rows).options(**_DIALECT).csv(folder.path)
 
 
-def read_csv(folder: Folder, schema: StructType, missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:
+def read_csv(
+    folder: Folder, schema: StructType, missing: Sequence[str] = MISSING_TOKENS, multiline: bool = True
+) -> DataFrame:
     """Read files with a header into the fields of the schema and ``malformed``.
 
-    A quoted field may span lines, so each file is read by one task. A header that names other columns
-    fails the read.
+    With ``multiline`` a quoted field may span lines, as ``write_csv`` allows, and each file is read by one
+    task. Turn it off to split huge files among tasks. A header that names other columns fails the read.
     """
     as_text = record(**dict.fromkeys([*schema.names, "_damaged"], STRING))
-    reader = folder.spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
+    reader = folder.spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
     texts = reader.csv(folder.path, as_text, columnNameOfCorruptRecord="_damaged")
     fields = F.when(F.col("_damaged").isNull(), F.array(*schema.names))
     return _spread(texts.select(_typed_record(fields, schema, missing).alias("_record")))

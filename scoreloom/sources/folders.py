@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import bisect
 import json
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+# What Spark puts into a table's folder: data files, partitions and staging areas.
+_TABLE_ENTRY = re.compile(r"part-\d+|\w+=|_temporary|\.spark-staging-")
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -51,9 +55,17 @@ class Folder:
         """Like ``write``, but partitions in which the rows have no part stay as they are."""
         return self._overwrite(rows, partition_by, "dynamic")
 
+    def replacing(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer that replaces the table here. A mistyped path that holds anything else is refused."""
+        file_system, path = self.hadoop()
+        if file_system.exists(path) and not (self / "_SUCCESS").exists():
+            for entry in file_system.listStatus(path):
+                if not _TABLE_ENTRY.match(name := entry.getPath().getName()):
+                    raise FileExistsError(f"{self.path} holds {name}, which no table write has made")
+        return rows.write.mode("overwrite")
+
     def _overwrite(self, rows: DataFrame, partition_by: Sequence[str], scope: str) -> DataFrame:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
-        writer.partitionBy(*partition_by).parquet(self.path)
+        self.replacing(rows).option("partitionOverwriteMode", scope).partitionBy(*partition_by).parquet(self.path)
         return self.read(rows.schema).select(*rows.columns) if partition_by else self.read(rows.schema)
 
 

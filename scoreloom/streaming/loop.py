@@ -24,7 +24,7 @@ from scoreloom.operators.sizing import collect_at_most
 from scoreloom.sources.appends import AppendOnlyTable
 from scoreloom.sources.folders import Folder
 from scoreloom.sources.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, frame_of, record
-from scoreloom.streaming.runner import StreamRun
+from scoreloom.streaming.runner import StreamRun, first_arrivals
 from scoreloom.streaming.scoring import append_responses
 
 LOOP_STEP = record(
@@ -64,7 +64,9 @@ def events(requests: DataFrame, applications: DataFrame, lines: DataFrame) -> Da
         applications.selectExpr(
             "'application' AS kind", "application_id AS event_id", "received_at AS arrived_at", *numbers
         ),
-        lines.selectExpr("'delivery' AS kind", "line_id AS event_id", "delivered_at AS arrived_at", "line_no", "raw_line"),
+        lines.selectExpr(
+            "'delivery' AS kind", "line_id AS event_id", "delivered_at AS arrived_at", "line_no", "raw_line"
+        ),
     ]
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), feeds)
 
@@ -103,7 +105,7 @@ class ClosedLoop:
         """Run the loop over a stream of ``events``, each counted once."""
         if self.workspace.serving_version() is None:
             raise MissingModel("the loop needs a version to serve with")
-        return run.for_each_batch(arrivals.dropDuplicates(["kind", "event_id"]), self._step)
+        return run.for_each_batch(first_arrivals(arrivals, "kind", "event_id"), self._step)
 
     @property
     def _folder(self) -> Folder:

@@ -13,12 +13,12 @@ from scoreloom import loans
 from scoreloom.functions.times import period_start
 from scoreloom.jobs.journal import Journal
 from scoreloom.operators.bins import BaselineBins
-from scoreloom.operators.cleaning import drop_copies, finite_values
+from scoreloom.operators.cleaning import finite_values
 from scoreloom.operators.drift import DEFAULT_RULES, DriftRules
 from scoreloom.operators.fairness import served_counts, served_parity
 from scoreloom.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, STRING, frame_of, record
 from scoreloom.sources.snapshots import SnapshotTable
-from scoreloom.streaming.runner import StreamRun
+from scoreloom.streaming.runner import StreamRun, first_arrivals
 
 DAILY_DRIFT = record(day=DATE, column_name=STRING, n_current=BIGINT, score=DOUBLE, drifted=BOOLEAN)
 RUNNING_PARITY = record(
@@ -47,7 +47,7 @@ def watch_drift(
     fitted = Journal(report.folder / "_baseline").once("bins", lambda: _fit_bins(baseline))
     bins = BaselineBins(**fitted)
     dated = applications.withColumn("day", period_start("applied_at", "day")).dropna(subset=["day"])
-    unique = drop_copies(dated.select("application_id", "day", *loans.NUMBERS), "application_id")
+    unique = first_arrivals(dated.select("application_id", "day", *loans.NUMBERS), "application_id")
     counts = bins.count(finite_values(loans.with_derived(unique), loans.MONITORED, ["day"]), ["day"])
     judged = counts.withColumn("score", bins.distance()).withColumn("drifted", rules.is_far(F.col("score")))
 
@@ -85,7 +85,7 @@ def watch_parity(
     if not report.exists():
         report.replace(frame_of(predictions.sparkSession, [], RUNNING_PARITY), last_batch=-1)
     decided = predictions.select("prediction_id", loans.APPLICANT, "model_version", "approved")
-    return run.for_each_batch(drop_copies(decided, "prediction_id"), add)
+    return run.for_each_batch(first_arrivals(decided, "prediction_id"), add)
 
 
 def _fit_bins(baseline: DataFrame) -> dict:

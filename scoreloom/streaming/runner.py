@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -21,6 +22,20 @@ STATE_ON_DISK = {
 }
 
 
+def first_arrivals(stream: DataFrame, *key: str) -> DataFrame:
+    """Each row of a stream once, where rows with one key are copies.
+
+    On a stream ``dropDuplicates`` would send every copy of a row to one task, so the copies within each
+    Arrow batch are dropped before the shuffle.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(list(key))
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """Where a stream keeps its progress, and how it is triggered.

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from scoreloom import loans
+from scoreloom.jobs.journal import Journal
 from scoreloom.jobs.serve import RESPONSE, answer, answer_by_version, decode
 from scoreloom.jobs.workspace import Workspace
 from scoreloom.models.registry import CHAMPION, MissingModel, Registry
 from scoreloom.sources.appends import AppendOnlyTable
 from scoreloom.sources.folders import Folder
-from scoreloom.sources.snapshots import SnapshotTable
-from scoreloom.streaming.runner import StreamRun
+from scoreloom.streaming.runner import StreamRun, first_arrivals
 
 
 def score_stream(
@@ -28,7 +28,7 @@ def score_stream(
     def respond(batch: DataFrame, batch_id: int) -> None:
         append_responses(answer(batch, store(), model, version), responses, batch_id)
 
-    return run.for_each_batch(_first_arrivals(requests), respond)
+    return run.for_each_batch(_new_requests(requests), respond)
 
 
 def serve_stream(requests: DataFrame, workspace: Workspace, responses: Folder, run: StreamRun) -> StreamingQuery:
@@ -41,7 +41,7 @@ def serve_stream(requests: DataFrame, workspace: Workspace, responses: Folder, r
             raise MissingModel("no version is deployed")
         append_responses(answer(batch, workspace.store.read(), load(version), version), responses, batch_id)
 
-    return run.for_each_batch(_first_arrivals(requests), respond)
+    return run.for_each_batch(_new_requests(requests), respond)
 
 
 def score_stream_with_swaps(
@@ -49,18 +49,17 @@ def score_stream_with_swaps(
 ) -> StreamingQuery:
     """Answer each request once with the champion of its own moment, following the alias as it moves.
 
-    The registry is read anew for every batch, so promotions and rollbacks need no restart. The versions
-    chosen are stored beside the checkpoint before any scoring, and a batch that is run again uses those.
+    The registry is read anew for every batch, so promotions and rollbacks need no restart. The last move
+    that a batch has seen is noted beside the checkpoint, and a batch that is run again sees no later one.
     """
+    moves_seen = Journal(run.checkpoint / "moves_seen")
 
     def respond(batch: DataFrame, batch_id: int) -> None:
-        assigned = SnapshotTable(run.checkpoint / "assigned" / f"batch-{batch_id}")
-        if not assigned.exists():
-            assigned.replace(registry.with_alias_at(batch, "requested_at").drop("requested_at", "change_id"))
-        answers = answer_by_version(assigned.read(), store(), registry, f"{CHAMPION}_version")
-        append_responses(answers, responses, batch_id)
+        last_seen = moves_seen.once(f"batch-{batch_id}", registry.last_change_id)
+        assigned = registry.with_alias_at(batch, "requested_at", last_change_id=last_seen)
+        append_responses(answer_by_version(assigned, store(), registry, f"{CHAMPION}_version"), responses, batch_id)
 
-    return run.for_each_batch(_first_arrivals(requests), respond)
+    return run.for_each_batch(_new_requests(requests), respond)
 
 
 def append_responses(answers: DataFrame, responses: Folder, batch_id: int) -> None:
@@ -73,5 +72,5 @@ def read_responses(responses: Folder) -> DataFrame:
     return AppendOnlyTable(responses, RESPONSE, ["request_id"]).read().select(*RESPONSE.names)
 
 
-def _first_arrivals(requests: DataFrame) -> DataFrame:
-    return decode(requests).select("request_id", "requested_at", loans.APPLICANT).dropDuplicates(["request_id"])
+def _new_requests(requests: DataFrame) -> DataFrame:
+    return first_arrivals(decode(requests).select("request_id", "requested_at", loans.APPLICANT), "request_id")

@@ -181,7 +181,8 @@ class _Maker:
             text = "" if value is None else str(value).replace("\n", " ")
             return '"' + text.replace('"', '""') + '"' if "," in text or self.rng.random() < 0.1 else text
 
-        records = [",".join(field(row[name]) for name in RAW_RECORD.names) for row in (self.decided() for _ in range(300))]
+        rows = [self.decided() for _ in range(300)]
+        records = [",".join(field(row[name]) for name in RAW_RECORD.names) for row in rows]
         files = {"a.csv": records[:250], "A.csv": records[240:] + ODD_LINES, "only header.csv": [], "blank.csv": [" "]}
         numbered = [
             {"file_name": name, "line_no": line_no, "delivered_at": NOW - timedelta(days=day), "raw_line": line}
@@ -207,13 +208,15 @@ class _Maker:
         candidate = rng.choice(["random_forest", "gradient_boosting", 'few "values"\n', "constant", "one label"])
         score = min(1.0, max(0.0, rng.gauss(0.35 + 0.3 * (case["approved"] or 0), 0.2)))
         score = {'few "values"\n': round(score, 1), "constant": 0.5}.get(candidate, score)
+        if rng.random() < 0.07:
+            score = rng.choice([None, math.nan, math.inf, 0.5, 0.50004, 0.07, -1, 2])
         return {
             **case,
             "score_id": row,
             "candidate": candidate,
             "is_test": rng.random() < 0.4,
             "approved": 1 if candidate == "one label" else case["approved"],
-            "score": score if rng.random() < 0.93 else rng.choice([None, math.nan, math.inf, 0.5, 0.50004, 0.07, -1, 2]),
+            "score": score,
         }
 
     def version(self, number: int) -> dict:
@@ -224,7 +227,8 @@ class _Maker:
         for tree_no, depth in ((0, 3), (2, 2), (5, 0)):
             for node_no in range(2 ** (depth + 1) - 1):
                 feature, threshold = rng.choice(splits)
-                split = {"feature": feature, "threshold": threshold, "left_no": 2 * node_no + 2, "right_no": 2 * node_no + 1}
+                children = {"left_no": 2 * node_no + 2, "right_no": 2 * node_no + 1}
+                split = {"feature": feature, "threshold": threshold, **children}
                 leaf = {"leaf_value": rng.randrange(65) / 64 - (0 if forest else 0.5)}
                 nodes.append({"tree_no": tree_no, "node_no": node_no, **(split if node_no < 2**depth - 1 else leaf)})
         return {

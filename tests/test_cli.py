@@ -44,7 +44,8 @@ def test_the_stages_lead_from_nothing_to_answered_requests(cli, folder):
 def test_input_that_does_not_fit_is_refused(cli, caplog):
     cli("ingest --source %served_predictions.parquet --raw-csv @raw", exit_code=1)
     cli("monitor --baseline %loan_applications.parquet --current %candidate_scores.parquet --report @r", exit_code=1)
-    assert "gender is missing" in caplog.text and "the current data lacks the numeric columns annual_income" in caplog.text
+    assert "gender is missing" in caplog.text
+    assert "the current data lacks the numeric columns annual_income" in caplog.text
 
 
 def test_queries_are_listed_and_run_by_name(cli, folder, tiny_dir):

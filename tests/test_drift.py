@@ -66,10 +66,11 @@ def test_periods_equal_separate_comparisons(either):
     rng = random.Random(6)
 
     def row(centre, kinds):
-        return rng.choice([round(rng.gauss(centre, 1), 1), rng.gauss(centre, 1), 0.0, math.nan]), rng.choice(kinds), None
+        x = rng.choice([round(rng.gauss(centre, 1), 1), rng.gauss(centre, 1), 0.0, math.nan])
+        return x, rng.choice(kinds), None
 
     baseline = [row(0, [0, 1, 2]) for _ in range(300)]
-    shapes = {"same": (0, [0, 1, 2], 200), "far above": (50, [1, 7], 60), "far below": (-9, [2], 60), "one": (0, [0], 1)}
+    shapes = {"same": (0, [0, 1, 2], 200), "above": (50, [1, 7], 60), "below": (-9, [2], 60), "one": (0, [0], 1)}
     current = [(name, *row(centre, kinds)[:2], 1.0) for name, (centre, kinds, n) in shapes.items() for _ in range(n)]
     current += [("outside", 1e9, 9, None), (None, 1.0, 1, None)]
     names, columns = ["x", "kind", "new"], "x double, kind long, new double"

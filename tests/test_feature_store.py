@@ -29,7 +29,8 @@ def test_a_source_that_does_not_fit_fails_before_anything_is_written(spark, odd_
 
 
 def test_only_declared_features_can_be_requested(spark, odd_dir):
-    assert feature_store.feature_lookup(spark, odd_dir, ["loan_features:age", "gender"]).columns[-2:] == ["age", "gender"]
+    found = feature_store.feature_lookup(spark, odd_dir, ["loan_features:age", "gender"])
+    assert found.columns[-2:] == ["age", "gender"]
     with pytest.raises(KeyError, match="approved, other:age"):
         LOAN_FEATURES.resolve(["approved", "other:age"])
 

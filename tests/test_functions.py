@@ -32,7 +32,8 @@ def test_rounding_equals_numpy_on_halves(spark, places):
 
 
 def test_ratio_is_null_unless_finite(spark):
-    pairs = frame(spark, [(1.0, 3.0), (1.0, 0.0), (INF, 1.0), (1.0, NAN), (1e308, 0.5), (-1.0, 1e9)], "a double, b double")
+    rows = [(1.0, 3.0), (1.0, 0.0), (INF, 1.0), (1.0, NAN), (1e308, 0.5), (-1.0, 1e9)]
+    pairs = frame(spark, rows, "a double, b double")
     ratios = [value for (value,) in pairs.select(numeric.ratio(pairs.a, pairs.b, 3)).collect()]
     assert ratios == [0.333, None, None, None, None, 0.0]
     assert math.copysign(1, ratios[-1]) == 1

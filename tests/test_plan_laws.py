@@ -167,7 +167,8 @@ def test_the_sketched_profile_is_within_its_errors(setting):
 
 def test_responses_decode_to_their_values(setting):
     expected = f"""SELECT score_id, applicant_id, {sql.DECISION}, candidate AS model_version
-        FROM (SELECT *, score AS probability FROM candidate_scores) WHERE isfinite(score) AND applicant_id IS NOT NULL"""
+        FROM (SELECT *, score AS probability FROM candidate_scores)
+        WHERE isfinite(score) AND applicant_id IS NOT NULL"""
     wanted = {row.pop("score_id"): row for row in sql_rows(expected, setting[1])}
     encoded = serving.response_encoding(*setting).collect()
     assert {row.score_id: json.loads(row.response) for row in encoded} == wanted
@@ -175,9 +176,12 @@ def test_responses_decode_to_their_values(setting):
 
 
 def test_json_requests_get_json_answers(setting):
-    answers = {row.pop("request_id"): (row.pop("status"), row) for row in sql_rows(serving_sql.SERVE_PREDICTIONS, setting[1])}
-    found = {row.request_id: (row.status, json.loads(row.response or "null")) for row in steps.json_records(*setting).collect()}
-    assert found == {key: (status, body if status == "ok" else None) for key, (status, body) in answers.items()}
+    answers = {row.pop("request_id"): row for row in sql_rows(serving_sql.SERVE_PREDICTIONS, setting[1])}
+    for row in steps.json_records(*setting).collect():
+        answer = answers.pop(row.request_id)
+        assert row.status == answer.pop("status")
+        assert json.loads(row.response or "null") == (answer if row.status == "ok" else None)
+    assert not answers
 
 
 def test_given_rules_are_applied_with_fair_draws(setting):
@@ -232,7 +236,8 @@ def test_the_audit_reports_the_held_out_rows_and_logs_itself(setting, folder):
     assert sum(row.n_rows for row in stages["after"]) == rows.count()
 
     target = sql_rows(f"{cases} SELECT * FROM ({fairness_sql.FAIR_THRESHOLDS_FIT})", data_dir)[0]["target_rate"]
-    assert all(abs(row.selection_rate - target) <= 2.5 / row.n_test**0.5 for row in stages["after"] if row.n_test >= 100)
+    for row in stages["after"]:
+        assert row.n_test < 100 or abs(row.selection_rate - target) <= 2.5 / math.sqrt(row.n_test)
     right = {stage: sum(row.accuracy * row.n_test for row in found if row.n_test) for stage, found in stages.items()}
     assert len(held_out) < 500 or right["before"] - right["after"] <= 0.05 * len(held_out)
 

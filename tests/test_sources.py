@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import random
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
@@ -38,10 +39,28 @@ def test_csv_keeps_text_intact_and_overwrites(spark, folder):
     assert sorted(written) == sorted(text or "" for text in texts)
 
 
-def test_csv_files_with_tokens_and_damage(folder):
+def test_any_text_survives_a_csv_round_trip(spark, folder):
+    rng = random.Random(8)
+    texts = {"".join(rng.choices('a ",\\\n\r\t\0#\ufeff\u2028', k=rng.randint(1, 5))) for _ in range(4000)}
+    table = frame(spark, [(number, text, 1) for number, text in enumerate(texts)], "id long, text string, last long")
+    write_csv(table, folder)
+    assert_same_rows(read_csv(folder, table.schema).drop("malformed").collect(), table.collect())
+
+
+def test_only_an_earlier_table_is_overwritten(spark, folder):
+    Path(folder.path, "notes.txt").write_text("not a table")
+    for write in (write_csv, lambda rows, target: target.write(rows)):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write(spark.range(1), folder)
+    assert Path(folder.path, "notes.txt").exists()
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_csv_files_with_tokens_and_damage(folder, multiline):
     # The file is made up, and its last three records are damaged on purpose.
-    Path(folder.path, "in.csv").write_text('n,x,t\r\n1,2,M\r\nNA,"null",\r\n3,4.5,None\r\n1,2\r\n1,2,a,b\r\n1,two,M\r\n')
-    found = read_csv(folder, record(n=BIGINT, x=DOUBLE, t=STRING)).collect()
+    lines = ["n,x,t", "1,2,M", 'NA,"null",', "3,4.5,None", "1,2", "1,2,a,b", "1,two,M"]
+    Path(folder.path, "in.csv").write_text("\r\n".join(lines))
+    found = read_csv(folder, record(n=BIGINT, x=DOUBLE, t=STRING), multiline=multiline).collect()
     assert found == [(False, 1, 2.0, "M"), (False, None, None, None), (False, 3, 4.5, None)] + [(True, *[None] * 3)] * 3
     with pytest.raises(JOB_FAILURE):
         read_csv(folder, record(x=DOUBLE, n=BIGINT, t=STRING)).collect()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -17,7 +18,7 @@ from scoreloom.jobs.workspace import Workspace
 from scoreloom.models.fitting import default_candidates
 from scoreloom.models.registry import CHAMPION
 from scoreloom.plans import streams
-from scoreloom.sources.schemas import conform, frame_of
+from scoreloom.sources.schemas import frame_of
 from scoreloom.streaming import loop, scoring
 from scoreloom.streaming.replay import landing_stream, replay
 from scoreloom.streaming.runner import StreamRun
@@ -135,9 +136,9 @@ def test_a_batch_that_is_run_again_keeps_its_versions(folder, workspace, ask, ru
 
 
 def test_serving_follows_deployments_and_not_the_alias(folder, workspace, ask, run):
-    changes = [lambda: workspace.deploy(3), lambda: workspace.registry.move_alias(CHAMPION, 4), lambda: workspace.deploy(4)]
-    for request_id, change in enumerate(changes):
-        change()
+    move_alias = partial(workspace.registry.move_alias, CHAMPION)
+    for request_id, (change, version) in enumerate([(workspace.deploy, 3), (move_alias, 4), (workspace.deploy, 4)]):
+        change(version)
         scoring.serve_stream(ask(request_id, utc_now()), workspace, folder / "responses", run).awaitTermination()
     assert versions_by_request(folder / "responses") == [(0, "3"), (1, "3"), (2, "4")]
 
@@ -149,9 +150,9 @@ def test_the_loop_retrains_once_per_shift_even_across_a_stop(spark, odd_dir, fol
     # Too few to judge; then nothing new; then drift without deliveries to learn from; with them; and once more.
     for number, pool in enumerate([usual.where("applicant_id <= 20"), usual, shifted, shifted, shifted]):
         ids = {"application_id": F.col(loans.APPLICANT) + 1000 * number, "received_at": instant(datetime(2025, 1, 1))}
-        applications = pool.withColumns(ids)
-        arrivals = loop.events(requests.where(f"request_id < {60 * (number + 1)}"), applications, lines.where(f"{number} = 3"))
-        conform(arrivals, arrivals.schema).coalesce(1).write.mode("append").parquet((folder / "landing").path)
+        asked_so_far = requests.where(F.col("request_id") < 60 * (number + 1))
+        arrivals = loop.events(asked_so_far, pool.withColumns(ids), lines.where(F.lit(number == 3)))
+        arrivals.coalesce(1).write.mode("append").parquet((folder / "landing").path)
 
     closed = loop.ClosedLoop(workspace, usual, Retraining(candidates=default_candidates(trees=2)))
     stream = landing_stream(folder / "landing", arrivals.schema, files_per_batch=1)
@@ -169,7 +170,8 @@ def test_the_loop_retrains_once_per_shift_even_across_a_stop(spark, odd_dir, fol
         ("steady", 300, 5, 5),
     ]
     assert workspace.registry.newest_version() == 5
-    assert_same_table(scoring.read_responses(closed.responses).select("request_id"), requests.select("request_id").distinct())
+    answered = scoring.read_responses(closed.responses)
+    assert_same_table(answered.select("request_id"), requests.select("request_id").distinct())
 
 
 def test_the_loop_accounts_for_every_event_of_the_tables(spark, tiny_dir):

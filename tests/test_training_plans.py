@@ -27,7 +27,8 @@ def held_out_quality(rows: pd.DataFrame) -> tuple[float, float]:
     assert rows.probability.between(0, 1).all() and (rows.prediction == (rows.probability > 0.5)).all()
     held_out = rows[rows.is_test]
     approved, refused = (held_out.probability[held_out.approved == label].to_numpy() for label in (1, 0))
-    return (np.sign(np.subtract.outer(approved, refused)).mean() + 1) / 2, (held_out.prediction == held_out.approved).mean()
+    auc = (np.sign(np.subtract.outer(approved, refused)).mean() + 1) / 2
+    return auc, (held_out.prediction == held_out.approved).mean()
 
 
 @pytest.mark.parametrize(
@@ -36,7 +37,8 @@ def held_out_quality(rows: pd.DataFrame) -> tuple[float, float]:
 )
 def test_a_model_is_good_on_held_out_rows(spark, sample_dir, plan, estimator):
     scored = plan(spark, sample_dir, estimator=estimator(TREES)).toArrow()
-    assert_same_table(scored.select([0, 1]), run_sql(f"SELECT application_id, approved FROM {sql.TRAINABLE}", sample_dir))
+    trainable = f"SELECT application_id, approved FROM {sql.TRAINABLE}"
+    assert_same_table(scored.select([0, 1]), run_sql(trainable, sample_dir))
     auc, accuracy = held_out_quality(scored.to_pandas())
     assert auc >= 0.85 and accuracy >= 0.76
 
@@ -93,7 +95,8 @@ def test_the_better_candidate_is_logged_saved_and_registered(spark, sample_dir,
 
 def test_a_published_model_scores_as_it_did_when_fitted(spark, sample_dir):
     rows = training.publish_model(spark, sample_dir, estimator=gradient_boosting(TREES)).toArrow().to_pandas()
-    previous = run_sql(serving_sql.PREDICT_TABLE, sample_dir).to_pandas().set_index("application_id").probability.dropna()
+    predicted = run_sql(serving_sql.PREDICT_TABLE, sample_dir).to_pandas()
+    previous = predicted.set_index("application_id").probability.dropna()
     assert sorted(rows.application_id) == sorted(previous.index)
     assert set(zip(rows.model_version, rows.previous_champion)) == {(11, 9)}
     assert (rows.probability_fitted - rows.probability_loaded).abs().max() <= 1e-12
