@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,6 +25,9 @@ from scoreloom.sources.schemas import SchemaMismatch
 
 _PARSERS: dict[str, Callable[[str], Any]] = {"int": int, "float": float, "datetime": datetime.fromisoformat}
 
+# Failures that their message explains, without a stack trace.
+_REFUSALS = (AlreadyRunning, AnalysisException, MissingModel, OSError, SchemaMismatch, StageFailed)
+
 _log = logging.getLogger(__name__)
 
 
@@ -44,7 +48,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             options[parameter.name] = Folder(spark, options[parameter.name])
     try:
         _present(command(**options))
-    except (StageFailed, AlreadyRunning, MissingModel, SchemaMismatch, FileExistsError) as refusal:
+    except _REFUSALS as refusal:
         _log.error("%s", refusal)
         return 1
     return 0

@@ -49,7 +49,7 @@ def whole_number(text: Column) -> Column:
 
 
 def _shift_decimal_point(number: Column) -> Column:
-    digits = F.rtrim(F.regexp_replace(number, r"[eE].*|[+.-]", ""), F.lit("0"))
+    digits = F.regexp_extract(F.regexp_replace(number, r"[eE].*|[+.-]", ""), r"\A\d*[1-9]", 0)
     exponent = F.coalesce(F.regexp_substr(number, F.lit(r"(?<=[eE]).+")).cast("double"), F.lit(0.0))
     zeros = F.length(F.regexp_extract(number, r"\A[+-]?(\d*)", 1)) + exponent - F.length(digits)
     written_out = F.concat(F.regexp_extract(number, r"\A-?", 0), digits, F.repeat(F.lit("0"), zeros.cast("int")))

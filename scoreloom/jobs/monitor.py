@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom import loans
 from scoreloom.operators.cleaning import drop_missing, keep_between
 from scoreloom.operators.drift import DEFAULT_RULES, DriftRules, dataset_verdict, drift_report
+from scoreloom.operators.sizing import collect_at_most
 from scoreloom.sources.folders import Folder
-from scoreloom.sources.schemas import require_numbers
+from scoreloom.sources.schemas import frame_of, require_numbers
 
 
 def training_baseline(applications: DataFrame) -> DataFrame:
@@ -24,10 +25,11 @@ def monitor(baseline: DataFrame, current: DataFrame, report: Folder, rules: Drif
     """Judge each monitored column and the data set, replace the stored report, and return it."""
     require_numbers(baseline, loans.NUMBERS, "baseline")
     require_numbers(current, loans.NUMBERS, "current data")
-    columns = drift_report(loans.with_derived(baseline), loans.with_derived(current), loans.MONITORED, rules=rules)
-    # The window holds one row per monitored column.
-    share = F.avg(F.col("drifted").cast("int")).over(Window.partitionBy())
-    return report.write(columns.withColumn("dataset_drift", share >= rules.dataset_share))
+    judged = drift_report(loans.with_derived(baseline), loans.with_derived(current), loans.MONITORED, rules=rules)
+    columns = [row.asDict() for row in collect_at_most(judged, len(loans.MONITORED), "columns")]
+    share = sum(column["drifted"] for column in columns) / len(columns)
+    rows = frame_of(report.spark, columns, judged.schema)
+    return report.write(rows.withColumn("dataset_drift", F.lit(share >= rules.dataset_share)))
 
 
 def verdict(report: DataFrame, rules: DriftRules = DEFAULT_RULES) -> dict[str, Any]:

@@ -16,7 +16,7 @@ from scoreloom.models.fitting import FittedModel, default_candidates, fit_models
 from scoreloom.models.registry import CHAMPION
 from scoreloom.models.runs import Run
 from scoreloom.models.scoring import one_row_per_model
-from scoreloom.operators.evaluation import evaluate, mark_best
+from scoreloom.operators.evaluation import evaluate
 from scoreloom.operators.sampling import stratified_split
 from scoreloom.operators.sizing import collect_at_most
 from scoreloom.sources.folders import Folder
@@ -95,20 +95,24 @@ def _fit_and_evaluate(
         for name, folder in saved.items()
     ]
     quality = evaluate(one_row_per_model(held_out, [loans.LABEL], scores), ["candidate"], "probability", loans.LABEL)
-    # Without both labels among the held-out rows there is no AUC, and the first candidate is taken.
-    ranked = mark_best(quality.withColumn("merit", F.expr("coalesce(roc_auc, 0)")), "candidate", "merit", list(fitted))
+    measured = {row.candidate: row.asDict() for row in collect_at_most(quality, len(fitted), "candidates")}
+    # The first candidate wins a tie, and also when the held-out rows have one label and so no AUC.
+    winner = max(candidates, key=lambda name: measured[name]["roc_auc"] or 0)
 
     training_rows = training.count()
-    results = []
-    for row in collect_at_most(ranked.drop("merit"), len(fitted), "candidates"):
-        result = row.asDict()
-        params = {
-            "model_type": row.candidate,
-            **{param.name: value for param, value in candidates[row.candidate].extractParamMap().items()},
-            "feature_columns": list(loans.MODEL_INPUTS.columns),
+    return [
+        {
             "training_rows": training_rows,
-            "model_path": saved[row.candidate].uri(),
+            "test_rows": measured[name].pop("n_rows"),
+            **measured[name],
+            "is_champion": name == winner,
+            "params": {
+                "model_type": name,
+                **{param.name: value for param, value in estimator.extractParamMap().items()},
+                "feature_columns": list(loans.MODEL_INPUTS.columns),
+                "training_rows": training_rows,
+                "model_path": saved[name].uri(),
+            },
         }
-        sizes = {"training_rows": training_rows, "test_rows": result.pop("n_rows")}
-        results.append({"is_champion": result.pop("is_best"), **result, **sizes, "params": params})
-    return results
+        for name, estimator in candidates.items()
+    ]

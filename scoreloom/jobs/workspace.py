@@ -78,7 +78,7 @@ class Workspace:
         number = claims.count()
         active = claims.read(number).get("holder")
         if active and not take_over:
-            raise AlreadyRunning(f"{active} is still active in {self.root.path}")
+            raise AlreadyRunning(f"{active} is still active in {self.root.path}; take over if it was killed")
         try:
             claims.append({"holder": holder, "at": utc_now().isoformat()}, after=number)
         except FileExistsError as race:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from scoreloom.functions.expressions import literal
 from scoreloom.functions.numeric import clip, is_finite, ordinal_code
 from scoreloom.operators.totals import running_totals
+from scoreloom.sources.scratch import pin
 
 DECISION_THRESHOLD = 0.5
 
@@ -134,9 +135,9 @@ def mark_best(candidates: DataFrame, name: str, metric: str, preferred: Sequence
 
     It marks the highest non-null metric. Ties go to the ``preferred`` names in their order, then by name.
     """
-    preference = ordinal_code(F.col(name), preferred).asc_nulls_last()
-    place = F.row_number().over(Window.orderBy(F.desc_nulls_last(metric), preference, name))
-    return candidates.withColumn("is_best", (place == 1) & F.col(metric).isNotNull())
+    candidates, preference = pin(candidates), ordinal_code(F.col(name), preferred).asc_nulls_last()
+    best = candidates.dropna(subset=[metric]).orderBy(F.desc(metric), preference, name).first()
+    return candidates.withColumn("is_best", F.col(name) == best[name] if best else F.lit(False))
 
 
 def sweep_thresholds(rows: DataFrame, by: Sequence[str], score: str, label: str, steps: int = 100) -> DataFrame:

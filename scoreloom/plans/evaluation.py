@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom import loans
@@ -83,11 +83,10 @@ def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     is_champion = F.col(version) == tables.registry.require(CHAMPION)
     applications = loans.trainable(tables.read("loan_applications"))
     scored = pin(score_with_each(applications, tables.registry, [SENSITIVE, LABEL]))
-    quality = evaluation.evaluate(scored, [version], "probability", LABEL)
+    quality = pin(evaluation.evaluate(scored, [version], "probability", LABEL))
     fairness = gaps(group_metrics(scored, [version, SENSITIVE], LABEL, approves("probability")), [version])
 
-    # The window holds one row per version.
-    to_beat = F.max(F.when(is_champion, F.col("roc_auc"))).over(Window.partitionBy())
+    to_beat = quality.where(is_champion).select("roc_auc").scalar()
     is_better, flagged = F.col("roc_auc") > to_beat, F.col("bias_flagged")
     verdict = F.when(is_champion, "champion").when(is_better & flagged, "biased").when(is_better, "eligible")
     return (

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -56,12 +57,17 @@ class Folder:
         return self._overwrite(rows, partition_by, "dynamic")
 
     def replacing(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer that replaces the table here. A mistyped path that holds anything else is refused."""
-        file_system, path = self.hadoop()
-        if file_system.exists(path) and not (self / "_SUCCESS").exists():
+        """A writer that replaces the table here, unless this is the rows' own input or no table at all."""
+        if not self.exists():
+            return rows.write
+        inside = f"{urlparse(self.uri()).path}/"
+        if any(f"{unquote(urlparse(file).path)}/".startswith(inside) for file in rows.inputFiles()):
+            raise FileExistsError(f"{self.path} is read by the job that would replace it")
+        if not (self / "_SUCCESS").exists():
+            file_system, path = self.hadoop()
             for entry in file_system.listStatus(path):
                 if not _TABLE_ENTRY.match(name := entry.getPath().getName()):
-                    raise FileExistsError(f"{self.path} holds {name}, which no table write has made")
+                    raise FileExistsError(f"{self.path} holds {name!r}, which is not part of a table")
         return rows.write.mode("overwrite")
 
     def _overwrite(self, rows: DataFrame, partition_by: Sequence[str], scope: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ def replay(table: DataFrame, arrival: str, folder: Folder, batches: int) -> Data
         paths = files.write(table.withColumn("period", F.format_string("p%04d", period)), "period").inputFiles()
         # A file stream takes files in the order of their modification times.
         for position, path in enumerate(sorted(paths), start=1):
-            file_system, file = Folder(folder.spark, path).hadoop()
+            file_system, file = Folder(folder.spark, unquote(path)).hadoop()
             file_system.setTimes(file, position * 1000, -1)
         layout.append({"files_per_batch": max(1, math.ceil(len(paths) / batches))})
     return landing_stream(files, table.schema, layout.last()["files_per_batch"])

@@ -20,7 +20,7 @@ NOW = datetime(2025, 2, 1)
 
 ODD_VALUES = {
     "age": [None, -3, 0, 17, 18, 100, 101],
-    "gender": [None, "", "NA", "female", "Male ", "Féminin", "Féminin", "Ｍale", "\U0001f600"]
+    "gender": [None, "", "NA", "female", "Male ", "Fe\u0301minin", "Féminin", "Ｍale", "\U0001f600"]
     + ['a "quoted", long ' + "remark " * 500, "two\nlines", "back\\slash"],
     "annual_income": [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -1.0, 15000.0, 1e12, 20000.125],
     "credit_score": [None, 0, 1, 580, 581, 670, 740, 850, 851],
@@ -34,7 +34,7 @@ ODD_LINES = [
     "   ",
     "\t",
     ",".join(RAW_RECORD.names),
-    "﻿1,30,Male,1,600,1,1,0.1,0,1",
+    "\ufeff1,30,Male,1,600,1,1,0.1,0,1",
     "1;30;Male;1;600;1;1;0.1;0;1",
     "1,30,Male,1,600,1,1,0.1,0",
     "1,30,Male,1,600,1,1,0.1,0,1,",

@@ -55,6 +55,13 @@ def test_only_an_earlier_table_is_overwritten(spark, folder):
     assert Path(folder.path, "notes.txt").exists()
 
 
+def test_a_job_cannot_overwrite_its_own_input(spark, folder):
+    stored = (folder / "a table").write(spark.range(3))
+    with pytest.raises(FileExistsError, match="is read by the job"):
+        write_csv(stored, folder / "a table")
+    assert stored.count() == 3
+
+
 @pytest.mark.parametrize("multiline", [True, False])
 def test_csv_files_with_tokens_and_damage(folder, multiline):
     # The file is made up, and its last three records are damaged on purpose.
