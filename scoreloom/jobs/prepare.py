@@ -15,12 +15,14 @@ from scoreloom.sources.folders import Folder
 
 LINE_ID = "line_id"
 
+_IS_DATA_LINE = "line_no > 1 AND trim(raw_line) != ''"
+
 _log = logging.getLogger(__name__)
 
 
 def delivered_records(lines: DataFrame) -> DataFrame:
     """Parse the data lines of deliveries, those after the header that hold more than spaces."""
-    return parse_lines(lines.where("line_no > 1 AND trim(raw_line) != ''"), "raw_line", loans.RAW_RECORD)
+    return parse_lines(lines.where(_IS_DATA_LINE), "raw_line", loans.RAW_RECORD)
 
 
 def ingested_records(raw_csv: Folder, multiline: bool = True) -> DataFrame:
@@ -47,17 +49,16 @@ def delivery_quality(lines: DataFrame) -> DataFrame:
     """Per delivered file, how many data lines each cleaning rule drops and how many are kept."""
     incomplete = " OR ".join(f"{name} IS NULL" for name in loans.RAW_RECORD.names)
     fate = (
-        F.when(F.col("malformed"), "malformed")
+        F.when(~F.expr(_IS_DATA_LINE), None)
+        .when(F.col("malformed"), "malformed")
         .when(F.expr(incomplete), "incomplete")
         .when(~F.col("age").between(*loans.AGES), "bad_age")
         .otherwise("kept")
     )
-    fates = delivered_records(lines).select("file_name", loans.APPLICANT, fate.alias("fate"))
-    # Lines without data have no fate. They are there so that a file with nothing else still gets its row.
-    others = lines.where("line_no <= 1 OR trim(raw_line) = ''").select("file_name")
     names = ("malformed", "incomplete", "bad_age", "kept")
     return (
-        fates.unionByName(others, allowMissingColumns=True)
+        parse_lines(lines, "raw_line", loans.RAW_RECORD)
+        .withColumn("fate", fate)
         .groupBy("file_name")
         .agg(
             F.count("fate").alias("n_lines"),

@@ -71,10 +71,14 @@ class Workspace:
         self.registry.move_alias(CHAMPION, version)
         self.switch_serving(version)
 
+    def holder(self) -> str | None:
+        """The run that holds the workspace, if any."""
+        return self._claims.last().get("holder")
+
     @contextmanager
     def exclusive(self, holder: str, take_over: bool = False) -> Iterator[None]:
         """Hold the workspace for one run. ``take_over`` claims it from a run that was killed."""
-        claims = NoteLog(self.root / "claims")
+        claims = self._claims
         number = claims.count()
         active = claims.read(number).get("holder")
         if active and not take_over:
@@ -89,6 +93,10 @@ class Workspace:
             if claims.count() == number + 1:
                 claims.append({"holder": None, "at": utc_now().isoformat()}, after=number + 1)
 
+    @property
+    def _claims(self) -> NoteLog:
+        return NoteLog(self.root / "claims")
+
     @property
     def _deployments(self) -> NoteLog:
         return NoteLog(self.root / "deployments")

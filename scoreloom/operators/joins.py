@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.operators.sizing import is_small, small_input_bytes
@@ -36,10 +36,11 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     rows = rows.withColumn("_hash", F.xxhash64(*(F.col(name).try_cast(table.schema[name].dataType) for name in key)))
     table = table.withColumn("_hash", F.xxhash64(*key))
     if n_rows * _HASH_BYTES <= small_input_bytes(rows.sparkSession):
-        table = table.join(F.broadcast(rows.select("_hash").distinct()), "_hash", "left_semi")
+        # As a subquery, unlike a semi join, this sinks to the scan, below any scoring or merging of the table.
+        table = table.where(F.col("_hash").isin(F.broadcast(rows.select("_hash").distinct())))
     if hot := hot_groups(rows, ["_hash"], n_rows):
         ways = F.when(in_groups(["_hash"], hot), max(hot.values())).otherwise(1)
-        rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), ways).cast("int"))
+        rows = rows.withColumn("_salt", F.pmod(_row_hash(rows), ways).cast("int"))
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
         key = [*key, "_salt"]
     return rows.join(table, key, "left").select(*columns)
@@ -68,7 +69,7 @@ def as_of_join(
     if clashes := sorted(set(added) & set(rows.columns)):
         raise ValueError(f"both sides of the join have the columns {', '.join(clashes)}")
     probes = rows.withColumns(
-        {"_time": F.col(at), "_side": F.lit(0 if forward else 1), "_spread": F.xxhash64(*rows.columns)}
+        {"_time": F.col(at), "_side": F.lit(0 if forward else 1), "_spread": _row_hash(rows)}
     )
     events = history.where(F.col(key).isNotNull() & F.col(event_time).isNotNull()).select(
         key,
@@ -97,6 +98,11 @@ def as_of_join(
     )
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """A number that tells rows apart and is the same when a task is run again. Spark cannot hash maps."""
+    return F.xxhash64(*(name for name, data_type in rows.dtypes if "map<" not in data_type))
+
+
 def _with_last_event(slices: Slices, backwards: bool) -> DataFrame:
     """Add ``_match``, the last ``_event`` seen on walking each timeline in the given direction."""
     direction, last_of = (F.desc, F.min_by) if backwards else (F.asc, F.max_by)

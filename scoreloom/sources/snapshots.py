@@ -3,16 +3,34 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from scoreloom.operators.latest import latest_per_key
+from scoreloom.operators.sizing import input_bytes
 from scoreloom.sources.folders import Folder, NoteLog
 
+# Upserted rows are folded into the base once they make up this share of the table's bytes.
+_FOLD_SHARE = 0.2
+
+
+@dataclass(frozen=True)
+class _Version:
+    """A base, which is a subfolder or an adopted table, and the subfolders upserted since it was written."""
+
+    number: int = 0
+    schema: Mapping[str, Any] = field(default_factory=dict)
+    base: str | None = None
+    adopted: str | None = None
+    upserts: Sequence[str] = ()
+    key: Sequence[str] = ()
+    order: Sequence[str] = ()
+    notes: Mapping[str, Any] = field(default_factory=dict)
+
 
 @dataclass(frozen=True)
 class SnapshotTable:
@@ -23,63 +41,75 @@ class SnapshotTable:
     """
 
     folder: Folder
-    max_parts: int = 8
+    max_upserts: int = 8
 
     def exists(self) -> bool:
         """Whether a version was published."""
-        return self._log.count() > 0
+        return self._current().number > 0
 
-    def notes(self) -> dict[str, Any]:
+    def notes(self) -> Mapping[str, Any]:
         """What writers recorded with the data, such as how far they have loaded."""
-        return self._log.last().get("notes", {})
+        return self._current().notes
 
     def read(self) -> DataFrame:
         """The current version."""
-        version = self._log.last()
-        if not version:
+        if not self.exists():
             raise FileNotFoundError(f"no snapshot was published in {self.folder.path}")
-        paths = [*version["adopted"], *((self.folder / part).path for part in version["parts"])]
-        rows = self.folder.spark.read.schema(StructType.fromJson(version["schema"])).parquet(*paths)
-        if len(paths) == 1:
-            return rows
-        return latest_per_key(rows, version["key"], version["order"])
+        return self._read(self._current())
 
     def adopt(self, table: Folder, schema: StructType, **notes: Any) -> None:
         """Begin with an existing Parquet table, neither copying nor changing it. Does nothing later on."""
         if not self.exists():
-            self._log.append({"adopted": [table.uri()], "parts": [], "schema": schema.jsonValue(), "notes": notes})
+            self._publish(_Version(adopted=table.uri()), schema, notes)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Publish the rows as the whole next version."""
-        self._publish(rows, notes, self._log.count(), adopted=[], parts=[])
+        current = self._current()
+        self._publish(replace(current, base=self._write(rows), adopted=None, upserts=()), rows.schema, notes)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], order: Sequence[str], **notes: Any) -> None:
         """Merge the rows in: per key, the stored or new row that is last in ``order`` wins.
 
-        Only the new rows are written and readers settle the winners, so a small batch does not rewrite
-        a huge table. Beyond ``max_parts`` the parts are folded into one.
+        Only the new rows are written and readers settle the winners. Beyond ``max_upserts`` batches these
+        are merged with each other, and with the base only when they have grown large next to it. So a
+        trickle of small batches never rewrites a huge table.
         """
-        number = self._log.count()
-        version = self._log.read(number)
-        parts = version.get("parts", [])
-        layout = {"adopted": version.get("adopted", []), "parts": parts, "key": list(key), "order": list(order)}
-        self._publish(latest_per_key(rows, key, order), notes, number, **layout)
-        if len(parts) >= self.max_parts:
+        current = self._current()
+        upserts = [*current.upserts, self._write(latest_per_key(rows, key, order))]
+        current = self._publish(replace(current, upserts=upserts, key=key, order=order), rows.schema, notes)
+        if len(upserts) <= self.max_upserts:
+            return
+        recent = self._read(replace(current, base=None, adopted=None))
+        if input_bytes(recent) < _FOLD_SHARE * input_bytes(self._read(current)):
+            self._publish(replace(current, upserts=[self._write(recent)]), rows.schema, {})
+        else:
             self.compact()
 
     def compact(self) -> None:
-        """Rewrite the current version as one part with one row per key, unless it is one already."""
-        version = self._log.last()
-        if version and len(version["adopted"]) + len(version["parts"]) > 1:
+        """Fold the upserted rows into a new base, which holds one row per key."""
+        if self._current().upserts:
             self.replace(self.read())
 
     @property
     def _log(self) -> NoteLog:
         return NoteLog(self.folder / "_versions")
 
-    def _publish(self, rows: DataFrame, notes: dict[str, Any], after: int, parts: list[str], **layout: Any) -> None:
-        part = f"v{after + 1:06d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet((self.folder / part).path)
-        notes = {**self._log.read(after).get("notes", {}), **notes}
-        version = {**layout, "parts": [*parts, part], "schema": rows.schema.jsonValue(), "notes": notes}
-        self._log.append(version, after)
+    def _current(self) -> _Version:
+        return _Version(**self._log.last())
+
+    def _read(self, version: _Version) -> DataFrame:
+        own = [(self.folder / name).path for name in (version.base, *version.upserts) if name]
+        paths = [version.adopted, *own] if version.adopted else own
+        rows = self.folder.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+        return rows if len(paths) == 1 else latest_per_key(rows, version.key, version.order)
+
+    def _write(self, rows: DataFrame) -> str:
+        name = f"rows-{uuid.uuid4().hex}"
+        rows.write.parquet((self.folder / name).path)
+        return name
+
+    def _publish(self, changed: _Version, schema: StructType, notes: Mapping[str, Any]) -> _Version:
+        """Make a changed copy of the current version the next one. Fails if another writer came between."""
+        version = replace(changed, number=changed.number + 1, schema=schema.jsonValue(), notes=changed.notes | notes)
+        self._log.append(asdict(version), after=changed.number)
+        return version

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any
 
@@ -162,9 +162,8 @@ class ClosedLoop:
         if judged["dataset_drift"] is None:
             outcome |= {"action": "waiting", "waiting_batches": waiting}
         elif judged["dataset_drift"]:
-            lines = self._stored("delivery", range(waiting[-1] + 1)).withColumnRenamed("event_id", "line_id")
             try:
-                figures = retrain(lines, Cycle(self.workspace, f"loop-{waiting[-1]}"), self.how)
+                figures = self._retrain(waiting[-1])
             except (StageFailed, AlreadyRunning) as failure:
                 _log.error("drift was found, but the old version keeps serving: %s", failure)
                 outcome["action"] = "retraining_failed"
@@ -173,6 +172,13 @@ class ClosedLoop:
                 outcome |= {name: figures[name] for name in ("roc_auc", "bias_flagged")}
         return {**outcome, "serving_version": self.workspace.serving_version()}
 
+    def _retrain(self, batch_id: int) -> dict[str, Any]:
+        lines = self._stored("delivery", range(batch_id + 1)).withColumnRenamed("event_id", "line_id")
+        cycle = Cycle(self.workspace, f"loop-{batch_id}")
+        # A claim in this very cycle's name was left by the loop itself, when it was killed.
+        take_over = self.how.take_over or self.workspace.holder() == cycle.name
+        return retrain(lines, cycle, replace(self.how, take_over=take_over))
+
     def _batch(self, kind: str, batch_id: int) -> Folder:
         return self._folder / kind / f"batch_id={batch_id}"
 

@@ -7,7 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
+from scoreloom import loans
 from scoreloom.jobs import prepare, serve
+from scoreloom.operators.latest import latest_per_key
 from scoreloom.plans import evaluation, feature_store, steps
 from scoreloom.plans.catalog import named_plans
 from scoreloom.tables import Tables
@@ -46,3 +48,13 @@ def test_a_point_in_time_join_shuffles_once(spark, tiny_dir):
 
 def test_all_versions_are_scored_in_one_pass(spark, tiny_dir):
     assert plan_of(evaluation.backtest_versions(spark, tiny_dir)).count(") ArrowEvalPython") == 1
+
+
+def test_a_few_requests_score_only_their_own_rows_of_a_large_store(spark, tiny_dir):
+    tables = Tables(spark, tiny_dir)
+    profile = [f"CAST(id AS {data_type.simpleString()}) AS {name}" for name, data_type in loans.PROFILE.items()]
+    store = spark.range(10**10).selectExpr("id AS applicant_id", "localtimestamp() AS event_timestamp", *profile)
+    with_upserts = latest_per_key(store, ["applicant_id"], ["event_timestamp"])
+    requests = serve.unique_requests(tables.read("prediction_requests"))
+    plan = plan_of(serve.answer(requests, with_upserts, tables.registry.load(1), 1))
+    assert plan.index("ArrowEvalPython") < plan.index("SortAggregate") < plan.index("LeftSemi") < plan.index("Range")

@@ -119,17 +119,16 @@ def test_a_failed_write_leaves_the_previous_snapshot(spark, folder):
     assert (opened_before.count(), table.read().count(), table.notes()) == (3, 5, {"step": 1})
 
 
-def test_upserts_write_only_the_batch_until_they_are_folded(spark, folder):
-    schema = "k long, t long"
-    base = folder / "base"
-    table = SnapshotTable(folder / "table", max_parts=2)
-    table.adopt(base, base.write(frame(spark, [(1, 5), (2, 5)], schema)).schema)
+@pytest.mark.parametrize(("n_stored", "folders"), [(3, [2, 3, 1]), (50_000, [2, 3, 2])])
+def test_upserts_rewrite_the_base_only_when_they_are_large_next_to_it(spark, folder, n_stored, folders):
+    base, table = folder / "base", SnapshotTable(folder / "table", max_upserts=2)
+    table.adopt(base, base.write(spark.range(n_stored).selectExpr("id AS k", "5L AS t")).schema)
     folders_read = []
-    for batch in ([(1, 4), (3, 1), (3, 2)], [(2, 6)], [(3, 0)]):
-        table.upsert(frame(spark, batch, schema), ["k"], ["t"])
+    for batch in ([(1, 4), (-1, 1), (-1, 2)], [(2, 6)], [(-1, 0)]):
+        table.upsert(frame(spark, batch, "k long, t long"), ["k"], ["t"])
         folders_read.append(len({Path(path).parent for path in table.read().inputFiles()}))
-    assert folders_read == [2, 3, 1]
-    assert sorted(table.read().collect()) == [(1, 5), (2, 6), (3, 2)] and base.read().count() == 2
+    assert folders_read == folders and table.read().count() - 1 == base.read().count() == n_stored
+    assert sorted(table.read().where("k < 3").collect()) == [(-1, 2), (0, 5), (1, 5), (2, 6)]
 
 
 def test_pins_live_in_the_shared_folder_and_are_released(spark):

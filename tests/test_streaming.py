@@ -18,6 +18,7 @@ from scoreloom.jobs.workspace import Workspace
 from scoreloom.models.fitting import default_candidates
 from scoreloom.models.registry import CHAMPION
 from scoreloom.plans import streams
+from scoreloom.sources.folders import NoteLog
 from scoreloom.sources.schemas import frame_of
 from scoreloom.streaming import loop, scoring
 from scoreloom.streaming.replay import landing_stream, replay
@@ -156,6 +157,8 @@ def test_the_loop_retrains_once_per_shift_even_across_a_stop(spark, odd_dir, fol
 
     closed = loop.ClosedLoop(workspace, usual, Retraining(candidates=default_candidates(trees=2)))
     stream = landing_stream(folder / "landing", arrivals.schema, files_per_batch=1)
+    # The claim that the loop would leave behind if it were killed while retraining.
+    NoteLog(workspace.root / "claims").append({"holder": "loop-2"})
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
         stop_after_batch(patch, 3)
         closed.start(stream, run).awaitTermination()
