@@ -116,7 +116,7 @@ def deploy(workspace: Folder, version: int | None = None) -> dict[str, Any]:
 def serve(requests: Folder, workspace: Folder, responses: Folder) -> DataFrame:
     """Answer a table of JSON requests with the serving version, and count the responses by status."""
     space, asked = Workspace(workspace), _table(requests, "prediction_requests")
-    answers = serve_job.serve(asked, space.store.read(), space.registry, responses, space.serving_version())
+    answers = serve_job.serve(asked, space.store.read(), space.registry, responses, space.require_serving())
     return answers.groupBy("status", "model_version").count()
 
 

@@ -27,20 +27,21 @@ class OnlineStore:
         return self.view.project(self.table.read())
 
     def loaded_until(self) -> datetime | None:
-        """The end of the latest range that was loaded."""
+        """The time up to which the history has been loaded without a gap."""
         recorded = self.table.notes().get("loaded_until")
         return datetime.fromisoformat(recorded) if recorded else None
 
     def load(self, history: DataFrame, row_id: str, end: datetime, start: datetime | None = None) -> DataFrame:
         """Merge a time range of the history into the store and publish the result as its next version.
 
-        The range begins by default where the last one ended. The latest row wins; on a tie a loaded row
+        The range begins by default at ``loaded_until``. The latest row wins; on a tie a loaded row
         beats the stored one, and the highest ``row_id`` beats other loaded rows. So no key is lost, no time
         moves back and loading again changes nothing. Returns the merged rows, each with its ``action``:
         ``inserted``, ``updated`` or ``kept``.
         """
-        view, previous_end = self.view, self.loaded_until()
-        rows = view.scan(history, start or previous_end or end - FULL_LOAD, end, row_id).withColumn("_new", F.lit(True))
+        view, resume_at = self.view, self.loaded_until() or end - FULL_LOAD
+        start = start or resume_at
+        rows = view.scan(history, start, end, row_id).withColumn("_new", F.lit(True))
         if self.table.exists():
             rows = rows.unionByName(self.read().withColumn("_new", F.lit(False)), allowMissingColumns=True)
 
@@ -52,6 +53,6 @@ class OnlineStore:
             .agg(winner.alias("_row"), F.bool_and("_new").alias("_all_new"))
             .select(view.key, action.alias("action"), *(f"_row.{name}" for name in stored))
         )
-        loaded_until = max(end, previous_end or end).isoformat()
-        self.table.replace(merged.drop("action"), view=view.describe(), loaded_until=loaded_until)
+        progress = {"loaded_until": end.isoformat()} if start <= resume_at <= end else {}
+        self.table.replace(merged.drop("action"), view=view.describe(), **progress)
         return merged

@@ -58,7 +58,7 @@ def audit(applications: DataFrame, key: str, cycle: Cycle, version: int | None =
     n_test = {"n_test": lambda label, chance: F.count(chance)}
     groups = group_metrics(decided, ["stage", loans.SENSITIVE], loans.LABEL, F.col("chance"), n_test)
     groups = groups.select("stage", loans.SENSITIVE, "n_rows", "n_test", "accuracy", "selection_rate", "tpr", "fpr")
-    folder = cycle.folder / "fairness"
+    folder = cycle.folder / "fairness" / f"version-{version}"
     report = write_stage_reports(with_gaps(groups, ["stage"]), folder)
 
     summary = _summarize(report)
@@ -71,7 +71,7 @@ def audit(applications: DataFrame, key: str, cycle: Cycle, version: int | None =
         "equalized_odds_diff_after": summary["odds_diff_after"],
         "bias_flagged": summary["bias_flagged"],
     }
-    workspace.runs.log(cycle.number, [Run(cycle.run_id(AUDIT_RUN), AUDIT_RUN, params, metrics)])
+    workspace.runs.log(cycle.number, [Run(cycle.run_id(f"{AUDIT_RUN}-{version}"), AUDIT_RUN, params, metrics)])
     return Audit(report, summary)
 
 

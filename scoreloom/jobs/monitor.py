@@ -25,6 +25,7 @@ def monitor(baseline: DataFrame, current: DataFrame, report: Folder, rules: Drif
     """Judge each monitored column and the data set, replace the stored report, and return it."""
     require_numbers(baseline, loans.NUMBERS, "baseline")
     require_numbers(current, loans.NUMBERS, "current data")
+    report.require_apart_from(baseline, current)
     judged = drift_report(loans.with_derived(baseline), loans.with_derived(current), loans.MONITORED, rules=rules)
     columns = [row.asDict() for row in collect_at_most(judged, len(loans.MONITORED), "columns")]
     share = sum(column["drifted"] for column in columns) / len(columns)

@@ -26,7 +26,11 @@ def delivered_records(lines: DataFrame) -> DataFrame:
 
 
 def ingested_records(raw_csv: Folder, multiline: bool = True) -> DataFrame:
-    """Read the raw CSV data set. Each record's ``line_id`` is unique and follows from its place in the files."""
+    """Read the raw CSV data set and give each record a unique ``line_id`` that rises within its file.
+
+    The ids depend on how Spark packs the files into tasks. They, and the split drawn from them, are fixed
+    once the feature table is written.
+    """
     records = read_csv(raw_csv, loans.RAW_RECORD, multiline=multiline)
     return records.withColumn(LINE_ID, F.monotonically_increasing_id())
 

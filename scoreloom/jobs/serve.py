@@ -79,6 +79,7 @@ def serve(
     requests: DataFrame, store: DataFrame, registry: Registry, responses: Folder, version: int | None = None
 ) -> DataFrame:
     """Answer raw requests with a version, by default the champion, and write all responses, failed ones too."""
+    responses.require_apart_from(requests, store)
     version = registry.require(CHAMPION) if version is None else version
     return responses.write(answer(reusable(unique_requests(requests)), store, registry.load(version), version))
 

@@ -73,6 +73,8 @@ def train(
 
     winner = champion_of(results)
     model = saved_ensemble(Folder(cycle.folder.spark, winner["params"]["model_path"]))
+    # The alias moves before the audit, so serving must not follow it.
+    cycle.workspace.hold_serving()
     version = cycle.workspace.registry.publish(model, cycle.run_id(winner["candidate"]), PROMOTED_BY, alias)
     return [{**result, "model_version": version if result is winner else None} for result in results]
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from scoreloom.features.store import OnlineStore
 from scoreloom.functions.times import utc_now
 from scoreloom.loans import LOAN_FEATURES, MODEL_INPUTS
-from scoreloom.models.registry import CHAMPION, Registry
+from scoreloom.models.registry import CHAMPION, MissingModel, Registry
 from scoreloom.models.runs import RunLog
 from scoreloom.sources.folders import Folder, NoteLog
 from scoreloom.sources.snapshots import SnapshotTable
@@ -60,16 +60,21 @@ class Workspace:
         deployment = self._deployments.last()
         return deployment["model_version"] if deployment else self.registry.resolve(CHAMPION)
 
-    def switch_serving(self, version: int | None) -> None:
-        """Tell serving to use this version, whatever the champion alias does from now on."""
-        deployment = self._deployments.last()
-        if not deployment or deployment["model_version"] != version:
-            self._deployments.append({"model_version": version, "switched_at": utc_now().isoformat()})
+    def require_serving(self) -> int:
+        """Like ``serving_version``, but having none is an error."""
+        version = self.serving_version()
+        if version is None:
+            raise MissingModel(f"no version is deployed in {self.root.path}")
+        return version
+
+    def hold_serving(self) -> None:
+        """Keep serving as it is until the next deployment, whatever the champion alias does."""
+        self._switch_serving(self.serving_version())
 
     def deploy(self, version: int) -> None:
         """Make a registered version the champion and let it serve."""
         self.registry.move_alias(CHAMPION, version)
-        self.switch_serving(version)
+        self._switch_serving(version)
 
     def holder(self) -> str | None:
         """The run that holds the workspace, if any."""
@@ -93,6 +98,11 @@ class Workspace:
             if claims.count() == number + 1:
                 claims.append({"holder": None, "at": utc_now().isoformat()}, after=number + 1)
 
+    def _switch_serving(self, version: int | None) -> None:
+        deployment = self._deployments.last()
+        if not deployment or deployment["model_version"] != version:
+            self._deployments.append({"model_version": version, "switched_at": utc_now().isoformat()})
+
     @property
     def _claims(self) -> NoteLog:
         return NoteLog(self.root / "claims")

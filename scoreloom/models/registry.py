@@ -159,9 +159,13 @@ class Registry:
         self.moves.add(frame_of(self.moves.folder.spark, [move], ALIAS_CHANGE))
 
     def publish(self, model: TreeEnsemble, source_run_id: str, promoted_by: str, alias: str = CHAMPION) -> int:
-        """Register the model and only then move the alias, so that a stop in between leaves the old one."""
+        """Register the model and only then move the alias, so that a stop in between leaves the old one.
+
+        Publishing a run again does not take the alias back from a later version.
+        """
         version = self.register(model, source_run_id, promoted_by)
-        self.move_alias(alias, version)
+        if self._moves_of(alias).where(F.col("model_version") == version).isEmpty():
+            self.move_alias(alias, version)
         return version
 
     def _moves_of(self, alias: str) -> DataFrame:

@@ -16,6 +16,7 @@ from scoreloom.operators.sizing import is_small, small_input_bytes
 from scoreloom.operators.slices import SLICE, Slices, hot_groups, in_groups, slice_groups
 from scoreloom.sources.scratch import pin
 
+# At one instant a row meets the history first. The last column spreads many rows of one instant over slices.
 _TIMELINE_ORDER = ("_time", "_side", "_tie", "_spread")
 _HASH_BYTES = 8
 
@@ -68,9 +69,7 @@ def as_of_join(
     added = [name for name in history.columns if name != key]
     if clashes := sorted(set(added) & set(rows.columns)):
         raise ValueError(f"both sides of the join have the columns {', '.join(clashes)}")
-    probes = rows.withColumns(
-        {"_time": F.col(at), "_side": F.lit(0 if forward else 1), "_spread": _row_hash(rows)}
-    )
+    probes = rows.withColumns({"_time": F.col(at), "_side": F.lit(0 if forward else 1), "_spread": _row_hash(rows)})
     events = history.where(F.col(key).isNotNull() & F.col(event_time).isNotNull()).select(
         key,
         F.col(event_time).alias("_time"),
@@ -84,6 +83,7 @@ def as_of_join(
 
     slices = timeline(events)
     if slices.has_hot_row:
+        # No cut can part the copies of one row, so only then are they worth a shuffle to remove.
         slices = timeline(pin(events.dropDuplicates([key, "_time", "_tie"])))
 
     moment, matched_at = F.col(at), F.col("_match")[event_time]

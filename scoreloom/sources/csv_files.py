@@ -47,8 +47,17 @@ def read_csv(
     as_text = record(**dict.fromkeys([*schema.names, "_damaged"], STRING))
     reader = folder.spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
     texts = reader.csv(folder.path, as_text, columnNameOfCorruptRecord="_damaged")
-    fields = F.when(F.col("_damaged").isNull(), F.array(*schema.names))
-    return _spread(texts.select(_typed_record(fields, schema, missing).alias("_record")))
+    fields = F.array(*schema.names)
+    strictly = _typed_record(fields, schema, missing)
+    all_plain = F.array_join(fields, ",", "").rlike(_whole_line(_plain_fields(schema, missing)))
+    casts = F.struct(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in schema))
+    typed = F.when(F.col("_damaged").isNotNull(), None).when(all_plain, casts).otherwise(strictly)
+    return _spread(texts.select(typed.alias("_record")))
+
+
+def count_records(folder: Folder) -> int:
+    """The number of records that ``write_csv`` has stored."""
+    return folder.spark.read.options(**_DIALECT, multiLine=True).csv(folder.path).count()
 
 
 def infer_schema(folder: Folder, missing: Sequence[str] = MISSING_TOKENS) -> StructType:
@@ -73,18 +82,22 @@ def parse_lines(lines: DataFrame, line: str, schema: StructType, missing: Sequen
     """
     text = F.col(line)
     strictly = _typed_record(csv_fields(text), schema, missing)
-    quickly = F.when(text.rlike(_plain_line(schema, missing)), F.from_csv(text, schema.toDDL()))
-    return _spread(lines.withColumn("_record", quickly.otherwise(strictly)))
+    all_plain = text.rlike(_whole_line([f'(?:{plain}|"{plain}")' for plain in _plain_fields(schema, missing)]))
+    return _spread(lines.withColumn("_record", F.when(all_plain, F.from_csv(text, schema.toDDL())).otherwise(strictly)))
 
 
-def _plain_line(schema: StructType, missing: Sequence[str]) -> str:
-    """A pattern for lines whose fields are all present and simple, with or without quotes."""
-    fields = []
+def _plain_fields(schema: StructType, missing: Sequence[str]) -> list[str]:
+    """For each field, a pattern of values that are present and simple."""
+    patterns = []
     for field in schema:
         plain = _PLAIN[field.dataType]
         if lookalikes := [re.escape(token) for token in missing if re.fullmatch(plain, token)]:
             plain = f'(?!(?:{"|".join(lookalikes)})(?![^",])){plain}'
-        fields.append(f'(?:{plain}|"{plain}")')
+        patterns.append(plain)
+    return patterns
+
+
+def _whole_line(fields: Sequence[str]) -> str:
     return rf"\A{','.join(fields)}\z"
 
 

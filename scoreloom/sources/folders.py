@@ -56,13 +56,20 @@ class Folder:
         """Like ``write``, but partitions in which the rows have no part stay as they are."""
         return self._overwrite(rows, partition_by, "dynamic")
 
+    def require_apart_from(self, *inputs: DataFrame) -> None:
+        """Fail if replacing this location would destroy one of a job's inputs."""
+        if not self.exists():
+            return
+        inside = f"{urlparse(self.uri()).path}/"
+        paths = (unquote(urlparse(file).path) for rows in inputs for file in rows.inputFiles())
+        if any(f"{path}/".startswith(inside) for path in paths):
+            raise FileExistsError(f"{self.path} is read by the job that would replace it")
+
     def replacing(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that replaces the table here, unless this is the rows' own input or no table at all."""
         if not self.exists():
             return rows.write
-        inside = f"{urlparse(self.uri()).path}/"
-        if any(f"{unquote(urlparse(file).path)}/".startswith(inside) for file in rows.inputFiles()):
-            raise FileExistsError(f"{self.path} is read by the job that would replace it")
+        self.require_apart_from(rows)
         if not (self / "_SUCCESS").exists():
             file_system, path = self.hadoop()
             for entry in file_system.listStatus(path):

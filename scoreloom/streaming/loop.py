@@ -18,7 +18,6 @@ from scoreloom.jobs.journal import Cycle, Journal, StageFailed
 from scoreloom.jobs.monitor import monitor, verdict
 from scoreloom.jobs.serve import answer, decode
 from scoreloom.jobs.workspace import AlreadyRunning, Workspace
-from scoreloom.models.registry import MissingModel
 from scoreloom.operators.drift import DEFAULT_RULES, DriftRules
 from scoreloom.operators.sizing import collect_at_most
 from scoreloom.sources.appends import AppendOnlyTable
@@ -103,8 +102,8 @@ class ClosedLoop:
 
     def start(self, arrivals: DataFrame, run: StreamRun) -> StreamingQuery:
         """Run the loop over a stream of ``events``, each counted once."""
-        if self.workspace.serving_version() is None:
-            raise MissingModel("the loop needs a version to serve with")
+        self.workspace.require_serving()
+        run.claim(self._folder)
         return run.for_each_batch(first_arrivals(arrivals, "kind", "event_id"), self._step)
 
     @property
@@ -127,7 +126,7 @@ class ClosedLoop:
 
     def _take(self, batch: DataFrame, batch_id: int) -> dict[str, Any]:
         """Answer the requests of a batch and store its other events."""
-        version = self.workspace.serving_version()
+        version = self.workspace.require_serving()
         requests = batch.where("kind = 'request'").selectExpr("event_id AS request_id", loans.APPLICANT)
         answers = answer(requests, self.workspace.store.read(), self.workspace.registry.load(version), version)
         append_responses(answers, self.responses, batch_id)
@@ -162,14 +161,9 @@ class ClosedLoop:
         if judged["dataset_drift"] is None:
             outcome |= {"action": "waiting", "waiting_batches": waiting}
         elif judged["dataset_drift"]:
-            try:
-                figures = self._retrain(waiting[-1])
-            except (StageFailed, AlreadyRunning) as failure:
-                _log.error("drift was found, but the old version keeps serving: %s", failure)
-                outcome["action"] = "retraining_failed"
-            else:
-                outcome |= {"action": "retrained", "baseline_batches": waiting}
-                outcome |= {name: figures[name] for name in ("roc_auc", "bias_flagged")}
+            outcome |= self._retrain(waiting[-1])
+            if outcome["action"] != "retraining_failed":
+                outcome["baseline_batches"] = waiting
         return {**outcome, "serving_version": self.workspace.serving_version()}
 
     def _retrain(self, batch_id: int) -> dict[str, Any]:
@@ -177,7 +171,16 @@ class ClosedLoop:
         cycle = Cycle(self.workspace, f"loop-{batch_id}")
         # A claim in this very cycle's name was left by the loop itself, when it was killed.
         take_over = self.how.take_over or self.workspace.holder() == cycle.name
-        return retrain(lines, cycle, replace(self.how, take_over=take_over))
+        try:
+            figures = retrain(lines, cycle, replace(self.how, take_over=take_over))
+        except (StageFailed, AlreadyRunning) as failure:
+            _log.error("drift was found, but the old version keeps serving: %s", failure)
+            return {"action": "retraining_failed"}
+        if figures["serving_version"] == figures["model_version"]:
+            action = "retrained"
+        else:
+            action = "held_back" if cycle.journal.is_finished("deploy") else "retraining_failed"
+        return {"action": action, "roc_auc": figures["roc_auc"], "bias_flagged": figures["bias_flagged"]}
 
     def _batch(self, kind: str, batch_id: int) -> Folder:
         return self._folder / kind / f"batch_id={batch_id}"

@@ -44,6 +44,7 @@ def watch_drift(
     The bins are fixed before the first start and kept for restarts. The stream holds ten counts per day
     and column, and a batch rewrites only the days that it touches.
     """
+    run.claim(report.folder)
     fitted = Journal(report.folder / "_baseline").once("bins", lambda: _fit_bins(baseline))
     bins = BaselineBins(**fitted)
     dated = applications.withColumn("day", period_start("applied_at", "day")).dropna(subset=["day"])
@@ -68,6 +69,7 @@ def watch_parity(
     Each batch's counts are added to the stored ones. The report names the last batch it includes, so a
     batch that is run again is not added twice.
     """
+    run.claim(report.folder)
     groups = ["model_version", loans.SENSITIVE]
 
     def add(batch: DataFrame, batch_id: int) -> None:

@@ -14,8 +14,8 @@ from scoreloom.sources.folders import Folder, NoteLog
 
 
 def landing_stream(folder: Folder, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land anywhere below a folder, oldest first."""
-    reader = folder.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    """The Parquet files that land anywhere below a folder, oldest first and however old they are."""
+    reader = folder.spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder.path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scoreloom.session import session_settings
-from scoreloom.sources.folders import Folder
+from scoreloom.sources.folders import Folder, NoteLog
 from scoreloom.sources.scratch import pin, releasing_pins
 
 # A copy may arrive however late, so the ids seen are never forgotten. RocksDB keeps them on disk.
@@ -48,6 +49,19 @@ class StreamRun:
     every: str | None = None
     settings: Mapping[str, str] = field(default_factory=STATE_ON_DISK.copy)
 
+    def claim(self, output: Folder) -> None:
+        """Tie an output that is kept by batch id to this checkpoint.
+
+        Under another checkpoint the ids would begin again, and new batches would pass for finished ones.
+        """
+        identity, owner = NoteLog(self.checkpoint / "identity"), NoteLog(output / "_stream")
+        if not identity.count():
+            identity.append({"id": uuid.uuid4().hex, "checkpoint": self.checkpoint.uri()})
+        if not owner.count():
+            owner.append(identity.last())
+        if owner.last() != identity.last():
+            raise FileExistsError(f"{output.path} belongs to the stream that began in {owner.last()['checkpoint']}")
+
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query whose sink is already chosen."""
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)

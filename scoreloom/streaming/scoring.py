@@ -12,7 +12,7 @@ from scoreloom import loans
 from scoreloom.jobs.journal import Journal
 from scoreloom.jobs.serve import RESPONSE, answer, answer_by_version, decode
 from scoreloom.jobs.workspace import Workspace
-from scoreloom.models.registry import CHAMPION, MissingModel, Registry
+from scoreloom.models.registry import CHAMPION, Registry
 from scoreloom.sources.appends import AppendOnlyTable
 from scoreloom.sources.folders import Folder
 from scoreloom.streaming.runner import StreamRun, first_arrivals
@@ -28,7 +28,7 @@ def score_stream(
     def respond(batch: DataFrame, batch_id: int) -> None:
         append_responses(answer(batch, store(), model, version), responses, batch_id)
 
-    return run.for_each_batch(_new_requests(requests), respond)
+    return _start(requests, respond, responses, run)
 
 
 def serve_stream(requests: DataFrame, workspace: Workspace, responses: Folder, run: StreamRun) -> StreamingQuery:
@@ -36,12 +36,10 @@ def serve_stream(requests: DataFrame, workspace: Workspace, responses: Folder, r
     load = lru_cache(maxsize=1)(workspace.registry.load)
 
     def respond(batch: DataFrame, batch_id: int) -> None:
-        version = workspace.serving_version()
-        if version is None:
-            raise MissingModel("no version is deployed")
+        version = workspace.require_serving()
         append_responses(answer(batch, workspace.store.read(), load(version), version), responses, batch_id)
 
-    return run.for_each_batch(_new_requests(requests), respond)
+    return _start(requests, respond, responses, run)
 
 
 def score_stream_with_swaps(
@@ -59,7 +57,7 @@ def score_stream_with_swaps(
         assigned = registry.with_alias_at(batch, "requested_at", last_change_id=last_seen)
         append_responses(answer_by_version(assigned, store(), registry, f"{CHAMPION}_version"), responses, batch_id)
 
-    return run.for_each_batch(_new_requests(requests), respond)
+    return _start(requests, respond, responses, run)
 
 
 def append_responses(answers: DataFrame, responses: Folder, batch_id: int) -> None:
@@ -72,5 +70,9 @@ def read_responses(responses: Folder) -> DataFrame:
     return AppendOnlyTable(responses, RESPONSE, ["request_id"]).read().select(*RESPONSE.names)
 
 
-def _new_requests(requests: DataFrame) -> DataFrame:
-    return first_arrivals(decode(requests).select("request_id", "requested_at", loans.APPLICANT), "request_id")
+def _start(
+    requests: DataFrame, respond: Callable[[DataFrame, int], None], responses: Folder, run: StreamRun
+) -> StreamingQuery:
+    run.claim(responses)
+    decoded = decode(requests).select("request_id", "requested_at", loans.APPLICANT)
+    return run.for_each_batch(first_arrivals(decoded, "request_id"), respond)

@@ -33,10 +33,12 @@ def test_the_stages_lead_from_nothing_to_answered_requests(cli, folder):
     cli("audit --features @features --workspace @space", exit_code=1)
     trained = json.loads(cli("train --features @features --workspace @space --trees 2"))
     assert {result["model_version"] for result in trained} == {1, None}
+    cli("serve --requests %prediction_requests.parquet --workspace @space --responses @responses", exit_code=1)
     assert "after" in cli("audit --features @features --workspace @space")
     assert json.loads(cli("deploy --workspace @space"))["serving_version"] == 1
     cli("serve --requests %prediction_requests.parquet --workspace @space --responses @responses")
     assert (folder / "responses").read().where("status = 'ok' AND model_version = '1'").count() > 500
+    cli("monitor --baseline @features --current @features --report @features", exit_code=1)
     cli("monitor --baseline @features --current @features --report @drift")
     assert (folder / "drift").read().where("NOT drifted").count() == 8
 
@@ -69,4 +71,5 @@ def test_a_workspace_is_taken_over_retrained_and_watched(cli, folder, tiny_dir):
     Path(folder.path, "landing").mkdir()
     shutil.copy(f"{tiny_dir}/served_predictions.parquet", Path(folder.path, "landing"))
     cli("stream-parity --predictions @landing --workspace @space --report @parity --checkpoint @checkpoint")
+    cli("stream-parity --predictions @landing --workspace @space --report @parity --checkpoint @other", exit_code=1)
     assert SnapshotTable(folder / "parity").read().groupBy().sum("n_served").first()[0] == 700

@@ -82,10 +82,15 @@ def test_a_release_reports_each_stage_from_what_it_stored(spark, odd_dir, folder
 
 
 def test_one_drifted_batch_causes_one_retraining(spark, sample_dir, folder, how):
+    # A check of the same batch against another baseline must not stand in for this one.
+    given = Tables(spark, sample_dir)
+    batch, workspace = given.read_once("incoming_applications"), Workspace(folder).start_from(given, *MODEL_LOGS)
+    assert not cycles.retrain_on_drift(batch, batch, given.read("application_lines"), workspace, how)["retrained"]
+
     first, second = (lifecycle.drift_gated_retrain(spark, sample_dir, folder.path, how).first() for _ in range(2))
     assert first == second and first[:4] == tuple(sql_rows(steps_sql.DATASET_DRIFT, sample_dir)[0].values())
     assert (first.retrained, first.champion_before, first.champion_after) == (True, 9, 11)
-    assert Workspace(folder).registry.newest_version() == 11
+    assert workspace.registry.newest_version() == 11
 
 
 def test_without_drift_only_the_report_and_decision_are_written(tables, workspace, how):
@@ -94,7 +99,7 @@ def test_without_drift_only_the_report_and_decision_are_written(tables, workspac
     decision = cycles.retrain_on_drift(applications, applications, tables.read("application_lines"), workspace, how)
     assert (decision["retrained"], decision["drifted_columns"], decision["roc_auc"]) == (False, "", None)
     assert {path.relative_to(root).parts[0] for path in set(root.rglob("*")) - before} == {"cycles"}
-    assert sorted(path.name for path in root.glob("cycles/*/*")) == ["drift", "stages"]
+    assert sorted(path.name for path in root.glob("cycles/*/*")) == ["decisions", "drift", "stages"]
 
 
 def test_a_failed_stage_stops_the_run_and_frees_the_workspace(tables, workspace, how):

@@ -52,6 +52,15 @@ def test_two_loads_in_a_row_equal_one(spark, odd_dir, folder):
     assert_same_table(store.read().select(*at_once.columns), at_once)
 
 
+def test_a_load_that_leaves_a_gap_does_not_hide_it_from_the_next(spark, odd_dir, folder):
+    at_once = feature_store.materialize_features(spark, odd_dir)
+    history, store = Tables(spark, odd_dir).read("feature_history"), Workspace(folder).store
+    store.load(history, "feature_row_id", end=datetime(2024, 1, 1))
+    store.load(history, "feature_row_id", end=EXPORTED_AT, start=EXPORTED_AT)
+    store.load(history, "feature_row_id", end=EXPORTED_AT)
+    assert_same_table(store.read(), at_once)
+
+
 def test_a_backfill_replaces_only_its_own_dates(spark, odd_dir, folder):
     months = [date(2024, 5, 1), date(2024, 6, 1)]
     both = feature_store.snapshot_backfill(spark, odd_dir, folder.path, months)

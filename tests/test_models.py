@@ -103,6 +103,8 @@ def test_publishing_appends_once_and_moves_the_alias_last(spark, odd_dir, folder
     assert (store.versions.read().count(), store.moves.read().count()) == (5, 6)
     with pytest.raises(MissingModel):
         store.move_alias(CHAMPION, 6)
+    store.move_alias(CHAMPION, 3)
+    assert store.publish(model, "new run", "test") == 5 and store.resolve(CHAMPION) == 3
 
 
 def test_an_empty_registry_has_no_champion(folder):

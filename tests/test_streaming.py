@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -136,6 +137,15 @@ def test_a_batch_that_is_run_again_keeps_its_versions(folder, workspace, ask, ru
     assert versions_by_request(responses) == [(0, "2")]
 
 
+def test_a_file_that_lands_with_an_old_date_is_still_read(folder, workspace, ask, run):
+    scoring.serve_stream(ask(0, utc_now()), workspace, folder / "responses", run).awaitTermination()
+    requests = ask(1, utc_now())
+    for path in Path(folder.path, "landing").glob("*.parquet"):
+        os.utime(path, (0, 0))
+    scoring.serve_stream(requests, workspace, folder / "responses", run).awaitTermination()
+    assert versions_by_request(folder / "responses") == [(0, "2"), (1, "2")]
+
+
 def test_serving_follows_deployments_and_not_the_alias(folder, workspace, ask, run):
     move_alias = partial(workspace.registry.move_alias, CHAMPION)
     for request_id, (change, version) in enumerate([(workspace.deploy, 3), (move_alias, 4), (workspace.deploy, 4)]):

@@ -90,7 +90,7 @@ def test_the_better_candidate_is_logged_saved_and_registered(spark, sample_dir,
         assert saved.inputs.bucket_order == ("excellent", "fair", "good", "poor")
     version = workspace.registry.versions.read().where("model_version = 11").first()
     assert (version.source_run_id, version.promoted_by) == (runs[winner.candidate].run_id, "training_job")
-    assert workspace.registry.resolve(CHAMPION) == 11
+    assert (workspace.registry.resolve(CHAMPION), workspace.serving_version()) == (11, 9)
 
 
 def test_a_published_model_scores_as_it_did_when_fitted(spark, sample_dir):
