@@ -74,8 +74,8 @@ def prepare(
         records = prepare_job.delivered_records(_table(source, "application_lines"))
     else:
         records = prepare_job.ingested_records(source, multiline=not split_files)
-    stored = prepare_job.prepare(records, features, _run_time(as_of))
-    return {"rows": stored.count(), "columns": dict(stored.dtypes)}
+    prepare_job.prepare(records, features, _run_time(as_of))
+    return prepare_job.summary_of(features)
 
 
 def materialize(

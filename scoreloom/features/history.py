@@ -11,13 +11,14 @@ from pyspark.sql.types import StructType
 
 from scoreloom.features.view import EVENT_DATE
 from scoreloom.functions.times import period_start
-from scoreloom.operators.sizing import collect_at_most, is_small, reusable
+from scoreloom.operators.sizing import collect_at_most, input_bytes, reusable
 from scoreloom.session import session_settings
 from scoreloom.sources.appends import append_files
 from scoreloom.sources.folders import Folder, NoteLog
 from scoreloom.sources.schemas import DATE, conform
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_TASK_BYTES = 32 * 1024 * 1024
 _CALENDAR_DAYS = date.max.toordinal() + 1
 
 
@@ -53,7 +54,8 @@ class FeatureHistory:
                 rows = rows.join(self._read(stored), list(self.key), "left_anti")
         # Ranges keep a quiet date in one file and still spread a busy one over many tasks. Spark would give
         # a small batch to a single task, although opening a file per date is slow enough to share out.
-        tasks = [self.folder.spark.sparkContext.defaultParallelism] if is_small(rows) else []
+        cores = self.folder.spark.sparkContext.defaultParallelism
+        tasks = [cores] if input_bytes(rows) < cores * _TASK_BYTES else []
         append_files(rows.repartitionByRange(*tasks, EVENT_DATE, *self.key), self.folder, EVENT_DATE)
 
     @property

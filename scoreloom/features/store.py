@@ -31,18 +31,21 @@ class OnlineStore:
         recorded = self.table.notes().get("loaded_until")
         return datetime.fromisoformat(recorded) if recorded else None
 
-    def load(self, history: DataFrame, row_id: str, end: datetime, start: datetime | None = None) -> DataFrame:
+    def load(
+        self, history: DataFrame, row_id: str, end: datetime, start: datetime | None = None, afresh: bool = False
+    ) -> DataFrame:
         """Merge a time range of the history into the store and publish the result as its next version.
 
         The range begins by default at ``loaded_until``. The latest row wins; on a tie a loaded row
         beats the stored one, and the highest ``row_id`` beats other loaded rows. So no key is lost, no time
         moves back and loading again changes nothing. Returns the merged rows, each with its ``action``:
-        ``inserted``, ``updated`` or ``kept``.
+        ``inserted``, ``updated`` or ``kept``. With ``afresh`` the store is taken to be empty.
         """
-        view, resume_at = self.view, self.loaded_until() or end - FULL_LOAD
+        view, has_rows = self.view, self.table.exists() and not afresh
+        resume_at = (self.loaded_until() if has_rows else None) or end - FULL_LOAD
         start = start or resume_at
         rows = view.scan(history, start, end, row_id).withColumn("_new", F.lit(True))
-        if self.table.exists():
+        if has_rows:
             rows = rows.unionByName(self.read().withColumn("_new", F.lit(False)), allowMissingColumns=True)
 
         stored = [view.time_field, *view.fields.names]

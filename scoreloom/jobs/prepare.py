@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from scoreloom import loans
 from scoreloom.operators.cleaning import drop_missing, keep_between, stamp
 from scoreloom.sources.csv_files import parse_lines, read_csv
-from scoreloom.sources.folders import Folder
+from scoreloom.sources.folders import Folder, NoteLog
 
 LINE_ID = "line_id"
 
@@ -42,13 +43,21 @@ def feature_rows(records: DataFrame, *keep: str) -> DataFrame:
 
 
 def prepare(records: DataFrame, feature_table: Folder, as_of: datetime) -> DataFrame:
-    """Replace the feature table with the records' features, stamped with the run time, and return it."""
+    """Replace the feature table with the records' features, stamped with the run time, and return it.
+
+    Its row count and column types are logged and noted in its ``_summary`` folder.
+    """
     stored = feature_table.write(stamp(feature_rows(records), loans.EVENT_TIME, as_of))
-    if _log.isEnabledFor(logging.INFO):
-        _log.info("%s holds %d rows of %s", feature_table.path, stored.count(), stored.schema.simpleString())
+    NoteLog(feature_table / "_summary").append({"rows": stored.count(), "columns": dict(stored.dtypes)})
+    _log.info("wrote %s: %s", feature_table.path, summary_of(feature_table))
     return stored
 
 
+def summary_of(feature_table: Folder) -> dict[str, Any]:
+    """The ``rows`` and ``columns`` that ``prepare`` wrote."""
+    return NoteLog(feature_table / "_summary").last()
+
+
 def delivery_quality(lines: DataFrame) -> DataFrame:
     """Per delivered file, how many data lines each cleaning rule drops and how many are kept."""
     incomplete = " OR ".join(f"{name} IS NULL" for name in loans.RAW_RECORD.names)

@@ -41,18 +41,19 @@ class Workspace:
         """The log of training and audit runs."""
         return RunLog.at(self.root / "training_runs")
 
-    def start_from(self, tables: Tables, *names: str) -> Workspace:
-        """Take over the named stores and logs from read-only tables. Doing so again changes nothing."""
+    def start_from(self, tables: Tables, *names: str, take_over: bool = False) -> Workspace:
+        """Begin with the named stores and logs of read-only tables. Doing so again changes nothing."""
         logs = {
             "training_runs": self.runs.table,
             "model_versions": self.registry.versions,
             "alias_changes": self.registry.moves,
         }
-        for name in names:
-            if name == "online_features":
-                self.store.table.adopt(tables.location(name), SCHEMAS[name])
-            else:
-                logs[name].add(tables.read(name))
+        with self.exclusive("the start of the workspace", take_over):
+            for name in names:
+                if name == "online_features":
+                    self.store.table.adopt(tables.location(name), SCHEMAS[name])
+                else:
+                    logs[name].add(tables.read(name))
         return self
 
     def serving_version(self) -> int | None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -78,10 +78,13 @@ class RunLog:
             }
             for run in runs
         ]
-        self._finish(cycle_id, frame_of(self.table.folder.spark, records, TRAINING_RUN))
+        self.table.add(_finished(cycle_id, frame_of(self.table.folder.spark, records, TRAINING_RUN)))
 
     def log_table(self, cycle_id: int, runs: DataFrame, params: Sequence[str], metrics: Sequence[str]) -> None:
-        """Append one finished run per row of ``run_id``, ``run_name`` and the named columns."""
+        """Append one finished run per row of ``run_id``, ``run_name`` and the named columns.
+
+        Such a run is told by its content: new figures under a known id are logged, the same ones are not.
+        """
 
         def listed(columns: Sequence[str], data_type: str) -> Column:
             return F.array(
@@ -89,11 +92,11 @@ class RunLog:
             )
 
         lists = {"params": listed(params, "string"), "metrics": listed(metrics, "double")}
-        self._finish(cycle_id, runs.withColumns(lists))
+        replace(self.table, key=["run_id", *lists]).add(_finished(cycle_id, runs.withColumns(lists)))
+
 
-    def _finish(self, cycle_id: int, runs: DataFrame) -> None:
-        common = {"cycle_id": F.lit(cycle_id), "started_at": instant(utc_now()), "status": F.lit(FINISHED)}
-        self.table.add(runs.withColumns(common))
+def _finished(cycle_id: int, runs: DataFrame) -> DataFrame:
+    return runs.withColumns({"cycle_id": F.lit(cycle_id), "started_at": instant(utc_now()), "status": F.lit(FINISHED)})
 
 
 def logged_value(entries: str, name: str) -> Column:

@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreloom.operators.sizing import is_small, small_input_bytes
+from scoreloom.operators.sizing import broadcast_limit, input_bytes
 from scoreloom.operators.slices import SLICE, Slices, hot_groups, in_groups, slice_groups
 from scoreloom.sources.scratch import pin
 
@@ -28,15 +28,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     table is scanned but not shuffled. Hot keys, the null key included, are salted by the whole row, and
     only their table rows are repeated.
     """
-    key = list(key)
+    key, limit = list(key), broadcast_limit(rows.sparkSession)
     columns = [*rows.columns, *(name for name in table.columns if name not in key)]
-    if is_small(table):
+    if input_bytes(table) <= limit:
         return rows.join(F.broadcast(table), key, "left").select(*columns)
 
     n_rows = rows.count()
     rows = rows.withColumn("_hash", F.xxhash64(*(F.col(name).try_cast(table.schema[name].dataType) for name in key)))
     table = table.withColumn("_hash", F.xxhash64(*key))
-    if n_rows * _HASH_BYTES <= small_input_bytes(rows.sparkSession):
+    if n_rows * _HASH_BYTES <= limit:
         # As a subquery, unlike a semi join, this sinks to the scan, below any scoring or merging of the table.
         table = table.where(F.col("_hash").isin(F.broadcast(rows.select("_hash").distinct())))
     if hot := hot_groups(rows, ["_hash"], n_rows):

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from scoreloom.sources.scratch import pin
 
-# Stored bytes that are a light load for a single task.
-SMALL_INPUT_BYTES = 10 * 1024 * 1024
+# Stored bytes that a single task works off in about a second.
+SMALL_INPUT_BYTES = 2 * 1024 * 1024
 
 
-def small_input_bytes(spark: SparkSession) -> int:
-    """The size up to which data counts as small. Turning broadcasts off makes nothing small."""
-    return min(SMALL_INPUT_BYTES, spark._jconf.autoBroadcastJoinThreshold())
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes that the session allows to be broadcast; negative if it allows none."""
+    return spark._jconf.autoBroadcastJoinThreshold()
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -22,8 +22,11 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the frame reads so little that sampling it for skew would cost more than any skew."""
-    return input_bytes(rows) <= small_input_bytes(rows.sparkSession)
+    """Whether the frame reads so little that sampling it for skew would cost more than any skew.
+
+    In a session that allows no broadcasts, nothing is small.
+    """
+    return input_bytes(rows) <= min(SMALL_INPUT_BYTES, broadcast_limit(rows.sparkSession))
 
 
 def reusable(rows: DataFrame) -> DataFrame:

@@ -28,6 +28,10 @@ SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.scoreloom.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 
+# A table of modest size gets smaller slices, so that a hot group is still shared among many tasks.
+_FEWEST_SLICES = 64
+_FEWEST_SLICE_ROWS = 1_000
+
 # Together these bound the sample, whatever the size of the table. Larger tables get larger slices.
 MAX_SLICES = 2**14
 SAMPLES_PER_SLICE = 16
@@ -36,9 +40,8 @@ SAMPLES_PER_SLICE = 16
 _FEW_GROUPS = 16
 MAX_SUMMARY_ROWS = _FEW_GROUPS * (MAX_SLICES + 1)
 
-# Random numbers get a slice for every so many stored bytes, and at least this many slices.
+# Random numbers get a slice for every so many stored bytes.
 _RANDOM_SLICE_BYTES = 2**20
-_FEWEST_RANDOM_SLICES = 64
 
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -91,7 +94,7 @@ def slice_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Sl
 
 def slice_random(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Slices:
     """Slice groups whose order begins with a uniformly random bigint. Its top bits do that without any pass."""
-    wanted = min(max(input_bytes(rows) // _RANDOM_SLICE_BYTES, _FEWEST_RANDOM_SLICES), MAX_SLICES)
+    wanted = min(max(input_bytes(rows) // _RANDOM_SLICE_BYTES, _FEWEST_SLICES), MAX_SLICES)
     return Slices(rows.withColumn(SLICE, F.shiftright(order[0], 65 - wanted.bit_length()).cast("int")), by)
 
 
@@ -139,6 +142,7 @@ def _position(by: Sequence[str], order: Sequence[str]) -> Column:
 def _hot_samples(rows: DataFrame, by: Sequence[str], order: Sequence[str], n_rows: int) -> dict[int, list[str]]:
     """For each group that overfills a slice, about ``SAMPLES_PER_SLICE`` positions per slice, as JSON in order."""
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    slice_rows = min(slice_rows, max(n_rows // _FEWEST_SLICES, _FEWEST_SLICE_ROWS))
     if n_rows <= slice_rows:
         return {}
     most = MAX_SLICES * SAMPLES_PER_SLICE

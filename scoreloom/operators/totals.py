@@ -7,8 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scoreloom.operators.joins import lookup
 from scoreloom.operators.sizing import is_small, reusable
 from scoreloom.operators.slices import SLICE, slice_groups
+from scoreloom.sources.scratch import pin
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -51,16 +53,15 @@ def running_totals(
 def with_totals(rows: DataFrame, by: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
     """Add plain aggregates of each group to its rows. A null is a group value like any other.
 
-    Small inputs use a window. Large ones are aggregated and joined back, where Spark broadcasts the
-    totals if it measures them to be small.
+    Small inputs use a window. Large ones are aggregated, and each row looks up its group's totals.
     """
     rows = reusable(rows)
     if is_small(rows):
         group = Window.partitionBy(*by)
         return rows.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
-    totals = rows.groupBy(*by).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    totals = totals.withColumn("_group", F.struct(*by)).drop(*by)
-    return rows.join(totals, F.struct(*by) == F.col("_group")).drop("_group")
+    keyed = rows.withColumn("_group", F.struct(*by))
+    totals = keyed.groupBy("_group").agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    return lookup(keyed, pin(totals), ["_group"]).drop("_group")
 
 
 def with_spreads(rows: DataFrame, by: Sequence[str], values: Mapping[str, Column]) -> DataFrame:

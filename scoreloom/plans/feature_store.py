@@ -36,9 +36,9 @@ def feature_view_scan(spark: SparkSession, data_dir: str, as_of: datetime = EXPO
 def materialize_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = EXPORTED_AT
 ) -> DataFrame:
-    """Load each applicant's newest features from the history into a snapshot for serving."""
+    """Load each applicant's newest features from the history into a new snapshot for serving."""
     store = Workspace(output_folder(spark, out_dir)).store
-    store.load(Tables(spark, data_dir).read_as_stored("feature_history"), ROW_ID, end=as_of, start=as_of - FULL_LOAD)
+    store.load(Tables(spark, data_dir).read_as_stored("feature_history"), ROW_ID, end=as_of, afresh=True)
     return store.table.read()
 
 
@@ -146,8 +146,7 @@ def snapshot_backfill(
     """
     history = Tables(spark, data_dir).read("feature_history").select(APPLICANT, ROW_ID, EVENT_TIME, *loans.PROFILE)
     snapshots = latest_at_dates(history, APPLICANT, EVENT_TIME, ROW_ID, dates, LOAN_FEATURES.lifetime)
-    stored = (output_folder(spark, out_dir) / "snapshots").write_partitions(snapshots, "snapshot_date")
-    return stored.where(F.col("snapshot_date").isin([day.isoformat() for day in dates]))
+    return (output_folder(spark, out_dir) / "snapshots").write_dates(snapshots, "snapshot_date", dates)
 
 
 def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def retrain_cycle(
 ) -> DataFrame:
     """Retrain from the raw deliveries: prepare, materialize, train, register, audit, then switch serving."""
     tables = Tables(spark, data_dir)
-    cycle = Cycle.new(_workspace(tables, out_dir))
+    cycle = Cycle.new(_workspace(tables, out_dir, how))
     return frame_of(spark, [cycles.retrain(tables.read("application_lines"), cycle, how)], CYCLE_RESULT)
 
 
@@ -59,7 +59,7 @@ def release_and_monitor(
 ) -> DataFrame:
     """Release from the source table in seven stages, from ingest to the drift check, with one figure for each."""
     tables = Tables(spark, data_dir)
-    cycle = Cycle.new(Workspace(output_folder(spark, out_dir)).start_from(tables, *MODEL_LOGS))
+    cycle = Cycle.new(Workspace(output_folder(spark, out_dir)).start_from(tables, *MODEL_LOGS, take_over=how.take_over))
     results = cycles.release(tables.read("loan_applications"), tables.read_once("incoming_applications"), cycle, how)
     stages = [
         {"stage_no": number, "stage": stage, "status": cycle.journal.record(stage)["status"], "result": result}
@@ -77,7 +77,7 @@ def retrain_restart(
     that the old version serves until the new one is audited.
     """
     tables = Tables(spark, data_dir)
-    workspace, lines = _workspace(tables, out_dir), tables.read("application_lines")
+    workspace, lines = _workspace(tables, out_dir, how), tables.read("application_lines")
     audits_before = _finished_audits(workspace)
     first, second = Cycle.new(workspace).name, Cycle.new(workspace).name
 
@@ -112,12 +112,13 @@ def drift_gated_retrain(
     tables = Tables(spark, data_dir)
     baseline, current = training_baseline(tables.read("loan_applications")), tables.read_once("incoming_applications")
     lines = tables.read("application_lines")
-    decision = cycles.retrain_on_drift(baseline, current, lines, _workspace(tables, out_dir), how)
+    decision = cycles.retrain_on_drift(baseline, current, lines, _workspace(tables, out_dir, how), how)
     return frame_of(spark, [decision], GATE_RESULT)
 
 
-def _workspace(tables: Tables, out_dir: str | None) -> Workspace:
-    return Workspace(output_folder(tables.spark, out_dir)).start_from(tables, "online_features", *MODEL_LOGS)
+def _workspace(tables: Tables, out_dir: str | None, how: Retraining) -> Workspace:
+    workspace = Workspace(output_folder(tables.spark, out_dir))
+    return workspace.start_from(tables, "online_features", *MODEL_LOGS, take_over=how.take_over)
 
 
 def _broken_audit(applications: DataFrame, key: str, cycle: Cycle, version: int) -> Audit:

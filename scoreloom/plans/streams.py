@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom import loans
 from scoreloom.jobs.cycles import Retraining
+from scoreloom.jobs.journal import Journal
 from scoreloom.jobs.monitor import training_baseline
 from scoreloom.jobs.workspace import Workspace
-from scoreloom.operators.sizing import is_small
+from scoreloom.operators.sizing import input_bytes
 from scoreloom.plans.lifecycle import AT_EXPORT
 from scoreloom.sources.folders import Folder
 from scoreloom.sources.schemas import BIGINT, TIMESTAMP, record
@@ -27,6 +28,7 @@ from scoreloom.tables import MODEL_LOGS, Tables
 BATCHES = 3
 
 # The state of a small backfill fits in memory, and every state partition costs files in every batch.
+SMALL_BACKFILL_BYTES = 10 * 1024 * 1024
 SMALL_BACKFILL = {"spark.sql.shuffle.partitions": "2"}
 
 
@@ -40,7 +42,9 @@ class _Backfill:
     def of(cls, tables: Tables, name: str, arrival: str, out_dir: str | None, batches: int) -> _Backfill:
         """For jobs that do not depend on arrival order: a table of enough files is streamed where it lies."""
         feed, out = tables.read(name), output_folder(tables.spark, out_dir)
-        if files_per_batch := len(feed.inputFiles()) // max(batches, 2):
+        # The choice is kept with the checkpoint, so that a restart reads the same files.
+        files_per_batch = Journal(out / "checkpoint").once("layout", lambda: len(feed.inputFiles()) // max(batches, 2))
+        if files_per_batch:
             stream = landing_stream(tables.location(name), feed.schema, files_per_batch)
         else:
             stream = replay(feed, arrival, out / "replay", batches)
@@ -48,8 +52,9 @@ class _Backfill:
 
 
 def _run_for(feed: DataFrame, out: Folder) -> StreamRun:
-    checkpoint = out / "checkpoint"
-    return StreamRun(checkpoint, settings=SMALL_BACKFILL) if is_small(feed) else StreamRun(checkpoint)
+    if input_bytes(feed) <= SMALL_BACKFILL_BYTES:
+        return StreamRun(out / "checkpoint", settings=SMALL_BACKFILL)
+    return StreamRun(out / "checkpoint")
 
 
 def stream_prepare_features(

@@ -8,6 +8,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import Any
 from urllib.parse import unquote, urlparse
 
@@ -50,11 +51,21 @@ class Folder:
 
     def write(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Store the rows here as Parquet, in place of an earlier table, and return them as stored."""
-        return self._overwrite(rows, partition_by, "static")
+        self._overwrite(rows, partition_by, "static")
+        return self.read(rows.schema).select(*rows.columns) if partition_by else self.read(rows.schema)
 
-    def write_partitions(self, rows: DataFrame, *partition_by: str) -> DataFrame:
-        """Like ``write``, but partitions in which the rows have no part stay as they are."""
-        return self._overwrite(rows, partition_by, "dynamic")
+    def write_dates(self, rows: DataFrame, column: str, dates: Sequence[date]) -> DataFrame:
+        """Replace the given dates of a table laid out by date, leave the others alone, and return the former."""
+        nothing = rows.drop(column).where("false")
+        partitions = [self / f"{column}={day}" for day in dates]
+        old_files = {part: set(part.read(nothing.schema).inputFiles()) for part in partitions if part.exists()}
+        self._overwrite(rows, [column], "dynamic")
+        # Spark leaves a date as it was if there are no new rows for it.
+        for part, files in old_files.items():
+            if files.intersection(part.read(nothing.schema).inputFiles()):
+                part.write(nothing)
+        stored = self.read(rows.schema).select(*rows.columns)
+        return stored.where(stored[column].isin([day.isoformat() for day in dates]))
 
     def require_apart_from(self, *inputs: DataFrame) -> None:
         """Fail if replacing this location would destroy one of a job's inputs."""
@@ -77,9 +88,8 @@ class Folder:
                     raise FileExistsError(f"{self.path} holds {name!r}, which is not part of a table")
         return rows.write.mode("overwrite")
 
-    def _overwrite(self, rows: DataFrame, partition_by: Sequence[str], scope: str) -> DataFrame:
+    def _overwrite(self, rows: DataFrame, partition_by: Sequence[str], scope: str) -> None:
         self.replacing(rows).option("partitionOverwriteMode", scope).partitionBy(*partition_by).parquet(self.path)
-        return self.read(rows.schema).select(*rows.columns) if partition_by else self.read(rows.schema)
 
 
 @dataclass(frozen=True)

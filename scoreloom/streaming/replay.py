@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scoreloom.functions.times import instant
+from scoreloom.functions.expressions import literal
 from scoreloom.sources.folders import Folder, NoteLog
 
 
@@ -30,7 +30,11 @@ def replay(table: DataFrame, arrival: str, folder: Folder, batches: int) -> Data
     if not layout.count():
         shares = [step / batches for step in range(1, batches + 1)]
         ends = table.agg(F.percentile_approx(arrival, shares)).first()[0] or []
-        period = sum((F.when(F.col(arrival) > instant(end), 1).otherwise(0) for end in ends[:-1]), F.lit(0))
+        cuts, arrived = literal(ends[:-1], "array<timestamp_ntz>"), F.col(arrival)
+        passed = F.size(F.filter(cuts, lambda cut: cut < arrived))
+        tied = F.size(F.filter(cuts, lambda cut: cut == arrived))
+        # Rows that arrive right at a cut are shared out among the periods that meet there.
+        period = passed + F.pmod(F.hash(*table.columns), tied + 1)
         paths = files.write(table.withColumn("period", F.format_string("p%04d", period)), "period").inputFiles()
         # A file stream takes files in the order of their modification times.
         for position, path in enumerate(sorted(paths), start=1):

@@ -35,12 +35,13 @@ def test_only_declared_features_can_be_requested(spark, odd_dir):
         LOAN_FEATURES.resolve(["approved", "other:age"])
 
 
-def test_materializing_records_the_view_and_can_be_repeated(spark, odd_dir, folder):
+def test_materializing_records_the_view_and_can_be_repeated(spark, odd_dir, empty_dir, folder):
     first, second = (feature_store.materialize_features(spark, odd_dir, folder.path) for _ in range(2))
     assert_same_table(second, first)
     view = Workspace(folder).store.table.notes()["view"]
     assert (view["key"], view["time_field"], view["lifetime_days"]) == ("applicant_id", "event_timestamp", 365)
     assert len(view["fields"]) == 10
+    assert feature_store.materialize_features(spark, empty_dir, folder.path).count() == 0
 
 
 def test_two_loads_in_a_row_equal_one(spark, odd_dir, folder):
@@ -61,7 +62,7 @@ def test_a_load_that_leaves_a_gap_does_not_hide_it_from_the_next(spark, odd_dir,
     assert_same_table(store.read(), at_once)
 
 
-def test_a_backfill_replaces_only_its_own_dates(spark, odd_dir, folder):
+def test_a_backfill_replaces_only_its_own_dates(spark, odd_dir, empty_dir, folder):
     months = [date(2024, 5, 1), date(2024, 6, 1)]
     both = feature_store.snapshot_backfill(spark, odd_dir, folder.path, months)
     june = both.where("snapshot_date = '2024-06-01'").toArrow()
@@ -69,6 +70,8 @@ def test_a_backfill_replaces_only_its_own_dates(spark, odd_dir, folder):
     before = list(map(files_in, paths))
     assert_same_table(feature_store.snapshot_backfill(spark, odd_dir, folder.path, months[1:]), june)
     assert files_in(paths[0]) == before[0] and files_in(paths[1]).isdisjoint(before[1])
+    assert feature_store.snapshot_backfill(spark, empty_dir, folder.path, months[1:]).count() == 0
+    assert files_in(paths[0]) == before[0]
 
 
 def test_an_append_checks_the_schema_and_touches_only_its_dates(spark, folder):

@@ -19,6 +19,7 @@ from scoreloom.models.registry import ALIAS_CHANGE, CHAMPION, MissingModel
 from scoreloom.plans import evaluation, serving
 from scoreloom.sources.schemas import frame_of
 from scoreloom.tables import MODEL_LOGS, Tables
+from tests import odd_tables
 from tests.comparing import assert_same_table, frame, run_sql, statement_of
 
 KEY = "application_id"
@@ -133,6 +134,9 @@ def test_versions_too_large_for_one_pass_are_scored_in_several(spark, odd_dir, m
     assert_same_table(plan(spark, odd_dir), run_sql(statement_of(plan), odd_dir))
 
 
-def test_logging_an_evaluation_again_adds_nothing(spark, odd_dir, folder):
+def test_only_a_new_evaluation_adds_to_the_run_log(spark, odd_dir, folder, tmp_path_factory):
     first, second = (evaluation.run_metrics_table(spark, odd_dir, folder.path).toArrow() for _ in range(2))
     assert_same_table(second, first)
+    rescored = odd_tables.write(tmp_path_factory.mktemp("rescored"), odd_tables.build(seed=2))
+    entries = evaluation.run_metrics_table(spark, rescored, folder.path)
+    assert {row.cycle_id for row in entries.where("run_id = 'eval-random_forest'").collect()} == {9, 10}

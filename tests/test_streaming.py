@@ -80,7 +80,7 @@ def test_a_replay_hands_over_every_row_in_order_of_arrival(spark, odd_dir, folde
 
     run.for_each_batch(replay(table, "served_at", folder / "played back", 3), note).awaitTermination()
     times = [moment for batch in batches for moment in batch[:2]]
-    assert len(batches) > 1 and times == sorted(times) and sum(batch[2] for batch in batches) == table.count()
+    assert len(batches) == 3 and times == sorted(times) and sum(batch[2] for batch in batches) == table.count()
 
 
 @pytest.mark.parametrize(
