@@ -25,6 +25,10 @@ def test_quality_by_hand(spark):
     assert quality.collect() == [(8, 3, 1, 3, 1, 0.75, 0.75, 0.84375)]
 
 
+def test_f1_is_that_of_the_positive_class(spark):
+    assert evaluation.evaluate(scored(spark, {"A": TWO_GROUPS["A"]}), ["g"], "s", "y").first().f1_score == 0.8
+
+
 def test_one_label_has_no_auc_and_an_undefined_f1_is_zero(spark):
     quality = evaluation.evaluate(scored(spark, {"A": [(0, 0.1), (0, 0.2)]}), ["g"], "s", "y").first()
     assert (quality.roc_auc, quality.f1_score, quality.accuracy) == (None, 0.0, 1.0)
