@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from scoreloom.functions.times import instant, within
+from scoreloom.functions.times import instant, within, zoned_instant
 from scoreloom.operators.joins import as_of_join, lookup
-from scoreloom.sources.schemas import BIGINT, TIMESTAMP, record, require_fields
+from scoreloom.sources.schemas import BIGINT, TIMESTAMP, ZONED_TIMESTAMP, record, widen
 
 # The partition column of a history that is laid out by date.
 EVENT_DATE = "event_date"
@@ -45,10 +45,8 @@ class FeatureView:
         """The ``keep`` columns, key, time and fields. Fails, naming the field, if the source does not fit."""
         stored = {self.key: self.key_type, self.time_field: TIMESTAMP}
         stored |= {feature.name: feature.dataType for feature in self.fields if feature.name not in self.derived}
-        require_fields(source, record(**stored))
-        widened = {name: F.col(name).cast(to) for name, to in stored.items() if source.schema[name].dataType != to}
         return (
-            source.withColumns(widened)
+            widen(source, record(**stored))
             .withColumns({name: derive() for name, derive in self.derived.items()})
             .select(*keep, self.key, self.time_field, *self.fields.names)
         )
@@ -57,6 +55,8 @@ class FeatureView:
         """The projected rows that have a key and a time in the range, both ends included."""
         if EVENT_DATE in source.columns:
             source = source.where(F.col(EVENT_DATE).between(instant(start).cast("date"), instant(end).cast("date")))
+        if dict(source.dtypes).get(self.time_field) == ZONED_TIMESTAMP.simpleString():
+            source = source.where(F.col(self.time_field).between(zoned_instant(start), zoned_instant(end)))
         return self.project(source, *keep).where(F.col(self.key).isNotNull() & within(self.time_field, start, end))
 
     def resolve(self, features: Sequence[str]) -> list[str]:
@@ -76,5 +76,7 @@ class FeatureView:
         self, entities: DataFrame, at: str, history: DataFrame, row_id: str, features: Sequence[str]
     ) -> DataFrame:
         """Add the ``row_id``, time and features that held at each entity row's time, within the lifetime."""
-        past = self.project(history, row_id).select(self.key, row_id, self.time_field, *self.resolve(features))
-        return as_of_join(entities, past, self.key, at, self.time_field, row_id, self.lifetime)
+        dated = EVENT_DATE if EVENT_DATE in history.columns else None
+        keep = [row_id, dated] if dated else [row_id]
+        past = self.project(history, *keep).select(self.key, *keep, self.time_field, *self.resolve(features))
+        return as_of_join(entities, past, self.key, at, self.time_field, row_id, self.lifetime, event_date=dated)

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Options under which CSV and JSON keep every microsecond.
+EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def utc_now() -> datetime:
     """The current time in UTC, without a zone."""
@@ -23,6 +29,16 @@ def instant(moment: datetime) -> Column:
     return F.lit(to_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
+def zoned_instant(moment: datetime) -> Column:
+    """A constant time, for comparing with a column of Spark's zoned ``timestamp`` type."""
+    return F.lit(f"{to_utc(moment).isoformat()}Z").cast("timestamp_ltz")
+
+
+def without_zone(zoned: Column) -> Column:
+    """A zoned time as UTC. A cast would give the session's local time."""
+    return instant(datetime(1970, 1, 1)) + F.lit(timedelta(microseconds=1)) * F.unix_micros(zoned)
+
+
 def within(time: str, start: datetime, end: datetime) -> Column:
     """Whether a time lies in the range, both ends included. The bounds reach the file scan."""
     return F.col(time).between(instant(start), instant(end))

@@ -1,12 +1,13 @@
 """Joins that keep every left row exactly once and spread hot keys over many tasks.
 
-On large inputs both joins count and sample their input first. Pass a table scan, or make a costly
+On large inputs both joins sample their input first. Pass a table scan, or make a costly
 input ``reusable``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,29 +19,33 @@ from scoreloom.sources.scratch import pin
 
 # At one instant a row meets the history first. The last column spreads many rows of one instant over slices.
 _TIMELINE_ORDER = ("_time", "_side", "_tie", "_spread")
-_HASH_BYTES = 8
 
+# The bytes of a key's hash, doubled for the error of an estimated count.
+_HASH_BYTES = 16
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+
+def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], costly: bool = False) -> DataFrame:
     """Left-join a table that has one row per key. A null or unknown key gets nulls.
 
-    A small table is broadcast. For few rows, their key hashes are broadcast instead, so that a large
-    table is scanned but not shuffled. Hot keys, the null key included, are salted by the whole row, and
-    only their table rows are repeated.
+    A small table is broadcast. For few distinct keys, their hashes are broadcast instead, so that a large
+    table is scanned but not shuffled. A table whose columns are ``costly`` is first cut down to the keys asked
+    for, however many they are. Hot keys, the null key included, are salted by the whole row, and only their
+    table rows are repeated.
     """
     key, limit = list(key), broadcast_limit(rows.sparkSession)
     columns = [*rows.columns, *(name for name in table.columns if name not in key)]
     if input_bytes(table) <= limit:
         return rows.join(F.broadcast(table), key, "left").select(*columns)
 
-    n_rows = rows.count()
     rows = rows.withColumn("_hash", F.xxhash64(*(F.col(name).try_cast(table.schema[name].dataType) for name in key)))
     table = table.withColumn("_hash", F.xxhash64(*key))
-    if n_rows * _HASH_BYTES <= limit:
+    n_rows, n_keys = rows.agg(F.count("*"), F.approx_count_distinct("_hash")).first()
+    asked, few_keys = rows.select("_hash").distinct(), n_keys * _HASH_BYTES <= limit
+    if few_keys or costly:
         # As a subquery, unlike a semi join, this sinks to the scan, below any scoring or merging of the table.
-        table = table.where(F.col("_hash").isin(F.broadcast(rows.select("_hash").distinct())))
+        table = table.where(F.col("_hash").isin(F.broadcast(asked) if few_keys else asked))
     if hot := hot_groups(rows, ["_hash"], n_rows):
-        ways = F.when(in_groups(["_hash"], hot), max(hot.values())).otherwise(1)
+        ways = _ways(hot)
         rows = rows.withColumn("_salt", F.pmod(_row_hash(rows), ways).cast("int"))
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
         key = [*key, "_salt"]
@@ -56,19 +61,23 @@ def as_of_join(
     tiebreak: str | None = None,
     within: timedelta | None = None,
     forward: bool = False,
+    event_date: str | None = None,
 ) -> DataFrame:
     """Add to each row the whole history row of its key that is latest at or before ``at``.
 
     Ties go to the highest ``tiebreak``. With ``forward`` it is the earliest row at or after ``at``, and
     ties go to the lowest. A match further away than ``within`` does not count. Unmatched rows, and rows
-    with a null key or time, get nulls.
+    with a null key or time, get nulls. With ``within``, only the history near the rows' times is read, and a
+    partition column named as ``event_date`` prunes whole folders.
 
     Both sides are merged into one timeline that is shuffled once, so no pairs of rows are formed. A hot
     key's timeline is cut into slices, each of which is handed the match in force where it begins.
     """
-    added = [name for name in history.columns if name != key]
+    added = [name for name in history.columns if name not in (key, event_date)]
     if clashes := sorted(set(added) & set(rows.columns)):
         raise ValueError(f"both sides of the join have the columns {', '.join(clashes)}")
+    if within is not None:
+        history = _near_in_time(history, rows.select(at), event_time, event_date, within, forward)
     probes = rows.withColumns({"_time": F.col(at), "_side": F.lit(0 if forward else 1), "_spread": _row_hash(rows)})
     events = history.where(F.col(key).isNotNull() & F.col(event_time).isNotNull()).select(
         key,
@@ -98,6 +107,27 @@ def as_of_join(
     )
 
 
+def _ways(hot: Mapping[int, int]) -> Column:
+    """The number of salts of a row's key: the slices it would fill, rounded up to a power of two."""
+    by_ways = defaultdict(list)
+    for group, n_slices in hot.items():
+        by_ways[1 << (n_slices - 1).bit_length()].append(group)
+    return F.coalesce(*(F.when(in_groups(["_hash"], groups), ways) for ways, groups in by_ways.items()), F.lit(1))
+
+
+def _near_in_time(
+    history: DataFrame, moments: DataFrame, event_time: str, event_date: str | None, within: timedelta, forward: bool
+) -> DataFrame:
+    """The history that any of the moments can match. A spare day on each side covers all time zones."""
+    (moment,), spare = moments.schema, timedelta(days=1)
+    ends = moments.agg(F.min(moment.name).cast("string"), F.max(moment.name).cast("string")).first()
+    start = F.lit(ends[0]).cast(moment.dataType) - F.lit(spare if forward else spare + within)
+    end = F.lit(ends[1]).cast(moment.dataType) + F.lit(spare + within if forward else spare)
+    if event_date:
+        history = history.where(F.col(event_date).between(start.cast("date"), end.cast("date")))
+    return history.where(F.col(event_time).between(start, end))
+
+
 def _row_hash(rows: DataFrame) -> Column:
     """A number that tells rows apart and is the same when a task is run again. Spark cannot hash maps."""
     return F.xxhash64(*(name for name, data_type in rows.dtypes if "map<" not in data_type))

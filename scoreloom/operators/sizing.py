@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from scoreloom.sources.scratch import pin
+from scoreloom.sources.scratch import pin, shared_folder
 
 # Stored bytes that a single task works off in about a second.
 SMALL_INPUT_BYTES = 2 * 1024 * 1024
@@ -24,8 +24,10 @@ def input_bytes(rows: DataFrame) -> int:
 def is_small(rows: DataFrame) -> bool:
     """Whether the frame reads so little that sampling it for skew would cost more than any skew.
 
-    In a session that allows no broadcasts, nothing is small.
+    In a session that allows no broadcasts, nothing is small. A cluster without the shared folder that large
+    inputs need is refused here, so that a job does not begin to fail only once its data has grown.
     """
+    shared_folder(rows.sparkSession)
     return input_bytes(rows) <= min(SMALL_INPUT_BYTES, broadcast_limit(rows.sparkSession))
 
 

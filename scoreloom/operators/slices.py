@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from scoreloom.functions.expressions import bind
+from scoreloom.functions.times import EXACT_TIMES
 from scoreloom.operators.sizing import input_bytes, is_small
+from scoreloom.sources.scratch import pin
 
 SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.scoreloom.sliceRows"
@@ -40,14 +42,13 @@ SAMPLES_PER_SLICE = 16
 _FEW_GROUPS = 16
 MAX_SUMMARY_ROWS = _FEW_GROUPS * (MAX_SLICES + 1)
 
+# A guess at the stored size of a row, which saves counting the rows before sampling them.
+_GUESSED_ROW_BYTES = 16
+_UNKNOWN_BYTES = 2**60
+
 # Random numbers get a slice for every so many stored bytes.
 _RANDOM_SLICE_BYTES = 2**20
 
-_EXACT_TIMES = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
-
 
 @dataclass(frozen=True)
 class Slices:
@@ -68,18 +69,21 @@ class Slices:
         return self.rows.where(in_groups(self.by, self.cut_groups)).groupBy(*self.by, SLICE, *per).agg(*aggregates)
 
     def attach(self, rows: DataFrame, summary: DataFrame) -> DataFrame:
-        """Broadcast a summary to the rows of its slices. Rows of uncut groups get nulls."""
+        """Join a summary to the rows of its slices. Rows of uncut groups get nulls.
+
+        The summary is stored first, so that Spark knows its bytes and broadcasts it only if they are few.
+        """
         place = F.struct(*self.by, SLICE)
         summary = summary.withColumn("_place", place).drop(*self.by, SLICE)
-        return rows.join(F.broadcast(summary), place == F.col("_place"), "left").drop("_place")
+        return rows.join(pin(summary), place == F.col("_place"), "left").drop("_place")
 
 
 def slice_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Slices:
-    """Slice the groups along ``order``, at the cost of a count and a sample unless the input is small.
+    """Slice the groups along ``order``, at the cost of a sample unless the input is small.
 
     Rows equal in group and order share a slice; ``has_hot_row`` tells if one such set overfills it.
     """
-    samples = {} if is_small(rows) else _hot_samples(rows, by, order, rows.count())
+    samples = {} if is_small(rows) else _hot_samples(rows, by, order)
     if not samples:
         return Slices(rows.withColumn(SLICE, F.lit(0)), by)
 
@@ -112,7 +116,7 @@ def in_groups(by: Sequence[str], hashes: Collection[int]) -> Column:
 def _number_by_position(rows: DataFrame, position: Column, cuts: Sequence[str]) -> DataFrame:
     """Count the cuts below each row by bisection."""
     cut_type = ArrayType(rows.select(position).schema[0].dataType)
-    bounds = F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type, _EXACT_TIMES)
+    bounds = F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type, EXACT_TIMES)
     strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
 
     def cuts_below(place: Column) -> Column:
@@ -139,17 +143,27 @@ def _position(by: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(F.expr(_group_hash(by)).alias("_group"), *order)
 
 
-def _hot_samples(rows: DataFrame, by: Sequence[str], order: Sequence[str], n_rows: int) -> dict[int, list[str]]:
-    """For each group that overfills a slice, about ``SAMPLES_PER_SLICE`` positions per slice, as JSON in order."""
+def _hot_samples(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], n_rows: int | None = None
+) -> dict[int, list[str]]:
+    """For each group that overfills a slice, about ``SAMPLES_PER_SLICE`` positions per slice, as JSON in order.
+
+    Without ``n_rows`` the rate is set from the stored size, and the rows are counted only if it proves too high.
+    """
+    if n_rows is None and input_bytes(rows) >= _UNKNOWN_BYTES:
+        n_rows = rows.count()
+    size = input_bytes(rows) // _GUESSED_ROW_BYTES + 1 if n_rows is None else n_rows
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    slice_rows = min(slice_rows, max(n_rows // _FEWEST_SLICES, _FEWEST_SLICE_ROWS))
-    if n_rows <= slice_rows:
+    slice_rows = min(slice_rows, max(size // _FEWEST_SLICES, _FEWEST_SLICE_ROWS))
+    if n_rows is not None and n_rows <= slice_rows:
         return {}
     most = MAX_SLICES * SAMPLES_PER_SLICE
-    fraction = min(1.0, SAMPLES_PER_SLICE / slice_rows, 0.95 * most / n_rows)
+    fraction = min(1.0, SAMPLES_PER_SLICE / slice_rows, 0.95 * most / size)
     sample = rows.sample(fraction=fraction, seed=0).select(_position(by, order).alias("position"))
     in_order = sample.repartition(1).sortWithinPartitions("position").limit(most)
-    texts = in_order.select(F.to_json("position", _EXACT_TIMES).alias("text"))
-    groups = itertools.groupby((row.text for row in texts.collect()), key=lambda text: json.loads(text)["_group"])
+    texts = [text for (text,) in in_order.select(F.to_json("position", EXACT_TIMES)).collect()]
+    if n_rows is None and len(texts) == most:
+        return _hot_samples(rows, by, order, rows.count())
+    groups = itertools.groupby(texts, key=lambda text: json.loads(text)["_group"])
     samples = {group: list(positions) for group, positions in groups}
     return {group: positions for group, positions in samples.items() if len(positions) > SAMPLES_PER_SLICE}

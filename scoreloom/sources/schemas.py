@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scoreloom.functions.expressions import literal
+from scoreloom.functions.times import without_zone
 
 BIGINT = T.LongType()
 BOOLEAN = T.BooleanType()
@@ -18,12 +19,14 @@ DOUBLE = T.DoubleType()
 INT = T.IntegerType()
 STRING = T.StringType()
 TIMESTAMP = T.TimestampNTZType()
+ZONED_TIMESTAMP = T.TimestampType()
 
 # Stored types that a declared type holds without loss.
 _NARROWER = {
     "int": {"tinyint", "smallint"},
     "bigint": {"tinyint", "smallint", "int"},
     "double": {"tinyint", "smallint", "int", "float"},
+    "timestamp_ntz": {"timestamp"},
 }
 
 
@@ -57,10 +60,20 @@ def require_numbers(rows: DataFrame, columns: Sequence[str], role: str) -> None:
         raise SchemaMismatch(f"the {role} lacks the numeric columns {', '.join(lacking)}")
 
 
+def widen(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """The rows with the schema's fields in their declared types, zoned times as UTC; fails where they do not fit."""
+    require_fields(rows, schema)
+    widened = {}
+    for field in schema:
+        column, stored = F.col(field.name), rows.schema[field.name].dataType
+        if stored.simpleString() != field.dataType.simpleString():
+            widened[field.name] = without_zone(column) if stored == ZONED_TIMESTAMP else column.cast(field.dataType)
+    return rows.withColumns(widened) if widened else rows
+
+
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Exactly the fields of the schema, in its order and types; fails where they do not fit."""
-    require_fields(rows, schema)
-    return rows.to(schema)
+    return widen(rows, schema).to(schema)
 
 
 def frame_of(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: T.StructType) -> DataFrame:

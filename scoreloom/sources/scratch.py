@@ -24,7 +24,7 @@ _open_pins: ContextVar[list[Folder] | None] = ContextVar("open_pins", default=No
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that the cluster names in ``spark.checkpoint.dir``; Spark's checkpoints go there too.
 
-    Only a local session that names none falls back to a temporary folder.
+    Only a local session that names none falls back to a temporary folder, which is removed when it ends.
     """
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None)
@@ -32,7 +32,7 @@ def shared_folder(spark: SparkSession) -> Folder:
         if context.getCheckpointDir() is None:
             if not named and not context.master.startswith("local"):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="scoreloom-"))
+            context.setCheckpointDir(named or _until_exit(Folder(spark, tempfile.mkdtemp(prefix="scoreloom-"))).path)
     return Folder(spark, named or context.getCheckpointDir())
 
 
@@ -56,8 +56,7 @@ def pin(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """
     folder = new_folder(spark or rows.sparkSession, "pinned")
     pinned = folder.write(rows)
-    file_system, path = folder.hadoop()
-    file_system.deleteOnExit(path)
+    _until_exit(folder)
     if (made := _open_pins.get()) is not None:
         made.append(folder)
     return pinned
@@ -76,3 +75,9 @@ def releasing_pins() -> Iterator[None]:
             file_system, path = folder.hadoop()
             file_system.cancelDeleteOnExit(path)
             file_system.delete(path, True)
+
+
+def _until_exit(made: Folder) -> Folder:
+    file_system, path = made.hadoop()
+    file_system.deleteOnExit(path)
+    return made
