@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark.sql import Column
@@ -17,6 +18,15 @@ _STRICT = {
 }
 _UP_TO_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([-+.\deE]++)'
 
+# Spark's parser refuses numbers longer, and nesting deeper, than this.
+_PARSER_LIMIT = 1000
+
+# A token of strict JSON, after any white space.
+_TOKEN = (
+    r'[ \t\r\n]*+("(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+    r"|-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false|null|[\[\]{}:,])"
+)
+
 
 def is_json(body: Column) -> Column:
     """Whether the text is exactly one strict JSON value.
@@ -37,17 +47,63 @@ def decode_id(body: Column, key: str) -> Column:
 
     The verdict is the first that applies of ``bad_json``, ``not_object``, ``no_id`` (absent or null),
     ``bad_id`` (neither a whole 64-bit number nor a string of digits) and ``ok``. Of a repeated key the
-    last counts. The usual body, a flat object of plain values, needs no JSON parser.
+    last counts. The usual body, a flat object of plain values, needs no JSON parser, and a long one is
+    reduced first, so that none runs into the parser's limits.
     """
-    parsed = (
-        F.when(~is_json(body), _outcome("bad_json"))
-        .when(~body.rlike(r"\A\s*+\{"), _outcome("not_object"))
-        .otherwise(bind(_text_of(body, key), lambda text: _judge(body, key, text)))
-    )
+
+    def parse(short: Column) -> Column:
+        return (
+            F.when(~is_json(short), _outcome("bad_json"))
+            .when(~short.rlike(r"\A\s*+\{"), _outcome("not_object"))
+            .otherwise(bind(_text_of(short, key), lambda text: _judge(short, key, text)))
+        )
+
+    parsed = bind(F.when(F.octet_length(body) < _PARSER_LIMIT, body).otherwise(_reduced(body, key)), parse)
     plain_id = F.regexp_extract(body, _plain_object(key), 1)
     return bind(plain_id, lambda digits: F.when(digits != "", _outcome("ok", digits)).otherwise(parsed))
 
 
+def _reduced(body: Column, key: str) -> Column:
+    """A flat body with the same verdict and id, or null for bad JSON, by a walk over the tokens.
+
+    The state is the stack of ``open`` brackets, what came ``last`` (a mark, a ``key`` or a ``value``), whether the
+    last key ``is_id``, and the first token of the ``id``.
+    """
+
+    def state_of(opened: Column, last: Column, is_id: Column, entity: Column) -> Column:
+        return F.struct(opened.alias("open"), last.alias("last"), is_id.alias("is_id"), entity.alias("id"))
+
+    def step(state: Column, token: Column) -> Column:
+        opened, last = state["open"], state["last"]
+        inside, opens, closes = F.left(opened, F.lit(1)), token.isin("{", "["), token.isin("}", "]")
+        is_key = (inside == "{") & last.isin("{", ",") & ~closes
+        allowed = (
+            F.when(closes, (inside == F.translate(token, "}]", "{[")) & last.isin("value", "{", "["))
+            .when(token == ",", (last == "value") & (inside != ""))
+            .when(token == ":", last == "key")
+            .when(is_key, token.startswith('"'))
+            .otherwise(last.isin(":", ",", "["))
+        )
+        names_id = (opened == "{") & (F.get_json_object(F.format_string("[%s]", token), "$[0]") == key)
+        return state_of(
+            F.when(opens, F.concat(token, opened)).when(closes, F.substr(opened, F.lit(2))).otherwise(opened),
+            F.when(allowed, F.when(is_key, "key").when(opens | token.isin(",", ":"), token).otherwise("value")),
+            F.when(is_key, names_id).otherwise(state["is_id"]),
+            F.when(state["is_id"] & (last == ":"), F.when(opens, "[]").otherwise(token)).otherwise(state["id"]),
+        )
+
+    def finish(state: Column) -> Column:
+        token = state["id"]
+        short = F.when(token.rlike(r"\A[-\d]"), F.coalesce(whole_number(token).cast("string"), F.lit("0.5")))
+        flat = F.concat(F.lit(f"{{{json.dumps(key)}:"), F.coalesce(short, token, F.lit("null")), F.lit("}"))
+        is_complete = (state["last"] == "value") & (state["open"] == "")
+        return F.when(is_complete, F.when(body.rlike(r"\A\s*+\{"), flat).otherwise("[]"))
+
+    start = state_of(F.lit(""), F.lit(":"), F.lit(False), F.lit(None).cast("string"))
+    walked = F.aggregate(F.regexp_extract_all(body, F.lit(rf"\G{_TOKEN}")), start, step, finish)
+    return F.when(body.rlike(rf"\A(?:{_TOKEN})*+[ \t\r\n]*+\z"), walked)
+
+
 def _plain_object(key: str) -> str:
     """A pattern for objects without nesting or escapes that hold the key once, with a short natural number."""
     gap, text, name = r"[ \t\r\n]*+", r'"[^"\\\x00-\x1f]*+"', f'"{re.escape(key)}"'

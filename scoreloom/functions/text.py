@@ -1,4 +1,4 @@
-"""Strict reading of CSV fields and numbers.
+"""Strict reading of CSV fields, numbers, truth values and times.
 
 ``from_csv`` repairs broken quoting and ``cast`` accepts ``1d``, ``0x1p3`` or ``Infinity``. A damaged
 line must be set aside rather than guessed at, so these expressions give null for anything irregular.
@@ -18,6 +18,12 @@ _LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _SHORT_INTEGER = r"\A-?\d{1,18}\z"
 _BIGINT_DIGITS = 19
+_INFINITY = r"(?i)\A *+[+-]?inf(?:inity)? *+\z"
+_TRUTH_VALUE = r"(?i)\A *+(?:true|false) *+\z"
+
+# A time in ISO 8601, and its offset.
+_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,9})?)?"
+_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
 def csv_fields(line: Column) -> Column:
@@ -38,6 +44,26 @@ def finite_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), bind(text.try_cast("double"), finite_or_null))
 
 
+def any_number(text: Column) -> Column:
+    """Like ``finite_number``, but ``inf`` and ``Infinity`` are numbers too."""
+    return F.when(text.rlike(f"{_DECIMAL}|{_INFINITY}"), text.try_cast("double"))
+
+
+def truth_value(text: Column) -> Column:
+    """``true`` or ``false``, in any case, as a boolean; otherwise null."""
+    return F.when(text.rlike(_TRUTH_VALUE), text.try_cast("boolean"))
+
+
+def plain_time(text: Column) -> Column:
+    """A date and time without an offset as a ``timestamp_ntz``; otherwise null."""
+    return F.when(text.rlike(rf"\A{_TIME}\z"), text.try_cast("timestamp_ntz"))
+
+
+def zoned_time(text: Column) -> Column:
+    """A date and time with an offset as a zoned ``timestamp``; otherwise null."""
+    return F.when(text.rlike(rf"\A{_TIME}{_OFFSET}\z"), text.try_cast("timestamp_ltz"))
+
+
 def whole_number(text: Column) -> Column:
     """A decimal that is whole and fits 64 bits (``34``, ``34.0``, ``3.4e1``) as a bigint; otherwise null.
 

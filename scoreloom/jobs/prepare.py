@@ -1,4 +1,4 @@
-"""From raw CSV to the feature table. Every step is local to a row, so nothing is shuffled."""
+"""From raw CSV to the feature table. Cleaning is local to a row, so delivered lines are never shuffled."""
 
 from __future__ import annotations
 
@@ -17,6 +17,7 @@ from scoreloom.sources.folders import Folder, NoteLog
 LINE_ID = "line_id"
 
 _IS_DATA_LINE = "line_no > 1 AND trim(raw_line) != ''"
+_STRIDE = 2**16
 
 _log = logging.getLogger(__name__)
 
@@ -27,13 +28,18 @@ def delivered_records(lines: DataFrame) -> DataFrame:
 
 
 def ingested_records(raw_csv: Folder, multiline: bool = True) -> DataFrame:
-    """Read the raw CSV data set and give each record a unique ``line_id`` that rises within its file.
+    """The complete records of the raw CSV data set, each with a ``line_id`` that follows from the data alone.
 
-    The ids depend on how Spark packs the files into tasks. They, and the split drawn from them, are fixed
-    once the feature table is written.
+    It is a hash of the fields and of the record's number among equal ones, so the split and the snapshot drawn
+    from it are the same however the records are spread over files and tasks. Copies collapse before the shuffle.
     """
-    records = read_csv(raw_csv, loans.RAW_RECORD, multiline=multiline)
-    return records.withColumn(LINE_ID, F.monotonically_increasing_id())
+    fields = loans.RAW_RECORD.names
+    records = drop_missing(read_csv(raw_csv, loans.RAW_RECORD, multiline=multiline, finite_only=True), fields)
+    # Counting in strides keeps the lists short, however many copies there are.
+    strides = F.sequence(F.lit(0), F.col("count") - 1, F.lit(_STRIDE))
+    copies = F.sequence("stride", F.least(F.col("stride") + _STRIDE, "count") - 1)
+    numbered = records.groupBy(*fields).count().withColumn("stride", F.explode(strides))
+    return numbered.withColumn("copy", F.explode(copies)).select(*fields, F.xxhash64(*fields, "copy").alias(LINE_ID))
 
 
 def feature_rows(records: DataFrame, *keep: str) -> DataFrame:

@@ -12,14 +12,11 @@ PARQUET_SCAN = "SELECT * FROM loan_applications"
 PARQUET_SINK = f"SELECT *, received_at::DATE AS received_on FROM {sql.once('incoming_applications')}"
 
 CSV_SINK = f"""
-WITH written AS (
-    SELECT *, coalesce(isinf(annual_income) OR isinf(loan_amount) OR isinf(debt_to_income), false) AS malformed
-    FROM loan_applications)
-SELECT malformed,
-    CASE WHEN NOT malformed AND COLUMNS({sql.RAW_RECORD.split(", ")})::VARCHAR
+SELECT false AS malformed,
+    CASE WHEN COLUMNS({sql.RAW_RECORD.split(", ")})::VARCHAR
               NOT IN ('', 'NA', 'N/A', 'NaN', 'null', 'NULL', 'None', 'nan', '-nan')
          THEN COLUMNS({sql.RAW_RECORD.split(", ")}) END
-FROM written"""
+FROM loan_applications"""
 
 SELECT_COLUMNS = f"""
 SELECT application_id, annual_income, credit_score, loan_amount, employment_years, debt_to_income, previous_defaults,

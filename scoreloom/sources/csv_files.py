@@ -4,18 +4,27 @@ from __future__ import annotations
 
 import operator
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from scoreloom.functions.expressions import bind
-from scoreloom.functions.text import csv_fields, finite_number, whole_number
+from scoreloom.functions.text import (
+    any_number,
+    csv_fields,
+    finite_number,
+    plain_time,
+    truth_value,
+    whole_number,
+    zoned_time,
+)
+from scoreloom.functions.times import EXACT_TIMES
 from scoreloom.operators.cleaning import computed_once
 from scoreloom.sources.folders import Folder
-from scoreloom.sources.schemas import BIGINT, DOUBLE, STRING, record
+from scoreloom.sources.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, ZONED_TIMESTAMP, record
 
 # Fields that stand for a missing value, whether quoted or not.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null", "NULL", "None")
@@ -27,70 +36,107 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_READERS = {BIGINT: whole_number, DOUBLE: finite_number, STRING: lambda text: text}
+
+# The types that a field can have, in the order in which inference prefers them.
+_READERS = {
+    BIGINT: whole_number,
+    DOUBLE: any_number,
+    BOOLEAN: truth_value,
+    ZONED_TIMESTAMP: zoned_time,
+    TIMESTAMP: plain_time,
+    STRING: lambda text: text,
+}
 _PLAIN = {BIGINT: r"-?\d{1,18}+", DOUBLE: r"-?\d{1,18}+(?:\.\d++)?+", STRING: r"\w++"}
 
 
 def write_csv(rows: DataFrame, folder: Folder) -> None:
     """Store the rows as CSV in place of earlier ones: a header in each file, nulls empty, text intact."""
-    folder.replacing(rows).options(**_DIALECT).csv(folder.path)
+    folder.replacing(rows).options(**_DIALECT, **EXACT_TIMES).csv(folder.path)
 
 
 def read_csv(
-    folder: Folder, schema: StructType, missing: Sequence[str] = MISSING_TOKENS, multiline: bool = True
+    folder: Folder,
+    schema: StructType,
+    missing: Sequence[str] = MISSING_TOKENS,
+    multiline: bool = True,
+    finite_only: bool = False,
 ) -> DataFrame:
-    """Read files with a header into the fields of the schema and ``malformed``.
+    """Read files with a header into ``malformed`` and the fields of the schema, whatever their names.
 
     With ``multiline`` a quoted field may span lines, as ``write_csv`` allows, and each file is read by one
-    task. Turn it off to split huge files among tasks. A header that names other columns fails the read.
+    task. Turn it off to split huge files among tasks. A header that names other columns fails the read. With
+    ``finite_only`` an infinite number makes its record malformed.
     """
     as_text = record(**dict.fromkeys([*schema.names, "_damaged"], STRING))
+    numbered = record(**{f"field_{at}": field.dataType for at, field in enumerate(schema)})
     reader = folder.spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
-    texts = reader.csv(folder.path, as_text, columnNameOfCorruptRecord="_damaged")
-    fields = F.array(*schema.names)
-    strictly = _typed_record(fields, schema, missing)
+    texts = reader.csv(folder.path, as_text, columnNameOfCorruptRecord="_damaged").toDF(*numbered.names, "_damaged")
+    fields = F.array(*numbered.names)
+    strictly = _typed_record(fields, numbered, missing, finite_only)
     all_plain = F.array_join(fields, ",", "").rlike(_whole_line(_plain_fields(schema, missing)))
-    casts = F.struct(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in schema))
+    casts = F.struct(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in numbered))
     typed = F.when(F.col("_damaged").isNotNull(), None).when(all_plain, casts).otherwise(strictly)
-    return _spread(texts.select(typed.alias("_record")))
+    return _spread(texts.select(typed.alias("_record"))).toDF("malformed", *schema.names)
 
 
-def count_records(folder: Folder) -> int:
+def count_records(folder: Folder, multiline: bool = True) -> int:
     """The number of records that ``write_csv`` has stored."""
-    return folder.spark.read.options(**_DIALECT, multiLine=True).csv(folder.path).count()
+    return _texts(folder, multiline).count()
+
 
+def infer_schema(
+    folder: Folder,
+    missing: Sequence[str] = MISSING_TOKENS,
+    multiline: bool = True,
+    if_empty: Mapping[str, DataType] | None = None,
+) -> StructType:
+    """Give each column the first type that all its values fit: bigint, double, boolean, zoned time, time or text.
+
+    A column without values is text, unless ``if_empty`` names another type for it.
+    """
 
-def infer_schema(folder: Folder, missing: Sequence[str] = MISSING_TOKENS) -> StructType:
-    """Find each column's type from all its values: bigint if all are integers, double if all are numbers."""
-    texts = folder.spark.read.options(**_DIALECT, multiLine=True).csv(folder.path)
-    widths = []
-    for name in texts.columns:
-        text = F.col(name)
-        is_integer = text.rlike(r"\A *[+-]?\d+ *\z") & text.try_cast("long").isNotNull()
-        width = F.when(text.isNull() | text.isin(*missing), None).when(is_integer, 0)
-        widths.append(F.max(width.when(finite_number(text).isNotNull(), 1).otherwise(2)).alias(name))
-    types = {0: BIGINT, 1: DOUBLE, 2: STRING, None: STRING}
-    return record(**{name: types[width] for name, width in texts.agg(*widths).first().asDict().items()})
+    def fits(text: Column, data_type: DataType) -> Column:
+        if data_type == BIGINT:
+            return text.rlike(r"\A *[+-]?\d+ *\z") & text.try_cast("long").isNotNull()
+        return _READERS[data_type](text).isNotNull()
+
+    def fitting_types(text: Column) -> Column:
+        bits = sum(fits(text, data_type).cast("int") * 2**bit for bit, data_type in enumerate(_READERS))
+        return F.when(~text.isin(*missing), bits)
+
+    texts = _texts(folder, multiline)
+    columns = texts.toDF(*(f"field_{at}" for at in range(len(texts.columns))))
+    values = columns.select(F.posexplode(F.array(*columns.columns)))
+    shared = dict(values.groupBy("pos").agg(F.bit_and(fitting_types(F.col("col")))).collect())
+    types = {}
+    for at, name in enumerate(texts.columns):
+        possible = (data_type for bit, data_type in enumerate(_READERS) if (shared.get(at) or 0) >> bit & 1)
+        types[name] = next(possible, (if_empty or {}).get(name, STRING))
+    return record(**types)
 
 
 def parse_lines(lines: DataFrame, line: str, schema: StructType, missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """Add ``malformed`` and the fields of the schema, read from a column of CSV lines. Works on streams.
 
     A line is malformed if its quoting is broken, it has another number of fields, or a number field
-    holds other text. All its fields are null then. Spark's own parser, which is several times faster,
+    holds no finite number. All its fields are null then. Spark's own parser, which is several times faster,
     takes the lines that are too plain for it to misread.
     """
     text = F.col(line)
-    strictly = _typed_record(csv_fields(text), schema, missing)
+    strictly = _typed_record(csv_fields(text), schema, missing, finite_only=True)
     all_plain = text.rlike(_whole_line([f'(?:{plain}|"{plain}")' for plain in _plain_fields(schema, missing)]))
     return _spread(lines.withColumn("_record", F.when(all_plain, F.from_csv(text, schema.toDDL())).otherwise(strictly)))
 
 
+def _texts(folder: Folder, multiline: bool) -> DataFrame:
+    return folder.spark.read.options(**_DIALECT, multiLine=multiline).csv(folder.path)
+
+
 def _plain_fields(schema: StructType, missing: Sequence[str]) -> list[str]:
     """For each field, a pattern of values that are present and simple."""
     patterns = []
     for field in schema:
-        plain = _PLAIN[field.dataType]
+        plain = _PLAIN.get(field.dataType, "(?!)")
         if lookalikes := [re.escape(token) for token in missing if re.fullmatch(plain, token)]:
             plain = f'(?!(?:{"|".join(lookalikes)})(?![^",])){plain}'
         patterns.append(plain)
@@ -101,17 +147,18 @@ def _whole_line(fields: Sequence[str]) -> str:
     return rf"\A{','.join(fields)}\z"
 
 
-def _typed_record(fields: Column, schema: StructType, missing: Sequence[str]) -> Column:
+def _typed_record(fields: Column, schema: StructType, missing: Sequence[str], finite_only: bool) -> Column:
     """An array of texts as a struct of the schema; null if any of them does not fit."""
     if unreadable := [field.name for field in schema if field.dataType not in _READERS]:
-        raise ValueError(f"CSV fields must be bigint, double or string, unlike {', '.join(unreadable)}")
+        raise ValueError(f"CSV fields must be numbers, booleans, times or text, unlike {', '.join(unreadable)}")
+    readers = _READERS | {DOUBLE: finite_number} if finite_only else _READERS
 
     def typed(texts: Column) -> Column:
         def if_all_read(values: Column) -> Column:
             read = [texts[at].isNull() | values[name].isNotNull() for at, name in enumerate(schema.names)]
             return F.when(reduce(operator.and_, read), values)
 
-        values = F.struct(*(_READERS[field.dataType](texts[at]).alias(field.name) for at, field in enumerate(schema)))
+        values = F.struct(*(readers[field.dataType](texts[at]).alias(field.name) for at, field in enumerate(schema)))
         return F.when(F.array_size(texts) == len(schema), bind(values, if_all_read))
 
     return bind(F.transform(fields, lambda text: F.when(~text.isin(*missing), text)), typed)

@@ -10,6 +10,7 @@ from decimal import Decimal
 
 from scoreloom.functions.json_bodies import decode_id
 from scoreloom.functions.text import finite_number, whole_number
+from scoreloom.jobs.serve import decode
 from scoreloom.sources.csv_files import MISSING_TOKENS, parse_lines
 from scoreloom.sources.schemas import BIGINT, DOUBLE, STRING, record
 from tests.comparing import frame, values_of
@@ -133,3 +134,21 @@ def test_json_bodies(spark):
     bodies = [None, *damaged(sound, '{}[]",:.-e01 \\\n\t\f/#\'', 8000)]
     decoded = values_of(spark, lambda body: decode_id(body, "applicant_id"), bodies, "string")
     assert [(body, *row) for body, row in zip(bodies, decoded)] == [(body, *verdict_of(body)) for body in bodies]
+    # Behind this much white space, the same bodies are walked token by token.
+    long = [" " * 1000 + body for body in bodies[1:]]
+    assert values_of(spark, lambda body: decode_id(body, "applicant_id"), long, "string") == decoded[1:]
+
+
+def test_json_beyond_the_limits_of_the_parser(spark):
+    deep, digits = "[" * 5000 + "]" * 5000, "1" * 1500
+    cases = {
+        f'{{"applicant_id": 5, "n": {deep}}}': ("ok", 5),
+        f'{{"n": -{digits}.5, "applicant_id": "5"}}': ("ok", 5),
+        f'{{"applicant_id": 5.{"0" * 1500}, "{"k" * 60_000}": []}}': ("ok", 5),
+        f'{{"applicant_id": {digits}}}': ("bad_id", None),
+        f'{{"applicant_id": {deep}}}': ("bad_id", None),
+        f'{{"applicant_id": 5, "n": {deep[:-1]}}}': ("bad_json", None),
+        deep: ("not_object", None),
+    }
+    requests = frame(spark, enumerate(cases), "request_id long, body string")
+    assert decode(requests).orderBy("request_id").select("verdict", "applicant_id").collect() == list(cases.values())
