@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.features.view import FeatureView
+from scoreloom.sources.folders import Folder
 from scoreloom.sources.snapshots import SnapshotTable
 
 # How far back the first load of an empty store reads.
@@ -22,9 +23,14 @@ class OnlineStore:
     view: FeatureView
     table: SnapshotTable
 
-    def read(self) -> DataFrame:
-        """One row per entity: key, time and the fields of the view."""
-        return self.view.project(self.table.read())
+    @classmethod
+    def at(cls, view: FeatureView, folder: Folder) -> OnlineStore:
+        """The store kept, or to be kept, in this location, in buckets of the view's key."""
+        return cls(view, SnapshotTable(folder, bucket_key=view.key))
+
+    def read(self, asking: DataFrame | None = None) -> DataFrame:
+        """One row per entity: key, time and the fields of the view. For rows ``asking``, only their buckets."""
+        return self.view.project(self.table.read(asking))
 
     def loaded_until(self) -> datetime | None:
         """The time up to which the history has been loaded without a gap."""
@@ -44,7 +50,8 @@ class OnlineStore:
         view, has_rows = self.view, self.table.exists() and not afresh
         resume_at = (self.loaded_until() if has_rows else None) or end - FULL_LOAD
         start = start or resume_at
-        rows = view.scan(history, start, end, row_id).withColumn("_new", F.lit(True))
+        keep = [] if row_id in view.fields.names else [row_id]
+        rows = view.scan(history, start, end, *keep).withColumn("_new", F.lit(True))
         if has_rows:
             rows = rows.unionByName(self.read().withColumn("_new", F.lit(False)), allowMissingColumns=True)
 
@@ -57,5 +64,4 @@ class OnlineStore:
             .select(view.key, action.alias("action"), *(f"_row.{name}" for name in stored))
         )
         progress = {"loaded_until": end.isoformat()} if start <= resume_at <= end else {}
-        self.table.replace(merged.drop("action"), view=view.describe(), **progress)
-        return merged
+        return self.table.replace(merged, unlisted=["action"], view=view.describe(), **progress)

@@ -59,16 +59,21 @@ def snapshot_upsert(
 def feature_history_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the history by event date, append the clean new applications, and count each date's rows.
 
-    The batch is appended twice, as a retried load would do; the second time adds nothing.
+    The stored table has all columns of ``feature_history``, and the ``origin`` of each row. The batch is appended
+    twice, as a retried load would do; the second time adds nothing.
     """
-    tables = Tables(spark, data_dir)
-    # Ids are unique only within their origin.
-    history = FeatureHistory(output_folder(spark, out_dir) / "feature_history", ["origin", "row_id"], EVENT_TIME)
-    past = tables.read("feature_history")
-    history.append(past.selectExpr("'history' AS origin", f"{ROW_ID} AS row_id", APPLICANT, EVENT_TIME, *loans.PROFILE))
+    tables, stored = Tables(spark, data_dir), output_folder(spark, out_dir) / "feature_history.parquet"
+    history = FeatureHistory(stored, ["origin", ROW_ID], EVENT_TIME)
+    history.append(tables.read("feature_history").withColumn("origin", F.lit("history")))
 
+    # The hash gives each application an id of its own, far from the serial numbers of the history.
     arrived = tables.read("incoming_applications").selectExpr(
-        "'application' AS origin", "application_id AS row_id", APPLICANT, f"applied_at AS {EVENT_TIME}", *loans.PROFILE
+        f"xxhash64(application_id) AS {ROW_ID}",
+        APPLICANT,
+        f"applied_at AS {EVENT_TIME}",
+        "received_at AS created_at",
+        *loans.PROFILE,
+        "'application' AS origin",
     )
     finite = arrived.withColumns({name: finite_or_null(F.col(name)) for name in loans.NUMBERS})
     batch = keep_between(drop_missing(finite), "age", *loans.AGES)

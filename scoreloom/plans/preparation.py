@@ -13,7 +13,7 @@ from scoreloom.operators import sampling
 from scoreloom.operators.encoding import fit_codes
 from scoreloom.operators.summary import describe_columns
 from scoreloom.operators.totals import with_totals
-from scoreloom.sources.scratch import output_folder
+from scoreloom.sources.scratch import output_folder, pin
 from scoreloom.tables import EXPORTED_AT, Tables
 
 
@@ -25,6 +25,7 @@ def ingest_applications(spark: SparkSession, data_dir: str, out_dir: str | None
 def application_csv_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read delivered CSV lines into typed columns, and set the malformed ones aside in a quarantine table."""
     records = prepare.delivered_records(Tables(spark, data_dir).read("application_lines"))
+    records = pin(records.withColumn("raw_line", F.when(F.col("malformed"), F.col("raw_line"))))
     rejected = records.where("malformed").select("line_id", "file_name", "line_no", "raw_line")
     (output_folder(spark, out_dir) / "quarantine").write(rejected)
     return records.select("line_id", "file_name", "malformed", *loans.RAW_RECORD.names)
@@ -90,7 +91,7 @@ def model_input_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     inputs = loans.MODEL_INPUTS.recoded(loans.BUCKETS)
     applications = loans.with_derived(Tables(spark, data_dir).read_once("incoming_applications"))
-    encoded = applications.select("application_id", *inputs.encoded(), inputs.scorable().alias("scorable"))
+    encoded = pin(applications.select("application_id", *inputs.encoded(), inputs.scorable().alias("scorable")))
     unusable = ", ".join(f"if(abs({name}) < double('inf'), NULL, '{name}')" for name in inputs.columns)
     rejected = encoded.where("NOT scorable").selectExpr("application_id", f"array_compact(array({unusable})) AS inputs")
     (output_folder(spark, out_dir) / "rejected").write(rejected)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scoreloom.sources.folders import Folder
@@ -26,7 +27,7 @@ def append_files(rows: DataFrame, folder: Folder, *partition_by: str) -> None:
 
 @dataclass(frozen=True)
 class AppendOnlyTable:
-    """A Parquet folder with one row per key, whose rows are never changed."""
+    """A Parquet folder with one row per key, whose rows are never changed. In a key, null is a value."""
 
     folder: Folder
     schema: StructType
@@ -47,5 +48,6 @@ class AppendOnlyTable:
         """Append the rows whose key is new, so that a repeated or half-done append just completes."""
         rows = conform(rows, self.schema)
         if self.folder.exists():
-            rows = rows.join(self.read(), list(self.key), "left_anti").select(*self.schema.names)
+            stored = self.read().select(F.struct(*self.key).alias("_stored"))
+            rows = rows.join(stored, F.struct(*self.key) == F.col("_stored"), "left_anti")
         append_files(rows, self.folder)

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scoreloom.operators.latest import latest_per_key
-from scoreloom.operators.sizing import input_bytes
+from scoreloom.operators.sizing import collect_at_most, input_bytes
 from scoreloom.sources.folders import Folder, NoteLog
 
 # Upserted rows are folded into the base once they make up this share of the table's bytes.
 _FOLD_SHARE = 0.2
 
+MAX_BUCKETS = 2**16
+_BUCKET = "key_bucket"
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -26,6 +31,7 @@ class _Version:
     schema: Mapping[str, Any] = field(default_factory=dict)
     base: str | None = None
     adopted: str | None = None
+    buckets: int = 0
     upserts: Sequence[str] = ()
     key: Sequence[str] = ()
     order: Sequence[str] = ()
@@ -37,11 +43,14 @@ class SnapshotTable:
     """A table whose current version is named by the last note of its log.
 
     Data goes to a new subfolder first and the note comes last, so a stop never shows half a version and
-    a reader keeps the version it started with. Old versions stay until the owner removes them.
+    a reader keeps the version it started with. Old versions stay until the owner removes them. With a
+    ``bucket_key`` the rows are laid out by its hash, in folders of about ``bucket_bytes``.
     """
 
     folder: Folder
     max_upserts: int = 8
+    bucket_key: str | None = None
+    bucket_bytes: int = 2**27
 
     def exists(self) -> bool:
         """Whether a version was published."""
@@ -51,21 +60,28 @@ class SnapshotTable:
         """What writers recorded with the data, such as how far they have loaded."""
         return self._current().notes
 
-    def read(self) -> DataFrame:
-        """The current version."""
-        if not self.exists():
+    def read(self, asking: DataFrame | None = None) -> DataFrame:
+        """The current version; for rows ``asking`` by the bucket key, only the buckets that can hold their keys."""
+        version = self._current()
+        if not version.number:
             raise FileNotFoundError(f"no snapshot was published in {self.folder.path}")
-        return self._read(self._current())
+        if asking is None or version.buckets < 2:
+            return self._read(version)
+        bucket = self._bucket(StructType.fromJson(version.schema), version.buckets)
+        wanted = collect_at_most(asking.select(bucket).distinct(), version.buckets, "buckets")
+        return self._read(version, [number for (number,) in wanted])
 
     def adopt(self, table: Folder, schema: StructType, **notes: Any) -> None:
         """Begin with an existing Parquet table, neither copying nor changing it. Does nothing later on."""
         if not self.exists():
             self._publish(_Version(adopted=table.uri()), schema, notes)
 
-    def replace(self, rows: DataFrame, **notes: Any) -> None:
-        """Publish the rows as the whole next version."""
-        current = self._current()
-        self._publish(replace(current, base=self._write(rows), adopted=None, upserts=()), rows.schema, notes)
+    def replace(self, rows: DataFrame, unlisted: Sequence[str] = (), **notes: Any) -> DataFrame:
+        """Publish the rows as the whole next version, and return them as stored. Readers see no ``unlisted`` column."""
+        current, buckets = self._current(), self._buckets_for(rows)
+        version = replace(current, base=self._write(rows, buckets), buckets=buckets, adopted=None, upserts=())
+        self._publish(version, rows.drop(*unlisted).schema, notes)
+        return self._read(replace(version, schema=rows.schema.jsonValue()))
 
     def upsert(self, rows: DataFrame, key: Sequence[str], order: Sequence[str], **notes: Any) -> None:
         """Merge the rows in: per key, the stored or new row that is last in ``order`` wins.
@@ -97,15 +113,38 @@ class SnapshotTable:
     def _current(self) -> _Version:
         return _Version(**self._log.last())
 
-    def _read(self, version: _Version) -> DataFrame:
-        own = [(self.folder / name).path for name in (version.base, *version.upserts) if name]
-        paths = [version.adopted, *own] if version.adopted else own
-        rows = self.folder.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
-        return rows if len(paths) == 1 else latest_per_key(rows, version.key, version.order)
-
-    def _write(self, rows: DataFrame) -> str:
-        name = f"rows-{uuid.uuid4().hex}"
-        rows.write.parquet((self.folder / name).path)
+    def _read(self, version: _Version, buckets: Sequence[int] | None = None) -> DataFrame:
+        spark, schema = self.folder.spark, StructType.fromJson(version.schema)
+        base = [Folder(spark, version.adopted)] if version.adopted else []
+        if version.base and buckets is None:
+            base = [self.folder / version.base]
+        elif version.base:
+            base = [part for number in buckets if (part := self.folder / version.base / f"{_BUCKET}={number}").exists()]
+
+        def rows_in(folders: Sequence[Folder]) -> DataFrame:
+            return spark.read.schema(schema).parquet(*(folder.path for folder in folders)).select(*schema.names)
+
+        if not version.upserts:
+            return rows_in(base)
+        rows = rows_in(base).union(rows_in([self.folder / name for name in version.upserts]))
+        return latest_per_key(rows, version.key, version.order)
+
+    def _buckets_for(self, rows: DataFrame) -> int:
+        """One bucket, or a multiple of the shuffle partitions: after a merge by key, a task holds whole buckets."""
+        if self.bucket_key is None:
+            return 0
+        wanted = min(math.ceil(input_bytes(rows) / self.bucket_bytes), MAX_BUCKETS)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return 1 if wanted <= 1 else math.ceil(wanted / partitions) * partitions
+
+    def _bucket(self, schema: StructType, buckets: int) -> Column:
+        return F.pmod(F.hash(F.col(self.bucket_key).try_cast(schema[self.bucket_key].dataType)), buckets)
+
+    def _write(self, rows: DataFrame, buckets: int = 0) -> str:
+        name, writer = f"rows-{uuid.uuid4().hex}", rows.write
+        if buckets:
+            writer = rows.withColumn(_BUCKET, self._bucket(rows.schema, buckets)).write.partitionBy(_BUCKET)
+        writer.parquet((self.folder / name).path)
         return name
 
     def _publish(self, changed: _Version, schema: StructType, notes: Mapping[str, Any]) -> _Version:

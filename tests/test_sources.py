@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import csv
+import math
 import random
 import shutil
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,10 +15,22 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from scoreloom.operators.sizing import is_small
 from scoreloom.sources.appends import AppendOnlyTable
 from scoreloom.sources.csv_files import infer_schema, read_csv, write_csv
-from scoreloom.sources.folders import NoteLog
-from scoreloom.sources.schemas import BIGINT, DOUBLE, STRING, SchemaMismatch, conform, record
+from scoreloom.sources.folders import Folder, NoteLog
+from scoreloom.sources.schemas import (
+    BIGINT,
+    BOOLEAN,
+    DOUBLE,
+    STRING,
+    TIMESTAMP,
+    ZONED_TIMESTAMP,
+    SchemaMismatch,
+    conform,
+    record,
+    widen,
+)
 from scoreloom.sources.scratch import pin, releasing_pins, shared_folder
 from scoreloom.sources.snapshots import SnapshotTable
 from tests.comparing import assert_same_rows, frame
@@ -78,6 +92,25 @@ def test_types_are_inferred_around_missing_tokens(folder):
     assert infer_schema(folder) == record(n=BIGINT, x=DOUBLE, t=STRING, none=STRING)
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_infinity_booleans_times_and_any_header_are_read(sliced, tmp_path, multiline):
+    lines = [
+        "loan.amount,is `new`,seen at,day,mixed",
+        "Infinity,True,2024-03-10T08:00:00.000001+05:30,2024-03-10 02:30,1",
+        "-inf,FALSE,NA,,true",
+    ]
+    (tmp_path / "in.csv").write_text("\n".join(lines))
+    folder = Folder(sliced, str(tmp_path))
+    schema = infer_schema(folder, multiline=multiline)
+    assert schema.names == lines[0].split(",")
+    assert [field.dataType for field in schema] == [DOUBLE, BOOLEAN, ZONED_TIMESTAMP, TIMESTAMP, STRING]
+    assert widen(read_csv(folder, schema, multiline=multiline), record(**{"seen at": TIMESTAMP})).collect() == [
+        (False, math.inf, True, datetime(2024, 3, 10, 2, 30, 0, 1), datetime(2024, 3, 10, 2, 30), "1"),
+        (False, -math.inf, False, None, None, "true"),
+    ]
+    assert read_csv(folder, schema, finite_only=True).where("malformed").count() == 2
+
+
 def test_conforming_widens_and_names_what_does_not_fit(spark):
     rows = frame(spark, [(1, "x")], "a int, b string")
     assert conform(rows, record(b=STRING, a=BIGINT)).dtypes == [("b", "string"), ("a", "bigint")]
@@ -131,6 +164,16 @@ def test_upserts_rewrite_the_base_only_when_they_are_large_next_to_it(spark, fol
     assert sorted(table.read().where("k < 3").collect()) == [(-1, 2), (0, 5), (1, 5), (2, 6)]
 
 
+def test_a_few_keys_read_only_their_buckets(spark, folder):
+    table, source = SnapshotTable(folder / "table", bucket_key="k", bucket_bytes=200), folder / "source"
+    table.replace(source.write(spark.range(0, 2000, 1, 1).selectExpr("id AS k", "5L AS t")))
+    asking = frame(spark, [(7,), (7,), (8,)], "k int")
+    assert len(table.read().inputFiles()) >= 32 and len(table.read(asking).inputFiles()) <= 2
+    assert table.read(asking.limit(0)).isEmpty()
+    table.upsert(frame(spark, [(7, 6), (8, 4)], "k long, t long"), ["k"], ["t"])
+    assert sorted(table.read(asking).join(asking, "k", "left_semi").collect()) == [(7, 6), (8, 5)]
+
+
 def test_pins_live_in_the_shared_folder_and_are_released(spark):
     with releasing_pins():
         path = Path(pin(spark.range(3)).inputFiles()[0].removeprefix("file://"))
@@ -138,7 +181,9 @@ def test_pins_live_in_the_shared_folder_and_are_released(spark):
     assert not path.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_cluster_must_name_its_shared_folder_whatever_the_size_of_the_input():
+    session = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        is_small(SimpleNamespace(sparkSession=session))
