@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from scoreloom import loans
 from scoreloom.jobs.journal import Cycle
 from scoreloom.jobs.train import split
-from scoreloom.models.ensemble import TreeEnsemble
+from scoreloom.jobs.workspace import Workspace
+from scoreloom.models.fitting import Scorer
 from scoreloom.models.registry import CHAMPION
 from scoreloom.models.runs import Run
 from scoreloom.models.scoring import approves
@@ -44,9 +45,9 @@ def audit(applications: DataFrame, key: str, cycle: Cycle, version: int | None =
     """
     workspace = cycle.workspace
     version = workspace.registry.require(CHAMPION) if version is None else version
-    rows = split(loans.trainable(applications), key)
-    scored = pin(scored_cases(rows, workspace.registry.load(version), version, key, "is_test"))
-    rules = save_rules(scored.where("NOT is_test"), workspace.root, version)
+    cases = scored_cases(loans.trainable(applications), workspace.registry.load(version), version, key)
+    scored = split(pin(cases), key)
+    rules = save_rules(scored.where("NOT is_test"), workspace, version)
 
     held_out = F.col("is_test")
     decided = by_stage(
@@ -75,21 +76,16 @@ def audit(applications: DataFrame, key: str, cycle: Cycle, version: int | None =
     return Audit(report, summary)
 
 
-def scored_cases(rows: DataFrame, model: TreeEnsemble, version: int, *keep: str) -> DataFrame:
+def scored_cases(rows: DataFrame, model: Scorer, version: int, *keep: str) -> DataFrame:
     """Gender, label, ``probability`` and ``model_version`` of decided applications."""
     label = F.lit(version).cast("long").alias("model_version")
-    return rows.select(*keep, label, loans.SENSITIVE, loans.LABEL, model.probability().alias("probability"))
+    return model.score(rows).select(*keep, label, loans.SENSITIVE, loans.LABEL, "probability")
 
 
-def rules_folder(root: Folder, version: int) -> Folder:
-    """Where the mitigation rules of a version are kept."""
-    return root / "fairness_rules" / f"version-{version}"
-
-
-def save_rules(cases: DataFrame, root: Folder, version: int) -> DataFrame:
+def save_rules(cases: DataFrame, workspace: Workspace, version: int) -> DataFrame:
     """Fit parity rules on ``scored_cases`` and store them with the version they belong to."""
     rules = fit_parity_rules(cases, ["model_version"], loans.SENSITIVE, "probability", loans.LABEL)
-    return rules_folder(root, version).write(rules)
+    return workspace.rules_folder(version).write(rules)
 
 
 def by_stage(rows: DataFrame, keep: Sequence[str], before: Column, after: Column) -> DataFrame:

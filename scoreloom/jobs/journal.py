@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -11,7 +10,7 @@ from functools import cached_property
 from typing import Any
 
 from scoreloom.functions.times import utc_now
-from scoreloom.jobs.workspace import Workspace
+from scoreloom.jobs.workspace import Workspace, require_plain_name
 from scoreloom.sources.folders import Folder, NoteLog
 
 _log = logging.getLogger(__name__)
@@ -67,8 +66,7 @@ class Cycle:
     name: str
 
     def __post_init__(self) -> None:
-        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", self.name):
-            raise ValueError(f"a cycle is named with letters, digits, '.', '_' and '-', unlike {self.name!r}")
+        require_plain_name(self.name, "cycle")
 
     @classmethod
     def new(cls, workspace: Workspace) -> Cycle:
@@ -78,7 +76,7 @@ class Cycle:
     @property
     def folder(self) -> Folder:
         """Where the cycle keeps its data, models and reports."""
-        return self.workspace.root / "cycles" / self.name
+        return self.workspace.own_folder / "cycles" / self.name
 
     @property
     def journal(self) -> Journal:

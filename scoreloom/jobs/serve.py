@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom import loans
 from scoreloom.functions.json_bodies import decode_id
-from scoreloom.models.ensemble import TreeEnsemble
+from scoreloom.jobs.audit import MITIGATION_SEED
+from scoreloom.models.fitting import Scorer
 from scoreloom.models.registry import CHAMPION, MAX_VERSIONS, Registry
-from scoreloom.models.scoring import decision, score_with_own_version
+from scoreloom.models.scoring import approves, reported, score_with_own_version
 from scoreloom.operators.cleaning import computed_once, drop_copies
 from scoreloom.operators.joins import lookup
 from scoreloom.operators.sizing import collect_at_most, reusable
@@ -26,6 +29,9 @@ RESPONSE = record(
     model_version=STRING,
 )
 
+# Gives the rows of the online store that some decoded requests may ask for, as ``OnlineStore.read`` does.
+StoreReader = Callable[[DataFrame], DataFrame]
+
 _VIEW = loans.LOAN_FEATURES
 
 
@@ -40,33 +46,54 @@ def unique_requests(requests: DataFrame) -> DataFrame:
     return drop_copies(decode(requests).select("request_id", "requested_at", loans.APPLICANT), "request_id")
 
 
-def answer(requests: DataFrame, store: DataFrame, model: TreeEnsemble, version: int) -> DataFrame:
-    """The response to each decoded request, from one version.
+def answer(
+    requests: DataFrame, store: DataFrame, model: Scorer, version: int, rules: DataFrame | None = None
+) -> DataFrame:
+    """The response to each decoded request, from one version, and decided by its fairness ``rules`` if given.
 
-    Stored rows are scored before the join, so an applicant is scored once however often they ask, and only
-    a probability is shuffled.
+    The stored rows that are asked for are scored before the join, so an applicant is scored once however often
+    they ask, and only a probability is shuffled.
     """
-    scored = _VIEW.project(store).select(loans.APPLICANT, "annual_income", model.probability().alias("probability"))
-    return _responses(lookup(requests, scored, [loans.APPLICANT]), F.lit(version))
+    scored = model.score(_VIEW.project(store)).withColumn("approved", approves("probability"))
+    if rules is not None:
+        chances = with_approve_chance(scored, rules, [loans.SENSITIVE], "probability")
+        scored = chances.withColumn("approved", drawn_approval(loans.APPLICANT, MITIGATION_SEED))
+    decided = scored.select(loans.APPLICANT, "annual_income", "probability", "approved")
+    return _responses(lookup(requests, decided, [loans.APPLICANT], costly=True), F.lit(version))
+
+
+def compare_answers(requests: DataFrame, store: DataFrame, registry: Registry, before: int, after: int) -> DataFrame:
+    """Each decoded request's decision and probability under two versions, and whether the decision ``changed``."""
+    scored = registry.load(after).score(registry.load(before).score(_VIEW.project(store)), "after")
+    both = scored.select(loans.APPLICANT, "annual_income", "probability", "after")
+    probabilities = {"before": F.col("probability"), "after": F.col("after")}
+    return lookup(requests, both, [loans.APPLICANT], costly=True).select(
+        "request_id",
+        loans.APPLICANT,
+        _status(F.lit(before)),
+        F.lit(before).cast("long").alias("version_before"),
+        F.lit(after).cast("long").alias("version_after"),
+        *(approves(value).alias(f"approved_{side}") for side, value in probabilities.items()),
+        *(reported(value).alias(f"probability_{side}") for side, value in probabilities.items()),
+        (approves("probability") != approves("after")).alias("changed"),
+    )
 
 
 def answer_by_version(requests: DataFrame, store: DataFrame, registry: Registry, version: str) -> DataFrame:
     """The response to each decoded request, from the version that it names in the given column."""
     featured = _VIEW.online_features(requests, store, registry.inputs.columns)
     scored = score_with_own_version(featured, registry, version, versions_named(requests, version))
-    return _responses(scored, F.col(version))
+    return _responses(scored.withColumn("approved", approves("probability")), F.col(version))
 
 
-def answer_mitigated(
-    requests: DataFrame, store: DataFrame, model: TreeEnsemble, rules: DataFrame, seed: int
-) -> DataFrame:
+def answer_mitigated(requests: DataFrame, store: DataFrame, model: Scorer, rules: DataFrame) -> DataFrame:
     """Decide the scorable requests by the fairness rule of the stored gender, with one draw per applicant."""
     scorable = _VIEW.project(store).where(model.inputs.scorable())
-    scored = scorable.select(loans.APPLICANT, loans.SENSITIVE, model.probability().alias("probability"))
+    scored = model.score(scorable).select(loans.APPLICANT, loans.SENSITIVE, "probability")
     chances = with_approve_chance(scored, rules, [loans.SENSITIVE], "probability")
-    decided = lookup(requests.select("request_id", loans.APPLICANT), chances, [loans.APPLICANT])
+    decided = lookup(requests.select("request_id", loans.APPLICANT), chances, [loans.APPLICANT], costly=True)
     answered = decided.dropna(subset=["has_rule"]).drop("has_rule")
-    return answered.withColumn("approved", drawn_approval(loans.APPLICANT, seed))
+    return answered.withColumn("approved", drawn_approval(loans.APPLICANT, MITIGATION_SEED))
 
 
 def versions_named(rows: DataFrame, version: str) -> list[int]:
@@ -76,12 +103,19 @@ def versions_named(rows: DataFrame, version: str) -> list[int]:
 
 
 def serve(
-    requests: DataFrame, store: DataFrame, registry: Registry, responses: Folder, version: int | None = None
+    requests: DataFrame,
+    store: StoreReader,
+    registry: Registry,
+    responses: Folder,
+    version: int | None = None,
+    rules: DataFrame | None = None,
 ) -> DataFrame:
     """Answer raw requests with a version, by default the champion, and write all responses, failed ones too."""
-    responses.require_apart_from(requests, store)
     version = registry.require(CHAMPION) if version is None else version
-    return responses.write(answer(reusable(unique_requests(requests)), store, registry.load(version), version))
+    asked = reusable(unique_requests(requests))
+    stored = store(asked)
+    responses.require_apart_from(requests, stored)
+    return responses.write(answer(asked, stored, registry.load(version), version, rules))
 
 
 def response_json(version: Column) -> Column:
@@ -89,20 +123,25 @@ def response_json(version: Column) -> Column:
     return F.to_json(F.struct(loans.APPLICANT, "approved", "approval_probability", version.alias("model_version")))
 
 
-def _responses(scored: DataFrame, version: Column) -> DataFrame:
-    answered = F.col("probability").isNotNull()
+def _status(version: Column) -> Column:
     # A stored row without an income is a placeholder, and counts as no row.
-    status = (
+    return (
         F.when(F.col(loans.APPLICANT).isNull(), "invalid")
         .when(version.isNull(), "no_model")
         .when(F.col("annual_income").isNull(), "not_found")
-        .when(answered, "ok")
+        .when(F.col("probability").isNotNull(), "ok")
         .otherwise("unscorable")
+        .alias("status")
     )
-    return scored.select(
+
+
+def _responses(decided: DataFrame, version: Column) -> DataFrame:
+    answered = F.col("probability").isNotNull()
+    return decided.select(
         "request_id",
         loans.APPLICANT,
-        status.alias("status"),
-        *decision("probability"),
+        _status(version),
+        F.when(answered, F.col("approved")).alias("approved"),
+        reported(F.col("probability")).alias("approval_probability"),
         F.when(answered, version.cast("string")).alias("model_version"),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Mapping
 from typing import Any
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from scoreloom import loans
 from scoreloom.jobs.journal import Cycle
-from scoreloom.models.fitting import FittedModel, default_candidates, fit_models, saved_ensemble
+from scoreloom.models.fitting import FittedModel, default_candidates, fit_models, saved_model
 from scoreloom.models.registry import CHAMPION
 from scoreloom.models.runs import Run
 from scoreloom.models.scoring import one_row_per_model
@@ -51,14 +52,19 @@ def train(
     cycle: Cycle,
     candidates: Mapping[str, Estimator] | None = None,
     alias: str = CHAMPION,
+    tags: Mapping[str, str] | None = None,
+    max_training_rows: int | None = None,
 ) -> list[dict[str, Any]]:
     """Fit, evaluate, save and log the candidates, then register the one with the best held-out ROC AUC.
 
-    Returns one record per candidate; the winner's has ``is_champion`` and its ``model_version``. Every step
-    is safe to repeat, so a cycle that was stopped neither fits nor registers a second time.
+    A candidate is any MLlib classifier or pipeline that gives probabilities. ``max_training_rows`` bounds the rows
+    that are fitted; all held-out rows are still evaluated. Returns one record per candidate; the winner's has
+    ``is_champion`` and its ``model_version``. Every step is safe to repeat, so a cycle that was stopped neither
+    fits nor registers a second time.
     """
+    candidates, models = candidates or default_candidates(), cycle.folder / "models"
     results = cycle.journal.once(
-        "fit", lambda: _fit_and_evaluate(applications, key, cycle.folder / "models", candidates or default_candidates())
+        "fit", lambda: _fit_and_evaluate(applications, key, models, candidates, max_training_rows)
     )
     runs = [
         Run(
@@ -72,10 +78,10 @@ def train(
     cycle.workspace.runs.log(cycle.number, runs)
 
     winner = champion_of(results)
-    model = saved_ensemble(Folder(cycle.folder.spark, winner["params"]["model_path"]))
+    model = saved_model(Folder(cycle.folder.spark, winner["params"]["model_path"]))
     # The alias moves before the audit, so serving must not follow it.
     cycle.workspace.hold_serving()
-    version = cycle.workspace.registry.publish(model, cycle.run_id(winner["candidate"]), PROMOTED_BY, alias)
+    version = cycle.workspace.registry.publish(model, cycle.run_id(winner["candidate"]), PROMOTED_BY, alias, tags)
     return [{**result, "model_version": version if result is winner else None} for result in results]
 
 
@@ -84,24 +90,30 @@ def champion_of(results: list[dict[str, Any]]) -> dict[str, Any]:
     return next(result for result in results if result["is_champion"])
 
 
+def measure(rows: DataFrame, saved: Mapping[str, Folder]) -> dict[str, dict[str, Any]]:
+    """Each saved candidate's quality on labelled rows, in the stored form in which it would serve."""
+    scores = [{"candidate": F.lit(name), "probability": saved_model(folder)} for name, folder in saved.items()]
+    quality = evaluate(one_row_per_model(rows, [loans.LABEL], scores), ["candidate"], "probability", loans.LABEL)
+    return {row.candidate: row.asDict() for row in collect_at_most(quality, len(saved), "candidates")}
+
+
+def settings_of(estimator: Estimator) -> dict[str, str]:
+    """An estimator's parameters, as they are logged."""
+    return {param.name: str(value) for param, value in estimator.extractParamMap().items()}
+
+
 def _fit_and_evaluate(
-    applications: DataFrame, key: str, models: Folder, candidates: Mapping[str, Estimator]
+    applications: DataFrame, key: str, models: Folder, candidates: Mapping[str, Estimator], max_rows: int | None
 ) -> list[dict[str, Any]]:
     rows = split(loans.trainable(applications), key)
-    training, held_out = rows.where("NOT is_test"), rows.where("is_test")
-    fitted = fit_models(training, key, loans.LABEL, loans.MODEL_INPUTS, candidates)
+    training = rows.where("NOT is_test")
+    fitted = fit_models(training, key, loans.LABEL, loans.MODEL_INPUTS, candidates, max_rows)
     saved = {name: save_model(model, models, name) for name, model in fitted.items()}
-    # Candidates are judged in the stored form in which they would serve.
-    scores = [
-        F.struct(F.lit(name).alias("candidate"), saved_ensemble(folder).probability().alias("probability"))
-        for name, folder in saved.items()
-    ]
-    quality = evaluate(one_row_per_model(held_out, [loans.LABEL], scores), ["candidate"], "probability", loans.LABEL)
-    measured = {row.candidate: row.asDict() for row in collect_at_most(quality, len(fitted), "candidates")}
+    measured = measure(rows.where("is_test"), saved)
     # The first candidate wins a tie, and also when the held-out rows have one label and so no AUC.
     winner = max(candidates, key=lambda name: measured[name]["roc_auc"] or 0)
 
-    training_rows = training.count()
+    training_rows = min(training.count(), max_rows or math.inf)
     return [
         {
             "training_rows": training_rows,
@@ -110,7 +122,7 @@ def _fit_and_evaluate(
             "is_champion": name == winner,
             "params": {
                 "model_type": name,
-                **{param.name: value for param, value in estimator.extractParamMap().items()},
+                **settings_of(estimator),
                 "feature_columns": list(loans.MODEL_INPUTS.columns),
                 "training_rows": training_rows,
                 "model_path": saved[name].uri(),

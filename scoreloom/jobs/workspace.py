@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 from scoreloom.features.store import OnlineStore
 from scoreloom.functions.times import utc_now
 from scoreloom.loans import LOAN_FEATURES, MODEL_INPUTS
-from scoreloom.models.registry import CHAMPION, MissingModel, Registry
+from scoreloom.models.registry import CHAMPION, DEFAULT_MODEL, MissingModel, Registry
 from scoreloom.models.runs import RunLog
 from scoreloom.sources.folders import Folder, NoteLog
-from scoreloom.sources.snapshots import SnapshotTable
 from scoreloom.tables import SCHEMAS, Tables
 
 
@@ -20,26 +22,45 @@ class AlreadyRunning(RuntimeError):
     """Another run holds the workspace."""
 
 
+def require_plain_name(name: str, what: str) -> None:
+    """Fail unless the name is fit to be that of a folder."""
+    if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):
+        raise ValueError(f"a {what} is named with letters, digits, '.', '_' and '-', unlike {name!r}")
+
+
 @dataclass(frozen=True)
 class Workspace:
-    """The layout below one root folder."""
+    """The layout below one root folder, as one ``model`` sees it. Its ``experiment`` is by default its name.
+
+    All models share the online store, the registry and the run log. Each has its own cycles, deployments and rules.
+    """
 
     root: Folder
+    model: str = DEFAULT_MODEL
+    experiment: str | None = None
+
+    def __post_init__(self) -> None:
+        require_plain_name(self.model, "model")
+
+    @property
+    def own_folder(self) -> Folder:
+        """Where the model keeps what it shares with no other."""
+        return self.root if self.model == DEFAULT_MODEL else self.root / "named" / self.model
 
     @property
     def store(self) -> OnlineStore:
         """The online feature store."""
-        return OnlineStore(LOAN_FEATURES, SnapshotTable(self.root / "online_features"))
+        return OnlineStore.at(LOAN_FEATURES, self.root / "online_features")
 
     @property
     def registry(self) -> Registry:
         """The model registry."""
-        return Registry.at(self.root / "model_versions", self.root / "alias_changes", MODEL_INPUTS)
+        return Registry.at(self.root / "model_versions", self.root / "alias_changes", MODEL_INPUTS, self.model)
 
     @property
     def runs(self) -> RunLog:
         """The log of training and audit runs."""
-        return RunLog.at(self.root / "training_runs")
+        return RunLog.at(self.root / "training_runs", self.experiment or self.model)
 
     def start_from(self, tables: Tables, *names: str, take_over: bool = False) -> Workspace:
         """Begin with the named stores and logs of read-only tables. Doing so again changes nothing."""
@@ -53,9 +74,19 @@ class Workspace:
                 if name == "online_features":
                     self.store.table.adopt(tables.location(name), SCHEMAS[name])
                 else:
-                    logs[name].add(tables.read(name))
+                    logs[name].add(tables.location(name).read(logs[name].schema))
         return self
 
+    def rules_folder(self, version: int) -> Folder:
+        """Where the mitigation rules of a version are kept."""
+        return self.own_folder / "fairness_rules" / f"version-{version}"
+
+    def fairness_rules(self, version: int) -> DataFrame:
+        """The mitigation rules that the audit of a version has saved."""
+        if not self.rules_folder(version).exists():
+            raise MissingModel(f"version {version} has no fairness rules; audit it first")
+        return self.rules_folder(version).read()
+
     def serving_version(self) -> int | None:
         """The version that serving was last told to use; before any deployment, the champion."""
         deployment = self._deployments.last()
@@ -110,4 +141,4 @@ class Workspace:
 
     @property
     def _deployments(self) -> NoteLog:
-        return NoteLog(self.root / "deployments")
+        return NoteLog(self.own_folder / "deployments")

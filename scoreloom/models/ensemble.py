@@ -14,7 +14,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.models.inputs import ModelInputs
@@ -56,6 +56,10 @@ class TreeEnsemble:
         """The same trees behind another encoder than the one they were fitted with."""
         return replace(self, inputs=self.inputs.recoded(bucket_order))
 
+    def score(self, rows: DataFrame, output: str = "probability", where: Column | None = None) -> DataFrame:
+        """Add the ``probability`` under the given name."""
+        return rows.withColumn(output, self.probability(where))
+
     def probability(self, where: Column | None = None) -> Column:
         """The probability of label 1. Rows that are not scorable, or not in ``where``, cost nothing and get null."""
         wanted = self.inputs.scorable() if where is None else self.inputs.scorable() & where

@@ -1,28 +1,33 @@
-"""Fitting candidate models with MLlib, saving them, and turning them into node lists for the registry."""
+"""Fitting candidate models with MLlib, saving them, and reading them back in the form in which they serve."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import cache, partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model, classification
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.models.ensemble import GRADIENT_BOOSTING, RANDOM_FOREST, TreeEnsemble
 from scoreloom.models.inputs import ModelInputs
+from scoreloom.operators.sampling import stratified_sample
+from scoreloom.session import side_by_side
 from scoreloom.sources.folders import Folder, NoteLog
 from scoreloom.sources.scratch import shared_folder
 
 TRAINING_SEED = 42
 
-# Boosting starts several jobs per tree, so a small table trains fastest in few tasks. A large one gets
-# as many tasks as keep a partition in memory.
+# A small table is fitted in a few tasks, and by boosting, which starts several jobs per tree, in fewer still.
+# A large one gets as many tasks as keep a partition in memory.
+_FEW_TASKS = 8
 _FEWEST_ROWS_PER_TASK = 5_000
+_FEWEST_BOOSTED_ROWS_PER_TASK = 20_000
 _MOST_ROWS_PER_TASK = 500_000
 
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -50,17 +55,32 @@ def default_candidates(trees: int | None = None) -> dict[str, Estimator]:
 
 @dataclass(frozen=True)
 class FittedModel:
-    """An MLlib classifier together with the input order and encoder that it was fitted with."""
+    """An MLlib classifier with the input order and encoder that it was fitted with, and where it is ``saved_in``."""
 
     inputs: ModelInputs
     model: Model
-
-    def score(self, rows: DataFrame, output: str = "probability") -> DataFrame:
-        """Add the probability of label 1 to scorable rows."""
-        model = self.model
-        outputs = {model.probabilityCol: "_classes", model.predictionCol: "", model.rawPredictionCol: ""}
-        scored = model.transform(rows.withColumn("features", _vector(self.inputs)), outputs)
-        return scored.select(*rows.columns, vector_to_array(F.col("_classes"))[1].alias(output))
+    saved_in: Folder | None = None
+
+    @property
+    def model_type(self) -> str:
+        """The kind of classifier, as in ``logistic_regression``."""
+        name = re.sub("(Classification)?Model$", "", type(self.model).__name__)
+        return re.sub("(?<=[a-z])(?=[A-Z])", "_", name).lower()
+
+    def recoded(self, bucket_order: Sequence[str]) -> FittedModel:
+        """The same classifier behind another encoder than the one it was fitted with."""
+        return replace(self, inputs=self.inputs.recoded(bucket_order))
+
+    def score(self, rows: DataFrame, output: str = "probability", where: Column | None = None) -> DataFrame:
+        """Add the probability of label 1. Rows that are not scorable, or not in ``where``, get null."""
+        wanted = self.inputs.scorable() if where is None else self.inputs.scorable() & where
+        # MLlib fails on a missing value, and on any column that bears the name of one of its outputs.
+        values = F.when(wanted, F.array(*self.inputs.encoded())).otherwise(F.lit([0.0] * len(self.inputs.columns)))
+        wrapped = rows.select(F.struct("*"), wanted, array_to_vector(values)).toDF("_row", "_wanted", "features")
+        classes = self.model.getOrDefault("probabilityCol") if self.model.hasParam("probabilityCol") else "probability"
+        probability = F.when(F.col("_wanted"), vector_to_array(F.col(classes))[1])
+        kept = [F.col("_row")[name].alias(name) for name in rows.columns if name != output]
+        return self.model.transform(wrapped).select(*kept, probability.alias(output))
 
     def losses_by_tree(self, rows: DataFrame, label: str) -> list[float]:
         """For a boosted model, the mean negative log likelihood of the rows after each tree, in one pass."""
@@ -75,57 +95,67 @@ class FittedModel:
     @classmethod
     def load(cls, folder: Folder) -> FittedModel:
         """Read back what ``save`` stored."""
-        model_class, inputs = _saved_inputs(folder)
-        return cls(inputs, getattr(classification, model_class).load((folder / "mllib").path))
+        _, inputs = _saved_inputs(folder)
+        return cls(inputs, DefaultParamsReader.loadParamsInstance((folder / "mllib").path, folder.spark), folder)
+
+
+# What the registry holds. Both kinds have ``inputs``, ``model_type``, ``recoded`` and ``score``.
+Scorer = TreeEnsemble | FittedModel
 
 
 def fit_models(
-    rows: DataFrame, key: str, label: str, inputs: ModelInputs, estimators: Mapping[str, Estimator]
+    rows: DataFrame,
+    key: str,
+    label: str,
+    inputs: ModelInputs,
+    estimators: Mapping[str, Estimator],
+    max_training_rows: int | None = None,
 ) -> dict[str, FittedModel]:
-    """Fit every estimator on the same scorable rows, side by side.
+    """Fit every estimator on the same scorable rows, side by side. Each must give probabilities.
 
-    The rows are laid out by their unique ``key`` and checkpointed. Bootstrap draws follow the row order,
-    so this makes the models independent of how the input was stored and of any executor lost on the way.
+    All rows are used, unless ``max_training_rows`` asks for a stratified sample. They are laid out by their unique
+    ``key`` and checkpointed. Bootstrap draws follow that layout, which depends only on the rows and the estimator,
+    so a seed gives the same model on any cluster, beside any other candidates and after any lost executor.
     """
-    spark = rows.sparkSession
-    n_rows = rows.count()
+    for name, estimator in estimators.items():
+        if isinstance(estimator, classification.Classifier) and not estimator.hasParam("probabilityCol"):
+            raise ValueError(f"the candidate {name} gives no probabilities")
+    if max_training_rows is not None:
+        rows = stratified_sample(rows, key, label, max_training_rows, TRAINING_SEED)
+    spark, n_rows = rows.sparkSession, rows.count()
     if n_rows == 0:
         raise ValueError("there are no rows to train on")
-    tasks = min(math.ceil(n_rows / _FEWEST_ROWS_PER_TASK), spark.sparkContext.defaultParallelism // len(estimators))
-    tasks = max(2, tasks, math.ceil(n_rows / _MOST_ROWS_PER_TASK))
     shared_folder(spark)
-    examples = (
-        rows.select(key, label, *inputs.columns)
-        .repartition(tasks, key)
-        .sortWithinPartitions(key)
-        .select(_vector(inputs).alias("features"), F.col(label).cast("double").alias("label", metadata=_BINARY_LABEL))
-        .checkpoint()
-    )
 
-    def fit(estimator: Estimator) -> FittedModel:
-        return FittedModel(inputs, estimator.fit(examples))
+    @cache
+    def examples(tasks: int) -> DataFrame:
+        in_order = rows.select(key, label, *inputs.columns).repartition(tasks, key).sortWithinPartitions(key)
+        target = F.col(label).cast("double").alias("label", metadata=_BINARY_LABEL)
+        return in_order.select(_vector(inputs).alias("features"), target).checkpoint()
+
+    fits = [partial(estimator.fit, examples(_tasks_for(estimator, n_rows))) for estimator in estimators.values()]
+    return {name: FittedModel(inputs, model) for name, model in zip(estimators, side_by_side(spark, fits))}
 
-    with ThreadPoolExecutor(len(estimators)) as pool:
-        fits = {name: pool.submit(inheritable_thread_target(spark)(fit), each) for name, each in estimators.items()}
-    return {name: fitting.result() for name, fitting in fits.items()}
 
+def saved_model(folder: Folder) -> Scorer:
+    """What ``FittedModel.save`` stored, in the form in which it serves.
 
-def saved_ensemble(folder: Folder) -> TreeEnsemble:
-    """The node list of a forest or boosted model that ``FittedModel.save`` stored; it scores the same."""
+    A forest or boosted model becomes a node list, which scores the same and faster. Any other is left to MLlib.
+    """
     model_class, inputs = _saved_inputs(folder)
+    if model_class not in ("RandomForestClassificationModel", "GBTClassificationModel"):
+        return FittedModel.load(folder)
     nodes = (folder / "mllib" / "data").read()
     if model_class == "RandomForestClassificationModel":
         model_type = RANDOM_FOREST
         leaf_value = "try_divide(nodeData.impurityStats[1], nodeData.impurityStats[0] + nodeData.impurityStats[1])"
         # MLlib leaves out a tree whose bootstrap sample was empty.
         nodes = nodes.where(f"{leaf_value} IS NOT NULL")
-    elif model_class == "GBTClassificationModel":
+    else:
         # MLlib boosts half the log odds.
         model_type, leaf_value = GRADIENT_BOOSTING, "2 * weights * nodeData.prediction"
         weights = (folder / "mllib" / "treesMetadata").read().toDF("treeID", "metadata", "weights")
         nodes = nodes.join(weights, "treeID")
-    else:
-        raise ValueError(f"only tree ensembles can be registered, not a {model_class}")
 
     split = "nodeData.leftChild >= 0"
     nodes = nodes.selectExpr(
@@ -142,6 +172,12 @@ def saved_ensemble(folder: Folder) -> TreeEnsemble:
     return TreeEnsemble(model_type, inputs, 0.0, ordered.to_pylist())
 
 
+def _tasks_for(estimator: Estimator, n_rows: int) -> int:
+    boosts = isinstance(estimator, classification.GBTClassifier)
+    few = math.ceil(n_rows / (_FEWEST_BOOSTED_ROWS_PER_TASK if boosts else _FEWEST_ROWS_PER_TASK))
+    return max(2, min(few, _FEW_TASKS), math.ceil(n_rows / _MOST_ROWS_PER_TASK))
+
+
 def _saved_inputs(folder: Folder) -> tuple[str, ModelInputs]:
     note = NoteLog(folder / "inputs").last()
     if not note:

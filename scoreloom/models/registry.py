@@ -1,18 +1,22 @@
-"""The model registry: two append-only tables, of versions and of the moves of their aliases."""
+"""The model registry: two append-only tables, of versions and of the moves of their aliases.
+
+Several models may share the tables. Each name counts its versions from 1 and has its own aliases.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from scoreloom.functions.times import instant, utc_now
 from scoreloom.models.ensemble import NODE, TreeEnsemble
+from scoreloom.models.fitting import FittedModel, Scorer
 from scoreloom.models.inputs import ModelInputs
 from scoreloom.operators.joins import as_of_join
 from scoreloom.operators.sizing import collect_at_most, reusable
@@ -23,6 +27,9 @@ from scoreloom.sources.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, frame_o
 CHAMPION = "champion"
 CHALLENGER = "challenger"
 
+# The model that stored rows without a name belong to.
+DEFAULT_MODEL = "general"
+
 MODEL_VERSION = record(
     model_version=BIGINT,
     created_at=TIMESTAMP,
@@ -35,6 +42,12 @@ MODEL_VERSION = record(
 )
 ALIAS_CHANGE = record(change_id=BIGINT, alias_name=STRING, model_version=BIGINT, changed_at=TIMESTAMP)
 
+# Columns that exported tables may lack. A version has either ``nodes`` or the ``model_path`` of an MLlib model.
+_NAMED_VERSION = StructType(
+    [*MODEL_VERSION, *record(model_name=STRING, tags=MapType(STRING, STRING), model_path=STRING)]
+)
+_NAMED_CHANGE = StructType([*ALIAS_CHANGE, *record(model_name=STRING)])
+
 MAX_VERSIONS = 100_000
 
 # The most nodes sent to the executors for one pass over the data, roughly 20 MB.
@@ -50,19 +63,21 @@ class MissingModel(LookupError):
 
 @dataclass(frozen=True)
 class Registry:
-    """The versions of one model. ``inputs`` names what they read; each version has its own encoder."""
+    """The versions of the model ``name``. ``inputs`` names what they read; each version has its own encoder."""
 
     versions: AppendOnlyTable
     moves: AppendOnlyTable
     inputs: ModelInputs
+    name: str = DEFAULT_MODEL
 
     @classmethod
-    def at(cls, versions: Folder, moves: Folder, inputs: ModelInputs) -> Registry:
+    def at(cls, versions: Folder, moves: Folder, inputs: ModelInputs, name: str = DEFAULT_MODEL) -> Registry:
         """The registry stored, or to be stored, in these two locations."""
         return cls(
-            AppendOnlyTable(versions, MODEL_VERSION, ["model_version"]),
-            AppendOnlyTable(moves, ALIAS_CHANGE, ["change_id"]),
+            AppendOnlyTable(versions, _NAMED_VERSION, ["model_name", "model_version"]),
+            AppendOnlyTable(moves, _NAMED_CHANGE, ["change_id"]),
             inputs,
+            name,
         )
 
     def resolve(self, alias: str) -> int | None:
@@ -74,20 +89,30 @@ class Registry:
         """Like ``resolve``, but an alias that was never set is an error."""
         version = self.resolve(alias)
         if version is None:
-            raise MissingModel(f"the registry has no {alias}")
+            raise MissingModel(f"the model {self.name} has no {alias}")
         return version
 
+    def previous(self, alias: str) -> int | None:
+        """The last version before the present one to hold the alias. A move overruled at its instant never held."""
+        held = self._moves_of(alias).groupBy("changed_at").agg(F.max_by("model_version", "change_id").alias("version"))
+        last = held.where(F.col("version") != self.require(alias)).orderBy(F.desc("changed_at")).first()
+        return last.version if last else None
+
     def newest_version(self) -> int:
         """The highest registered version; 0 in an empty registry."""
-        return self.versions.highest("model_version") or 0
+        return self._own(self.versions).agg(F.max("model_version")).first()[0] or 0
 
-    def load(self, version: int) -> TreeEnsemble:
+    def tags(self, version: int) -> dict[str, str]:
+        """The free tags that a version was registered with."""
+        return self._version(version).select("tags").first().tags or {}
+
+    def load(self, version: int) -> Scorer:
         """One version, with its saved encoder."""
         return self._load([version])[version]
 
-    def load_in_passes(self, versions: Collection[int] | None = None) -> Iterator[dict[int, TreeEnsemble]]:
+    def load_in_passes(self, versions: Collection[int] | None = None) -> Iterator[dict[int, Scorer]]:
         """The given versions, by default all, in sets that are small enough to send to every task."""
-        sizes = self.versions.read().select("model_version", F.array_size("nodes"))
+        sizes = self._own(self.versions).select("model_version", F.coalesce(F.array_size("nodes"), F.lit(0)))
         batch, nodes = [], 0
         for version, size in sorted(collect_at_most(sizes, MAX_VERSIONS, "model versions")):
             if versions is not None and version not in versions:
@@ -126,10 +151,12 @@ class Registry:
             in_force = {name: choice.when(happened, move[name]) for name, choice in in_force.items()}
         return rows.withColumns(in_force)
 
-    def register(self, model: TreeEnsemble, source_run_id: str, promoted_by: str) -> int:
+    def register(
+        self, model: Scorer, source_run_id: str, promoted_by: str, tags: Mapping[str, str] | None = None
+    ) -> int:
         """Store the model as the next version. A run that is registered already keeps its version."""
-        stored = self.versions.read().where(F.col("source_run_id") == source_run_id).select("model_version").first()
-        if stored:
+        of_run = self._own(self.versions).where(F.col("source_run_id") == source_run_id)
+        if stored := of_run.select("model_version").first():
             return stored.model_version
         version = self.newest_version() + 1
         row = {
@@ -139,46 +166,67 @@ class Registry:
             "source_run_id": source_run_id,
             "promoted_by": promoted_by,
             "bucket_order": list(model.inputs.bucket_order),
-            "base_margin": model.base_margin,
-            "nodes": list(model.nodes),
+            "model_name": self.name,
+            "tags": list((tags or {}).items()),
         }
-        table = pa.Table.from_pylist([row], to_arrow_schema(MODEL_VERSION))
-        self.versions.add(self.versions.folder.spark.createDataFrame(table, MODEL_VERSION))
+        if isinstance(model, TreeEnsemble):
+            row |= {"base_margin": model.base_margin, "nodes": list(model.nodes)}
+        else:
+            row |= {"model_path": model.saved_in.uri()}
+        table = pa.Table.from_pylist([row], to_arrow_schema(_NAMED_VERSION))
+        self.versions.add(self.versions.folder.spark.createDataFrame(table, _NAMED_VERSION))
         return version
 
     def move_alias(self, alias: str, version: int) -> None:
         """Point the alias at a stored version, unless it points there already. Earlier moves stay on record."""
-        if self.versions.read().where(F.col("model_version") == version).isEmpty():
-            raise MissingModel(f"the registry has no version {version}")
+        self._version(version)
         if self.resolve(alias) == version:
             return
         # A clock that runs behind the last writer's must not leave the move without effect.
         now = max(filter(None, (utc_now(), self.moves.highest("changed_at"))))
         change_id = self.last_change_id() + 1
         move = {"change_id": change_id, "alias_name": alias, "model_version": version, "changed_at": now}
-        self.moves.add(frame_of(self.moves.folder.spark, [move], ALIAS_CHANGE))
-
-    def publish(self, model: TreeEnsemble, source_run_id: str, promoted_by: str, alias: str = CHAMPION) -> int:
+        self.moves.add(frame_of(self.moves.folder.spark, [move | {"model_name": self.name}], _NAMED_CHANGE))
+
+    def publish(
+        self,
+        model: Scorer,
+        source_run_id: str,
+        promoted_by: str,
+        alias: str = CHAMPION,
+        tags: Mapping[str, str] | None = None,
+    ) -> int:
         """Register the model and only then move the alias, so that a stop in between leaves the old one.
 
         Publishing a run again does not take the alias back from a later version.
         """
-        version = self.register(model, source_run_id, promoted_by)
+        version = self.register(model, source_run_id, promoted_by, tags)
         if self._moves_of(alias).where(F.col("model_version") == version).isEmpty():
             self.move_alias(alias, version)
         return version
 
+    def _own(self, table: AppendOnlyTable) -> DataFrame:
+        return table.read().where(F.coalesce("model_name", F.lit(DEFAULT_MODEL)) == self.name).drop("model_name")
+
     def _moves_of(self, alias: str) -> DataFrame:
-        return self.moves.read().where(F.col("alias_name") == alias)
-
-    def _load(self, versions: list[int]) -> dict[int, TreeEnsemble]:
-        rows = self.versions.read().where(F.col("model_version").isin(versions)).drop("created_at")
-        models = {
-            row["model_version"]: TreeEnsemble(
-                row["model_type"], self.inputs.recoded(row["bucket_order"]), row["base_margin"], row["nodes"]
-            )
-            for row in rows.toArrow().to_pylist()
-        }
+        return self._own(self.moves).where(F.col("alias_name") == alias)
+
+    def _version(self, version: int) -> DataFrame:
+        """The row of a version that must exist."""
+        found = self._own(self.versions).where(F.col("model_version") == version)
+        if found.isEmpty():
+            raise MissingModel(f"the model {self.name} has no version {version}")
+        return found
+
+    def _load(self, versions: list[int]) -> dict[int, Scorer]:
+        rows = self._own(self.versions).where(F.col("model_version").isin(versions)).drop("created_at", "tags")
+        models = {row["model_version"]: self._scorer(row) for row in rows.toArrow().to_pylist()}
         if missing := sorted(set(versions) - set(models)):
-            raise MissingModel(f"the registry has no version {missing[0]}")
+            raise MissingModel(f"the model {self.name} has no version {missing[0]}")
         return models
+
+    def _scorer(self, row: dict) -> Scorer:
+        if row["model_path"]:
+            return FittedModel.load(Folder(self.versions.folder.spark, row["model_path"]))
+        inputs = self.inputs.recoded(row["bucket_order"])
+        return TreeEnsemble(row["model_type"], inputs, row["base_margin"], row["nodes"])

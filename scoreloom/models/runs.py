@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from scoreloom.functions.times import instant, utc_now
 from scoreloom.sources.appends import AppendOnlyTable
@@ -17,6 +17,9 @@ from scoreloom.sources.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, frame_o
 
 FINISHED = "FINISHED"
 
+# The experiment that stored runs without one belong to.
+DEFAULT_EXPERIMENT = "general"
+
 TRAINING_RUN = record(
     run_id=STRING,
     cycle_id=BIGINT,
@@ -26,6 +29,7 @@ TRAINING_RUN = record(
     params=ArrayType(record(name=STRING, value=STRING)),
     metrics=ArrayType(record(name=STRING, value=DOUBLE)),
 )
+_RUN_OF_EXPERIMENT = StructType([*TRAINING_RUN, *record(experiment=STRING)])
 
 
 @dataclass(frozen=True)
@@ -40,18 +44,22 @@ class Run:
 
 @dataclass(frozen=True)
 class RunLog:
-    """Runs by ``run_id``. Logging a run again adds nothing, so a restarted job may simply repeat itself."""
+    """The runs of one ``experiment``, in a table that several may share.
+
+    Logging a ``run_id`` again adds nothing, so a restarted job may simply repeat itself.
+    """
 
     table: AppendOnlyTable
+    experiment: str = DEFAULT_EXPERIMENT
 
     @classmethod
-    def at(cls, folder: Folder) -> RunLog:
+    def at(cls, folder: Folder, experiment: str = DEFAULT_EXPERIMENT) -> RunLog:
         """The log stored, or to be stored, in this location."""
-        return cls(AppendOnlyTable(folder, TRAINING_RUN, ["run_id"]))
+        return cls(AppendOnlyTable(folder, _RUN_OF_EXPERIMENT, ["run_id"]), experiment)
 
     def read(self) -> DataFrame:
         """One row per run."""
-        return self.table.read()
+        return self.table.read().where(F.coalesce("experiment", F.lit(DEFAULT_EXPERIMENT)) == self.experiment)
 
     def entries(self) -> DataFrame:
         """One row per named parameter (in ``text_value``) or metric (in ``number_value``) of every run."""
@@ -78,7 +86,7 @@ class RunLog:
             }
             for run in runs
         ]
-        self.table.add(_finished(cycle_id, frame_of(self.table.folder.spark, records, TRAINING_RUN)))
+        self.table.add(self._finished(cycle_id, frame_of(self.table.folder.spark, records, TRAINING_RUN)))
 
     def log_table(self, cycle_id: int, runs: DataFrame, params: Sequence[str], metrics: Sequence[str]) -> None:
         """Append one finished run per row of ``run_id``, ``run_name`` and the named columns.
@@ -92,11 +100,11 @@ class RunLog:
             )
 
         lists = {"params": listed(params, "string"), "metrics": listed(metrics, "double")}
-        replace(self.table, key=["run_id", *lists]).add(_finished(cycle_id, runs.withColumns(lists)))
-
+        replace(self.table, key=["run_id", *lists]).add(self._finished(cycle_id, runs.withColumns(lists)))
 
-def _finished(cycle_id: int, runs: DataFrame) -> DataFrame:
-    return runs.withColumns({"cycle_id": F.lit(cycle_id), "started_at": instant(utc_now()), "status": F.lit(FINISHED)})
+    def _finished(self, cycle_id: int, runs: DataFrame) -> DataFrame:
+        labels = {"cycle_id": F.lit(cycle_id), "status": F.lit(FINISHED), "experiment": F.lit(self.experiment)}
+        return runs.withColumns({**labels, "started_at": instant(utc_now())})
 
 
 def logged_value(entries: str, name: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.numeric import exceeds, round_half_even
-from scoreloom.models.ensemble import TreeEnsemble
+from scoreloom.models.fitting import Scorer
 from scoreloom.models.registry import Registry
 from scoreloom.operators.evaluation import DECISION_THRESHOLD
 
@@ -21,33 +21,46 @@ def approves(probability: Column | str) -> Column:
     return exceeds(F.col(probability) if isinstance(probability, str) else probability, DECISION_THRESHOLD)
 
 
+def reported(probability: Column) -> Column:
+    """A probability as responses give it."""
+    return round_half_even(probability, REPORTED_PLACES)
+
+
 def decision(probability: str) -> list[Column]:
     """``approved`` and the rounded ``approval_probability``. Rounding never changes the decision."""
-    reported = round_half_even(F.col(probability), REPORTED_PLACES)
-    return [approves(probability).alias("approved"), reported.alias("approval_probability")]
+    return [approves(probability).alias("approved"), reported(F.col(probability)).alias("approval_probability")]
 
 
-def one_row_per_model(rows: DataFrame, keep: Sequence[str], scores: Sequence[Column]) -> DataFrame:
-    """The ``keep`` columns once with the fields of each struct of scores, all computed in one pass."""
+def one_row_per_model(
+    rows: DataFrame, keep: Sequence[str], results: Sequence[Mapping[str, Scorer | Column]]
+) -> DataFrame:
+    """The ``keep`` columns once with each set of results, all in one pass. A model stands for its probability."""
+    structs = []
+    for number, named in enumerate(results):
+        fields = []
+        for name, result in named.items():
+            if not isinstance(result, Column):
+                rows, result = result.score(rows, f"_{name}_{number}"), F.col(f"_{name}_{number}")
+            fields.append(result.alias(name))
+        structs.append(F.struct(*fields))
     # Before a plain ``inline`` Spark tests that the array is not empty, and would score twice to do so.
-    return rows.select(*keep, F.array(*scores).alias("_scores")).select(*keep, F.inline_outer("_scores"))
+    return rows.select(*keep, F.array(*structs).alias("_scores")).select(*keep, F.inline_outer("_scores"))
 
 
 def score_with_each(
     rows: DataFrame,
     registry: Registry,
     keep: Sequence[str],
-    scores: Mapping[str, Callable[[TreeEnsemble], Column]] | None = None,
+    scores: Mapping[str, Callable[[Scorer], Scorer | Column]] | None = None,
 ) -> DataFrame:
     """One row per input row and ``model_version``, with its ``probability`` or other named scores.
 
     All versions that fit one pass share one scan of the rows, and nothing is shuffled.
     """
-    scores = scores or {"probability": TreeEnsemble.probability}
+    scores = scores or {"probability": lambda model: model}
 
-    def scored_by(version: int, model: TreeEnsemble) -> Column:
-        label = F.lit(version).cast("long").alias("model_version")
-        return F.struct(label, *(score(model).alias(name) for name, score in scores.items()))
+    def scored_by(version: int, model: Scorer) -> dict[str, Scorer | Column]:
+        return {"model_version": F.lit(version).cast("long"), **{name: score(model) for name, score in scores.items()}}
 
     passes = [
         one_row_per_model(rows, keep, [scored_by(*entry) for entry in models.items()])
@@ -64,10 +77,12 @@ def score_with_own_version(rows: DataFrame, registry: Registry, version: str, am
     named = F.col(version)
     passes = []
     for models in registry.load_in_passes(among):
-        probability = F.coalesce(*(model.probability(where=named == number) for number, model in models.items()))
         belongs = named.isin(list(models)) if passes else named.isin(list(models)) | named.isNull()
         share = rows if len(models) == len(among) else rows.where(belongs)
-        passes.append(share.withColumn("probability", probability))
+        outputs = [f"_probability_{position}" for position in range(len(models))]
+        for output, (number, model) in zip(outputs, models.items()):
+            share = model.score(share, output, where=named == number)
+        passes.append(share.withColumn("probability", F.coalesce(*outputs)).drop(*outputs))
     if not passes:
         return rows.withColumn("probability", F.lit(None).cast("double"))
     return reduce(DataFrame.unionByName, passes)

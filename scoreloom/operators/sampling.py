@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping
 from fractions import Fraction
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from scoreloom.operators.slices import slice_random
 from scoreloom.sources.schemas import record
 
 
-def split_quotas(sizes: Mapping[Any, int], test_share: float) -> dict[Any, int]:
+def split_quotas(sizes: Mapping[Any, int], test_share: float | Fraction) -> dict[Any, int]:
     """Share ``ceil(test_share * n)`` places among labels by largest remainder; the lower label wins a tie."""
     total = sum(sizes.values())
     places = math.ceil(Fraction(str(test_share)) * total)
@@ -49,14 +50,47 @@ def sample_exact(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     return rows.where(_drawn(rows, key, F.lit(0), draw, lambda sizes: {0: min(size, sizes.get(0, 0))}))
 
 
+def stratified_sample(rows: DataFrame, key: str, label: str, size: int, seed: int) -> DataFrame:
+    """Exactly ``size`` labelled rows, or all if there are fewer, with each label's share kept."""
+
+    def quotas(sizes: dict[Any, int]) -> dict[Any, int]:
+        return split_quotas(sizes, Fraction(size, max(size, sum(sizes.values()))))
+
+    return rows.where(_drawn(rows, key, F.col(label), random_bits(key, seed, "stratified sample"), quotas))
+
+
+def with_folds(rows: DataFrame, key: str, label: str, n_folds: int, seed: int) -> DataFrame:
+    """The labelled rows with a random ``fold_no`` from 1. Folds differ by at most one row, overall and per label."""
+
+    def last_ranks(sizes: dict[Any, int]) -> dict[Any, list[int]]:
+        ranks, dealt = {}, 0
+        for value, size in sorted(sizes.items()):
+            # Each label goes on dealing where the one before it stopped.
+            shares = [size // n_folds + ((fold - dealt) % n_folds < size % n_folds) for fold in range(n_folds)]
+            ranks[value], dealt = list(accumulate(shares)), dealt + size
+        return ranks
+
+    rows = rows.where(F.col(label).isNotNull())
+    folds_left = _ranks_ahead(rows, key, F.col(label), random_bits(key, seed, "folds"), last_ranks)
+    return rows.withColumn("fold_no", n_folds + 1 - folds_left)
+
+
 def _drawn(
     rows: DataFrame, key: str, stratum: Column, draw: Column, quotas: Callable[[dict[Any, int]], dict[Any, int]]
 ) -> Column:
     """Whether a row is among the lowest draws of its stratum, given the quotas for the strata's sizes."""
+    return _ranks_ahead(rows, key, stratum, draw, lambda sizes: {value: [n] for value, n in quotas(sizes).items()}) > 0
+
+
+def _ranks_ahead(
+    rows: DataFrame, key: str, stratum: Column, draw: Column, ranks: Callable[[dict[Any, int]], dict[Any, list[int]]]
+) -> Column:
+    """How many of its stratum's ``ranks``, chosen from the strata's sizes, a row's rank by draw does not exceed."""
     draws = rows.select(stratum.alias("_stratum"), draw.alias("_draw"), key)
     ranking = Ranking(draws, "_stratum", ["_draw", key], slice_random)
-    last = ranking.at({value: [quota] for value, quota in quotas(ranking.sizes).items() if quota})
-    entries = [{"stratum": value, "last": row.asDict()} for value, (row,) in last.items()]
-    entry_type = record(stratum=draws.schema["_stratum"].dataType, last=draws.drop("_stratum").schema)
-    limit = F.try_element_at(F.map_from_entries(literal(entries, ArrayType(entry_type))), stratum)
-    return F.coalesce(F.struct(draw.alias("_draw"), key) <= limit, F.lit(False))
+    found = ranking.at({value: list(filter(None, wanted)) for value, wanted in ranks(ranking.sizes).items()})
+    entries = [{"stratum": value, "limits": [row.asDict() for row in own]} for value, own in found.items()]
+    entry_type = record(stratum=draws.schema["_stratum"].dataType, limits=ArrayType(draws.drop("_stratum").schema))
+    limits = F.try_element_at(F.map_from_entries(literal(entries, ArrayType(entry_type))), stratum)
+    place, most = F.struct(draw.alias("_draw"), key), max(map(len, found.values()), default=0)
+    return sum((F.when(place <= F.get(limits, at), 1).otherwise(0) for at in range(most)), F.lit(0))

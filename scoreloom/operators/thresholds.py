@@ -64,9 +64,7 @@ def fit_parity_rules(
         *groups,
         (F.col("step") / steps).alias("target_rate"),
         "expected_accuracy",
-        F.col("threshold").alias("t0"),
-        F.expr("if(on_corner, threshold, next.threshold) AS t1"),
-        F.col("weight").alias("p0"),
+        *_threshold_mix(),
     )
 
 
@@ -76,7 +74,8 @@ def fit_equalized_odds(
     """The most accurate false and true positive rates that all sensitive groups can share.
 
     Per ``by`` and group: ``target_fpr``, ``target_tpr``, their ``expected_accuracy``, and ``group_tpr``,
-    which the group could reach alone at that false positive rate.
+    which the group could reach alone at that false positive rate by mixing ``t0`` and ``t1`` with chance ``p0``.
+    To come down to the shared rate it ignores the score with chance ``p_ignore``.
     """
     groups = [*by, sensitive]
     grid = _on_grid(pin(threshold_corners(rows, groups, score, label)), groups, "fp", "n_negative", steps)
@@ -84,21 +83,35 @@ def fit_equalized_odds(
     fpr, tpr = F.col("step") / steps, F.min("group_tpr")
     accuracy = (F.sum("n_positive") * tpr + F.sum("n_negative") * (1 - fpr)) / F.sum("n_rows")
     shared = grid.groupBy(*by, "step").agg(tpr.alias("target_tpr"), accuracy.alias("expected_accuracy"))
+    excess = F.col("group_tpr") - F.col("target_tpr")
     return grid.join(_best_step(shared, by), [*by, "step"]).select(
-        *groups, fpr.alias("target_fpr"), "target_tpr", "expected_accuracy", "group_tpr"
+        *groups,
+        fpr.alias("target_fpr"),
+        "target_tpr",
+        "expected_accuracy",
+        "group_tpr",
+        *_threshold_mix(),
+        F.when(excess < ACCURACY_TOLERANCE, 0.0).otherwise(excess / (F.col("group_tpr") - fpr)).alias("p_ignore"),
     )
 
 
 def with_approve_chance(rows: DataFrame, rules: DataFrame, groups: Sequence[str], score: str) -> DataFrame:
-    """Add ``has_rule`` and ``approve_chance``. Groups without a rule use the plain decision threshold."""
+    """Add ``has_rule`` and ``approve_chance``. Groups without a rule use the plain decision threshold.
+
+    Where an equalized odds rule ignores the score, it approves at the shared false positive rate.
+    """
     value, first = F.col(score), F.col("p0")
     above_first = value > F.coalesce("t0", F.lit(DECISION_THRESHOLD))
     above_second = value > F.coalesce("t1", F.lit(DECISION_THRESHOLD))
     chance = F.when(above_first & above_second, 1.0).when(above_first, first).when(above_second, 1 - first)
+    chance, terms = chance.otherwise(0.0), ["t0", "t1", "p0"]
+    if "p_ignore" in rules.columns:
+        ignored, terms = F.col("p_ignore"), [*terms, "p_ignore", "target_fpr"]
+        chance = F.coalesce(ignored * F.col("target_fpr") + (1 - ignored) * chance, chance)
     return (
-        lookup(rows, rules.select(*groups, "t0", "t1", "p0"), groups)
-        .withColumns({"has_rule": first.isNotNull(), "approve_chance": chance.otherwise(0.0)})
-        .drop("t0", "t1", "p0")
+        lookup(rows, rules.select(*groups, *terms), groups)
+        .withColumns({"has_rule": first.isNotNull(), "approve_chance": chance})
+        .drop(*terms)
     )
 
 
@@ -126,6 +139,11 @@ def _on_grid(corners: DataFrame, groups: Sequence[str], count: str, total: str,
     )
 
 
+def _threshold_mix() -> list[Column]:
+    second = F.expr("if(on_corner, threshold, next.threshold)")
+    return [F.col("threshold").alias("t0"), second.alias("t1"), F.col("weight").alias("p0")]
+
+
 def _interpolated(count: str) -> Column:
     return F.expr(f"if(on_corner, {count}, next.{count} - weight * (next.{count} - {count}))")
 

@@ -141,3 +141,12 @@ def test_a_biased_version_can_be_held_back(tables, workspace, how):
 def test_a_cycle_name_cannot_leave_the_workspace(folder):
     with pytest.raises(ValueError):
         Cycle(Workspace(folder), "../elsewhere")
+
+
+def test_a_deployment_that_cannot_be_stored_fails_the_retraining(tables, workspace, how, monkeypatch):
+    def refuse(self, version):
+        raise OSError("the disk is full")
+
+    monkeypatch.setattr(Workspace, "deploy", refuse)
+    with pytest.raises(StageFailed, match="deploy stage failed"):
+        cycles.retrain(tables.read("application_lines"), Cycle.new(workspace), how)

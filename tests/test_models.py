@@ -7,15 +7,22 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.feature import StandardScaler
 from pyspark.sql import functions as F
 
 from scoreloom import loans
+from scoreloom.jobs import audit, serve, train
+from scoreloom.jobs.ingest import synthetic_applications
+from scoreloom.jobs.journal import Cycle
 from scoreloom.jobs.workspace import Workspace
 from scoreloom.models import fitting, registry
 from scoreloom.models.ensemble import TreeEnsemble
 from scoreloom.models.inputs import ModelInputs
-from scoreloom.models.registry import ALIAS_CHANGE, CHAMPION, MissingModel
+from scoreloom.models.registry import CHAMPION, MissingModel
+from scoreloom.models.runs import Run
+from scoreloom.models.scoring import score_with_each
 from scoreloom.plans import evaluation, serving
 from scoreloom.sources.schemas import frame_of
 from scoreloom.tables import MODEL_LOGS, Tables
@@ -71,7 +78,7 @@ def test_a_deep_tree_scores_like_a_walk_through_it(spark):
 def test_a_model_scores_the_same_after_the_registry(applications, fitted, folder, name):
     fitted[name].save(folder / "model")
     store = Workspace(folder).registry
-    version = store.publish(fitting.saved_ensemble(folder / "model"), "run", "test")
+    version = store.publish(fitting.saved_model(folder / "model"), "run", "test")
     scored = fitting.FittedModel.load(folder / "model").score(fitted[name].score(applications, "fitted"), "reloaded")
     scored = scored.withColumn("registered", Workspace(folder).registry.load(version).probability())
     gap, variety = scored.selectExpr("max(abs(fitted - registered) + abs(fitted - reloaded))", "stddev(fitted)").first()
@@ -83,19 +90,55 @@ def test_a_forest_does_not_depend_on_the_layout_of_its_input(applications, fitte
     models = [fitted["random_forest"], fit(shuffled, {"again": fitting.random_forest(trees=5)})["again"]]
     for number, model in enumerate(models):
         model.save(folder / str(number))
-    assert fitting.saved_ensemble(folder / "0") == fitting.saved_ensemble(folder / "1")
+    assert fitting.saved_model(folder / "0") == fitting.saved_model(folder / "1")
 
 
-def test_any_classifier_can_be_fitted_but_only_trees_registered(applications, folder):
-    model = fit(applications, {"linear": LogisticRegression(maxIter=2)})["linear"]
-    assert model.score(applications).where("probability BETWEEN 0 AND 1").count() == applications.count()
-    model.save(folder)
-    with pytest.raises(ValueError, match="only tree ensembles"):
-        fitting.saved_ensemble(folder)
+def test_a_forest_on_many_rows_is_the_same_alone_and_beside_another_candidate(spark, folder):
+    rows = loans.trainable(synthetic_applications(spark, 30_000)).withColumn(KEY, F.col(loans.APPLICANT))
+    rows, forest = (folder / "rows").write(rows), fitting.random_forest(trees=2, depth=3)
+    fit(rows, {"forest": forest})["forest"].save(folder / "alone")
+    both = fit(rows.repartition(3), {"other": LogisticRegression(maxIter=1), "forest": forest})
+    both["forest"].save(folder / "beside")
+    assert fitting.saved_model(folder / "alone") == fitting.saved_model(folder / "beside")
+
+
+def test_a_pipeline_is_trained_on_bounded_rows_audited_and_served(spark, odd_dir, folder):
+    tables = Tables(spark, odd_dir)
+    workspace, source = Workspace(folder).start_from(tables, *MODEL_LOGS), tables.read("loan_applications")
+    scaler = StandardScaler(inputCol="features", outputCol="scaled")
+    candidates = {"scaled": Pipeline(stages=[scaler, LogisticRegression(featuresCol="scaled", maxIter=3)])}
+    (result,) = train.train(source, KEY, Cycle.new(workspace), candidates, max_training_rows=100)
+    assert (result["training_rows"], result["model_version"]) == (100, 5) and result["roc_auc"] > 0.8
+    assert audit.audit(source, KEY, Cycle.new(workspace)).summary["test_rows"] == result["test_rows"]
+
+    requests, store = serve.unique_requests(tables.read("prediction_requests")), tables.read("online_features")
+    by_trees, by_pipeline = (serve.answer(requests, store, workspace.registry.load(n), n) for n in (2, 5))
+    assert_same_table(by_pipeline.select("request_id", "status"), by_trees.select("request_id", "status"))
+    scored = score_with_each(loans.trainable(source), workspace.registry, [])
+    assert scored.dropna().count() == 5 * loans.trainable(source).count()
+
+
+def test_what_cannot_be_fitted_is_refused_before_any_fit(applications):
+    with pytest.raises(ValueError, match="svm gives no probabilities"):
+        fit(applications, {"linear": LogisticRegression(), "svm": LinearSVC()})
     with pytest.raises(ValueError, match="no rows"):
         fit(applications.where("false"), {"linear": LogisticRegression()})
 
 
+def test_named_models_share_the_tables_but_not_versions_aliases_or_runs(spark, odd_dir, folder):
+    general = Workspace(folder).start_from(Tables(spark, odd_dir), *MODEL_LOGS)
+    named = Workspace(folder, "cars", experiment="trial")
+    with pytest.raises(MissingModel, match="cars has no champion"):
+        named.registry.require(CHAMPION)
+    assert named.registry.publish(general.registry.load(3), "run", "test", tags={"owner": "retail"}) == 1
+    named.runs.log(1, [Run("run", "trees", {}, {})])
+    general.start_from(Tables(spark, odd_dir), *MODEL_LOGS)
+    assert (named.registry.load(1), named.registry.tags(1)) == (general.registry.load(3), {"owner": "retail"})
+    for space, state in ((general, (2, 4, 3)), (named, (1, 1, 1))):
+        assert (space.registry.require(CHAMPION), space.registry.newest_version(), space.runs.read().count()) == state
+    assert general.registry.versions.read().count() == 5
+
+
 def test_publishing_appends_once_and_moves_the_alias_last(spark, odd_dir, folder):
     store = Workspace(folder).start_from(Tables(spark, odd_dir), *MODEL_LOGS).registry
     model = store.load(1)
@@ -121,7 +164,7 @@ def test_the_alias_at_a_time_for_short_and_long_histories(spark, folder, n_moves
         for n in range(n_moves)
     ]
     store = Workspace(folder).registry
-    store.moves.add(frame_of(spark, moves, ALIAS_CHANGE))
+    store.moves.add(frame_of(spark, moves, store.moves.schema))
     found = store.with_alias_at(frame(spark, [(hour,) for hour in hours], "t timestamp_ntz"), "t")
     latest = [max((move["change_id"] for move in moves if move["changed_at"] <= hour), default=None) for hour in hours]
     assert sorted(found.collect()) == [(hour, n, None if n is None else n % 3) for hour, n in zip(hours, latest)]
