@@ -16,6 +16,7 @@ from scoreloom.loans import APPLICANT, LABEL, SENSITIVE
 from scoreloom.models.registry import CHAMPION
 from scoreloom.models.scoring import approves
 from scoreloom.operators import fairness, thresholds
+from scoreloom.operators.joins import lookup
 from scoreloom.operators.sizing import reusable
 from scoreloom.operators.totals import with_spreads
 from scoreloom.sources.csv_files import write_csv
@@ -24,6 +25,7 @@ from scoreloom.sources.scratch import output_folder, pin
 from scoreloom.tables import MODEL_LOGS, Tables
 
 GROUPS = ("candidate", SENSITIVE)
+ODDS_RULE = ("t0", "t1", "p0", "p_ignore")
 
 # Rules set by hand: threshold t0 is used with chance p0, and t1 otherwise.
 AGREED_RULES = (
@@ -106,8 +108,22 @@ def mitigation_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def equalized_odds_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the most accurate error rates that all genders can share, since parity leaves the odds gap open."""
-    scores = _training_scores(Tables(spark, data_dir))
-    return thresholds.fit_equalized_odds(scores, ["candidate"], SENSITIVE, "score", LABEL)
+    return _odds_rules(Tables(spark, data_dir)).drop(*ODDS_RULE)
+
+
+def equalized_odds_apply(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save randomized rules that give all genders the shared error rates, and measure the gap they leave held out.
+
+    Rates are expected values, free of draws. A gender that has no rule is decided by the plain threshold.
+    """
+    tables = Tables(spark, data_dir)
+    rules = (output_folder(spark, out_dir) / "equalized_odds_rules").write(_odds_rules(tables))
+    chances = thresholds.with_approve_chance(tables.judged_scores().dropna(subset=[SENSITIVE]), rules, GROUPS, "score")
+    held_out = F.when(F.col("is_test"), F.col("approve_chance"))
+    groups = fairness.group_metrics(chances, GROUPS, LABEL, held_out, {"n_test": lambda label, chance: F.count(chance)})
+    gap = F.when(F.col("odds_diff") < thresholds.ACCURACY_TOLERANCE, 0.0).otherwise(F.col("odds_diff"))
+    report = lookup(fairness.with_gaps(groups, ["candidate"]), rules, GROUPS)
+    return report.select(*GROUPS, *ODDS_RULE, "n_test", "tpr", "fpr", "accuracy", gap.alias("odds_diff"))
 
 
 def serve_mitigated(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -119,9 +135,9 @@ def serve_mitigated(spark: SparkSession, data_dir: str, out_dir: str | None = No
     version = tables.registry.require(CHAMPION)
     model = tables.registry.load(version)
     cases = audit.scored_cases(loans.trainable(tables.read("loan_applications")), model, version)
-    rules = audit.save_rules(cases, output_folder(spark, out_dir), version)
+    rules = audit.save_rules(cases, Workspace(output_folder(spark, out_dir)), version)
     requests = reusable(serve.unique_requests(tables.read("prediction_requests")))
-    return serve.answer_mitigated(requests, tables.read("online_features"), model, rules, audit.MITIGATION_SEED)
+    return serve.answer_mitigated(requests, tables.read("online_features"), model, rules)
 
 
 def served_parity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,3 +162,7 @@ def _training_scores(tables: Tables) -> DataFrame:
 
 def _parity_rules(tables: Tables) -> DataFrame:
     return thresholds.fit_parity_rules(_training_scores(tables), ["candidate"], SENSITIVE, "score", LABEL)
+
+
+def _odds_rules(tables: Tables) -> DataFrame:
+    return thresholds.fit_equalized_odds(_training_scores(tables), ["candidate"], SENSITIVE, "score", LABEL)

@@ -99,11 +99,11 @@ SELECT candidate, stage, gender, n_rows, selection_rate, accuracy, parity_diff,
 FROM {group_metrics("staged", "candidate, stage", "chance")}
 JOIN {gaps("staged", "candidate, stage", "chance")} USING (candidate, stage)"""
 
-EQUALIZED_ODDS_FIT = f"""{_CORNERS},
+_SHARED_ODDS = f"""{_CORNERS},
 between_corners AS (
     SELECT candidate, gender, n_positive, n_negative, x,
-        max({{'fpr': fp / n_negative, 'tpr': tp / n_positive}}) FILTER (fp / n_negative <= x) AS lo,
-        min({{'fpr': fp / n_negative, 'tpr': tp / n_positive}}) FILTER (fp / n_negative > x) AS hi
+        max({{'fpr': fp / n_negative, 'tpr': tp / n_positive, 't': threshold}}) FILTER (fp / n_negative <= x) AS lo,
+        min({{'fpr': fp / n_negative, 'tpr': tp / n_positive, 't': threshold}}) FILTER (fp / n_negative > x) AS hi
     FROM gridded GROUP BY ALL),
 curve AS (
     SELECT *, lo.tpr + coalesce((hi.tpr - lo.tpr) * (x - lo.fpr) / (hi.fpr - lo.fpr), 0) AS group_tpr
@@ -112,9 +112,29 @@ overall AS (
     SELECT candidate, x, min(group_tpr) AS target_tpr,
         (sum(n_positive) * min(group_tpr) + sum(n_negative) * (1 - x)) / sum(n_positive + n_negative)
             AS expected_accuracy
-    FROM curve GROUP BY candidate, x)
-SELECT candidate, gender, x AS target_fpr, target_tpr, expected_accuracy, group_tpr
-FROM curve JOIN ({_LOWEST_OF_THE_BEST}) USING (candidate, x)"""
+    FROM curve GROUP BY candidate, x),
+shared AS (SELECT * FROM curve JOIN ({_LOWEST_OF_THE_BEST}) USING (candidate, x))"""
+
+EQUALIZED_ODDS_FIT = f"""{_SHARED_ODDS}
+SELECT candidate, gender, x AS target_fpr, target_tpr, expected_accuracy, group_tpr FROM shared"""
+
+EQUALIZED_ODDS_APPLY = f"""{_SHARED_ODDS},
+mixing AS MATERIALIZED (
+    SELECT candidate, gender, x, lo.t AS t0, CASE WHEN lo.fpr = x THEN lo.t ELSE hi.t END AS t1,
+        CASE WHEN lo.fpr = x THEN 1 ELSE (hi.fpr - x) / (hi.fpr - lo.fpr) END AS p0,
+        CASE WHEN group_tpr - target_tpr < 1e-12 THEN 0 ELSE (group_tpr - target_tpr) / (group_tpr - x) END AS p_ignore
+    FROM shared),
+decided AS MATERIALIZED (
+    SELECT *, CASE WHEN is_test THEN coalesce(
+        p_ignore * x + (1 - p_ignore) * (p0 * (score > t0)::INT + (1 - p0) * (score > t1)::INT), (score > 0.5)::INT
+    ) END AS chance
+    FROM {sql.JUDGED_SCORES} LEFT JOIN mixing USING (candidate, gender))
+SELECT candidate, gender, t0, t1, p0, p_ignore, n_test, tpr, fpr, accuracy,
+    round(greatest(max(tpr) OVER own - min(tpr) OVER own, max(fpr) OVER own - min(fpr) OVER own), 12) AS odds_diff
+FROM {group_metrics("decided", "candidate", "chance")}
+JOIN (SELECT candidate, gender, count(chance) AS n_test FROM decided GROUP BY ALL) USING (candidate, gender)
+LEFT JOIN mixing USING (candidate, gender)
+WINDOW own AS (PARTITION BY candidate)"""
 
 _SERVED = f"(SELECT *, date_trunc('month', served_at)::DATE AS month FROM {sql.once('served_predictions')})"
 SERVED_PARITY_BY_MONTH = sql.served_parity(sql.with_features_at(_SERVED, "prediction_id", "served_at"), "month")

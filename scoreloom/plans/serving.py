@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from operator import itemgetter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom import loans
 from scoreloom.functions.numeric import ordinal_code
 from scoreloom.jobs import serve
+from scoreloom.jobs.cycles import roll_back
+from scoreloom.jobs.journal import Cycle
+from scoreloom.jobs.workspace import Workspace
 from scoreloom.loans import APPLICANT, MODEL_INPUTS, SENSITIVE
 from scoreloom.models.registry import CHALLENGER, CHAMPION
 from scoreloom.models.runs import logged_value
@@ -23,7 +28,20 @@ from scoreloom.tables import Tables
 def serve_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer raw JSON requests: validate, look up stored features, score with the champion and name its version."""
     tables, responses = Tables(spark, data_dir), output_folder(spark, out_dir) / "responses"
-    return serve.serve(tables.read("prediction_requests"), tables.read("online_features"), tables.registry, responses)
+    store = tables.read("online_features")
+    return serve.serve(tables.read("prediction_requests"), lambda asked: store, tables.registry, responses)
+
+
+def rollback_release(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Return serving to the previous champion, and show for every request whether its answer changes back.
+
+    Called again with the same ``out_dir``, it moves nothing further and gives the same rows.
+    """
+    tables = Tables(spark, data_dir)
+    workspace = Workspace(output_folder(spark, out_dir)).start_from(tables, "model_versions", "alias_changes")
+    before, after = itemgetter("version_before", "version_after")(roll_back(Cycle(workspace, "rollback")))
+    requests = reusable(serve.unique_requests(tables.read("prediction_requests")))
+    return serve.compare_answers(requests, tables.read("online_features"), workspace.registry, before, after)
 
 
 def request_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -45,11 +63,8 @@ def predict_table(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Score all new applications with the champion, from their own columns, and write the scored table."""
     tables = Tables(spark, data_dir)
     version = tables.registry.require(CHAMPION)
-    scored = loans.with_derived(tables.read_once("incoming_applications")).select(
-        "application_id",
-        MODEL_INPUTS.scorable().alias("scorable"),
-        tables.registry.load(version).probability().alias("probability"),
-    )
+    scored = tables.registry.load(version).score(loans.with_derived(tables.read_once("incoming_applications")))
+    scored = scored.select("application_id", MODEL_INPUTS.scorable().alias("scorable"), "probability")
     labels = {"prediction": approves("probability").cast("long"), "model_version": F.lit(version).cast("long")}
     return (output_folder(spark, out_dir) / "scores").write(scored.withColumns(labels))
 
@@ -77,13 +92,13 @@ def replay_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def champion_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per credit score bucket how the champion's decisions would change in a downturn."""
     tables = Tables(spark, data_dir)
-    probability = tables.registry.load(tables.registry.require(CHAMPION)).probability()
+    model = tables.registry.load(tables.registry.require(CHAMPION))
     today = loans.with_derived(tables.read("loan_applications")).where(MODEL_INPUTS.scorable())
-    today = today.withColumns({"before": probability, "segment": F.col(loans.BUCKET)})
+    today = model.score(today, "before").withColumn("segment", F.col(loans.BUCKET))
     stressed = loans.with_derived(shift_columns(today, loans.DOWNTURN)).where(MODEL_INPUTS.scorable())
     was, now = approves("before"), approves("after")
     return (
-        stressed.withColumn("after", probability)
+        model.score(stressed, "after")
         .groupBy(F.col("segment").alias(loans.BUCKET))
         .agg(
             F.count("*").alias("n_rows"),
@@ -106,7 +121,7 @@ def champion_challenger_flips(spark: SparkSession, data_dir: str) -> DataFrame:
         if version is None:
             scored = scored.where("false").withColumn(alias, F.lit(None).cast("double"))
         else:
-            scored = scored.withColumn(alias, tables.registry.load(version).probability())
+            scored = tables.registry.load(version).score(scored, alias)
     return scored.groupBy(
         SENSITIVE, approves(CHAMPION).alias("champion_approves"), approves(CHALLENGER).alias("challenger_approves")
     ).agg(
@@ -120,8 +135,8 @@ def encoder_mismatch_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per version what serving would get wrong by coding buckets from worst to best instead of as saved."""
     tables, bucket = Tables(spark, data_dir), F.col(loans.BUCKET)
     scores = {
-        "saved": lambda model: model.probability(),
-        "fixed": lambda model: model.recoded(loans.BUCKETS).probability(),
+        "saved": lambda model: model,
+        "fixed": lambda model: model.recoded(loans.BUCKETS),
         "recoding": lambda model: ordinal_code(bucket, model.inputs.bucket_order) - ordinal_code(bucket, loans.BUCKETS),
     }
     saved, fixed, change = approves("saved"), approves("fixed"), F.expr("abs(saved - fixed)")

@@ -7,6 +7,18 @@ _STORE = sql.derived("online_features")
 
 SERVE_PREDICTIONS = sql.responses(sql.DECODED_REQUESTS, sql.CHAMPION)
 
+_RESTORED = f"""coalesce((
+    SELECT model_version FROM (
+        SELECT changed_at, arg_max(model_version, change_id) AS model_version FROM alias_changes
+        WHERE alias_name = 'champion' GROUP BY changed_at)
+    WHERE model_version <> {sql.CHAMPION} ORDER BY changed_at DESC LIMIT 1), {sql.CHAMPION})"""
+
+ROLLBACK_RELEASE = f"""
+SELECT request_id, b.applicant_id, b.status, {sql.CHAMPION} AS version_before, {_RESTORED} AS version_after,
+    b.approved AS approved_before, a.approved AS approved_after, b.approval_probability AS probability_before,
+    a.approval_probability AS probability_after, b.approved <> a.approved AS changed
+FROM ({SERVE_PREDICTIONS}) b JOIN ({sql.responses(sql.DECODED_REQUESTS, _RESTORED)}) a USING (request_id)"""
+
 REQUEST_VALIDATION = f"SELECT request_id, verdict, applicant_id FROM {sql.DECODED_REQUESTS}"
 
 PREDICT_TABLE = f"""

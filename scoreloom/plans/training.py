@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.ml import Estimator
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom import loans
 from scoreloom.jobs import train
 from scoreloom.jobs.journal import Cycle
+from scoreloom.jobs.tune import tune
 from scoreloom.jobs.workspace import Workspace
-from scoreloom.models.fitting import gradient_boosting, random_forest, saved_ensemble
-from scoreloom.models.registry import CHAMPION
+from scoreloom.models.ensemble import GRADIENT_BOOSTING, RANDOM_FOREST
+from scoreloom.models.fitting import TRAINING_SEED, gradient_boosting, random_forest, saved_model
+from scoreloom.models.registry import CHAMPION, DEFAULT_MODEL
 from scoreloom.models.runs import Run
-from scoreloom.models.scoring import approves
+from scoreloom.models.scoring import approves, one_row_per_model
+from scoreloom.operators.sizing import reusable
 from scoreloom.sources.folders import Folder
 from scoreloom.sources.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, frame_of, record
 from scoreloom.sources.scratch import output_folder, pin
@@ -34,6 +39,26 @@ CANDIDATE_RESULT = record(
 LOSS_POINT = record(
     round_no=INT, training_rows=BIGINT, test_rows=BIGINT, train_loss=DOUBLE, test_loss=DOUBLE, is_best=BOOLEAN
 )
+FOLD_RESULT = record(
+    model_type=STRING,
+    **dict.fromkeys(["n_trees", "max_depth", "fold_no"], INT),
+    **dict.fromkeys(["training_rows", "test_rows", "fold_rows"], BIGINT),
+    **dict.fromkeys(["fold_auc", "mean_auc"], DOUBLE),
+    is_best=BOOLEAN,
+    test_auc=DOUBLE,
+    model_version=BIGINT,
+)
+
+# The settings that tuning compares: kind of model, number of trees and depth.
+TUNED_SETTINGS = (
+    (RANDOM_FOREST, 200, 4),
+    (RANDOM_FOREST, 200, 8),
+    (GRADIENT_BOOSTING, 50, 3),
+    (GRADIENT_BOOSTING, 150, 3),
+)
+
+# The segments that get a model of their own: which applications they take, and who owns the model.
+SEGMENTS = {"small_loans": ("loan_amount <= 18000", "retail"), "large_loans": ("loan_amount > 18000", "underwriting")}
 
 
 def train_random_forest(
@@ -94,6 +119,89 @@ def train_and_register(
     return frame_of(spark, results, CANDIDATE_RESULT)
 
 
+def train_custom_candidates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, candidates: Mapping[str, Estimator] | None = None
+) -> DataFrame:
+    """Train classifiers of any kind, register the best, and score all decided applications with each as stored.
+
+    By default a shallow decision tree competes with a logistic regression. The winner is loaded by its alias.
+    """
+    tables = Tables(spark, data_dir)
+    workspace = Workspace(output_folder(spark, out_dir)).start_from(tables, *MODEL_LOGS)
+    candidates = candidates or {
+        "decision_tree": DecisionTreeClassifier(maxDepth=5, seed=TRAINING_SEED),
+        "logistic_regression": LogisticRegression(),
+    }
+
+    def columns_of(result: dict) -> dict:
+        if result["is_champion"]:
+            model = workspace.registry.load(workspace.registry.require(CHAMPION))
+        else:
+            model = saved_model(Folder(spark, result["params"]["model_path"]))
+        constants = {name: F.lit(result[name]).cast(CANDIDATE_RESULT[name].dataType) for name in figures}
+        return {**constants, "probability": model}
+
+    figures = ("candidate", "roc_auc", "is_champion", "model_version")
+    results = train.train(tables.read("loan_applications"), KEY, Cycle.new(workspace), candidates)
+    kept = [KEY, loans.LABEL, "is_test"]
+    scored = one_row_per_model(train.split(_trainable(spark, data_dir), KEY), kept, list(map(columns_of, results)))
+    return scored.select(figures[0], *kept, "probability", *figures[1:])
+
+
+def train_named_models(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    candidates: Mapping[str, Estimator] | None = None,
+    segments: Mapping[str, tuple[str, str]] | None = None,
+) -> DataFrame:
+    """Give each segment its own model, experiment and owner in the shared registry, and score new applications.
+
+    Every scorable application is scored by the general model and by its segment's, each loaded by name and alias.
+    """
+    tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
+    Workspace(out).start_from(tables, *MODEL_LOGS)
+    conditions = {DEFAULT_MODEL: "true"}
+    for name, (condition, owner) in (segments or SEGMENTS).items():
+        conditions[name], own = condition, tables.read("loan_applications").where(condition)
+        train.train(own, KEY, Cycle.new(Workspace(out, name)), candidates, tags={"owner": owner})
+
+    incoming = loans.with_derived(tables.read_once("incoming_applications")).where(loans.MODEL_INPUTS.scorable())
+    incoming = reusable(incoming)
+
+    def scored_by(name: str, condition: str) -> DataFrame:
+        workspace = Workspace(out, name)
+        version = workspace.registry.require(CHAMPION)
+        scored = workspace.registry.load(version).score(incoming.where(condition))
+        return scored.select(
+            KEY,
+            F.lit(name).alias("model_name"),
+            F.lit(version).cast("long").alias("model_version"),
+            F.lit(workspace.registry.tags(version).get("owner")).cast("string").alias("owner"),
+            F.lit(workspace.runs.read().count()).cast("long").alias("n_runs"),
+            "probability",
+        )
+
+    return reduce(DataFrame.union, map(scored_by, conditions, conditions.values()))
+
+
+def tune_and_register(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Sequence[tuple[str, int, int]] = TUNED_SETTINGS,
+    folds: int = 3,
+) -> DataFrame:
+    """Choose among settings by cross-validation on the training split, then refit, measure and register the best."""
+    tables, makers = Tables(spark, data_dir), {RANDOM_FOREST: random_forest, GRADIENT_BOOSTING: gradient_boosting}
+    workspace = Workspace(output_folder(spark, out_dir)).start_from(tables, *MODEL_LOGS)
+    named = {f"{kind}_{trees}x{depth}": (kind, trees, depth) for kind, trees, depth in settings}
+    estimators = {name: makers[kind](trees, depth) for name, (kind, trees, depth) in named.items()}
+    results = tune(tables.read("loan_applications"), KEY, Cycle.new(workspace), estimators, folds)
+    described = [result | dict(zip(FOLD_RESULT.names, named[result["setting"]])) for result in results]
+    return frame_of(spark, described, FOLD_RESULT)
+
+
 def publish_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, estimator: Estimator | None = None
 ) -> DataFrame:
@@ -107,19 +215,20 @@ def publish_model(
 
     fitted = train.fit_one(_trainable(spark, data_dir), KEY, estimator or gradient_boosting())
     saved = train.save_model(fitted, workspace.root / "models", "published")
-    ensemble, run_id = saved_ensemble(saved), uuid.uuid4().hex
-    run = Run(run_id, ensemble.model_type, {"model_type": ensemble.model_type, "model_path": saved.uri()}, {})
+    model, run_id = saved_model(saved), uuid.uuid4().hex
+    run = Run(run_id, model.model_type, {"model_type": model.model_type, "model_path": saved.uri()}, {})
     workspace.runs.log(workspace.runs.next_cycle_id(), [run])
-    registry.publish(ensemble, run_id, train.PROMOTED_BY)
+    registry.publish(model, run_id, train.PROMOTED_BY)
 
     version = registry.require(CHAMPION)
     incoming = loans.with_derived(tables.read_once("incoming_applications")).where(loans.MODEL_INPUTS.scorable())
-    return fitted.score(incoming, "probability_fitted").select(
+    scored = registry.load(version).score(fitted.score(incoming, "probability_fitted"), "probability_loaded")
+    return scored.select(
         KEY,
         F.lit(version).cast("long").alias("model_version"),
         F.lit(previous).cast("long").alias("previous_champion"),
         "probability_fitted",
-        registry.load(version).probability().alias("probability_loaded"),
+        "probability_loaded",
     )
 
 
@@ -129,5 +238,5 @@ def _trainable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_and_score(rows: DataFrame, estimator: Estimator, out: Folder, *keep: str) -> DataFrame:
     saved = train.save_model(train.fit_one(rows.where("NOT is_test"), KEY, estimator), out / "models", "model")
-    scored = rows.select(KEY, *keep, loans.LABEL, "is_test", saved_ensemble(saved).probability().alias("probability"))
+    scored = saved_model(saved).score(rows).select(KEY, *keep, loans.LABEL, "is_test", "probability")
     return scored.withColumn("prediction", approves("probability").cast("long"))

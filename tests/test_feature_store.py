@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, datetime
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoreloom.features.history import FeatureHistory
+from scoreloom.jobs.onboard import onboard
 from scoreloom.jobs.workspace import Workspace
 from scoreloom.loans import LOAN_FEATURES
 from scoreloom.plans import feature_store
@@ -84,3 +86,46 @@ def test_an_append_checks_the_schema_and_touches_only_its_dates(spark, folder):
         history.append(frame(spark, [(5, new, "five")], "id long, t timestamp_ntz, v string"))
     assert sorted(row.id for row in history.read().collect()) == [1, 2, 3, 4]
     assert files_in(Path(folder.path, "event_date=2024-01-01")) == untouched
+
+
+def test_the_appended_history_can_be_read_by_a_point_in_time_join(spark, odd_dir, folder):
+    feature_store.feature_history_append(spark, odd_dir, folder.path)
+    stored, given = Tables(spark, folder.path), Tables(spark, odd_dir)
+    history = stored.read("feature_history")
+    assert history.where("created_at IS NOT NULL").select("feature_row_id").distinct().count() == history.count()
+    stored.location("loan_applications").write(given.read("loan_applications"))
+    joined = [feature_store.point_in_time_join(spark, data_dir) for data_dir in (folder.path, odd_dir)]
+    assert_same_table(*(rows.where("applied_at < '2025-01-01'") for rows in joined))
+
+
+def test_zoned_times_are_loaded_and_joined_as_utc(sliced, odd_dir, tmp_path):
+    given, zoned = Tables(sliced, odd_dir), Tables(sliced, str(tmp_path))
+    in_utc = F.concat(F.col("event_timestamp").cast("string"), F.lit("Z")).cast("timestamp")
+    history = given.read("feature_history").withColumn("event_timestamp", in_utc)
+    history = zoned.location("feature_history").write(history)
+    assert_same_table(*(feature_store.materialize_features(sliced, tables.data_dir) for tables in (zoned, given)))
+    expected = feature_store.point_in_time_join(sliced, odd_dir)
+    entities = given.read("loan_applications").select(expected.columns[:4])
+    found = LOAN_FEATURES.historical_features(entities, "applied_at", history, "feature_row_id", expected.columns[6:])
+    assert_same_table(found, expected)
+
+
+def test_an_export_without_a_schema_becomes_a_snapshot(folder):
+    # The export is made up, and its last record is cut short on purpose.
+    lines = [
+        "Shop.Code,Seen At,No,action,Open?",
+        "a,2025-01-02T05:30:00+05:30,1,1.5,true",
+        "a,2025-01-01T16:00:00-08:00,2,inf,false",
+        "a,2025-02-01T00:00:01Z,3,0,true",
+        "b,NA,4,0,true",
+        "c",
+    ]
+    Path(folder.path, "export.csv").write_text("\n".join(lines))
+    store = onboard(folder / "export.csv", folder / "shops", "Shop.Code", "Seen At", "No", EXPORTED_AT)
+    expected = {"shop_code": "a", "seen_at": datetime(2025, 1, 2), "no": 2, "action_4": math.inf, "open": False}
+    assert [row.asDict() for row in store.read().collect()] == [expected]
+    records = (folder / "shops" / "records").read()
+    assert (records.count(), dict(records.dtypes)["seen_at"]) == (5, "timestamp")
+    with pytest.raises(SchemaMismatch, match="open is boolean"):
+        onboard(folder / "export.csv", folder / "wrong", "Shop.Code", "Open?", "No", EXPORTED_AT)
+    assert not (folder / "wrong").exists()

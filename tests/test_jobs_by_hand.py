@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
+import pytest
+
 from scoreloom import loans
-from scoreloom.jobs import prepare, serve
+from scoreloom.jobs import prepare, serve, train
 from scoreloom.jobs.workspace import Workspace
 from scoreloom.models.ensemble import TreeEnsemble
 from scoreloom.operators.encoding import fit_codes
+from scoreloom.operators.sampling import stratified_sample, with_folds
+from scoreloom.plans import fairness, serving
+from scoreloom.sources.csv_files import write_csv
 from scoreloom.sources.schemas import frame_of
-from scoreloom.tables import SCHEMAS
-from tests.comparing import frame
+from scoreloom.tables import SCHEMAS, Tables
+from tests import odd_tables
+from tests.comparing import assert_same_rows, assert_same_table, frame
 
 NOW = datetime(2025, 2, 1)
 PROFILE = dict(zip(loans.PROFILE, (30, "Female", 50_000.0, 700, 15_000.0, 5, 0.3, 0)))
@@ -61,7 +68,8 @@ def test_each_request_gets_its_own_status(spark, folder):
     registry, leaf = Workspace(folder).registry, {"tree_no": 0, "node_no": 0, "feature": None, "leaf_value": 0.50004}
     registry.publish(TreeEnsemble("random_forest", loans.MODEL_INPUTS, 0.0, [leaf]), "run", "test")
 
-    responses = serve.serve(frame_of(spark, requests, SCHEMAS["prediction_requests"]), store, registry, folder / "out")
+    requests = frame_of(spark, requests, SCHEMAS["prediction_requests"])
+    responses = serve.serve(requests, lambda asked: store, registry, folder / "out")
     assert [row[1:] for row in sorted(responses.collect())] == [
         (1, "ok", True, 0.5, "1"),
         (1, "ok", True, 0.5, "1"),
@@ -70,3 +78,70 @@ def test_each_request_gets_its_own_status(spark, folder):
         (3, "unscorable", None, None, None),
         (None, "invalid", None, None, None),
     ]
+
+
+def test_raw_files_give_one_split_and_snapshot_however_they_are_packed(spark, odd_dir, folder):
+    records = Tables(spark, odd_dir).read("loan_applications").select(*loans.RAW_RECORD.names)
+    splits, snapshots = [], []
+    for n_files in (1, 5):
+        own = folder / str(n_files)
+        write_csv(records.union(records).repartition(n_files), own / "raw")
+        features = prepare.prepare(prepare.ingested_records(own / "raw"), own / "features", NOW)
+        splits.append(train.split(features, prepare.LINE_ID))
+        snapshots.append(Workspace(own).store.load(features, prepare.LINE_ID, NOW))
+    assert features.select(prepare.LINE_ID).distinct().count() == features.count() > 500
+    assert_same_table(*splits)
+    assert_same_table(*snapshots)
+
+
+@pytest.mark.parametrize("n_rows", [2, 23])
+def test_folds_and_samples_are_even_overall_and_per_label(spark, n_rows):
+    rows = spark.range(n_rows).selectExpr("id", "int(id % 3 = 0) AS label")
+    folds = with_folds(rows, "id", "label", 4, seed=1).collect()
+    for labels in ({0}, {1}, {0, 1}):
+        sizes = [sum(row.fold_no == fold and row.label in labels for row in folds) for fold in (1, 2, 3, 4)]
+        assert max(sizes) - min(sizes) <= 1
+    assert sum(sizes) == n_rows
+    sampled = sorted(row.label for row in stratified_sample(rows, "id", "label", 6, seed=1).collect())
+    assert sampled == ([0, 1] if n_rows == 2 else [0, 0, 0, 0, 1, 1])
+
+
+def test_a_rollback_skips_an_overruled_move_and_happens_once(spark, folder, tmp_path_factory):
+    def version(number: int, probability: float) -> dict:
+        leaf = {"tree_no": 0, "node_no": 0, "leaf_value": probability}
+        return {"model_version": number, "model_type": "random_forest", "bucket_order": loans.BUCKETS, "nodes": [leaf]}
+
+    moves = [(1, "champion", 1, datetime(2024, 1, 1)), (2, "champion", 2, NOW), (3, "champion", 3, NOW)]
+    tables = {
+        "model_versions": [version(1, 0.25), version(2, 0.5), version(3, 0.75)],
+        "alias_changes": [dict(zip(SCHEMAS["alias_changes"].names, move)) for move in moves],
+        "online_features": [{**PROFILE, "applicant_id": 1, "event_timestamp": NOW}],
+        "prediction_requests": [{"request_id": key, "body": f'{{"applicant_id": {key}}}'} for key in (1, 1, 2)],
+    }
+    data_dir = odd_tables.write(tmp_path_factory.mktemp("tables"), tables)
+    for _ in range(2):
+        answers = sorted(serving.rollback_release(spark, data_dir, folder.path).collect())
+        assert answers == [(1, 1, "ok", 3, 1, True, False, 0.75, 0.25, True), (2, 2, "not_found", 3, 1, *[None] * 5)]
+    assert Workspace(folder).registry.moves.read().count() == 4
+
+    del tables["alias_changes"][0]
+    only_one = odd_tables.write(tmp_path_factory.mktemp("tables"), tables)
+    assert min(serving.rollback_release(spark, only_one).collect()) == (1, 1, "ok", 3, 3, True, True, 0.75, 0.75, False)
+
+
+def test_equalized_odds_rules_bring_the_better_group_down_to_the_shared_rates(spark, tmp_path):
+    # Group a is ranked perfectly. Without a false positive, group b reaches only half of its positives.
+    cases = [("a", 1, 0.75), ("a", 0, 0.25), ("b", 1, 0.75), ("b", 1, 0.25), ("b", 0, 0.25), ("b", 0, 0.25)]
+    scores = [
+        {"candidate": "c", "gender": gender, "approved": label, "score": score, "is_test": is_test}
+        for gender, label, score in cases
+        for is_test in (False, True)
+    ]
+    unruled = {"candidate": "c", "gender": "d", "approved": 1, "score": 0.9, "is_test": False}
+    data_dir = odd_tables.write(tmp_path, {"candidate_scores": [*scores, unruled, unruled | {"score": math.nan}]})
+    expected = [
+        ("c", "a", 0.5, 0.5, 1.0, 0.5, 2, 0.5, 0.0, 0.75, 0.0),
+        ("c", "b", 0.5, 0.5, 1.0, 0.0, 4, 0.5, 0.0, 0.75, 0.0),
+        ("c", "d", None, None, None, None, 0, None, None, None, 0.0),
+    ]
+    assert_same_rows(fairness.equalized_odds_apply(spark, data_dir).collect(), expected)

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime
 
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scoreloom import loans
 from scoreloom.jobs import prepare, serve
 from scoreloom.operators.latest import latest_per_key
-from scoreloom.plans import evaluation, feature_store, steps
+from scoreloom.plans import evaluation, feature_store, preparation, steps
 from scoreloom.plans.catalog import named_plans
+from scoreloom.sources.folders import Folder
 from scoreloom.tables import Tables
+from tests.comparing import frame
 
 FORBIDDEN = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython|collect_list|collect_set")
 
@@ -50,11 +55,30 @@ def test_all_versions_are_scored_in_one_pass(spark, tiny_dir):
     assert plan_of(evaluation.backtest_versions(spark, tiny_dir)).count(") ArrowEvalPython") == 1
 
 
-def test_a_few_requests_score_only_their_own_rows_of_a_large_store(spark, tiny_dir):
+@pytest.mark.parametrize("n_applicants", [1000, 1_500_000])
+def test_requests_score_only_their_own_rows_of_a_large_store(spark, tiny_dir, n_applicants):
     tables = Tables(spark, tiny_dir)
     profile = [f"CAST(id AS {data_type.simpleString()}) AS {name}" for name, data_type in loans.PROFILE.items()]
     store = spark.range(10**10).selectExpr("id AS applicant_id", "localtimestamp() AS event_timestamp", *profile)
     with_upserts = latest_per_key(store, ["applicant_id"], ["event_timestamp"])
-    requests = serve.unique_requests(tables.read("prediction_requests"))
+    requests = spark.range(1_500_000).selectExpr("id AS request_id", f"id % {n_applicants} AS applicant_id")
     plan = plan_of(serve.answer(requests, with_upserts, tables.registry.load(1), 1))
-    assert plan.index("ArrowEvalPython") < plan.index("SortAggregate") < plan.index("LeftSemi") < plan.index("Range")
+    assert plan.index("ArrowEvalPython") < plan.index("LeftSemi")
+    assert ("BroadcastHashJoin LeftSemi" in plan) == (n_applicants == 1000)
+
+
+@pytest.mark.parametrize(
+    "plan", [feature_store.snapshot_upsert, preparation.application_csv_scan, preparation.model_input_table]
+)
+def test_a_query_that_writes_returns_what_it_stored(either, tiny_dir, plan):
+    result = plan(either, tiny_dir)
+    assert "Exchange" not in plan_of(result) and not any(tiny_dir in file for file in result.inputFiles())
+
+
+def test_an_as_of_join_reads_only_the_history_near_its_rows(either, tiny_dir, folder):
+    history = Tables(either, tiny_dir).read("feature_history").withColumn("event_date", F.lit(date(2024, 6, 1)))
+    history = Folder(either, folder.path).write(history, "event_date")
+    entities = frame(either, [(1, datetime(2025, 1, 10))], "applicant_id long, at timestamp_ntz")
+    plan = plan_of(loans.LOAN_FEATURES.historical_features(entities, "at", history, "feature_row_id", ["age"]))
+    assert "GreaterThanOrEqual(event_timestamp,2024-01-10" in plan
+    assert re.search(r"PartitionFilters: .*event_date#\d+ >= 2024-01-10", plan)

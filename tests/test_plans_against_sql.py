@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from scoreloom.plans.catalog import named_plans
 from tests.comparing import assert_same_table, run_sql, statement_of
+from tests.test_physical_plans import FORBIDDEN, plan_of
 
 EXACT = {name: plan for name, plan in named_plans().items() if statement_of(plan)}
 
@@ -16,6 +19,12 @@ EXACT = {name: plan for name, plan in named_plans().items() if statement_of(plan
 SETTINGS = {"sample": ("spark", "sample_dir"), "odd": ("sliced", "odd_dir"), "empty": ("spark", "empty_dir")}
 
 
+def checked_rows(result: DataFrame) -> pa.Table:
+    """The rows of a result whose plan, in this setting too, holds nothing that would fail on a huge table."""
+    assert not FORBIDDEN.findall(plan_of(result))
+    return result.toArrow()
+
+
 @pytest.fixture(scope="module")
 def results(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
     """The Spark results of the selected cases. Planning dominates at this size, so several run at once."""
@@ -24,7 +33,7 @@ def results(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Fu
 
     def start(name: str, setting: str) -> Future:
         session, data_dir = map(request.getfixturevalue, SETTINGS[setting])
-        return pool.submit(lambda: EXACT[name](session, data_dir).toArrow())
+        return pool.submit(lambda: checked_rows(EXACT[name](session, data_dir)))
 
     yield {(case["name"], case["setting"]): start(**case) for case in cases}
     pool.shutdown(cancel_futures=True)

@@ -101,3 +101,37 @@ def test_a_published_model_scores_as_it_did_when_fitted(spark, sample_dir):
     assert set(zip(rows.model_version, rows.previous_champion)) == {(11, 9)}
     assert (rows.probability_fitted - rows.probability_loaded).abs().max() <= 1e-12
     assert rows.set_index("application_id").probability_loaded.corr(previous) >= 0.85
+
+
+def test_a_tree_and_a_regression_compete_and_are_scored_as_stored(spark, sample_dir):
+    rows = training.train_custom_candidates(spark, sample_dir).toArrow().to_pandas()
+    tree, regression = (own.assign(prediction=own.probability > 0.5) for _, own in rows.groupby("candidate"))
+    for own, least in ((tree, 0.80), (regression, 0.85)):
+        assert held_out_quality(own)[0] == pytest.approx(own.roc_auc.iloc[0]) and own.roc_auc.min() >= least
+    assert tree.probability.nunique() <= 32 and tree.model_version.isna().all()
+    assert regression.is_champion.all() and set(regression.model_version) == {11}
+
+
+def test_each_segment_gets_its_own_model_beside_the_general_one(spark, sample_dir):
+    scored = training.train_named_models(spark, sample_dir, candidates=default_candidates(trees=8))
+    described = scored.select("model_name", "model_version", "owner", "n_runs").distinct().collect()
+    n_given = run_sql("SELECT run_id FROM training_runs", sample_dir).num_rows
+    expected = [("general", 9, None, n_given), ("large_loans", 1, "underwriting", 2), ("small_loans", 1, "retail", 2)]
+    assert sorted(described) == expected
+    general = scored.where("model_name = 'general'").select("application_id", "probability")
+    predicted = f"SELECT application_id, probability FROM ({serving_sql.PREDICT_TABLE}) WHERE scorable"
+    assert_same_table(general, run_sql(predicted, sample_dir))
+    by_name = scored.toArrow().to_pandas().pivot(index="application_id", columns="model_name", values="probability")
+    assert (by_name.count(axis=1) == 2).all() and by_name.corr().general.min() >= 0.85
+
+
+def test_tuning_refits_the_setting_with_the_best_folds(spark, sample_dir, folder):
+    settings = [("random_forest", 1, 1), ("random_forest", 10, 6), ("gradient_boosting", 2, 1)]
+    rows = training.tune_and_register(spark, sample_dir, folder.path, settings).toArrow().to_pandas()
+    assert len(rows) == 9 and np.ptp(rows.fold_rows) <= 1 and rows.fold_rows.sum() == 3 * rows.training_rows[0]
+    assert list(rows.mean_auc) == pytest.approx(list(rows.groupby("n_trees").fold_auc.transform("mean")))
+    for marks_the_best in (rows.is_best, rows.test_auc >= 0.85, rows.model_version == 11):
+        assert list(marks_the_best) == list(rows.n_trees == 10)
+    workspace = Workspace(folder)
+    assert len({node["tree_no"] for node in workspace.registry.load(workspace.registry.require(CHAMPION)).nodes}) == 10
+    assert workspace.runs.read().where(f"cycle_id = {workspace.runs.next_cycle_id() - 1}").count() == 4
