@@ -13,6 +13,7 @@ from scoreloom.jobs import audit as audit_job
 from scoreloom.jobs import cycles
 from scoreloom.jobs import ingest as ingest_job
 from scoreloom.jobs import monitor as monitor_job
+from scoreloom.jobs import onboard as onboard_job
 from scoreloom.jobs import prepare as prepare_job
 from scoreloom.jobs import serve as serve_job
 from scoreloom.jobs import train as train_job
@@ -20,7 +21,7 @@ from scoreloom.jobs.journal import Cycle
 from scoreloom.jobs.prepare import LINE_ID
 from scoreloom.jobs.workspace import Workspace
 from scoreloom.models.fitting import default_candidates
-from scoreloom.models.registry import CHAMPION
+from scoreloom.models.registry import CHAMPION, DEFAULT_MODEL
 from scoreloom.operators.cleaning import drop_copies
 from scoreloom.plans.catalog import named_plans
 from scoreloom.sources.folders import Folder
@@ -28,7 +29,7 @@ from scoreloom.sources.schemas import conform
 from scoreloom.sources.snapshots import SnapshotTable
 from scoreloom.streaming import features as feature_streams
 from scoreloom.streaming import loop, monitors, scoring
-from scoreloom.streaming.replay import landing_stream
+from scoreloom.streaming.landing import landing_stream
 from scoreloom.streaming.runner import StreamRun
 from scoreloom.tables import MODEL_LOGS, SCHEMAS, Tables
 
@@ -46,9 +47,9 @@ def init(tables: Folder, workspace: Folder) -> dict[str, Any]:
     return status(workspace)
 
 
-def status(workspace: Folder) -> dict[str, Any]:
+def status(workspace: Folder, model: str = DEFAULT_MODEL) -> dict[str, Any]:
     """Tell which version serves, which is champion and which is newest."""
-    space = Workspace(workspace)
+    space = Workspace(workspace, model)
     return {
         "serving_version": space.serving_version(),
         "champion": space.registry.resolve(CHAMPION),
@@ -91,32 +92,73 @@ def materialize(
     return {"rows": store.read().count(), **store.table.notes()}
 
 
+def onboard(
+    source: Folder,
+    output: Folder,
+    entity_key: str,
+    time_field: str,
+    row_id: str,
+    split_files: bool = False,
+    as_of: datetime | None = None,
+) -> dict[str, Any]:
+    """Bring CSV files without a schema into a typed table, a feature view and a snapshot of their own."""
+    roles = (entity_key, time_field, row_id)
+    store = onboard_job.onboard(source, output, *roles, _run_time(as_of), multiline=not split_files)
+    return {"rows": store.read().count(), **store.table.notes()}
+
+
 def train(
-    features: Folder, workspace: Folder, key: str = LINE_ID, cycle: str | None = None, trees: int | None = None
+    features: Folder,
+    workspace: Folder,
+    key: str = LINE_ID,
+    cycle: str | None = None,
+    trees: int | None = None,
+    model: str = DEFAULT_MODEL,
+    experiment: str | None = None,
+    tags: str = "",
+    max_training_rows: int | None = None,
 ) -> list[dict[str, Any]]:
     """Train the candidates on a feature table and register the best as champion."""
-    results = train_job.train(features.read(), key, _cycle(workspace, cycle), default_candidates(trees))
+    named_tags = dict(tag.partition("=")[::2] for tag in tags.split(",") if tag)
+    run, candidates = _cycle(workspace, cycle, model, experiment), default_candidates(trees)
+    results = train_job.train(features.read(), key, run, candidates, CHAMPION, named_tags, max_training_rows)
     return [{name: value for name, value in result.items() if name != "params"} for result in results]
 
 
 def audit(
-    features: Folder, workspace: Folder, key: str = LINE_ID, cycle: str | None = None, version: int | None = None
+    features: Folder,
+    workspace: Folder,
+    key: str = LINE_ID,
+    cycle: str | None = None,
+    version: int | None = None,
+    model: str = DEFAULT_MODEL,
 ) -> DataFrame:
     """Audit a version, by default the champion, for gender bias before and after mitigation."""
-    return audit_job.audit(features.read(), key, _cycle(workspace, cycle), version).report
+    return audit_job.audit(features.read(), key, _cycle(workspace, cycle, model), version).report
 
 
-def deploy(workspace: Folder, version: int | None = None) -> dict[str, Any]:
+def deploy(workspace: Folder, version: int | None = None, model: str = DEFAULT_MODEL) -> dict[str, Any]:
     """Switch serving to the champion, or promote or roll back to the given version."""
-    space = Workspace(workspace)
+    space = Workspace(workspace, model)
     space.deploy(space.registry.require(CHAMPION) if version is None else version)
-    return status(workspace)
+    return status(workspace, model)
 
 
-def serve(requests: Folder, workspace: Folder, responses: Folder) -> DataFrame:
+def rollback(
+    workspace: Folder, cycle: str | None = None, model: str = DEFAULT_MODEL, take_over: bool = False
+) -> dict[str, int]:
+    """Return serving to the previous champion. Repeated under one --cycle, it goes no further back."""
+    return cycles.roll_back(_cycle(workspace, cycle, model), take_over)
+
+
+def serve(
+    requests: Folder, workspace: Folder, responses: Folder, model: str = DEFAULT_MODEL, mitigated: bool = False
+) -> DataFrame:
     """Answer a table of JSON requests with the serving version, and count the responses by status."""
-    space, asked = Workspace(workspace), _table(requests, "prediction_requests")
-    answers = serve_job.serve(asked, space.store.read(), space.registry, responses, space.require_serving())
+    space, asked = Workspace(workspace, model), _table(requests, "prediction_requests")
+    version = space.require_serving()
+    rules = space.fairness_rules(version) if mitigated else None
+    answers = serve_job.serve(asked, space.store.read, space.registry, responses, version, rules)
     return answers.groupBy("status", "model_version").count()
 
 
@@ -134,9 +176,10 @@ def retrain(
     trees: int | None = None,
     hold_if_biased: bool = False,
     take_over: bool = False,
+    max_training_rows: int | None = None,
 ) -> dict[str, Any]:
     """Run a whole retraining from delivered lines. Name a stopped --cycle to resume it."""
-    how = cycles.Retraining(_run_time(as_of), default_candidates(trees), hold_if_biased, take_over=take_over)
+    how = _retraining(as_of, trees, hold_if_biased, take_over, max_training_rows)
     return cycles.retrain(_table(lines, "application_lines"), _cycle(workspace, cycle), how)
 
 
@@ -149,9 +192,10 @@ def retrain_on_drift(
     trees: int | None = None,
     hold_if_biased: bool = False,
     take_over: bool = False,
+    max_training_rows: int | None = None,
 ) -> dict[str, Any]:
     """Check new applications for drift, and retrain from delivered lines only if they have drifted."""
-    how = cycles.Retraining(_run_time(as_of), default_candidates(trees), hold_if_biased, take_over=take_over)
+    how = _retraining(as_of, trees, hold_if_biased, take_over, max_training_rows)
     arrived, delivered = drop_copies(current.read(), "application_id"), _table(lines, "application_lines")
     return cycles.retrain_on_drift(baseline.read(), arrived, delivered, Workspace(workspace), how)
 
@@ -165,9 +209,10 @@ def release(
     trees: int | None = None,
     hold_if_biased: bool = False,
     take_over: bool = False,
+    max_training_rows: int | None = None,
 ) -> dict[str, int]:
     """Run all stages from the source table to deployment, then check new applications for drift."""
-    how = cycles.Retraining(_run_time(as_of), default_candidates(trees), hold_if_biased, take_over=take_over)
+    how = _retraining(as_of, trees, hold_if_biased, take_over, max_training_rows)
     return cycles.release(source.read(), drop_copies(current.read(), "application_id"), _cycle(workspace, cycle), how)
 
 
@@ -185,11 +230,17 @@ def stream_materialize(
 
 
 def stream_serve(
-    requests: Folder, workspace: Folder, responses: Folder, checkpoint: Folder, every: str | None = None
+    requests: Folder,
+    workspace: Folder,
+    responses: Folder,
+    checkpoint: Folder,
+    every: str | None = None,
+    model: str = DEFAULT_MODEL,
+    mitigated: bool = False,
 ) -> StreamingQuery:
     """Answer requests as they land, switching to each deployed version without a restart."""
     asked = _landing(requests, "prediction_requests")
-    return scoring.serve_stream(asked, Workspace(workspace), responses, StreamRun(checkpoint, every))
+    return scoring.serve_stream(asked, Workspace(workspace, model), responses, StreamRun(checkpoint, every), mitigated)
 
 
 def stream_drift(
@@ -218,15 +269,18 @@ def stream_loop(
     every: str | None = None,
     trees: int | None = None,
     hold_if_biased: bool = False,
-) -> StreamingQuery:
+    min_judged: int = loop.MIN_JUDGED,
+    max_training_rows: int | None = None,
+) -> StreamingQuery | DataFrame:
     """Run the closed loop: serve, watch for drift, retrain on it and move the baseline."""
     arrivals = loop.events(
         _landing(requests, "prediction_requests"),
         _landing(applications, "incoming_applications"),
         _landing(lines, "application_lines"),
     )
-    how = cycles.Retraining(candidates=default_candidates(trees), hold_if_biased=hold_if_biased)
-    return loop.ClosedLoop(Workspace(workspace), baseline.read(), how).start(arrivals, StreamRun(checkpoint, every))
+    how = _retraining(None, trees, hold_if_biased, False, max_training_rows)
+    closed = loop.ClosedLoop(Workspace(workspace), baseline.read(), how, min_judged=min_judged)
+    return (closed.start if every else closed.catch_up)(arrivals, StreamRun(checkpoint, every))
 
 
 ALL = (
@@ -237,9 +291,11 @@ ALL = (
     ingest,
     prepare,
     materialize,
+    onboard,
     train,
     audit,
     deploy,
+    rollback,
     serve,
     monitor,
     retrain,
@@ -262,12 +318,18 @@ OPTION_HELP = {
     "current": "Parquet table of new applications",
     "cycle": "name of the retraining; a used name resumes it (default: a new one)",
     "every": "keep running and start a batch at this interval, such as '1 minute'",
+    "entity_key": "header of the column that names the entity",
+    "experiment": "name under which the runs are logged (default: that of the model)",
     "features": "the Parquet feature table",
     "from_lines": "the source is a Parquet table of delivered lines",
     "history": "Parquet table of feature rows over time",
     "hold_if_biased": "keep a version that the audit flags from serving",
     "key": "column that is unique in the feature table",
     "lines": "Parquet table of delivered CSV lines",
+    "max_training_rows": "fit on a stratified sample of at most so many rows (default: on all)",
+    "min_judged": "applications that must gather before they are judged for drift; a run that ends judges the rest",
+    "mitigated": "decide by the fairness rules that the audit of the serving version has saved",
+    "model": "name of the model, if the workspace holds several",
     "output": "folder for the result and for all else that the query writes",
     "predictions": "folder in which served predictions land",
     "raw_csv": "folder of the raw CSV data set",
@@ -281,7 +343,9 @@ OPTION_HELP = {
     "source": "the input",
     "split_files": "no record spans lines, so a large file may be read by many tasks",
     "tables": "folder that holds the tables as NAME.parquet",
+    "tags": "free tags of the new version, as in owner=retail,ticket=17",
     "take_over": "claim the workspace from a run that was killed",
+    "time_field": "header of the column that tells when a row held",
     "trees": "trees per candidate (default: 200 for the forest, 150 for boosting)",
     "version": "a registered version (default: the champion)",
     "workspace": "folder of the online store, registry, run log and reports",
@@ -296,8 +360,16 @@ def _landing(location: Folder, name: str) -> DataFrame:
     return landing_stream(location, SCHEMAS[name])
 
 
-def _cycle(workspace: Folder, name: str | None) -> Cycle:
-    return Cycle(Workspace(workspace), name) if name else Cycle.new(Workspace(workspace))
+def _cycle(workspace: Folder, name: str | None, model: str = DEFAULT_MODEL, experiment: str | None = None) -> Cycle:
+    space = Workspace(workspace, model, experiment)
+    return Cycle(space, name) if name else Cycle.new(space)
+
+
+def _retraining(
+    as_of: datetime | None, trees: int | None, hold_if_biased: bool, take_over: bool, max_rows: int | None
+) -> cycles.Retraining:
+    as_of, candidates = as_of and to_utc(as_of), default_candidates(trees)
+    return cycles.Retraining(as_of, candidates, hold_if_biased, take_over=take_over, max_training_rows=max_rows)
 
 
 def _run_time(as_of: datetime | None) -> datetime:

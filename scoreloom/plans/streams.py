@@ -1,137 +1,119 @@
-"""The streaming jobs as backfills: a stored feed is played back in batches and the final table is returned.
+"""The streaming jobs as backfills: a stored feed is worked off in batches and the final table is returned.
 
-Called again with the same ``out_dir``, a backfill goes on from its checkpoint.
+Feeds are streamed where they lie: in ``feed_dir`` if given, and otherwise beside the other tables. Called again
+with the same ``out_dir``, a backfill goes on from its checkpoint and takes in the files that were added since.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom import loans
 from scoreloom.jobs.cycles import Retraining
-from scoreloom.jobs.journal import Journal
 from scoreloom.jobs.monitor import training_baseline
 from scoreloom.jobs.workspace import Workspace
-from scoreloom.operators.sizing import input_bytes
 from scoreloom.plans.lifecycle import AT_EXPORT
 from scoreloom.sources.folders import Folder
 from scoreloom.sources.schemas import BIGINT, TIMESTAMP, record
 from scoreloom.sources.scratch import output_folder
 from scoreloom.sources.snapshots import SnapshotTable
 from scoreloom.streaming import features, loop, monitors, scoring
-from scoreloom.streaming.replay import landing_stream, replay
+from scoreloom.streaming.landing import landing_stream
 from scoreloom.streaming.runner import StreamRun
-from scoreloom.tables import MODEL_LOGS, Tables
+from scoreloom.tables import MODEL_LOGS, SCHEMAS, Tables
 
 BATCHES = 3
-
-# The state of a small backfill fits in memory, and every state partition costs files in every batch.
-SMALL_BACKFILL_BYTES = 10 * 1024 * 1024
-SMALL_BACKFILL = {"spark.sql.shuffle.partitions": "2"}
-
-
-@dataclass(frozen=True)
-class _Backfill:
-    stream: DataFrame
-    run: StreamRun
-    out: Folder
-
-    @classmethod
-    def of(cls, tables: Tables, name: str, arrival: str, out_dir: str | None, batches: int) -> _Backfill:
-        """For jobs that do not depend on arrival order: a table of enough files is streamed where it lies."""
-        feed, out = tables.read(name), output_folder(tables.spark, out_dir)
-        # The choice is kept with the checkpoint, so that a restart reads the same files.
-        files_per_batch = Journal(out / "checkpoint").once("layout", lambda: len(feed.inputFiles()) // max(batches, 2))
-        if files_per_batch:
-            stream = landing_stream(tables.location(name), feed.schema, files_per_batch)
-        else:
-            stream = replay(feed, arrival, out / "replay", batches)
-        return cls(stream, _run_for(feed, out), out)
-
-
-def _run_for(feed: DataFrame, out: Folder) -> StreamRun:
-    if input_bytes(feed) <= SMALL_BACKFILL_BYTES:
-        return StreamRun(out / "checkpoint", settings=SMALL_BACKFILL)
-    return StreamRun(out / "checkpoint")
+LOOP_FEEDS = ("prediction_requests", "incoming_applications", "application_lines")
 
 
 def stream_prepare_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Clean CSV deliveries as they arrive and append their features to the offline history."""
-    backfill = _Backfill.of(Tables(spark, data_dir), "application_lines", "delivered_at", out_dir, batches)
-    table = backfill.out / "features"
-    features.prepare_stream(backfill.stream, table, backfill.run).awaitTermination()
-    return features.read_prepared(table)
+    lines, out = _feed(spark, feed_dir or data_dir, "application_lines", batches), output_folder(spark, out_dir)
+    features.prepare_stream(lines, out / "features", _run(out)).awaitTermination()
+    return features.read_prepared(out / "features")
 
 
 def stream_materialize(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep the online store current from arriving feature rows; a late row never replaces a newer one."""
-    tables = Tables(spark, data_dir)
-    backfill = _Backfill.of(tables, "feature_history", "created_at", out_dir, batches)
-    store = Workspace(backfill.out).store
+    rows, out = _feed(spark, feed_dir or data_dir, "feature_history", batches), output_folder(spark, out_dir)
+    store = Workspace(out).store
     stored = record(applicant_id=BIGINT, feature_row_id=BIGINT, event_timestamp=TIMESTAMP, **loans.PROFILE)
-    store.table.adopt(tables.location("online_features"), stored)
-    features.materialize_stream(backfill.stream, "feature_row_id", store, backfill.run).awaitTermination()
+    store.table.adopt(Tables(spark, data_dir).location("online_features"), stored)
+    features.materialize_stream(rows, "feature_row_id", store, _run(out)).awaitTermination()
     store.table.compact()
     return store.table.read().select(*stored.names)
 
 
-def stream_score(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_score(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Answer requests as they arrive, from the online store and the champion loaded at the start."""
-    tables = Tables(spark, data_dir)
-    backfill = _Backfill.of(tables, "prediction_requests", "requested_at", out_dir, batches)
-    store, responses = tables.read("online_features"), backfill.out / "responses"
-    scoring.score_stream(backfill.stream, lambda: store, tables.registry, responses, backfill.run).awaitTermination()
+    tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
+    requests = _feed(spark, feed_dir or data_dir, "prediction_requests", batches)
+    store, responses = tables.read("online_features"), out / "responses"
+    scoring.score_stream(requests, lambda batch: store, tables.registry, responses, _run(out)).awaitTermination()
     return scoring.read_responses(responses)
 
 
 def stream_model_swap(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep answering requests while the champion changes, each response naming the version that made it."""
-    tables = Tables(spark, data_dir)
-    backfill = _Backfill.of(tables, "prediction_requests", "requested_at", out_dir, batches)
-    store, responses = tables.read("online_features"), backfill.out / "responses"
-    query = scoring.score_stream_with_swaps(backfill.stream, lambda: store, tables.registry, responses, backfill.run)
+    tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
+    requests = _feed(spark, feed_dir or data_dir, "prediction_requests", batches)
+    store, responses = tables.read("online_features"), out / "responses"
+    query = scoring.score_stream_with_swaps(requests, lambda batch: store, tables.registry, responses, _run(out))
     query.awaitTermination()
     return scoring.read_responses(responses)
 
 
 def stream_drift_windows(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Judge each day of arriving applications for drift, revising a day when late rows come in."""
-    tables = Tables(spark, data_dir)
-    backfill = _Backfill.of(tables, "incoming_applications", "received_at", out_dir, batches)
-    report = SnapshotTable(backfill.out / "daily_drift")
-    monitors.watch_drift(backfill.stream, tables.read("loan_applications"), report, backfill.run).awaitTermination()
+    arriving, out = _feed(spark, feed_dir or data_dir, "incoming_applications", batches), output_folder(spark, out_dir)
+    baseline, report = Tables(spark, data_dir).read("loan_applications"), SnapshotTable(out / "daily_drift")
+    monitors.watch_drift(arriving, baseline, report, _run(out)).awaitTermination()
     return report.read()
 
 
 def stream_parity_monitor(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep running approval rates per version and gender from served decisions, and flag wide parity gaps."""
-    tables = Tables(spark, data_dir)
-    backfill = _Backfill.of(tables, "served_predictions", "served_at", out_dir, batches)
-    store, report = tables.read("online_features"), SnapshotTable(backfill.out / "parity")
-    monitors.watch_parity(backfill.stream, lambda: store, report, backfill.run).awaitTermination()
+    served, out = _feed(spark, feed_dir or data_dir, "served_predictions", batches), output_folder(spark, out_dir)
+    store, report = Tables(spark, data_dir).read("online_features"), SnapshotTable(out / "parity")
+    monitors.watch_parity(served, lambda batch: store, report, _run(out)).awaitTermination()
     return report.read()
 
 
 def continuous_retraining(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 4, how: Retraining = AT_EXPORT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    feed_dir: str | None = None,
+    batches: int = BATCHES,
+    how: Retraining = AT_EXPORT,
+    min_judged: int = loop.MIN_JUDGED,
 ) -> DataFrame:
-    """Run the closed loop over the requests, applications and deliveries, and give its log of one row per batch."""
-    tables = Tables(spark, data_dir)
-    feeds = (tables.read(name) for name in ("prediction_requests", "incoming_applications", "application_lines"))
-    arrivals, out = loop.events(*feeds), output_folder(spark, out_dir)
+    """Run the closed loop over the requests, applications and deliveries, and give its log.
+
+    Applications are judged for drift once ``min_judged`` have gathered, and the rest when the feeds run dry.
+    """
+    tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
+    arrivals = loop.events(*(_feed(spark, feed_dir or data_dir, name, batches) for name in LOOP_FEEDS))
     workspace = Workspace(out).start_from(tables, "online_features", *MODEL_LOGS)
-    closed = loop.ClosedLoop(workspace, training_baseline(tables.read("loan_applications")), how)
-    closed.start(replay(arrivals, "arrived_at", out / "replay", batches), _run_for(arrivals, out)).awaitTermination()
-    return closed.steps.read()
+    baseline = training_baseline(tables.read("loan_applications"))
+    return loop.ClosedLoop(workspace, baseline, how, min_judged=min_judged).catch_up(arrivals, _run(out))
+
+
+def _feed(spark: SparkSession, feed_dir: str, name: str, batches: int) -> DataFrame:
+    return landing_stream(Tables(spark, feed_dir).location(name), SCHEMAS[name], batches)
+
+
+def _run(out: Folder) -> StreamRun:
+    return StreamRun(out / "checkpoint")

@@ -26,8 +26,11 @@ from scoreloom.sources.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP
 from scoreloom.streaming.runner import StreamRun, first_arrivals
 from scoreloom.streaming.scoring import append_responses
 
+MIN_JUDGED = 100
+
 LOOP_STEP = record(
     batch_id=BIGINT,
+    is_tail=BOOLEAN,
     arrived_until=TIMESTAMP,
     n_requests=BIGINT,
     n_answered=BIGINT,
@@ -76,7 +79,7 @@ class ClosedLoop:
 
     1. Its requests are answered by the version that is serving.
     2. Its deliveries and applications are stored. Applications wait until ``min_judged`` have gathered,
-       and are then judged together against the baseline.
+       because a few say little about drift, and are then judged together against the baseline.
     3. On drift the model is retrained on all deliveries so far, audited and deployed, and the judged
        applications become the baseline, so that one shift causes one retraining. If the retraining fails,
        the old version keeps serving and the old baseline stays.
@@ -88,7 +91,7 @@ class ClosedLoop:
     first_baseline: DataFrame
     how: Retraining
     rules: DriftRules = DEFAULT_RULES
-    min_judged: int = 100
+    min_judged: int = MIN_JUDGED
 
     @property
     def responses(self) -> Folder:
@@ -97,8 +100,8 @@ class ClosedLoop:
 
     @property
     def steps(self) -> AppendOnlyTable:
-        """The log of the loop: one row per batch, with what was seen and the ``action`` taken."""
-        return AppendOnlyTable(self._folder / "steps", LOOP_STEP, ["batch_id"])
+        """The log of the loop: one row per batch and per judged tail, with what was seen and the ``action``."""
+        return AppendOnlyTable(self._folder / "steps", LOOP_STEP, ["batch_id", "is_tail"])
 
     def start(self, arrivals: DataFrame, run: StreamRun) -> StreamingQuery:
         """Run the loop over a stream of ``events``, each counted once."""
@@ -106,29 +109,44 @@ class ClosedLoop:
         run.claim(self._folder)
         return run.for_each_batch(first_arrivals(arrivals, "kind", "event_id"), self._step)
 
+    def catch_up(self, arrivals: DataFrame, run: StreamRun) -> DataFrame:
+        """Work off what has arrived, judge the applications that still wait however few they are, and give the log."""
+        self.start(arrivals, replace(run, every=None)).awaitTermination()
+        last = self.steps.highest("batch_id")
+        if last is not None:
+            left = self._journal(last).record("react")["result"]
+            if left["waiting_batches"] and not self._stored("application", left["waiting_batches"]).isEmpty():
+                nothing_new = dict.fromkeys(["n_requests", "n_answered", "n_deliveries", "n_applications"], 0)
+                step = {"batch_id": last, "is_tail": True, **nothing_new}
+                replace(self, min_judged=1)._conclude(step, left["baseline_batches"], left["waiting_batches"])
+        return self.steps.read()
+
     @property
     def _folder(self) -> Folder:
         return self.workspace.root / "loop"
 
-    def _journal(self, batch_id: int) -> Journal:
-        return Journal(self._folder / "journal" / f"batch-{batch_id}")
+    def _journal(self, batch_id: int, is_tail: bool = False) -> Journal:
+        return Journal(self._folder / "journal" / f"{'tail' if is_tail else 'batch'}-{batch_id}")
 
     def _step(self, batch: DataFrame, batch_id: int) -> None:
-        journal = self._journal(batch_id)
-        before = self._journal(batch_id - 1).record("react").get("result", {})
-        baseline, waiting = before.get("baseline_batches", []), [*before.get("waiting_batches", []), batch_id]
-
-        taken = journal.once("take", lambda: self._take(batch, batch_id))
+        reactions = (self._journal(batch_id - 1, is_tail).record("react").get("result") for is_tail in (True, False))
+        before = next(filter(None, reactions), {})
+        taken = self._journal(batch_id).once("take", lambda: self._take(batch, batch_id))
+        step = {"batch_id": batch_id, "is_tail": False, **taken}
+        self._conclude(step, before.get("baseline_batches", []), [*before.get("waiting_batches", []), batch_id])
+
+    def _conclude(self, step: dict[str, Any], baseline: list[int], waiting: list[int]) -> None:
+        """Judge the waiting applications, react, and log the step."""
+        journal = self._journal(step["batch_id"], step["is_tail"])
         judged = journal.once("judge", lambda: self._judge(baseline, waiting))
         reaction = journal.once("react", lambda: self._react(judged, baseline, waiting))
-        step = {"batch_id": batch_id, **taken, **judged, **reaction}
-        self.steps.add(frame_of(batch.sparkSession, [step], LOOP_STEP))
+        self.steps.add(frame_of(self._folder.spark, [{**step, **judged, **reaction}], LOOP_STEP))
 
     def _take(self, batch: DataFrame, batch_id: int) -> dict[str, Any]:
         """Answer the requests of a batch and store its other events."""
         version = self.workspace.require_serving()
         requests = batch.where("kind = 'request'").selectExpr("event_id AS request_id", loans.APPLICANT)
-        answers = answer(requests, self.workspace.store.read(), self.workspace.registry.load(version), version)
+        answers = answer(requests, self.workspace.store.read(requests), self.workspace.registry.load(version), version)
         append_responses(answers, self.responses, batch_id)
         for kind, schema in _KEPT.items():
             AppendOnlyTable(self._batch(kind, batch_id), schema, ["event_id"]).add(batch.where(F.col("kind") == kind))

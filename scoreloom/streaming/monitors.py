@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
@@ -12,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scoreloom import loans
 from scoreloom.functions.times import period_start
 from scoreloom.jobs.journal import Journal
+from scoreloom.jobs.serve import StoreReader
 from scoreloom.operators.bins import BaselineBins
 from scoreloom.operators.cleaning import finite_values
 from scoreloom.operators.drift import DEFAULT_RULES, DriftRules
@@ -61,9 +61,7 @@ def watch_drift(
     return run.for_each_batch(judged.drop("counts"), revise, mode="update")
 
 
-def watch_parity(
-    predictions: DataFrame, store: Callable[[], DataFrame], report: SnapshotTable, run: StreamRun
-) -> StreamingQuery:
+def watch_parity(predictions: DataFrame, store: StoreReader, report: SnapshotTable, run: StreamRun) -> StreamingQuery:
     """Keep approval rates per model version and gender, and flag versions whose parity gap is too wide.
 
     Each batch's counts are added to the stored ones. The report names the last batch it includes, so a
@@ -75,7 +73,7 @@ def watch_parity(
     def add(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= report.notes()["last_batch"]:
             return
-        decisions = loans.LOAN_FEATURES.online_features(batch, store(), [loans.SENSITIVE])
+        decisions = loans.LOAN_FEATURES.online_features(batch, store(batch), [loans.SENSITIVE])
         counts = served_counts(decisions, groups, "approved")
         totals = (
             counts.unionByName(report.read().select(*counts.columns))

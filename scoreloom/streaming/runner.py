@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scoreloom.session import session_settings
@@ -21,20 +21,17 @@ STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_COPY_SALTS = 1024
 
 
 def first_arrivals(stream: DataFrame, *key: str) -> DataFrame:
     """Each row of a stream once, where rows with one key are copies.
 
-    On a stream ``dropDuplicates`` would send every copy of a row to one task, so the copies within each
-    Arrow batch are dropped before the shuffle.
+    On a stream ``dropDuplicates`` sends every copy of a row to one task. So copies are first dropped within
+    ``_COPY_SALTS`` groups of the tasks that read them, and at most so many meet in the end.
     """
-
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
-
-    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(list(key))
+    salted = stream.withColumn("_salt", F.spark_partition_id() % _COPY_SALTS)
+    return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(list(key))
 
 
 @dataclass(frozen=True)
@@ -42,12 +39,12 @@ class StreamRun:
     """Where a stream keeps its progress, and how it is triggered.
 
     Without ``every``, such as ``"1 minute"``, it works off the input that is there and then stops.
-    ``settings`` apply to this query alone.
+    ``settings`` apply to this query alone, on top of ``STATE_ON_DISK``.
     """
 
     checkpoint: Folder
     every: str | None = None
-    settings: Mapping[str, str] = field(default_factory=STATE_ON_DISK.copy)
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def claim(self, output: Folder) -> None:
         """Tie an output that is kept by batch id to this checkpoint.
@@ -65,7 +62,7 @@ class StreamRun:
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query whose sink is already chosen."""
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        with session_settings(self.checkpoint.spark, self.settings):
+        with session_settings(self.checkpoint.spark, {**STATE_ON_DISK, **self.settings}):
             return writer.option("checkpointLocation", self.checkpoint.path).start()
 
     def for_each_batch(

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scoreloom import loans
 from scoreloom.jobs.journal import Journal
-from scoreloom.jobs.serve import RESPONSE, answer, answer_by_version, decode
+from scoreloom.jobs.serve import RESPONSE, StoreReader, answer, answer_by_version, decode
 from scoreloom.jobs.workspace import Workspace
 from scoreloom.models.registry import CHAMPION, Registry
 from scoreloom.sources.appends import AppendOnlyTable
@@ -19,31 +19,37 @@ from scoreloom.streaming.runner import StreamRun, first_arrivals
 
 
 def score_stream(
-    requests: DataFrame, store: Callable[[], DataFrame], registry: Registry, responses: Folder, run: StreamRun
+    requests: DataFrame, store: StoreReader, registry: Registry, responses: Folder, run: StreamRun
 ) -> StreamingQuery:
     """Answer each request once with the champion loaded at the start. ``store`` is read for every batch."""
     version = registry.require(CHAMPION)
     model = registry.load(version)
 
     def respond(batch: DataFrame, batch_id: int) -> None:
-        append_responses(answer(batch, store(), model, version), responses, batch_id)
+        append_responses(answer(batch, store(batch), model, version), responses, batch_id)
 
     return _start(requests, respond, responses, run)
 
 
-def serve_stream(requests: DataFrame, workspace: Workspace, responses: Folder, run: StreamRun) -> StreamingQuery:
-    """Answer each request once with the version that is deployed when its batch is processed."""
+def serve_stream(
+    requests: DataFrame, workspace: Workspace, responses: Folder, run: StreamRun, mitigated: bool = False
+) -> StreamingQuery:
+    """Answer each request once with the version that is deployed when its batch is processed.
+
+    If ``mitigated``, the fairness rules that were saved by that version's audit decide.
+    """
     load = lru_cache(maxsize=1)(workspace.registry.load)
 
     def respond(batch: DataFrame, batch_id: int) -> None:
         version = workspace.require_serving()
-        append_responses(answer(batch, workspace.store.read(), load(version), version), responses, batch_id)
+        rules = workspace.fairness_rules(version) if mitigated else None
+        append_responses(answer(batch, workspace.store.read(batch), load(version), version, rules), responses, batch_id)
 
     return _start(requests, respond, responses, run)
 
 
 def score_stream_with_swaps(
-    requests: DataFrame, store: Callable[[], DataFrame], registry: Registry, responses: Folder, run: StreamRun
+    requests: DataFrame, store: StoreReader, registry: Registry, responses: Folder, run: StreamRun
 ) -> StreamingQuery:
     """Answer each request once with the champion of its own moment, following the alias as it moves.
 
@@ -55,7 +61,8 @@ def score_stream_with_swaps(
     def respond(batch: DataFrame, batch_id: int) -> None:
         last_seen = moves_seen.once(f"batch-{batch_id}", registry.last_change_id)
         assigned = registry.with_alias_at(batch, "requested_at", last_change_id=last_seen)
-        append_responses(answer_by_version(assigned, store(), registry, f"{CHAMPION}_version"), responses, batch_id)
+        answers = answer_by_version(assigned, store(batch), registry, f"{CHAMPION}_version")
+        append_responses(answers, responses, batch_id)
 
     return _start(requests, respond, responses, run)
 

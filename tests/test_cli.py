@@ -7,8 +7,10 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from scoreloom.cli import main
+from scoreloom.jobs.workspace import Workspace
 from scoreloom.plans import preparation_sql
 from scoreloom.sources.snapshots import SnapshotTable
 from tests.comparing import assert_same_table, run_sql
@@ -38,6 +40,13 @@ def test_the_stages_lead_from_nothing_to_answered_requests(cli, folder):
     assert json.loads(cli("deploy --workspace @space"))["serving_version"] == 1
     cli("serve --requests %prediction_requests.parquet --workspace @space --responses @responses")
     assert (folder / "responses").read().where("status = 'ok' AND model_version = '1'").count() > 500
+    # A saved rule that refuses one gender outright shows that serving reads the rules and fits none.
+    rules = Workspace(folder / "space").rules_folder(1)
+    strict = rules.read().where("gender = 'Male'").withColumns({"t0": F.lit(2.0), "t1": F.lit(2.0)})
+    rules.write((folder / "strict").write(strict))
+    cli("serve --requests %prediction_requests.parquet --workspace @space --responses @fair --mitigated")
+    approved = (folder / "fair").read().where("approved").join((folder / "features").read(), "applicant_id")
+    assert approved.select("gender").distinct().collect() == [("Female",)]
     cli("monitor --baseline @features --current @features --report @features", exit_code=1)
     cli("monitor --baseline @features --current @features --report @drift")
     assert (folder / "drift").read().where("NOT drifted").count() == 8
@@ -62,6 +71,8 @@ def test_a_workspace_is_taken_over_retrained_and_watched(cli, folder, tiny_dir):
     assert json.loads(cli("init --tables % --workspace @space"))["serving_version"] == 9
     command = "retrain --lines %application_lines.parquet --workspace @space --cycle weekly --trees 2"
     assert [json.loads(cli(command))["status"] for _ in range(2)] == ["finished", "already_finished"]
+    assert json.loads(cli("rollback --workspace @space")) == {"version_before": 11, "version_after": 9}
+    cli("serve --requests %prediction_requests.parquet --workspace @space --responses @r --mitigated", exit_code=1)
     assert json.loads(cli("deploy --workspace @space --version 9")) == {
         "serving_version": 9,
         "champion": 9,

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -22,12 +23,28 @@ from scoreloom.plans import streams
 from scoreloom.sources.folders import NoteLog
 from scoreloom.sources.schemas import frame_of
 from scoreloom.streaming import loop, scoring
-from scoreloom.streaming.replay import landing_stream, replay
-from scoreloom.streaming.runner import StreamRun
+from scoreloom.streaming.landing import landing_stream
+from scoreloom.streaming.runner import StreamRun, first_arrivals
 from scoreloom.tables import MODEL_LOGS, SCHEMAS, Tables
 from tests.comparing import assert_same_table, run_sql, statement_of
 
 REQUEST = SCHEMAS["prediction_requests"]
+FEEDS = {
+    streams.stream_prepare_features: "application_lines",
+    streams.stream_materialize: "feature_history",
+    streams.stream_score: "prediction_requests",
+    streams.stream_model_swap: "prediction_requests",
+    streams.stream_drift_windows: "incoming_applications",
+    streams.stream_parity_monitor: "served_predictions",
+}
+
+
+@pytest.fixture(autouse=True)
+def few_state_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 @pytest.fixture
@@ -37,7 +54,7 @@ def workspace(spark, odd_dir, folder):
 
 @pytest.fixture
 def run(folder):
-    return StreamRun(folder / "checkpoint", settings=streams.SMALL_BACKFILL)
+    return StreamRun(folder / "checkpoint")
 
 
 @pytest.fixture
@@ -72,32 +89,43 @@ def versions_by_request(responses) -> list[tuple]:
     return sorted(scoring.read_responses(responses).select("request_id", "model_version").collect())
 
 
-def test_a_replay_hands_over_every_row_in_order_of_arrival(spark, odd_dir, folder, run):
-    table, batches = Tables(spark, odd_dir).read("served_predictions"), []
+def deliver(data_dir: str, name: str, landing: Path, parts: range) -> str:
+    """Land some of the four quarters of a feed as files, and give the folder of feeds."""
+    table = pq.read_table(f"{data_dir}/{name}.parquet")
+    (landing / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+    for part in parts:
+        pq.write_table(table[part::4], landing / f"{name}.parquet" / f"{part}.parquet")
+    return str(landing)
 
-    def note(batch, batch_id):
-        batches.append(batch.agg(F.min("served_at"), F.max("served_at"), F.count("*")).first())
 
-    run.for_each_batch(replay(table, "served_at", folder / "played back", 3), note).awaitTermination()
-    times = [moment for batch in batches for moment in batch[:2]]
-    assert len(batches) == 3 and times == sorted(times) and sum(batch[2] for batch in batches) == table.count()
+@pytest.mark.parametrize("plan", FEEDS)
+def test_a_stream_begun_with_one_file_takes_in_later_ones_across_a_stop(spark, odd_dir, tmp_path, monkeypatch, plan):
+    land, out_dir = partial(deliver, odd_dir, FEEDS[plan], tmp_path / "feeds"), str(tmp_path / "out")
+    plan(spark, odd_dir, out_dir, land(range(1)))
+    feed_dir = land(range(1, 3))
+    if plan is not streams.stream_prepare_features:
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
+            stop_after_batch(patch, 1)
+            plan(spark, odd_dir, out_dir, feed_dir)
+    resumed = plan(spark, odd_dir, out_dir, land(range(3, 4)), batches=1)
+    assert_same_table(resumed, run_sql(statement_of(plan), odd_dir))
+    assert "RocksDBStateStoreProvider" in Path(out_dir, "checkpoint", "offsets", "0").read_text()
 
 
-@pytest.mark.parametrize(
-    "plan",
-    [
-        streams.stream_materialize,
-        streams.stream_score,
-        streams.stream_model_swap,
-        streams.stream_drift_windows,
-        streams.stream_parity_monitor,
-    ],
-)
-def test_a_stopped_stream_resumes_without_losing_or_repeating_rows(spark, odd_dir, folder, monkeypatch, plan):
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
-        stop_after_batch(patch, 1)
-        plan(spark, odd_dir, folder.path, batches=5)
-    assert_same_table(plan(spark, odd_dir, folder.path), run_sql(statement_of(plan), odd_dir))
+def test_a_partitioned_feed_of_many_files_keeps_its_partition_column_as_it_grows(spark, odd_dir, folder):
+    served, plan = Tables(spark, odd_dir).read("served_predictions"), streams.stream_parity_monitor
+    for half in ("prediction_id < 300", "prediction_id >= 300"):
+        served.where(half).write.parquet(f"{folder.path}/feeds/served_predictions.parquet", "append", "model_version")
+        report = plan(spark, odd_dir, f"{folder.path}/out", f"{folder.path}/feeds", batches=2)
+    assert_same_table(report, run_sql(statement_of(plan), odd_dir))
+    assert Path(folder.path, "out", "checkpoint", "commits", "2").exists()
+
+
+def test_copies_are_dropped_without_python(spark, odd_dir, folder, run):
+    requests = landing_stream(Tables(spark, odd_dir).location("prediction_requests"), REQUEST)
+    query = run.start(first_arrivals(requests, "request_id").writeStream.format("noop"))
+    query.awaitTermination()
+    assert "Arrow" not in query._jsq.explainInternal(False)
 
 
 def test_the_feature_sink_skips_a_batch_it_has_written(spark, odd_dir, folder):
@@ -112,7 +140,7 @@ def test_the_feature_sink_skips_a_batch_it_has_written(spark, odd_dir, folder):
 
 def test_a_running_stream_follows_promotions_and_rollbacks(folder, workspace, ask):
     registry, responses = workspace.registry, folder / "responses"
-    running = StreamRun(folder / "checkpoint", "0 seconds", streams.SMALL_BACKFILL)
+    running = StreamRun(folder / "checkpoint", "0 seconds")
     query = scoring.score_stream_with_swaps(ask(0, utc_now()), workspace.store.read, registry, responses, running)
     try:
         for request_id, version in ((1, 4), (2, 1)):
@@ -166,7 +194,7 @@ def test_the_loop_retrains_once_per_shift_even_across_a_stop(spark, odd_dir, fol
         arrivals.coalesce(1).write.mode("append").parquet((folder / "landing").path)
 
     closed = loop.ClosedLoop(workspace, usual, Retraining(candidates=default_candidates(trees=2)))
-    stream = landing_stream(folder / "landing", arrivals.schema, files_per_batch=1)
+    stream = landing_stream(folder / "landing", arrivals.schema, batches=1000)
     # The claim that the loop would leave behind if it were killed while retraining.
     NoteLog(workspace.root / "claims").append({"holder": "loop-2"})
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
@@ -187,6 +215,19 @@ def test_the_loop_retrains_once_per_shift_even_across_a_stop(spark, odd_dir, fol
     assert_same_table(answered.select("request_id"), requests.select("request_id").distinct())
 
 
+def test_a_run_that_ends_judges_its_tail_once(spark, odd_dir, folder, workspace, run):
+    tables, usual = Tables(spark, odd_dir), synthetic_applications(spark, 60)
+    ids = {"application_id": F.col(loans.APPLICANT), "received_at": instant(datetime(2025, 1, 1))}
+    requests, lines = (tables.read(name).where("false") for name in ("prediction_requests", "application_lines"))
+    arrivals = loop.events(requests, usual.withColumns(ids), lines)
+    closed = loop.ClosedLoop(workspace, usual, Retraining())
+    for _ in range(2):
+        arrivals.coalesce(1).write.mode("append").parquet((folder / "landing").path)
+        steps = closed.catch_up(landing_stream(folder / "landing", arrivals.schema), run)
+    found = steps.select("batch_id", "is_tail", "action", "n_judged").collect()
+    assert sorted(found) == [(0, False, "waiting", 0), (0, True, "steady", 60), (1, False, "waiting", 0)]
+
+
 def test_the_loop_accounts_for_every_event_of_the_tables(spark, tiny_dir):
     how = Retraining(candidates=default_candidates(trees=2))
     steps = streams.continuous_retraining(spark, tiny_dir, batches=2, how=how)
