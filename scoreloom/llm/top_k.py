@@ -18,6 +18,7 @@ from pyspark.sql.types import IntegralType
 from scoreloom.llm.groups import shuffle_partitions
 from scoreloom.sources.scratch import pin
 
+_PART_COMPONENTS = 2**22
 _TILE_QUERIES, _TILE_CANDIDATES = 256, 4096
 _LEAST_LONG, _GREATEST_LONG = -(2**63), 2**63 - 1
 
@@ -45,8 +46,8 @@ def top_k_search(
     whole = all(isinstance(side.schema[vector_column].dataType.elementType, IntegralType) for side in sides)
     number = "long" if whole else "double"
     queries, candidates = (pin(_usable_vectors(side, id_column, vector_column, number)) for side in sides)
-    n_blocks = max(1, math.ceil(queries.count() / shard_rows))
-    n_shards = math.ceil(max(candidates.count() / shard_rows, shuffle_partitions(queries.sparkSession) / n_blocks))
+    n_blocks, n_shards = (_parts_for(side, shard_rows) for side in (queries, candidates))
+    n_shards = max(n_shards, math.ceil(shuffle_partitions(queries.sparkSession) / n_blocks))
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(block, shard.sort_by("id"), k + skip_own_id)
@@ -78,6 +79,12 @@ def _usable_vectors(rows: DataFrame, id_column: str, vector_column: str, number:
     return usable.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
+def _parts_for(vectors: DataFrame, most_rows: int) -> int:
+    """The number of parts that keeps each within ``most_rows`` and, for long vectors, within memory."""
+    n_rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    return max(1, math.ceil(n_rows / most_rows), math.ceil(n_rows * (width or 0) / _PART_COMPONENTS))
+
+
 def _dealt(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
     """Deal one side into its own parts by id, and repeat it for each part of the other side."""
     dealt = vectors.withColumn(own, F.pmod(F.xxhash64("id"), n_own))
