@@ -79,7 +79,7 @@ def mark_leaks(
     def leaks_of(shard: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("question", "answer"), n_shards) == shard).toArrow()
         finder = WorkerCopy(docs.sparkSession, LeakFinder(own, rule))
-        return text_function(lambda texts: finder.get().find(texts), LEAKS).asNondeterministic()(text)
+        return text_function(lambda texts: finder.get().find(texts), LEAKS, stay_put=True)(text)
 
     if n_shards == 1:
         return docs.withColumn("leaks", leaks_of(0))

@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from scoreloom.functions.draws import random_bits
 from scoreloom.llm.arrays import Words, offsets_of, owners_of
 from scoreloom.llm.factorisation import SPARSE_ROW, FactorisationMachine, SparseRows, Training, fit_machine
 from scoreloom.llm.tasks import WorkerCopy, text_function, whole_text
+from scoreloom.operators.sampling import sample_exact
 from scoreloom.sources.scratch import pin
 
 # Kinds of words whose share describes a text.
@@ -61,8 +63,8 @@ def fit_quality_model(
     known = known.where("label IN (0, 1)").groupBy("id").agg(F.min("label").alias("label"))
     inputs = docs.select(id_column, whole_text(text_column), _metadata_buckets(docs, metadata))
     inputs = inputs.toDF("id", "text", "metadata")
-    drawn = known.join(inputs, "id", "left_semi").withColumn("draw", F.xxhash64("id", F.lit(training.seed)))
-    sample = inputs.join(F.broadcast(pin(drawn.orderBy("draw", "id").limit(max_training_rows))), "id")
+    drawn = sample_exact(pin(known.join(inputs, "id", "left_semi")), "id", max_training_rows, training.seed)
+    sample = inputs.join(F.broadcast(drawn.withColumn("draw", random_bits("id", training.seed, "order"))), "id")
 
     described = sample.withColumn("row", text_function(_describe_as_arrow, SPARSE_ROW)("text", "metadata"))
     examples = described.groupBy("draw", "label").agg(F.min("row").alias("row")).select("draw", "label", "row.*")
@@ -160,4 +162,5 @@ def _score(docs: DataFrame, model: QualityModel, text_column: str) -> Column:
         has_words = pc.binary_length(pc.utf8_trim_whitespace(texts)).to_numpy() > 0
         return machine.get().probabilities(describe(texts, metadata)) * has_words
 
-    return text_function(scores, "double")(whole_text(text_column), _metadata_buckets(docs, model.metadata))
+    score = text_function(scores, "double", stay_put=True)
+    return score(whole_text(text_column), _metadata_buckets(docs, model.metadata))

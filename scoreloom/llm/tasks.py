@@ -30,15 +30,19 @@ def text_chunks(texts: pa.Array) -> list[slice]:
     return chunks(pc.binary_length(texts).to_numpy() + CHUNK_BYTES // MAX_CHUNK_ROWS, CHUNK_BYTES)
 
 
-def text_function(compute: Callable[..., Any], returns: str) -> Callable[..., Column]:
-    """A column function that calls ``compute(texts, *others)`` on one chunk at a time, for one value per text."""
+def text_function(compute: Callable[..., Any], returns: str, stay_put: bool = False) -> Callable[..., Column]:
+    """A column function that calls ``compute(texts, *others)`` on one chunk at a time, for one value per text.
+
+    With ``stay_put`` Spark may not push a filter on the value further down, which would compute it a second time.
+    """
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     def over_texts(texts: pa.Array, *others: pa.Array) -> pa.Array:
         results = (compute(*(column[rows] for column in (texts, *others))) for rows in text_chunks(texts))
         return pa.chunked_array([pa.array(result, arrow_type) for result in results], arrow_type).combine_chunks()
 
-    return F.arrow_udf(over_texts, returns)
+    function = F.arrow_udf(over_texts, returns)
+    return function.asNondeterministic() if stay_put else function
 
 
 class WorkerCopy:
