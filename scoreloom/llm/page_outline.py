@@ -33,6 +33,9 @@ FURNITURE_WORDS = frozenset(
 )
 ARTICLE_WORDS = frozenset("article content entry main post story text".split())
 
+# Classes such as ``has-sidebar`` or ``comments-open`` say something about an element, not what it is.
+MODIFIER_CLASS = re.compile(r"(?:has|no|with|without|tag|category)[-_].*|.*[-_](?:open|closed|enabled|disabled)")
+
 # What a container passes on of its score to the one around it, and how much a telling name multiplies it.
 INHERITED_SHARE = 0.7
 ARTICLE_TAG_WEIGHT, ARTICLE_WORD_WEIGHT = 2.5, 1.3
@@ -117,7 +120,9 @@ class PageOutline:
 
     def _below(self, containers: Sequence[Element]) -> set[Element]:
         kept = set(containers)
-        kept.update(element for element in self._elements if element.parent in kept and not element.is_left_out())
+        for element in self._elements:
+            if element.parent in kept and not element.is_left_out():
+                kept.add(element)
         return kept
 
     def _read(self, markup: str) -> None:
@@ -165,7 +170,7 @@ class PageOutline:
                 parent.score += element.score * (INHERITED_SHARE if element.tag in CONTAINERS else 1)
 
     def _clear_wrappers(self) -> bool:
-        """Some pages wrap everything in a form or in a class like ``with-sidebar``. Tell if this one does."""
+        """Some pages wrap everything in a form or in a class like ``sidebar-layout``. Tell if this one does."""
         enough = max(self._elements[0].prose, MIN_WRAPPED_CHARACTERS)
         wrappers: set[Element | None] = set()
         for element in reversed(self._elements):
@@ -204,6 +209,7 @@ def _is_open_inline(stack: Sequence[Element], tag: str) -> bool:
 def _new_element(tag: str, attributes: str, parent: Element) -> Element:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)} if attributes else {}
     names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}".split()
+    names = [name for name in names if not MODIFIER_CLASS.fullmatch(name)]
     words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
     is_hidden = "hidden" in values or ("style" in values and bool(_HIDING_STYLE.search(values["style"])))
     is_named_article = tag == "main" or not ARTICLE_WORDS.isdisjoint(words)

@@ -32,12 +32,13 @@ def own_text(markup: str) -> str:
         (f"<article><p>a</article><div id=userComments><article><p>{LONG}</article></div>", "a"),
         (f"<article><h1>t</h1><div class=content><p>{LONG}</div></article><div>x y</div>", f"t\n\n{LONG}"),
         (f"<div class=part><p>{LONG}</div><div>x</div><div class=part><p>b</div>", f"{LONG}\n\nb"),
-        (f"<form><div class=with-sidebar><div><h1>t</h1><p>{LONG}</div><nav>x</nav></div></form>", f"t\n\n{LONG}"),
+        (f"<form><div class=sidebar-layout><div><h1>t</h1><p>{LONG}</div><nav>x</nav></div></form>", f"t\n\n{LONG}"),
         ("<p>see <a href=/>it</a><ul><li><a href=/>x</a><li><a href=/>y</a></ul><ol><li>a<li>b", "see it\n\na\n\nb"),
         ("<header><h1>site</h1></header><article></article><footer>x</footer>", ""),
         ("</div></b><svg/><p><b>a<p>b</b> c<script>never closed", "a\n\nb c"),
+        ("<div class='post tag-social comments-open'>a<div class=post-comments>x</div></div>", "a"),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_blocks_and_furniture(markup, text):
     assert own_text(markup) == text
