@@ -6,6 +6,8 @@ return the columns they were given. Every stage gives no rows for no rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from scoreloom.llm.packing import pack_documents
 from scoreloom.llm.quality import drop_low_quality
 from scoreloom.llm.queries import with_checksums
 from scoreloom.llm.simhash import drop_near_duplicates
+from scoreloom.session import build_session
+from scoreloom.sources.folders import Folder
 from scoreloom.sources.scratch import pin
 
 
@@ -69,9 +73,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each reads what the one before it wrote as Parquet to the shared folder."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each reads what the one before it wrote as Parquet.
+
+    With ``out_dir`` every stage's table is kept there under its name, and a run that was stopped goes on after
+    the last complete one. Otherwise the tables are scratch in the shared folder.
+    """
     docs = Corpus(spark, sf_dir).read("documents")
-    for _, stage in STAGES:
-        docs = pin(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if out_dir is None:
+            docs = pin(stage(spark, docs, sf_dir))
+        else:
+            table = Folder(spark, out_dir) / name
+            docs = table.read() if (table / "_SUCCESS").exists() else table.write(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """The command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="folder that holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the stages' tables; a used one resumes its run")
+    options = parser.parse_args()
+    run(build_session(), options.tables, options.output)
+
+
+if __name__ == "__main__":
+    main()
