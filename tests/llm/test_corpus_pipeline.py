@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from scoreloom.llm.__main__ import main
 from scoreloom.llm.corpus import Corpus
 from tests.comparing import frame
 from tests.llm.texts import prose, with_clashes
@@ -45,3 +46,15 @@ def test_every_decision_reaches_the_packed_sequences(spark, tiny_dir, folder):
     sizes = dict(corpus_pipeline.run(spark, folder.path).select("doc_id", "doc_tokens").collect())
     assert sizes.keys() & planted.keys() == {9001, 9002, 9004}
     assert sizes[9002] == 4 and len(sizes) > 120
+
+
+def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, tiny_dir, folder):
+    for name, _ in corpus_pipeline.STAGES[:-1]:
+        (folder / name).write(frame(spark, [(7, "ka lo.")], DOCUMENT))
+    pieces = corpus_pipeline.run(spark, tiny_dir, folder.path)
+    assert pieces.select("doc_id", "length").collect() == [(7, 4)] and (folder / "packing").exists()
+
+
+def test_a_query_runs_from_the_command_line(spark, tiny_dir, folder):
+    main(["benchmark_leaks", "--tables", tiny_dir, "--output", folder.path], spark)
+    assert folder.read().count() == Corpus(spark, tiny_dir).read("documents").count()
