@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from dataclasses import dataclass
@@ -9,17 +10,20 @@ from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import AddedToken, Tokenizer
 
 from scoreloom.llm.arrays import Words, offsets_of
 
 # A full stop, question or exclamation mark, and any closing quotes or brackets.
 SENTENCE_END = "[.!?…。！？][\"'”’»)\\]]*"
 
-MAX_REMEMBERED_WORDS = 2**20
-_ID_BYTES = 4
-_WORDS_AT_ONCE = 4096
-_SPACING_PROBE = " One  two,\nthree's\t4 5.\r\n\x0b\x0cÉnd "
+MAX_REMEMBERED_BYTES = 2**26
+_WORDS_AT_ONCE = 256
+_SPACING_PROBE = " One  two,\nthree's\t4 5.\r\nÉnd a\x0bb\x0cc "
+
+# No word holds a line break, so as a token of its own it parts the words that are encoded in one call.
+_SEPARATOR = "\n"
 
 
 @dataclass(frozen=True)
@@ -35,34 +39,48 @@ class TextEncoder:
     """A tokenizer of the ``tokenizers`` library, applied without special tokens, truncation or padding.
 
     One that drops white space gives a word the same ids wherever it stands. Each distinct word is then encoded
-    once, and the first ``MAX_REMEMBERED_WORDS`` are remembered, which saves most of the time.
+    once, and words are remembered up to ``MAX_REMEMBERED_BYTES``, which saves most of the time.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[str, bytes] = {}
-        whole, *words = self._packed_ids([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._drops_white_space = whole == b"".join(words)
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self._drops_white_space = self._ids(_SPACING_PROBE) == list(chain(*map(self._ids, _SPACING_PROBE.split())))
+        if self._drops_white_space:
+            self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
 
     def encode(self, texts: list[str]) -> Tokens:
         """The tokens of whole texts."""
+        # A task has one core, on which the library's thread pool would only add work.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return self._encode_words(texts) if self._drops_white_space else self._encode_texts(texts)
 
     def _encode_words(self, texts: list[str]) -> Tokens:
         words = Words.of(pa.array(texts, pa.string()))
-        forms = words.distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._remembered.get, forms))
-        for numbers in batched([number for number, ids in enumerate(packed) if ids is None], _WORDS_AT_ONCE):
-            for number, ids in zip(numbers, self._packed_ids([forms[number] for number in numbers])):
-                packed[number] = ids
-                if len(self._remembered) < MAX_REMEMBERED_WORDS and len(ids) <= 16 * _ID_BYTES:
-                    self._remembered[forms[number]] = ids
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // _ID_BYTES
-        ids, word_offsets = words.expand(np.frombuffer(b"".join(packed), np.uint32), offsets_of(lengths))
+        by_form = self._recall_or_learn(words.distinct)
+        ids, word_offsets = words.expand(by_form.flatten().to_numpy(), offsets_of(by_form.value_lengths()))
         return Tokens(ids, word_offsets[words.offsets], word_offsets[1:][words.matching(f"{SENTENCE_END}$")])
 
+    def _recall_or_learn(self, forms: pa.Array) -> pa.ListArray:
+        """The ids of each of some distinct words."""
+        places = pc.index_in(self._known_words, forms).fill_null(-1).to_numpy()
+        rows = np.full(len(forms), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = forms.filter(rows < 0)
+        rows[rows < 0] = len(self._known_words) + np.arange(len(new))
+
+        texts = (_SEPARATOR.join([*some, ""]) for some in batched(new.to_numpy(zero_copy_only=False), _WORDS_AT_ONCE))
+        parted = np.fromiter(chain.from_iterable(map(self._ids, texts)), np.uint32)
+        ends = np.flatnonzero(parted == self._tokenizer.token_to_id(_SEPARATOR))
+        learned = pa.ListArray.from_arrays(offsets_of(np.diff(ends, prepend=-1) - 1), np.delete(parted, ends))
+
+        words, ids = pa.concat_arrays([self._known_words, new]), pa.concat_arrays([self._known_ids, learned])
+        if words.nbytes + ids.nbytes <= MAX_REMEMBERED_BYTES:
+            self._known_words, self._known_ids = words, ids
+        return ids.take(rows)
+
     def _encode_texts(self, texts: list[str]) -> Tokens:
         ids, offsets, sentence_ends = array("I"), [0], []
         for text in texts:
@@ -71,8 +89,7 @@ class TextEncoder:
             sentence_ends.append(len(ids) + np.searchsorted([end for _, end in encoding.offsets], stops, "right"))
             ids.extend(encoding.ids)
             offsets.append(len(ids))
-        return Tokens(np.array(ids, np.uint32), np.array(offsets), np.fromiter(chain(*sentence_ends), np.int64))
+        return Tokens(np.array(ids, np.uint32), np.array(offsets), np.concatenate(sentence_ends))
 
-    def _packed_ids(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
