@@ -51,7 +51,8 @@ def remove_repeated_runs(
     )
     cleaned = row.withField(text_column, text).withField("removed_lines", F.coalesce("removed", F.array()))
     keyed = docs.select(row_key(id_column, text_column).alias("row_key"), F.struct("*").alias("row"))
-    return keyed.join(cuts, "row_key", "left").select(cleaned.alias("row")).select("row.*")
+    # The cuts grow with the corpus, so they are never broadcast. A hash join spares the texts a sort.
+    return keyed.join(cuts.hint("shuffle_hash"), "row_key", "left").select(cleaned.alias("row")).select("row.*")
 
 
 def repeated_runs(
