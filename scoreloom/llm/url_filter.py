@@ -22,6 +22,9 @@ from scoreloom.sources.scratch import pin
 
 ALLOW, BLOCK = "allow", "block"
 
+# FP-growth lists every subset of a frequent basket, so a wider set of tokens is split into several.
+_BASKET_TOKENS = 12
+
 
 class FixedRule(NamedTuple):
     """A verdict for a host and all its subdomains, where the path begins as given."""
@@ -36,15 +39,13 @@ class Mining:
     """Which combinations of up to ``max_tokens`` tokens become blocking rules.
 
     A rule must fit ``min_count`` unwanted examples, which are at least ``min_support`` of all examples and at least
-    ``min_confidence`` of those that it fits. FP-growth lists every subset of a frequent basket, so a basket holds a
-    URL's ``basket_tokens`` most telling tokens. Support and confidence are then counted on all tokens of all examples.
+    ``min_confidence`` of those that it fits.
     """
 
     min_support: float = 0.0005
     min_count: int = 5
     min_confidence: float = 0.6
     max_tokens: int = 3
-    basket_tokens: int = 10
 
 
 def mine_url_rules(
@@ -52,29 +53,31 @@ def mine_url_rules(
 ) -> DataFrame:
     """The rules ``tokens`` => unwanted, with ``support``, ``confidence`` and the ``rarest`` of their tokens.
 
-    A rule is dropped if a part of it is a rule too. Examples with a null label are ignored, repeated ones count each
+    FP-growth proposes the combinations that are frequent among unwanted URLs, and each is then counted on all
+    examples. A rule is dropped if a part of it is a rule too. Of tokens that only ever occur together, the first in
+    the alphabet stands for all in a combination. Examples with a null label are ignored, repeated ones count each
     time, and without unwanted examples there are no rules.
     """
     labelled = examples.select(tokens_of(url_column), F.col(label_column).cast("boolean")).toDF("url_tokens", "bad")
     labelled = pin(labelled.where("bad IS NOT NULL"))
-    sizes = [F.count("*").alias("n"), F.count_if("bad").alias("n_bad")]
-    n_examples, n_bad = labelled.agg(*sizes).first()
+    n_examples = labelled.count()
     min_count = max(1, mining.min_count, math.ceil(mining.min_support * n_examples))
-    token_sets = pin(labelled.groupBy("url_tokens").agg(*sizes))
+    token_sets = labelled.groupBy("url_tokens").agg(F.count("*").alias("n"), F.count_if("bad").alias("n_bad"))
+    token_sets = pin(token_sets.withColumn("set_hash", F.xxhash64("url_tokens")))
 
-    def frequent(matches: DataFrame, key: str) -> DataFrame:
-        counted = matches.groupBy(key).agg(F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad"))
+    def frequent(matches: DataFrame, key: str, *more: Column) -> DataFrame:
+        counted = matches.groupBy(key).agg(F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad"), *more)
         return counted.where(F.col("n_bad") >= min_count).withColumn("confidence", F.col("n_bad") / F.col("n"))
 
-    tokens = pin(frequent(token_sets.withColumn("token", F.explode("url_tokens")), "token"))
-    baskets = _baskets(token_sets.where("n_bad > 0"), tokens, mining.basket_tokens)
+    members = token_sets.withColumn("token", F.explode("url_tokens"))
+    tokens = pin(frequent(members, "token", F.bit_xor("set_hash").alias("occurrences")))
+    baskets = pin(_baskets(labelled.where("bad"), members.where("n_bad > 0"), tokens, mining))
     growth = FPGrowth(
         itemsCol="basket",
-        minSupport=min(1.0, (min_count - 0.5) / max(1, n_bad)),
+        minSupport=min(1.0, (min_count - 0.5) / max(1, baskets.count())),
         numPartitions=shuffle_partitions(examples.sparkSession),
     )
-    unwanted = lookup(labelled.where("bad"), pin(baskets), ["url_tokens"]).where("basket IS NOT NULL")
-    itemsets = growth.fit(unwanted.select("basket")).freqItemsets.where(F.size("items") <= mining.max_tokens)
+    itemsets = growth.fit(baskets).freqItemsets.where(F.size("items") <= mining.max_tokens)
 
     candidates = pin(_with_rarest(pin(itemsets.select(F.sort_array("items").alias("tokens"))), tokens))
     rules = frequent(_matches(token_sets, candidates), "rule").where(F.col("confidence") >= mining.min_confidence)
@@ -124,11 +127,30 @@ def _matches(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
     return listed.where(F.forall("rule.tokens", lambda token: F.array_contains("url_tokens", token)))
 
 
-def _baskets(token_sets: DataFrame, tokens: DataFrame, size: int) -> DataFrame:
-    """For each set of tokens, the ``size`` frequent ones that are most often unwanted."""
-    members = lookup(token_sets.select("url_tokens", F.explode("url_tokens").alias("token")), tokens, ["token"])
-    ranked = F.sort_array(F.collect_list(F.struct("confidence", "n_bad", "token")), asc=False)
-    return members.where("n IS NOT NULL").groupBy("url_tokens").agg(F.slice(ranked["token"], 1, size).alias("basket"))
+def _baskets(unwanted: DataFrame, members: DataFrame, tokens: DataFrame, mining: Mining) -> DataFrame:
+    """Narrow baskets, such that whatever could be a rule in an unwanted URL lies together in at least one.
+
+    A token that is a rule alone needs no company. The others are cut into groups, and every choice of ``max_tokens``
+    groups is a basket. Most URLs have no more groups than that, and so one such basket.
+    """
+    alone = F.col("confidence") >= mining.min_confidence
+    kinds = tokens.groupBy("occurrences", F.when(alone, F.col("token"))).agg(
+        F.min("token").alias("token"), F.max(alone).alias("alone")
+    )
+    marked = lookup(members.select("url_tokens", "token"), pin(kinds.select("token", "alone")), ["token"])
+    contents = marked.where("alone IS NOT NULL").groupBy("url_tokens").agg(
+        F.collect_list(F.when(F.col("alone"), F.array("token"))).alias("singles"),
+        F.sort_array(F.collect_list(F.when(~F.col("alone"), F.col("token")))).alias("others"),
+    )
+    urls = lookup(unwanted, pin(contents), ["url_tokens"])
+
+    width = max(1, _BASKET_TOKENS // mining.max_tokens)
+    n_groups = F.greatest(F.ceil(F.size("others") / width).cast("int"), F.lit(mining.max_tokens))
+    chosen = urls.where(F.size("others") > 0).select("others", F.lit(-1).alias("group"), F.array().alias("basket"))
+    for remaining in range(mining.max_tokens, 0, -1):
+        chosen = chosen.withColumn("group", F.explode(F.sequence(F.col("group") + 1, n_groups - remaining)))
+        chosen = chosen.withColumn("basket", F.concat("basket", F.slice("others", F.col("group") * width + 1, width)))
+    return chosen.select("basket").union(urls.select(F.explode("singles")))
 
 
 def _with_rarest(itemsets: DataFrame, tokens: DataFrame) -> DataFrame:

@@ -56,12 +56,22 @@ def test_the_longest_fixed_rule_decides_and_odd_urls_are_allowed(spark):
     assert judge_urls(urls.limit(0), no_rules).isEmpty()
 
 
+def test_a_rule_of_tokens_far_apart_in_wide_urls_is_not_missed(spark):
+    draws, words, rows = random.Random(1), [f"w{number:02}" for number in range(22)], []
+    for _ in range(300):
+        own = draws.sample(words, 15)
+        rows.append((f"http://1/{'/'.join(own)}", {"w00", "w10", "w21"} <= set(own)))
+    mined = mine_url_rules(frame(spark, rows, EXAMPLE), mining=Mining(min_support=0.2, min_confidence=1.0))
+    assert [row.tokens for row in mined.collect()] == [["path:w00", "path:w10", "path:w21"]]
+
+
 def test_a_frequent_url_of_thousands_of_tokens_does_not_explode(spark):
     long = "http://a.example/" + "/".join(f"w{number}" for number in range(3000))
-    rows = [*[(long, True), ("http://a.example/", False)] * 9, (None, True), (long, None)]
-    urls = frame(spark, rows, EXAMPLE)
+    undecided = long.replace("w", "v")
+    rows = [(long, True), ("http://a.example/", False), (undecided, True), (undecided, False)] * 9
+    urls = frame(spark, [*rows, (None, True), (long, None)], EXAMPLE)
     verdicts = judge_urls(urls, mine_url_rules(urls)).select("url", "verdict").distinct().collect()
-    assert dict(verdicts) == {long: "block", "http://a.example/": "allow", None: "allow"}
+    assert dict(verdicts) == {long: "block", undecided: "allow", "http://a.example/": "allow", None: "allow"}
 
 
 def test_the_query_judges_every_page_without_python(spark, tiny_dir):
