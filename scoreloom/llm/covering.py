@@ -24,6 +24,7 @@ GENERATOR = 0b110001110101
 CODE_BITS, CHECK_BITS, COVERING_RADIUS = 23, 11, 3
 N_ANCHORS = 2 ** (CODE_BITS - CHECK_BITS)
 
+_FEWEST_SPLIT_ROWS = 2**14
 _PAIRS_AT_ONCE = 2**20
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 _PARCEL = "anchor long, resident boolean, part long, other_parts long, fingerprints array<long>"
@@ -64,11 +65,14 @@ class Anchors:
 def near_links(fingerprints: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
     """Links that connect all values of a stored, distinct ``fingerprint`` column within ``max_distance`` bits.
 
-    Fingerprints travel in packed parcels. An anchor with more than ``tile_rows`` residents or visitors is split
-    into a grid of tiles, and a tile reports only a spanning forest of what it finds.
+    Fingerprints travel in packed parcels. An anchor is split into a grid of tiles if it has more than ``tile_rows``
+    residents or visitors, or, as near a large group of near copies, several times as many as most anchors. A tile
+    reports only a spanning forest of what it finds.
     """
     anchors = WorkerCopy(fingerprints.sparkSession, Anchors(max_distance))
-    resident_parts, visitor_parts = -(-_anchor_loads(fingerprints, anchors) // tile_rows)
+    loads = _anchor_loads(fingerprints, anchors)
+    usual = np.maximum(4 * np.median(loads, axis=1, keepdims=True), _FEWEST_SPLIT_ROWS)
+    resident_parts, visitor_parts = np.ceil(loads / np.minimum(usual, tile_rows)).astype(np.int64)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
