@@ -5,6 +5,7 @@ from __future__ import annotations
 import importlib
 import importlib.util
 import math
+import re
 from collections.abc import Callable, Iterable
 
 import duckdb
@@ -15,6 +16,9 @@ from pyspark.sql.types import StructType
 
 from scoreloom.tables import SCHEMAS
 
+# Steps of a plan that pair all rows, gather a whole group or call Python row by row.
+FORBIDDEN = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython|collect_list|collect_set")
+
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A small frame of known size."""
@@ -29,6 +33,11 @@ def values_of(spark: SparkSession, expression: Callable[[Column], Column], input
     return [value for _, value in sorted(rows.select("position", expression(rows.x)).collect())]
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def statement_of(plan: Callable[..., DataFrame]) -> str | None:
     """The SQL that stands beside a ready-made query, if there is any."""
     twin = f"{plan.__module__}_sql"

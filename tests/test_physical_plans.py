@@ -7,7 +7,6 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom import loans
@@ -17,13 +16,7 @@ from scoreloom.plans import evaluation, feature_store, preparation, steps
 from scoreloom.plans.catalog import named_plans
 from scoreloom.sources.folders import Folder
 from scoreloom.tables import Tables
-from tests.comparing import frame
-
-FORBIDDEN = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython|collect_list|collect_set")
-
-
-def plan_of(rows: DataFrame) -> str:
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+from tests.comparing import FORBIDDEN, frame, plan_of
 
 
 def test_no_query_pairs_all_rows_gathers_a_group_or_calls_python_per_row(spark, tiny_dir):

@@ -10,8 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from scoreloom.plans.catalog import named_plans
-from tests.comparing import assert_same_table, run_sql, statement_of
-from tests.test_physical_plans import FORBIDDEN, plan_of
+from tests.comparing import FORBIDDEN, assert_same_table, plan_of, run_sql, statement_of
 
 EXACT = {name: plan for name, plan in named_plans().items() if statement_of(plan)}
 
