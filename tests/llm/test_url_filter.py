@@ -10,9 +10,8 @@ from itertools import combinations
 from scoreloom.llm import queries
 from scoreloom.llm.corpus import FIXED_URL_RULES
 from scoreloom.llm.url_filter import Mining, judge_urls, mine_url_rules
-from tests.comparing import assert_same_rows, frame
+from tests.comparing import assert_same_rows, frame, plan_of
 from tests.llm.texts import with_clashes
-from tests.test_physical_plans import plan_of
 
 EXAMPLE = "url string, unwanted boolean"
 
