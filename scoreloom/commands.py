@@ -210,10 +210,12 @@ def release(
     hold_if_biased: bool = False,
     take_over: bool = False,
     max_training_rows: int | None = None,
+    split_files: bool = False,
 ) -> dict[str, int]:
     """Run all stages from the source table to deployment, then check new applications for drift."""
     how = _retraining(as_of, trees, hold_if_biased, take_over, max_training_rows)
-    return cycles.release(source.read(), drop_copies(current.read(), "application_id"), _cycle(workspace, cycle), how)
+    arrived = drop_copies(current.read(), "application_id")
+    return cycles.release(source.read(), arrived, _cycle(workspace, cycle), how, multiline=not split_files)
 
 
 def stream_prepare(lines: Folder, history: Folder, checkpoint: Folder, every: str | None = None) -> StreamingQuery:
