@@ -8,7 +8,9 @@ it lies within ``3 + d`` bits of that home. Each fingerprint therefore visits al
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,11 @@ GENERATOR = 0b110001110101
 CODE_BITS, CHECK_BITS, COVERING_RADIUS = 23, 11, 3
 N_ANCHORS = 2 ** (CODE_BITS - CHECK_BITS)
 
+# Fingerprints at one anchor resemble each other in the covered bits, so they agree as if only so many were random.
+_TELLING_BITS = 54
+# Sorting and looking up a fingerprint costs about as much as comparing so many pairs.
+_PAIRS_PER_SORTED_ROW = 8
+
 _FEWEST_SPLIT_ROWS = 2**14
 _PAIRS_AT_ONCE = 2**20
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
@@ -136,12 +143,27 @@ def _parcels(
     )
 
 
+def agreement_masks(n_residents: int, n_visitors: int, max_distance: int) -> np.ndarray:
+    """Sets of bits such that two fingerprints within ``max_distance`` bits agree on all of at least one set.
+
+    Of any number of disjoint blocks of bits, a near pair differs in at most ``max_distance`` (Manku et al., 2007).
+    More blocks give more sets to sort by, but wider ones that fewer pairs share by chance. The cheapest number is used.
+    """
+
+    def cost(n_blocks: int) -> float:
+        chance_pairs = n_residents * n_visitors / 2 ** (_TELLING_BITS * (1 - max_distance / n_blocks))
+        return math.comb(n_blocks, max_distance) * (_PAIRS_PER_SORTED_ROW * (n_residents + n_visitors) + chance_pairs)
+
+    n_blocks = min(range(max_distance + 1, 65), key=cost)
+    blocks = [sum(1 << bit for bit in range(first, 64, n_blocks)) for first in range(n_blocks)]
+    return np.array(list(map(sum, combinations(blocks, n_blocks - max_distance))), np.uint64).view(np.int64)
+
+
 def _spanning_links(residents: np.ndarray, visitors: np.ndarray, max_distance: int) -> np.ndarray:
-    """Compare within a tile. A near pair agrees on one of ``max_distance + 1`` disjoint sets of bits."""
+    """Compare the residents and visitors of a tile that agree under one of the ``agreement_masks``."""
     links = NO_LINKS
-    for first_bit in range(max_distance + 1):
-        mask = np.uint64(sum(1 << bit for bit in range(first_bit, 64, max_distance + 1))).view(np.int64)
-        visitors = visitors[np.argsort(visitors & mask)]
+    for mask in agreement_masks(len(residents), len(visitors), max_distance):
+        residents, visitors = (side[np.argsort(side & mask)] for side in (residents, visitors))
         starts = np.searchsorted(visitors & mask, residents & mask)
         counts = np.searchsorted(visitors & mask, residents & mask, "right") - starts
         for some in chunks(counts, _PAIRS_AT_ONCE):

@@ -40,7 +40,7 @@ def near_duplicate_groups(
     text_column: str = "text",
     shingle_words: int = 3,
     max_distance: int = 3,
-    tile_rows: int = 2**20,
+    tile_rows: int = 2**22,
 ) -> DataFrame:
     """Group the documents that a chain of fingerprints, each within ``max_distance`` bits of the next, connects.
 

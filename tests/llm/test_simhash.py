@@ -13,7 +13,7 @@ import xxhash
 
 from scoreloom.llm import queries
 from scoreloom.llm.components import LINK, connected_components
-from scoreloom.llm.covering import Anchors, near_links
+from scoreloom.llm.covering import Anchors, agreement_masks, near_links
 from scoreloom.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from scoreloom.session import session_settings
 from tests.comparing import assert_same_rows, frame
@@ -42,6 +42,13 @@ def test_fingerprints_visit_exactly_the_anchors_within_radius_plus_threshold():
     assert sorted(zip(*anchors.visits(values))) == sorted(zip(in_reach, values[rows]))
 
 
+@pytest.mark.parametrize("n_rows, max_distance, n_masks", [(0, 0, 1), (100, 3, 4), (2**22, 3, 10), (2**28, 3, 20)])
+def test_larger_tiles_get_wider_masks_and_every_near_pair_agrees_under_one(n_rows, max_distance, n_masks):
+    masks = agreement_masks(n_rows, n_rows, max_distance).view(np.uint64)
+    flips = np.array([sum(1 << bit for bit in bits) for bits in combinations(range(64), max_distance)], np.uint64)
+    assert len(masks) == n_masks and (flips[:, None] & masks == 0).any(axis=1).all()
+
+
 @pytest.mark.parametrize("max_distance, tile_rows", [(3, 1000), (3, 12), (5, 40)])
 def test_no_link_is_lost_or_invented_even_in_split_anchors(spark, max_distance, tile_rows):
     draws = random.Random(max_distance)
