@@ -7,6 +7,9 @@ discussion outscores a short article.
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,31 +21,47 @@ from scoreloom.operators.joins import lookup
 from scoreloom.sources.scratch import pin
 
 BALLOT_PATHS = 8
-MAX_WINNERS = 8
+
+
+@dataclass(frozen=True)
+class Quorum:
+    """The votes that a path needs: ``min_votes``, and ``min_share`` of all that the pages of its host cast."""
+
+    min_votes: int = 2
+    min_share: float = 0.01
+
+    def __post_init__(self) -> None:
+        if not 0 < self.min_share <= 1:
+            raise ValueError("min_share must be above 0 and at most 1")
 
 
 def vote_on_paths(
-    pages: DataFrame, url_column: str = "url", html_column: str = "html", min_votes: int = 2
+    pages: DataFrame, url_column: str = "url", html_column: str = "html", quorum: Quorum = Quorum()
 ) -> DataFrame:
-    """Per ``host``, up to ``MAX_WINNERS`` winning ``paths``, the most reliable first.
+    """Per ``host``, all its winning ``paths``, the most reliable first.
+
+    A page's ballot lists its best containers and votes for the first. A path wins if it reaches the quorum and leads
+    at least half of the ballots that list it, so each template of a host can have its own winner.
 
-    A page's ballot lists its best containers and votes for the first. A path wins with ``min_votes`` votes if it
-    leads at least half of the ballots that list it, so each template of a host can have its own winner. Votes are
-    summed, and cut to the leaders, before they are shuffled, so a huge host is no hot key.
+    Only ``1 / min_share`` paths of a host can reach the quorum. Each task passes on just that many leaders, which
+    loses no winner and keeps a huge host from being a hot key.
     """
     ballot = text_function(_ballots, "array<string>")(whole_text(html_column))
     listed = pages.select(host_of(url_column).alias("host"), F.posexplode(ballot).alias("place", "path"))
     counts = listed.groupBy("host", "path").agg(F.count_if(F.col("place") == 0).alias("votes"), F.count("*").alias("n"))
     votes, n_listed = F.col("votes"), F.col("n")
     rank = F.row_number().over(Window.partitionBy("host").orderBy(votes.desc(), "path"))
-    winners = counts.where((F.col("host") != "") & (votes >= min_votes) & (2 * votes >= n_listed))
-    winners = winners.withColumn("rank", rank).where(F.col("rank") <= MAX_WINNERS)
+    voted = pin(counts.where((F.col("host") != "") & (votes > 0)))
+    leaders = voted.where((votes >= quorum.min_votes) & (2 * votes >= n_listed))
+    leaders = leaders.withColumn("rank", rank).where(F.col("rank") <= math.ceil(1 / quorum.min_share))
+    turnout = voted.groupBy("host").agg(F.sum(votes).alias("turnout"))
+    winners = leaders.join(turnout, "host").where(votes / F.col("turnout") >= quorum.min_share)
     by_reliability = F.sort_array(F.collect_list(F.struct(-votes / (n_listed + 2), "path")))
     return winners.groupBy("host").agg(by_reliability["path"].alias("paths"))
 
 
 def extract_main_text(
-    pages: DataFrame, url_column: str = "url", html_column: str = "html", min_votes: int = 2
+    pages: DataFrame, url_column: str = "url", html_column: str = "html", quorum: Quorum = Quorum()
 ) -> DataFrame:
     """Add the article's ``text``, the ``container_path`` it came from, and whether that was ``by_consensus``.
 
@@ -53,7 +72,7 @@ def extract_main_text(
     Null html, or html without an article, gives an empty text and a null path. Nothing is cut off, however long.
     Repeated rows each vote and get equal results, and no rows give no rows.
     """
-    winners = pin(vote_on_paths(pages, url_column, html_column, min_votes))
+    winners = pin(vote_on_paths(pages, url_column, html_column, quorum))
     keyed = pages.select(host_of(url_column), whole_text(html_column), F.struct("*")).toDF("host", "html", "row")
     extract = text_function(_articles, "text string, container_path string, by_consensus boolean")
     article, row = extract("html", "paths"), F.col("row")

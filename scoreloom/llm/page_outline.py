@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby
 
 # HTML elements by the part they play.
@@ -104,11 +105,12 @@ class PageOutline:
     def at(self, path: str) -> list[Element]:
         """The containers at a path. A bare ``div`` or cell could be anything, so of those only the best is taken."""
         steps = path.split(">")
-        on_path: set[Element | None] = {None}
-        for element in self._elements:
-            if element.parent in on_path and element.depth < len(steps) and element.step == steps[element.depth]:
-                on_path.add(element)
-        found = [element for element in self.containers if element in on_path and element.depth == len(steps) - 1]
+        reached: set[Element | None] = {None}
+        for step in steps:
+            reached = {child for parent in reached for child in self._children.get((parent, step), ())}
+            if not reached:
+                return []
+        found = [element for element in self.containers if element in reached]
         return found[:1] if steps[-1] in ("div", "td") else found
 
     def text_of(self, containers: Sequence[Element]) -> str:
@@ -118,6 +120,14 @@ class PageOutline:
         texts = (" ".join("".join(text for *_, text in runs).split()) for _, runs in blocks)
         return "\n\n".join(filter(None, texts))
 
+    @cached_property
+    def _children(self) -> dict[tuple[Element | None, str], list[Element]]:
+        """The elements by parent and step, so that a path which the page lacks costs only its first steps."""
+        children = defaultdict(list)
+        for element in self._elements:
+            children[element.parent, element.step].append(element)
+        return children
+
     def _below(self, containers: Sequence[Element]) -> set[Element]:
         kept = set(containers)
         for element in self._elements:

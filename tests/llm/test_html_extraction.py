@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import html
 import re
+import string
 
 import pyarrow.parquet as pq
 import pytest
 
 from scoreloom.llm import queries
-from scoreloom.llm.html_extraction import extract_main_text
+from scoreloom.llm.html_extraction import Quorum, extract_main_text, vote_on_paths
 from scoreloom.llm.page_outline import PageOutline
 from tests.comparing import assert_same_rows, frame
 from tests.llm.texts import prose, with_clashes
@@ -62,6 +63,14 @@ def test_the_vote_corrects_a_page_whose_sidebar_is_longer_and_allows_two_templat
     assert origins == [("body>div.k#", True), ("body>div.q", False)]
 
 
+def test_every_template_that_reaches_the_quorum_wins_however_many_a_host_has(spark):
+    names = [*string.ascii_lowercase * 3, "rare", "rare"]
+    pages = frame(spark, [(1, "https://a.example/", f"<div class={name}><p>{LONG}</div>") for name in names], PAGE)
+    common = [f"body>div.{name}" for name in string.ascii_lowercase]
+    assert vote_on_paths(pages).collect() == [("a.example", [*common, "body>div.rare"])]
+    assert vote_on_paths(pages, quorum=Quorum(min_share=3 / len(names))).collect() == [("a.example", common)]
+
+
 def test_odd_rows_and_a_very_long_page(spark):
     rows = [(1, None, "<p>a"), (1, None, "<p>a"), (None, "x", None), (2, "http://a/", ""), (3, "", "<p>b c" * 100_000)]
     pages = with_clashes(frame(spark, rows, PAGE))
