@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
@@ -18,6 +19,21 @@ _SPANS_AT_ONCE = 2**20
 _ROUNDING = 1e-9
 
 
+@dataclass(frozen=True)
+class Collection:
+    """What BM25 needs to know of all entries: their number and mean length, and how many hold each sorted term."""
+
+    n_entries: int
+    mean_length: float
+    terms: np.ndarray
+    holders: np.ndarray
+
+    def rarity(self, terms: np.ndarray) -> np.ndarray:
+        """The inverse document frequency of some of the terms."""
+        holders = self.holders[np.searchsorted(self.terms, terms)]
+        return np.log1p((self.n_entries - holders + 0.5) / (holders + 0.5))
+
+
 class Bm25Index:
     """Posting lists of integer terms, ordered by entry.
 
@@ -25,17 +41,16 @@ class Bm25Index:
     Each list is cut into spans at the same blocks of entries, and each span knows its highest weight.
     """
 
-    def __init__(self, entries: np.ndarray, terms: np.ndarray):
-        """Index the occurrences (entry, term), of which there is at least one."""
+    def __init__(self, entries: np.ndarray, terms: np.ndarray, collection: Collection):
+        """Index the occurrences (entry, term), at least one, of some or all entries of the collection."""
         lengths = np.bincount(entries)
         n_entries = len(lengths)
         self._terms, numbers = np.unique(terms, return_inverse=True)
         cells, frequencies = np.unique(numbers * n_entries + entries, return_counts=True)
         lists, self._entries = np.divmod(cells, n_entries)
 
-        holders = np.bincount(lists)
-        rarity = np.log1p((n_entries - holders + 0.5) / (holders + 0.5))
-        damping = K1 * (1 - B + B * lengths / lengths.mean())
+        rarity = collection.rarity(self._terms)
+        damping = K1 * (1 - B + B * lengths / collection.mean_length)
         weights = rarity[lists] * frequencies * (K1 + 1) / (frequencies + damping[self._entries])
         self._weights = weights / np.bincount(self._entries, weights)[self._entries]
 

@@ -9,18 +9,19 @@ entry lies wholly inside some passage.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.llm.arrays import Words, offsets_of, owners_of
-from scoreloom.llm.bm25 import Bm25Index
+from scoreloom.llm.bm25 import Bm25Index, Collection
 from scoreloom.llm.tasks import WorkerCopy, text_function, whole_text
 from scoreloom.operators.joins import lookup
 from scoreloom.sources.scratch import pin
@@ -29,6 +30,10 @@ ENTRY_WORDS = 48
 PHRASE_WORDS = 3
 LEAKS = "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>"
 
+# Per shard and term: the entries that hold it, its occurrences, and the entries that begin with it.
+_TERM_COUNTS = "shard long, term long, holders long, occurrences long, openings long"
+_PAIR_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 @dataclass(frozen=True)
 class LeakRule:
@@ -65,6 +70,7 @@ def mark_leaks(
 
     Items of up to ``index_bytes`` in all form one broadcast index, and the documents are not shuffled. A larger
     benchmark is dealt into shards of about that size; each further shard takes a pass, and its findings are joined.
+    BM25's statistics are counted over all items, so the number of shards changes no score.
 
     A null text, question or answer is empty, and an empty part has a null overlap. Equal items count once, under
     their least id. Equal texts get equal results. Without items nothing leaks, and no documents give no rows.
@@ -74,17 +80,16 @@ def mark_leaks(
     items = pin(parts.groupBy("question", "answer").agg(F.min("item_id").alias("item_id")))
     total = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0] or 1
     n_shards = math.ceil(total / index_bytes)
-    text = whole_text(text_column)
+    text, finders = whole_text(text_column), leak_finders(items, rule, n_shards)
 
-    def leaks_of(shard: int) -> Column:
-        own = items.where(F.pmod(F.xxhash64("question", "answer"), n_shards) == shard).toArrow()
-        finder = WorkerCopy(docs.sparkSession, LeakFinder(own, rule))
-        return text_function(lambda texts: finder.get().find(texts), LEAKS, stay_put=True)(text)
+    def leaks_of(finder: LeakFinder) -> Column:
+        shared = WorkerCopy(docs.sparkSession, finder)
+        return text_function(lambda texts: shared.get().find(texts), LEAKS, stay_put=True)(text)
 
     if n_shards == 1:
-        return docs.withColumn("leaks", leaks_of(0))
+        return docs.withColumn("leaks", leaks_of(next(finders)))
     digest = F.unhex(F.md5(text)).alias("digest")
-    passes = (pin(docs.select(digest, F.explode(leaks_of(shard)).alias("leak"))) for shard in range(n_shards))
+    passes = (pin(docs.select(digest, F.explode(leaks_of(finder)).alias("leak"))) for finder in finders)
     found = reduce(DataFrame.union, passes).groupBy("digest").agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
     joined = lookup(docs.select(digest, F.struct("*").alias("row")), pin(found), ["digest"])
     return joined.select(F.col("row").withField("leaks", F.coalesce("leaks", F.array())).alias("row")).select("row.*")
@@ -98,54 +103,100 @@ def drop_contaminated(
     return mark_leaks(wrapped, items, rule=rule).where(F.size("leaks") == 0).select("row.*")
 
 
-class LeakFinder:
-    """The index of some items, and their words for the check of what it retrieves."""
+def leak_finders(items: DataFrame, rule: LeakRule, n_shards: int) -> Iterator[LeakFinder]:
+    """Deal stored items without null parts into shards, and index one at a time with the statistics of all."""
+    items = items.withColumn("shard", F.pmod(F.xxhash64("question", "answer"), n_shards))
+
+    def count_terms(shard: pa.Table) -> pa.Table:
+        counts = ItemWords(shard, rule).term_counts()
+        return counts.append_column("shard", pa.repeat(shard["shard"][0], len(counts)))
+
+    counts = items.groupBy("shard").applyInArrow(count_terms, _TERM_COUNTS)
+    counts = pin(counts.withColumn("holders", F.sum("holders").over(Window.partitionBy("term"))))
+    n_entries, mean_length = counts.agg(F.sum("openings"), F.sum("occurrences") / F.sum("openings")).first()
+    for shard in range(n_shards):
+        own_items, own_counts = (rows.where(F.col("shard") == shard) for rows in (items, counts))
+        columns = own_counts.select("term", "holders").toArrow().sort_by("term").columns
+        collection = Collection(n_entries, mean_length, *(column.to_numpy() for column in columns))
+        yield LeakFinder(own_items.toArrow(), rule, collection)
+
+
+class ItemWords:
+    """The words of some items, and the entries and terms under which they are indexed."""
 
     def __init__(self, items: pa.Table, rule: LeakRule):
         items = items.sort_by([(name, "ascending") for name in ("item_id", "question", "answer")])
-        words = plain_words(pa.concat_arrays([items[part].combine_chunks() for part in ("question", "answer")]))
-        self._rule, self._item_ids, self._words = rule, items["item_id"].to_pylist(), words
-        entries = [(item, entry) for item in range(len(items)) for entry in self._entries_of(item)]
-        self._entry_items = [item for item, _ in entries]
-        self._index = None
-        if terms := [self._terms_of(entry) for _, entry in entries]:
-            self._index = Bm25Index(owners_of(offsets_of(list(map(len, terms)))), np.concatenate(terms))
+        self.ids, self._rule = items["item_id"].to_pylist(), rule
+        self._words = plain_words(pa.concat_arrays([items[part].combine_chunks() for part in ("question", "answer")]))
+        forms = self._words.distinct.cast(pa.binary()).to_pylist()
+        self._hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, forms), np.uint64, len(forms))
 
-    def find(self, texts: pa.Array) -> list[list[tuple]]:
-        """For each text its leaks, each with the passage that shares most words."""
-        best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-        if self._index is not None:
-            words = plain_words(texts)
-            codes = pc.index_in(words.distinct, self._words.distinct).fill_null(-1).to_numpy()[words.codes]
-            first_passages, passages, lists = self._passage_queries(codes, words.offsets)
-            for passage, entry, score in self._index.search(passages, lists, self._rule.min_score):
-                row, item = np.searchsorted(first_passages, passage, "right") - 1, self._entry_items[entry]
-                own = codes[words.offsets[row] : words.offsets[row + 1]]
-                if leak := self._verify(item, score, own, (passage - first_passages[row]) * ENTRY_WORDS):
-                    best[row][item] = max(leak, best[row].get(item, leak))
-        return [[(self._item_ids[item], *leak[1:]) for item, leak in sorted(leaks.items())] for leaks in best]
+    def codes_of(self, words: Words) -> np.ndarray:
+        """The code that each word has among the items, or -1 if none holds it."""
+        return pc.index_in(words.distinct, self._words.distinct).fill_null(-1).to_numpy()[words.codes]
 
-    def _parts_of(self, item: int) -> list[np.ndarray]:
+    def parts_of(self, item: int) -> list[np.ndarray]:
+        """The codes of an item's question and of its answer."""
         offsets = self._words.offsets
-        return [self._words.codes[offsets[part] : offsets[part + 1]] for part in (item, len(self._item_ids) + item)]
+        return [self._words.codes[offsets[part] : offsets[part + 1]] for part in (item, len(self.ids) + item)]
+
+    def terms_of(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+        """For pairs of codes, hashes of their words, which are the same in every shard."""
+        return (self._hashes[firsts] * _PAIR_MULTIPLIER + self._hashes[seconds]).view(np.int64)
+
+    def entries(self) -> tuple[list[int], np.ndarray, np.ndarray]:
+        """The item of each entry, each entry's offset, and the terms of all entries."""
+        entries = [(item, codes) for item in range(len(self.ids)) for codes in self._entries_of(item)]
+        terms = [self.terms_of(codes[:-1], codes[1:]) for _, codes in entries]
+        offsets = offsets_of(list(map(len, terms)))
+        return [item for item, _ in entries], offsets, np.concatenate([np.empty(0, np.int64), *terms])
+
+    def term_counts(self) -> pa.Table:
+        """Each ``term`` with its numbers of ``holders``, ``occurrences`` and ``openings``."""
+        _, offsets, terms = self.entries()
+        entries = owners_of(offsets)
+        uses = pa.table({"term": terms, "entry": entries, "opens": np.diff(entries, prepend=-1)})
+        counts = uses.group_by("term").aggregate([("entry", "count_distinct"), ("entry", "count"), ("opens", "sum")])
+        names = {"entry_count_distinct": "holders", "entry_count": "occurrences", "opens_sum": "openings"}
+        return counts.rename_columns(names)
 
     def _entries_of(self, item: int) -> list[np.ndarray]:
         """The item as a whole, and each part that is long enough to leak alone, in even pieces."""
-        parts = self._parts_of(item)
+        parts = self.parts_of(item)
         whole = np.concatenate(parts)
         if len(whole) < max(2, self._rule.min_item_words):
             return []
         texts = [whole, *(part for part in parts if max(2, self._rule.min_shared_words) <= len(part) < len(whole))]
         return [piece for text in texts for piece in np.array_split(text, math.ceil(len(text) / ENTRY_WORDS))]
 
-    def _terms_of(self, codes: np.ndarray) -> np.ndarray:
-        return codes[:-1].astype(np.int64) * len(self._words.distinct) + codes[1:]
+
+class LeakFinder:
+    """The index of some items, and their words for the check of what it retrieves."""
+
+    def __init__(self, items: pa.Table, rule: LeakRule, collection: Collection):
+        self._rule, self._items = rule, ItemWords(items, rule)
+        self._entry_items, offsets, terms = self._items.entries()
+        self._index = Bm25Index(owners_of(offsets), terms, collection) if len(terms) else None
+
+    def find(self, texts: pa.Array) -> list[list[tuple]]:
+        """For each text its leaks, each with the passage that shares most words."""
+        best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
+        if self._index is not None:
+            words = plain_words(texts)
+            codes = self._items.codes_of(words)
+            first_passages, passages, lists = self._passage_queries(codes, words.offsets)
+            for passage, entry, score in self._index.search(passages, lists, self._rule.min_score):
+                row, item = np.searchsorted(first_passages, passage, "right") - 1, self._entry_items[entry]
+                own = codes[words.offsets[row] : words.offsets[row + 1]]
+                if leak := self._verify(item, score, own, (passage - first_passages[row]) * ENTRY_WORDS):
+                    best[row][item] = max(leak, best[row].get(item, leak))
+        return [[(self._items.ids[item], *leak[1:]) for item, leak in sorted(leaks.items())] for leaks in best]
 
     def _passage_queries(self, codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The number of each text's first passage, and the pairs (passage, posting list) of all indexed terms."""
         first_passages = offsets_of(np.diff(offsets) // ENTRY_WORDS + 1)
         positions = np.flatnonzero((codes[:-1] >= 0) & (codes[1:] >= 0))
-        lists = self._index.lists_of(self._terms_of(codes)[positions])
+        lists = self._index.lists_of(self._items.terms_of(codes[positions], codes[positions + 1]))
         rows = np.searchsorted(offsets, positions, "right") - 1
         indexed = (lists >= 0) & (positions + 1 < offsets[rows + 1])
         positions, lists, rows = positions[indexed], lists[indexed], rows[indexed]
@@ -155,7 +206,7 @@ class LeakFinder:
 
     def _verify(self, item: int, score: float, codes: np.ndarray, start: int) -> tuple | None:
         """The shared words, score and overlaps of an item around the passage at ``start``, if they make a leak."""
-        parts = [part.tolist() for part in self._parts_of(item)]
+        parts = [part.tolist() for part in self._items.parts_of(item)]
         n_words = sum(map(len, parts))
         nearby = codes[max(0, start - n_words) : start + 2 * ENTRY_WORDS + n_words].tolist()
         shared = [_shared_words(part, nearby) for part in parts]

@@ -11,8 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from scoreloom.llm import queries
-from scoreloom.llm.bm25 import K1, B, Bm25Index
-from scoreloom.llm.decontamination import LeakFinder, LeakRule, drop_contaminated, mark_leaks, split_items
+from scoreloom.llm.bm25 import K1, B, Bm25Index, Collection
+from scoreloom.llm.decontamination import LeakRule, drop_contaminated, leak_finders, mark_leaks, split_items
 from tests.comparing import assert_same_rows, frame
 from tests.llm.texts import documents, prose, with_clashes
 
@@ -32,19 +32,32 @@ def test_the_search_retrieves_exactly_the_entries_above_the_threshold(threshold)
         return sum(weight * counts[term] * (K1 + 1) / (counts[term] + damping) for term, weight in rarity.items())
 
     scores = [(q, e, score(a, own) / score(own, own)) for q, a in enumerate(asked) for e, own in enumerate(entries)]
-    index = Bm25Index(np.repeat(np.arange(150), list(map(len, entries))), np.concatenate(entries))
+    collection = Collection(150, mean_length, *np.array(sorted(holders.items())).T)
+    index = Bm25Index(np.repeat(np.arange(150), list(map(len, entries))), np.concatenate(entries), collection)
     lists = index.lists_of(np.concatenate(asked))
     found = list(index.search(np.repeat(np.arange(40), 25)[lists >= 0], lists[lists >= 0], threshold))
     assert found
     assert_same_rows(found, [hit for hit in scores if hit[2] >= threshold])
 
 
-def test_an_item_is_found_at_every_offset_among_the_passages():
-    items = [{"item_id": size, "question": prose(size, size), "answer": ""} for size in (4, 13, 48, 49, 300)]
-    finder, filler = LeakFinder(pa.Table.from_pylist(items), LeakRule()), prose(0, 200).split()
-    for item in items:
-        texts = [" ".join([*filler[:at], item["question"], *filler[at : 2 * at]]) for at in range(100)]
-        assert finder.find(pa.array(texts)) == [[(item["item_id"], 1.0, 1.0, None)]] * 100
+def test_an_item_is_found_at_every_offset_among_the_passages(spark):
+    items = [(size, prose(size, size), "") for size in (4, 13, 48, 49, 300)]
+    (finder,), filler = leak_finders(frame(spark, items, ITEM), LeakRule(), n_shards=1), prose(0, 200).split()
+    for item_id, question, _ in items:
+        texts = [" ".join([*filler[:at], question, *filler[at : 2 * at]]) for at in range(100)]
+        assert finder.find(pa.array(texts)) == [[(item_id, 1.0, 1.0, None)]] * 100
+
+
+def test_a_partial_copy_gets_its_bm25_score_over_all_items_however_they_are_sharded(spark):
+    shared = [f"shared{at}" for at in range(10)]
+    questions = [[*shared, *(f"own{item}x{at}" for at in range(10))] for item in range(12)]
+    items = frame(spark, [(item, " ".join(words), "") for item, words in enumerate(questions)], ITEM)
+    docs = documents(spark, [(item, " ".join(words[:16])) for item, words in enumerate(questions)])
+    common, rare = math.log(1 + 0.5 / 12.5), math.log(1 + 11.5 / 1.5)
+    score = pytest.approx((9 * common + 6 * rare) / (9 * common + 10 * rare))
+    for index_bytes in (10**6, 700):
+        found = mark_leaks(docs, items, index_bytes=index_bytes).orderBy("doc_id").collect()
+        assert [row.leaks for row in found] == [[(item, score, 0.8, None)] for item in range(12)]
 
 
 @pytest.mark.parametrize("index_bytes", [10**6, 200])
