@@ -19,7 +19,8 @@ from scoreloom.sources.folders import Folder
 
 MIN_QUALITY_SCORE = 0.3
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 3
-PACKING = Packing(end_id=1, window=2048)
+# Smaller powers of two would save more padding, but leave their tokens with hardly any context.
+PACKING = Packing(end_id=1, window=2048, short_lengths=(1024, 512, 256))
 VOCABULARY = "word_bpe_49k.json"
 FIXED_URL_RULES = (
     FixedRule(BLOCK, "net", "/"),

@@ -8,7 +8,7 @@ follow from the data alone, so any cluster, and any task that is run again, pack
 from __future__ import annotations
 
 import math
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -43,6 +43,9 @@ class Packing:
 
     A cut between documents is free. One between sentences costs ``sentence_penalty``. A sentence longer than a
     sixteenth of the ``window`` may also be cut after each such length, at ``truncation_penalty``.
+
+    Sequences are padded to the window, except those of exactly one of the ``short_lengths``, which a trainer batches
+    by length.
     """
 
     end_id: int
@@ -50,6 +53,11 @@ class Packing:
     sentence_penalty: int = 16
     truncation_penalty: int = 64
     stretch_bytes: int = 2**22
+    short_lengths: tuple[int, ...] = ()
+
+    def __post_init__(self) -> None:
+        if self.window < 1 or not all(0 < length < self.window for length in self.short_lengths):
+            raise ValueError("the window must hold a token, and short lengths must lie between 0 and the window")
 
 
 def pack_documents(
@@ -64,8 +72,6 @@ def pack_documents(
     A null or empty text is its end token alone, and a long one spans sequences. Repeated rows are each packed.
     Null ids come first, and equal ids in the order of their texts. Other columns are ignored, and no rows give none.
     """
-    if packing.window < 1:
-        raise ValueError("the window must hold a token")
     encoder = WorkerCopy(docs.sparkSession, TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8")))
     texts = docs.select(F.col(id_column).cast("long"), whole_text(text_column)).toDF("id", "text")
 
@@ -82,30 +88,40 @@ def pack_documents(
     return _in_ranges(texts, packing.stretch_bytes).mapInArrow(pack, PIECE).withColumnRenamed("id", id_column)
 
 
-def assemble_sequences(pieces: DataFrame, window: int, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(pieces: DataFrame, packing: Packing, pad_id: int = 0) -> DataFrame:
     """One row per sequence: ``n_tokens``, the ``piece_offsets`` for attention masks, and the padded ``token_ids``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "token_ids")))
     joined = F.aggregate(in_order["token_ids"], F.lit(b""), lambda head, piece: F.concat(head, piece))
+    n_tokens = F.sum("length")
+    padded_length = F.when(n_tokens.isin(*packing.short_lengths), n_tokens.cast("int")).otherwise(packing.window)
     return pieces.groupBy("sequence_id").agg(
-        F.sum("length").alias("n_tokens"),
+        n_tokens.alias("n_tokens"),
         in_order["offset"].alias("piece_offsets"),
-        F.rpad(joined, 4 * window, F.lit(pad_id.to_bytes(4, "little"))).alias("token_ids"),
+        F.rpad(joined, 4 * padded_length, F.lit(pad_id.to_bytes(4, "little"))).alias("token_ids"),
     )
 
 
-def cheapest_cuts(positions: Sequence[int], penalties: Sequence[int], window: int) -> list[int]:
+def cheapest_cuts(
+    positions: Sequence[int], penalties: Sequence[int], window: int, short_lengths: Sequence[int] = ()
+) -> list[int]:
     """Of rising positions from 0, at most ``window`` apart, the cuts up to the last with least padding plus penalties.
 
     Reaching j from i costs ``cost[i] + window - (position[j] - position[i]) + penalty[j]``. So the best i in reach
-    has the least ``cost + position``, and a queue in which that sum rises has it at its head.
+    has the least ``cost + position``, and a queue in which that sum rises has it at its head. The few i that
+    lie one of the ``short_lengths`` before j need no padding, and are tried beside the head.
     """
     queue = deque([(0, 0)])
-    before = {}
+    totals, before = {0: 0}, {}
+    exact_starts = _exact_starts(np.array(positions), short_lengths)
     for position, penalty in zip(positions[1:], penalties[1:]):
         while queue[0][1] < position - window:
             queue.popleft()
         total, before[position] = queue[0]
-        total += window + penalty
+        total += window
+        for start in exact_starts.get(position, ()):
+            if (unpadded := totals[start] + position - start) < total:
+                total, before[position] = unpadded, start
+        totals[position] = total = total + penalty
         while queue and queue[-1][0] >= total:
             queue.pop()
         queue.append((total, position))
@@ -115,6 +131,15 @@ def cheapest_cuts(positions: Sequence[int], penalties: Sequence[int], window: in
     return cuts[::-1]
 
 
+def _exact_starts(positions: np.ndarray, lengths: Sequence[int]) -> dict[int, list[int]]:
+    """For the positions that have any, the positions that lie exactly one of the lengths before them."""
+    starts = defaultdict(list)
+    for length in lengths:
+        for end in positions[positions[np.searchsorted(positions, positions - length)] == positions - length].tolist():
+            starts[end].append(end - length)
+    return starts
+
+
 def _in_ranges(texts: DataFrame, stretch_bytes: int) -> DataFrame:
     """Number the ranges of ids from a sample weighted by size, and give each task whole ranges in order."""
     place = F.coalesce(F.col("id").cast("double"), F.lit(-math.inf))
@@ -162,7 +187,8 @@ def _pieces(doc_ids: list[int | None], tokens: Tokens, packing: Packing, first_s
     # A text's last sentence keeps the end token with it.
     inner_ends = tokens.sentence_ends[~np.isin(tokens.sentence_ends, tokens.offsets)]
     inner_ends += np.searchsorted(tokens.offsets, inner_ends) - 1
-    cuts = np.array(cheapest_cuts(*_allowed_cuts(doc_offsets, inner_ends, packing), packing.window))
+    positions, penalties = _allowed_cuts(doc_offsets, inner_ends, packing)
+    cuts = np.array(cheapest_cuts(positions, penalties, packing.window, packing.short_lengths))
 
     edges = np.union1d(cuts, doc_offsets)
     starts = edges[:-1]

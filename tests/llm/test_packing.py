@@ -24,17 +24,20 @@ from tests.llm.texts import documents, prose
 AWKWARD = ["<|endoftext|> a<|startoftext|>b", "ΟΔΟΣ \u0301e\xa0İ\u2003x\x1cy 's 12.5% 😀。", "x" * 3000, "", None, " \n"]
 
 
-@given(st.lists(st.tuples(st.integers(1, 6), st.integers(0, 9)), min_size=1, max_size=9))
-def test_the_cuts_are_the_cheapest_of_all(steps):
+@given(st.lists(st.tuples(st.integers(1, 6), st.integers(0, 9)), min_size=1, max_size=9), st.sets(st.integers(1, 5)))
+def test_the_cuts_are_the_cheapest_of_all(steps, short_lengths):
     positions = [0, *accumulate(length for length, _ in steps)]
     penalty = dict(zip(positions, [0, *(cost for _, cost in steps)]))
 
+    def padding(length: int) -> float:
+        return 0 if length in short_lengths else 6 - length if length <= 6 else np.inf
+
     def cost(cuts) -> float:
-        return sum(6 - (end - start) + penalty[end] if end - start <= 6 else np.inf for start, end in pairwise(cuts))
+        return sum(padding(end - start) + penalty[end] for start, end in pairwise(cuts))
 
     choices = (inner for size in range(len(steps)) for inner in combinations(positions[1:-1], size))
     best = min(cost([0, *inner, positions[-1]]) for inner in choices)
-    assert cost(cheapest_cuts(positions, list(penalty.values()), 6)) == best
+    assert cost(cheapest_cuts(positions, list(penalty.values()), 6, sorted(short_lengths))) == best
 
 
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -43,7 +46,7 @@ def test_the_sequences_spell_all_documents_in_order_under_any_partitioning(spark
     texts = [*AWKWARD, *(prose(seed, 5 * seed) for seed in range(60)), prose(99, 30_000)]
     rows = [(None, "no id"), (-3, "twice."), (-3, "twice."), *((at**9, text) for at, text in enumerate(texts))]
     pieces = pack_documents(documents(spark, rows), path, packing)
-    sequences = assemble_sequences(pieces, 256, pad_id=7).orderBy("sequence_id").collect()
+    sequences = assemble_sequences(pieces, packing, pad_id=7).orderBy("sequence_id").collect()
 
     padded = [np.frombuffer(row.token_ids, "<u4").tolist() for row in sequences]
     assert all(ids[row.n_tokens :] == [7] * (256 - row.n_tokens) for ids, row in zip(padded, sequences))
@@ -61,6 +64,15 @@ def test_cuts_fall_between_sentences_and_rather_between_documents(spark):
     assert pack_documents(documents(spark, []), tokenizer_file(), Packing(1)).isEmpty()
 
 
+def test_a_sequence_of_a_short_length_is_not_padded(spark):
+    packing = Packing(1, window=8, short_lengths=(1, 2, 4))
+    pieces = pack_documents(documents(spark, [(1, "a b."), (2, "c d e f g.")]), tokenizer_file(), packing)
+    sequences = assemble_sequences(pieces, packing).orderBy("sequence_id").collect()
+    assert [(row.n_tokens, len(row.token_ids) // 4) for row in sequences] == [(4, 4), (7, 8)]
+    with pytest.raises(ValueError, match="short lengths"):
+        Packing(1, window=8, short_lengths=(16,))
+
+
 def test_the_query_accounts_for_every_token_with_little_padding(spark, tiny_dir):
     tokenizer, docs = Tokenizer.from_file(tokenizer_file()), pq.read_table(f"{tiny_dir}/documents.parquet").to_pylist()
     ids = {doc["doc_id"]: [*tokenizer.encode(doc["text"], add_special_tokens=False).ids, 1] for doc in docs}
@@ -73,4 +85,5 @@ def test_the_query_accounts_for_every_token_with_little_padding(spark, tiny_dir)
         placed[piece.doc_id] += piece.length
         filled[piece.sequence_id] += piece.length
     assert placed == {doc_id: len(own) for doc_id, own in ids.items()}
-    assert max(filled.values()) <= 2048 and sum(filled.values()) > 0.97 * 2048 * len(filled)
+    padded = sum(length if length.bit_count() == 1 else 2048 for length in filled.values())
+    assert max(filled.values()) <= 2048 and sum(filled.values()) > 0.98 * padded
