@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -136,17 +137,12 @@ def _row_hash(rows: DataFrame) -> Column:
 def _with_last_event(slices: Slices, backwards: bool) -> DataFrame:
     """Add ``_match``, the last ``_event`` seen on walking each timeline in the given direction."""
     direction, last_of = (F.desc, F.min_by) if backwards else (F.asc, F.max_by)
-    last_seen = F.last("_event", ignorenulls=True)
-    inside = slices.window.orderBy(*map(direction, _TIMELINE_ORDER)).rowsBetween(Window.unboundedPreceding, 0)
-    matched = slices.rows.withColumn("_match", last_seen.over(inside))
-    if not slices.cut_groups:
-        return matched
-
-    event_order = F.when(F.col("_event").isNotNull(), F.struct("_time", "_tie"))
-    across = Window.partitionBy(*slices.by).orderBy(direction(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        slices.summarize(last_of("_event", event_order).alias("_event"))
-        .withColumn("_carried", last_seen.over(across))
-        .drop("_event")
-    )
-    return slices.attach(matched, carried).withColumn("_match", F.coalesce("_match", "_carried"))
+    timeline = slices.rows
+    if slices.cut_groups:
+        events = replace(slices, rows=timeline.where(F.col("_event").isNotNull()))
+        last = last_of(F.struct(*_TIMELINE_ORDER, "_event"), F.struct("_time", "_tie")).alias("_last")
+        # A copy keeps its time, so it is the first row that the walk of a following slice meets.
+        copies = slices.hand_on(events.summarize(last), backwards).select(*slices.by, SLICE, "_last.*")
+        timeline = timeline.unionByName(pin(copies), allowMissingColumns=True)
+    so_far = slices.window.orderBy(*map(direction, _TIMELINE_ORDER)).rowsBetween(Window.unboundedPreceding, 0)
+    return timeline.withColumn("_match", F.last("_event", ignorenulls=True).over(so_far))

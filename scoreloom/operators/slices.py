@@ -13,15 +13,15 @@ from __future__ import annotations
 import itertools
 import json
 import math
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from scoreloom.functions.expressions import bind
+from scoreloom.functions.expressions import bind, literal
 from scoreloom.functions.times import EXACT_TIMES
 from scoreloom.operators.sizing import input_bytes, is_small
 from scoreloom.sources.scratch import pin
@@ -52,11 +52,14 @@ _RANDOM_SLICE_BYTES = 2**20
 
 @dataclass(frozen=True)
 class Slices:
-    """Rows with a ``_slice`` number that never falls along a group's order."""
+    """Rows with a ``_slice`` number that never falls along a group's order.
+
+    ``cut_groups`` has, for the hash of each group that was cut, the least and greatest number that its rows can have.
+    """
 
     rows: DataFrame
     by: Sequence[str]
-    cut_groups: frozenset[int] = frozenset()
+    cut_groups: Mapping[int, tuple[int, int]] = field(default_factory=dict)
     has_hot_row: bool = False
 
     @property
@@ -77,6 +80,15 @@ class Slices:
         summary = summary.withColumn("_place", place).drop(*self.by, SLICE)
         return rows.join(pin(summary), place == F.col("_place"), "left").drop("_place")
 
+    def hand_on(self, summary: DataFrame, backwards: bool = False) -> DataFrame:
+        """Move each row of a summary into all following slices of its group, up to the next one that has a row."""
+        step, direction, end_of = (-1, F.desc, min) if backwards else (1, F.asc, max)
+        ends = literal({str(group): end_of(span) for group, span in self.cut_groups.items()}, "map<string, int>")
+        next_with_row = F.lead(SLICE).over(Window.partitionBy(*self.by).orderBy(direction(SLICE)))
+        until = F.coalesce(next_with_row, ends[F.expr(_group_hash(self.by)).cast("string")])
+        following = F.array_remove(F.sequence(SLICE, "_until", F.lit(step)), F.col(SLICE))
+        return summary.withColumn("_until", until).withColumn(SLICE, F.explode(following)).drop("_until")
+
 
 def slice_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Slices:
     """Slice the groups along ``order``, at the cost of a sample unless the input is small.
@@ -87,13 +99,16 @@ def slice_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Sl
     if not samples:
         return Slices(rows.withColumn(SLICE, F.lit(0)), by)
 
-    cuts = [cut for sample in samples.values() for cut in sample[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]]
+    own_cuts = [sample[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE] for sample in samples.values()]
+    cuts = list(itertools.chain.from_iterable(own_cuts))
     if len(samples) <= _FEW_GROUPS and [rows.schema[name].dataType for name in order] == [DoubleType()]:
         numbered = _number_by_value(rows, order[0], cuts)
+        spans = [(0, len(cuts) + 2)] * len(samples)
     else:
         numbered = _number_by_position(rows, _position(by, order), cuts)
+        spans = itertools.pairwise(itertools.accumulate(map(len, own_cuts), initial=0))
     sliced = numbered.withColumn(SLICE, F.coalesce(F.when(in_groups(by, samples), F.col(SLICE).cast("int")), F.lit(0)))
-    return Slices(sliced, by, frozenset(samples), has_hot_row=len(set(cuts)) < len(cuts))
+    return Slices(sliced, by, dict(zip(samples, spans)), has_hot_row=len(set(cuts)) < len(cuts))
 
 
 def slice_random(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Slices:

@@ -59,6 +59,19 @@ def test_as_of_join_equals_brute_force(either, forward, within):
     assert_same_rows(joined.collect(), [(*row, *match(*row[1:])) for row in rows])
 
 
+@pytest.mark.parametrize("forward", [False, True])
+def test_a_lone_history_row_reaches_every_slice_of_its_hot_key_and_no_other(sliced, forward):
+    rows = sliced.range(1600).selectExpr("id % 4 AS k", "id AS at")
+    since = {0: -1, 1: 800, 2: 1600}
+    joined = as_of_join(rows, frame(sliced, since.items(), "k long, since long"), "k", "at", "since", forward=forward)
+
+    def match(at: int) -> int | None:
+        own = since.get(at % 4)
+        return own if own is not None and (own >= at if forward else own <= at) else None
+
+    assert_same_rows(joined.collect(), [(at % 4, at, match(at)) for at in range(1600)])
+
+
 def test_one_key_at_one_instant_is_spread_over_tasks(sliced):
     rows = sliced.range(4000).selectExpr("id", "1 AS k", "5 AS at")
     copies = sliced.range(3000).selectExpr("1 AS k", "4 AS since", "'only' AS v")
