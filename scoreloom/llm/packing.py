@@ -7,7 +7,6 @@ follow from the data alone, so any cluster, and any task that is run again, pack
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -17,23 +16,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.llm.arrays import ranges
-from scoreloom.llm.groups import shuffle_partitions
+from scoreloom.llm.id_ranges import in_ranges
 from scoreloom.llm.tasks import WorkerCopy, text_chunks, whole_text
 from scoreloom.llm.tokens import TextEncoder, Tokens
-from scoreloom.sources.scratch import pin
 
 PIECE = "id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 
-# These bound the sample of ids that is collected. A larger corpus gets larger ranges.
-MAX_RANGES = 2**16
-_SAMPLES_PER_RANGE = 8
-
-_TASK_BYTES = 2**28
 _SEQUENCE_BITS = 32
 
 
@@ -70,14 +62,16 @@ def pack_documents(
     documents' ids but leave gaps. The tokenizer's file is read once, where this is called.
 
     A null or empty text is its end token alone, and a long one spans sequences. Repeated rows are each packed.
-    Null ids come first, and equal ids in the order of their texts. Other columns are ignored, and no rows give none.
+    Null ids come first. Rows of one id come in an order fixed by their texts, and many tasks share them if they
+    are many. Other columns are ignored, and no rows give none.
     """
     encoder = WorkerCopy(docs.sparkSession, TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8")))
     texts = docs.select(F.col(id_column).cast("long"), whole_text(text_column)).toDF("id", "text")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[some].to_pydict() for batch in batches for some in text_chunks(batch["text"]))
-        rows = (row for part in parts for row in zip(part["range"], part["id"], part["text"]))
+        counted = (row for part in parts for row in zip(part["range"], part["id"], part["text"], part["copies"]))
+        rows = (row for *row, copies in counted for _ in range(copies))
         for number, members in groupby(rows, itemgetter(0)):
             next_sequence = number << _SEQUENCE_BITS
             for doc_ids, stretch in _stretches(members, packing.stretch_bytes):
@@ -85,7 +79,8 @@ def pack_documents(
                 next_sequence = pieces["sequence_id"][-1].as_py() + 1
                 yield pieces
 
-    return _in_ranges(texts, packing.stretch_bytes).mapInArrow(pack, PIECE).withColumnRenamed("id", id_column)
+    # Ranges vary in size, so they aim below a stretch to leave few short second stretches.
+    return in_ranges(texts, 0.75 * packing.stretch_bytes).mapInArrow(pack, PIECE).withColumnRenamed("id", id_column)
 
 
 def assemble_sequences(pieces: DataFrame, packing: Packing, pad_id: int = 0) -> DataFrame:
@@ -140,22 +135,6 @@ def _exact_starts(positions: np.ndarray, lengths: Sequence[int]) -> dict[int, li
     return starts
 
 
-def _in_ranges(texts: DataFrame, stretch_bytes: int) -> DataFrame:
-    """Number the ranges of ids from a sample weighted by size, and give each task whole ranges in order."""
-    place = F.coalesce(F.col("id").cast("double"), F.lit(-math.inf))
-    sizes = pin(texts.select(place.alias("place"), (F.octet_length("text") + 1).alias("bytes")))
-    total = sizes.agg(F.sum("bytes")).first()[0] or 0
-    step = math.ceil(max(0.75 * stretch_bytes, total / MAX_RANGES) / _SAMPLES_PER_RANGE)
-    drawn = sizes.where(F.pmod(F.xxhash64("place"), step) < F.col("bytes")).select("place").distinct()
-    bounds = np.sort(drawn.toArrow()["place"].to_numpy())[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE].tolist()
-
-    # The bucketizer needs an inner bound, so one lies above every id.
-    numbering = Bucketizer(splits=[-math.inf, *bounds, 2.0**64, math.inf], inputCol="place", outputCol="range")
-    numbered = numbering.transform(texts.withColumn("place", place)).select(F.col("range").cast("int"), "id", "text")
-    n_tasks = min(len(bounds) + 1, max(shuffle_partitions(texts.sparkSession), total // _TASK_BYTES))
-    return numbered.repartitionById(n_tasks, "range").sortWithinPartitions("range", "id", "text")
-
-
 def _stretches(rows: Iterable[tuple], limit: int) -> Iterator[tuple[list[int | None], list[str]]]:
     doc_ids, texts, size = [], [], 0
     for _, doc_id, text in rows:

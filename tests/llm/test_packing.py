@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate, combinations, pairwise
 
 import numpy as np
@@ -16,8 +16,9 @@ from tokenizers import Tokenizer
 
 from scoreloom.llm import queries
 from scoreloom.llm.corpus import tokenizer_file
+from scoreloom.llm.id_ranges import in_ranges
 from scoreloom.llm.packing import Packing, assemble_sequences, cheapest_cuts, pack_documents
-from tests.comparing import assert_same_table
+from tests.comparing import assert_same_table, frame
 from tests.llm.texts import documents, prose
 
 # Made up to trouble a tokenizer: special tokens, unusual spaces, loose marks and a word without end.
@@ -56,6 +57,28 @@ def test_the_sequences_spell_all_documents_in_order_under_any_partitioning(spark
     assert_same_table(pack_documents(documents(spark, rows[::-1]).coalesce(1), path, packing), pieces)
 
 
+@pytest.mark.parametrize("crowded_ids", [(None, 30), (2**62 + 1, 2**62 + 3)])
+def test_crowded_ids_and_repeated_rows_fill_many_ranges_in_the_order_of_ids(spark, crowded_ids):
+    various, repeated = crowded_ids
+    rows = [(doc_id, prose(doc_id, 10)) for doc_id in (*range(60), *range(2**62, 2**62 + 5))]
+    rows += [*((various, prose(seed, 10)) for seed in range(300)), *[(repeated, prose(0, 10))] * 301]
+    found = sorted(in_ranges(frame(spark, rows, "id long, text string"), 1000).collect(), key=lambda row: row.range)
+    spelled, sizes = [(row.id, row.text) for row in found for _ in range(row.copies)], Counter()
+    for row in found:
+        sizes[row.range] += row.copies * len(row.text)
+    assert Counter(spelled) == Counter(rows) and max(sizes.values()) < 3000
+    ids = [-1 if doc_id is None else doc_id for doc_id, _ in spelled]
+    assert ids == sorted(ids)
+
+
+def test_every_copy_of_a_much_repeated_row_is_packed_alike_under_any_partitioning(spark):
+    rows, packing = [(1, "a."), *[(2, "b c d.")] * 2000, (3, "e.")], Packing(1, 64, stretch_bytes=2000)
+    pieces = pack_documents(documents(spark, rows), tokenizer_file(), packing)
+    assert dict(pieces.groupBy("doc_id").sum("length").collect()) == {1: 3, 2: 5 * 2000, 3: 3}
+    assert pieces.groupBy("sequence_id", "offset").count().where("count > 1").isEmpty()
+    assert_same_table(pack_documents(documents(spark, rows[::-1]).coalesce(1), tokenizer_file(), packing), pieces)
+
+
 def test_cuts_fall_between_sentences_and_rather_between_documents(spark):
     rows = [(1, "a b c. d e f."), (2, "g. h i j. k l m. n o p.")]
     pieces = pack_documents(documents(spark, rows), tokenizer_file(), Packing(1, window=11, sentence_penalty=4))
