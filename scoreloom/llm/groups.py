@@ -2,9 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scoreloom.operators.slices import hot_groups, in_groups
+from scoreloom.sources.scratch import pin
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of ``key`` that have too many rows for one task. Their rows may be equal, which no salt can part."""
+
+    key: str
+    hashes: Collection[int]
+
+    @classmethod
+    def of(cls, stored: DataFrame, key: str) -> HotKeys:
+        """Find them in a sample of a stored table. One that is missed costs balance, and changes no result."""
+        return cls(key, hot_groups(stored, [key], stored.count()).keys())
+
+    def thin(self, rows: DataFrame) -> DataFrame:
+        """Leave one row of each hot key. A task passes on only one of each, and no other row is shuffled."""
+        if not self.hashes:
+            return rows
+        hot = in_groups([self.key], self.hashes)
+        return rows.where(~hot).unionByName(rows.where(hot).dropDuplicates([self.key]))
+
+    def left_join(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+        """Join a stored table with one row per key that grows with the rows. A hash join spares the rows a sort.
+
+        The table's rows of hot keys are stored apart, so that Spark knows their bytes and broadcasts them if few.
+        """
+        whole = table.hint("shuffle_hash")
+        if not self.hashes:
+            return rows.join(whole, self.key, "left")
+        hot = in_groups([self.key], self.hashes)
+        crowded = rows.where(hot).join(pin(table.where(hot)), self.key, "left")
+        return rows.where(~hot).join(whole, self.key, "left").unionByName(crowded)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session deals a shuffle to."""

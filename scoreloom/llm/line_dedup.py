@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.expressions import bind
-from scoreloom.llm.groups import join_to_first, row_key
+from scoreloom.llm.groups import HotKeys, join_to_first, row_key
 from scoreloom.llm.tasks import text_function, whole_text
 from scoreloom.sources.scratch import pin
 
@@ -31,13 +31,18 @@ _OUTLINE = "hashes array<long>, words_before array<int>, numbers array<int>, sel
 def remove_repeated_runs(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_lines: int = 3, min_words: int = 50
 ) -> DataFrame:
-    """Delete the ``repeated_runs`` from the texts, and add the deleted line numbers as ``removed_lines``.
+    """Delete the runs that occurred earlier from the texts, and add the deleted line numbers as ``removed_lines``.
+
+    Earlier means a lower id, null last, or further up in the same text. Lines are compared by a 64-bit hash of
+    their words, so spacing does not matter. Blank lines are not compared; they go with the line before them.
 
     Every row stays, with an empty text if nothing is left of it, and the first occurrence of every line survives.
     Null and empty texts are unchanged. Rows equal in id and text are one document and get equal results. No rows
     give no rows.
     """
-    runs = repeated_runs(docs, id_column, text_column, min_lines, min_words)
+    outlines = _outlines(docs, id_column, text_column, min_lines, min_words)
+    repeated_rows = HotKeys.of(outlines, "row_key")
+    runs = _later_runs(repeated_rows.thin(outlines), min_lines, min_words)
     numbers = F.array_distinct(F.flatten(F.collect_set(F.sequence("first_line", "last_line"))))
     cuts = pin(runs.groupBy("row_key").agg(F.sort_array(numbers).alias("removed")))
 
@@ -51,18 +56,11 @@ def remove_repeated_runs(
     )
     cleaned = row.withField(text_column, text).withField("removed_lines", F.coalesce("removed", F.array()))
     keyed = docs.select(row_key(id_column, text_column).alias("row_key"), F.struct("*").alias("row"))
-    # The cuts grow with the corpus, so they are never broadcast. A hash join spares the texts a sort.
-    return keyed.join(cuts.hint("shuffle_hash"), "row_key", "left").select(cleaned.alias("row")).select("row.*")
+    return repeated_rows.left_join(keyed, cuts).select(cleaned.alias("row")).select("row.*")
 
 
-def repeated_runs(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_lines: int = 3, min_words: int = 50
-) -> DataFrame:
-    """Overlapping spans (``row_key``, ``first_line``, ``last_line``, from 0) that cover all later repeated runs.
-
-    Earlier means a lower id, null last, or further up in the same text. Lines are compared by a 64-bit hash of
-    their words, so spacing does not matter. Blank lines are not compared; they go with the line before them.
-    """
+def _outlines(docs: DataFrame, id_column: str, text_column: str, min_lines: int, min_words: int) -> DataFrame:
+    """A stored table of each row's ``row_key`` and ``_OUTLINE``."""
     if min_lines < 1 or min_words < 1:
         raise ValueError("min_lines and min_words must be positive")
 
@@ -71,8 +69,11 @@ def repeated_runs(
 
     outline = text_function(outlines_of, _OUTLINE)(whole_text(text_column))
     keyed = docs.select(row_key(id_column, text_column).alias("row_key"), outline.alias("outline"))
-    outlines = pin(keyed.select("row_key", "outline.*"))
+    return pin(keyed.select("row_key", "outline.*"))
+
 
+def _later_runs(outlines: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """Overlapping spans (``row_key``, ``first_line``, ``last_line``, from 0) that cover all later repeated runs."""
     fingerprints = F.transform("selected", lambda at: F.struct(at.alias("at"), F.col("hashes")[at].alias("hash")))
     positions = outlines.select("row_key", F.inline(fingerprints))
     place = F.struct("row_key", "at")

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from scoreloom.llm.components import connected_components
 from scoreloom.llm.covering import near_links
-from scoreloom.llm.groups import join_to_first, row_key
+from scoreloom.llm.groups import HotKeys, join_to_first, row_key
 from scoreloom.llm.tasks import text_function, whole_text
 from scoreloom.operators.joins import lookup
 from scoreloom.sources.scratch import pin
 
 HASH_SEED = 42
+TILE_ROWS = 2**22
 _SHINGLES_AT_ONCE = 2**15
 
 
@@ -40,7 +41,7 @@ def near_duplicate_groups(
     text_column: str = "text",
     shingle_words: int = 3,
     max_distance: int = 3,
-    tile_rows: int = 2**22,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Group the documents that a chain of fingerprints, each within ``max_distance`` bits of the next, connects.
 
@@ -52,10 +53,38 @@ def near_duplicate_groups(
     comes after all others, so ``component_id`` is null only in a group without ids. Other columns are ignored,
     and no rows give no rows.
     """
+    _require_valid(shingle_words, max_distance)
+    return _groups(_prints(docs, id_column, text_column, shingle_words), id_column, max_distance, tile_rows)
+
+
+def drop_near_duplicates(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    shingle_words: int = 3,
+    max_distance: int = 3,
+    tile_rows: int = TILE_ROWS,
+) -> DataFrame:
+    """Keep one row, with all its columns, of each of the ``near_duplicate_groups``: that with the least id."""
+    _require_valid(shingle_words, max_distance)
+    prints = _prints(docs, id_column, text_column, shingle_words)
+    firsts = _groups(prints, id_column, max_distance, tile_rows).where("is_first")
+    keyed = docs.select(row_key(id_column, text_column).alias("row_key"), F.struct("*").alias("row"))
+    kept = HotKeys.of(prints, "row_key").thin(keyed).join(firsts, "row_key", "left_semi")
+    return kept.dropDuplicates(["row_key"]).select("row.*")
+
+
+def _require_valid(shingle_words: int, max_distance: int) -> None:
     if shingle_words < 1 or not 0 <= max_distance < 64:
         raise ValueError("shingle_words must be positive, and max_distance from 0 to 63")
+
+
+def _prints(docs: DataFrame, id_column: str, text_column: str, shingle_words: int) -> DataFrame:
     fingerprint = simhash(whole_text(text_column), shingle_words)
-    prints = pin(docs.select(row_key(id_column, text_column).alias("row_key"), fingerprint.alias("fingerprint")))
+    return pin(docs.select(row_key(id_column, text_column).alias("row_key"), fingerprint.alias("fingerprint")))
+
+
+def _groups(prints: DataFrame, id_column: str, max_distance: int, tile_rows: int) -> DataFrame:
     links = near_links(pin(prints.select("fingerprint").distinct()), max_distance, tile_rows)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     rooted = lookup(prints, roots, ["fingerprint"]).withColumn("root", F.coalesce("root", "fingerprint"))
@@ -68,15 +97,6 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **settings: int
-) -> DataFrame:
-    """Keep one row, with all its columns, of each of the ``near_duplicate_groups``: that with the least id."""
-    groups = near_duplicate_groups(docs, id_column, text_column, **settings)
-    keyed = docs.select(row_key(id_column, text_column).alias("row_key"), F.struct("*").alias("row"))
-    return keyed.join(groups.where("is_first"), "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
-
-
 def _fingerprint(utf8: bytes, shingle_words: int) -> int:
     words = utf8.lower().split()
     shifted = (islice(words, first, None) for first in range(min(shingle_words, len(words))))

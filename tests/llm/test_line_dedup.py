@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from scoreloom.llm.line_dedup import remove_repeated_runs, winnow
 from tests.comparing import assert_same_rows
@@ -44,6 +45,14 @@ def test_winnowing_selects_few_lines_but_one_of_every_window():
     assert len(selected) == pytest.approx(3000 * 2 / 10, rel=0.1)
 
 
+def test_a_much_repeated_row_is_cleaned_each_time_and_by_several_tasks(spark):
+    passage = "one\ntwo\nthree"
+    docs = documents(spark, [(1, passage), (2, f"{passage}\nend"), *[(None, f"own\n{passage}")] * 6000])
+    cleaned = remove_repeated_runs(docs).select("doc_id", "text", F.spark_partition_id().alias("task")).collect()
+    assert_same_rows([row[:2] for row in cleaned], [(1, passage), (2, "end"), *[(None, "own")] * 6000])
+    assert len({row.task for row in cleaned if row.doc_id is None}) > 1
+
+
 def test_odd_rows_and_a_very_long_text(spark):
     passage, long = "one\ntwo\nthree", "\n".join(f"line {number}" for number in range(60_000))
     rows = [(1, passage), (1, passage), (None, f"own\n{passage}"), (2, None), (3, ""), (4, long), (5, f"{long}\nend")]

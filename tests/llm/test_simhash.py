@@ -14,6 +14,7 @@ import xxhash
 from scoreloom.llm import queries
 from scoreloom.llm.components import LINK, connected_components
 from scoreloom.llm.covering import Anchors, agreement_masks, near_links
+from scoreloom.llm.groups import HotKeys
 from scoreloom.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from scoreloom.session import session_settings
 from tests.comparing import assert_same_rows, frame
@@ -83,6 +84,12 @@ def test_the_query_equals_brute_force(spark, tiny_dir):
     assert_same_rows(queries.near_duplicates(spark, tiny_dir).collect(), expected)
 
 
+def test_much_repeated_rows_are_thinned_first_and_stay_only_as_the_first_of_their_group(spark):
+    docs = documents(spark, [(1, "a b"), (1, "a b"), *[(2, "a b")] * 5000, *[(3, "c d")] * 5000])
+    assert sorted(row.doc_id for row in HotKeys.of(docs, "doc_id").thin(docs).collect()) == [1, 1, 2, 3]
+    assert sorted(drop_near_duplicates(docs).select("doc_id", "text").collect()) == [(1, "a b"), (3, "c d")]
+
+
 def test_odd_rows_and_a_very_long_text(sliced):
     long = prose(1, 40_000)
     rows = [(9, None), (8, " \x0b\n"), (7, "Two\tWÖRDS"), (6, "two wÖrds"), (5, "two\xa0wörds"), (None, long)]
