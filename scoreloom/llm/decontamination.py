@@ -28,6 +28,7 @@ from scoreloom.sources.scratch import pin
 
 ENTRY_WORDS = 48
 PHRASE_WORDS = 3
+INDEX_BYTES = 2**22
 LEAKS = "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>"
 
 # Per shard and term: the entries that hold it, its occurrences, and the entries that begin with it.
@@ -64,7 +65,11 @@ def split_items(benchmark: DataFrame, id_column: str = "item_id", text_column: s
 
 
 def mark_leaks(
-    docs: DataFrame, items: DataFrame, text_column: str = "text", rule: LeakRule = LeakRule(), index_bytes: int = 2**22
+    docs: DataFrame,
+    items: DataFrame,
+    text_column: str = "text",
+    rule: LeakRule = LeakRule(),
+    index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
     """Add ``leaks``: for each item (``item_id``, ``question``, ``answer``) in the whole text, its score and overlaps.
 
@@ -96,11 +101,15 @@ def mark_leaks(
 
 
 def drop_contaminated(
-    docs: DataFrame, items: DataFrame, text_column: str = "text", rule: LeakRule = LeakRule()
+    docs: DataFrame,
+    items: DataFrame,
+    text_column: str = "text",
+    rule: LeakRule = LeakRule(),
+    index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
     """Keep, unchanged, the rows in which ``mark_leaks`` finds nothing."""
     wrapped = docs.select(F.col(text_column).alias("text"), F.struct("*").alias("row"))
-    return mark_leaks(wrapped, items, rule=rule).where(F.size("leaks") == 0).select("row.*")
+    return mark_leaks(wrapped, items, rule=rule, index_bytes=index_bytes).where(F.size("leaks") == 0).select("row.*")
 
 
 def leak_finders(items: DataFrame, rule: LeakRule, n_shards: int) -> Iterator[LeakFinder]:
