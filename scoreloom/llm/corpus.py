@@ -64,9 +64,14 @@ class Corpus:
         """The benchmark's items, as questions and answers."""
         return split_items(self.read("benchmark"))
 
-    def quality_model(self) -> QualityModel:
-        """A classifier fitted on the labels that are not held out. Its metadata is the recorded length."""
+    def quality_model(self, reject_toxic: bool = False) -> QualityModel:
+        """A classifier fitted on the labels that are not held out. Its metadata is the recorded length.
+
+        With ``reject_toxic``, a document that is labelled toxic counts as bad, however well it is written.
+        """
         labels = self.read("labels").where(~is_held_out())
+        if reject_toxic:
+            labels = labels.withColumn("quality", F.when(F.col("toxic") == 1, 0).otherwise(F.col("quality")))
         return fit_quality_model(self.read("documents"), labels, metadata=["n_chars"])
 
     def labelled_urls(self) -> DataFrame:

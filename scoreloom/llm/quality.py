@@ -1,7 +1,13 @@
-"""A quality classifier: a factorisation machine over hashed words, structure statistics and metadata."""
+"""A quality classifier: a factorisation machine over hashed words, structure statistics and metadata.
+
+One insult or spam term can spoil a long text, yet it weighs next to nothing in a bucket that it shares with harmless
+words. So the markers, the word hashes that occur almost only in bad examples, also get a feature each.
+"""
 
 from __future__ import annotations
 
+import math
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -30,17 +36,25 @@ WORD_KINDS = {
     "ending a sentence": r"[.!?]$",
 }
 
-# The features lie in three ranges, in this order.
-WORD_BUCKETS, METADATA_BUCKETS, STRUCTURE_FEATURES = 2**15, 2**10, 2**9
-N_FEATURES = WORD_BUCKETS + METADATA_BUCKETS + STRUCTURE_FEATURES
+# The features lie in four ranges, in this order.
+WORD_BUCKETS, METADATA_BUCKETS, STRUCTURE_FEATURES, MAX_MARKERS = 2**15, 2**10, 2**9, 2**12
+N_FEATURES = WORD_BUCKETS + METADATA_BUCKETS + STRUCTURE_FEATURES + MAX_MARKERS
 _BINS = 16
 
+# The least share of bad examples among those that hold a marker.
+MARKER_PURITY = 0.95
+# Luck may give a word a marker's evidence once in so many times the number of examples.
+_MARKER_ODDS = 50
+# Few steps of a fit see a given marker. A value above 1 lets those suffice to outweigh an otherwise good text.
+MARKER_VALUE = 3
+
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A fitted machine, and the metadata columns that it reads beside the text."""
+    """A fitted machine, its sorted markers, and the metadata columns that it reads beside the text."""
 
     machine: FactorisationMachine
+    markers: np.ndarray
     metadata: Sequence[str]
 
 
@@ -63,12 +77,16 @@ def fit_quality_model(
     known = known.where("label IN (0, 1)").groupBy("id").agg(F.min("label").alias("label"))
     inputs = docs.select(id_column, whole_text(text_column), _metadata_buckets(docs, metadata))
     inputs = inputs.toDF("id", "text", "metadata")
-    drawn = sample_exact(pin(known.join(inputs, "id", "left_semi")), "id", max_training_rows, training.seed)
+    present = pin(known.join(inputs.select("id").distinct(), "id"))
+    drawn = sample_exact(present, "id", max_training_rows, training.seed)
     sample = inputs.join(F.broadcast(drawn.withColumn("draw", random_bits("id", training.seed, "order"))), "id")
+    least = F.min(F.struct("text", "metadata")).alias("row")
+    sample = pin(sample.groupBy("draw", "label").agg(least).select("draw", "label", "row.*"))
 
-    described = sample.withColumn("row", text_function(_describe_as_arrow, SPARSE_ROW)("text", "metadata"))
-    examples = described.groupBy("draw", "label").agg(F.min("row").alias("row")).select("draw", "label", "row.*")
-    return QualityModel(fit_machine(pin(examples), N_FEATURES, training), tuple(metadata))
+    markers = _markers(sample)
+    sparse_row = text_function(lambda texts, buckets: describe(texts, buckets, markers).to_arrow(), SPARSE_ROW)
+    examples = sample.withColumn("row", sparse_row("text", "metadata")).select("draw", "label", "row.*")
+    return QualityModel(fit_machine(pin(examples), N_FEATURES, training), markers, tuple(metadata))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text") -> DataFrame:
@@ -85,19 +103,23 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float, tex
     return docs.where(_score(docs, model, text_column) >= min_score)
 
 
-def describe(texts: pa.Array, metadata: pa.ListArray) -> SparseRows:
+def describe(texts: pa.Array, metadata: pa.ListArray, markers: np.ndarray) -> SparseRows:
     """The features of a chunk of texts.
 
     A word bucket weighs the root of its share of the text. Shares enter as numbers, beside a constant for the
     intercept, and shares and sizes also as one of ``_BINS`` levels, which lets each level have its own factors.
+    A marker weighs ``MARKER_VALUE``, however long the text is.
     """
     n_texts, words = len(texts), Words.of(texts)
-    forms = pc.utf8_lower(words.distinct).cast(pa.binary()).to_pylist()
-    buckets = np.fromiter(map(xxhash.xxh32_intdigest, forms), np.int64, len(forms)) % WORD_BUCKETS
-    cells, counts = np.unique(owners_of(words.offsets) * WORD_BUCKETS + buckets[words.codes], return_counts=True)
+    hashes, owners = _word_hashes(words), owners_of(words.offsets)
+    cells, counts = np.unique(owners * WORD_BUCKETS + (hashes % WORD_BUCKETS)[words.codes], return_counts=True)
     word_rows, word_features = np.divmod(cells, WORD_BUCKETS)
     word_shares = counts / np.diff(words.offsets)[word_rows]
 
+    marked = np.isin(hashes, markers)[words.codes]
+    marks = np.unique(owners[marked] * MAX_MARKERS + np.searchsorted(markers, hashes[words.codes[marked]]))
+    marked_rows, marker_numbers = np.divmod(marks, MAX_MARKERS)
+
     shares, sizes = _structure(texts, words, word_rows, word_shares)
     levels = np.hstack([np.sqrt(shares) * _BINS, np.log2(1 + sizes)]).astype(np.int64).clip(0, _BINS - 1)
     first_level = WORD_BUCKETS + METADATA_BUCKETS
@@ -112,17 +134,42 @@ def describe(texts: pa.Array, metadata: pa.ListArray) -> SparseRows:
     features = np.hstack([indicators, np.broadcast_to(first_number + np.arange(numbers.shape[1]), numbers.shape)])
     values = np.hstack([np.full(indicators.shape, indicators.shape[1] ** -0.5), numbers])
 
-    rows = np.concatenate([word_rows, np.repeat(np.arange(n_texts), features.shape[1])])
+    rows = np.concatenate([word_rows, np.repeat(np.arange(n_texts), features.shape[1]), marked_rows])
+    features = np.concatenate([word_features, features.ravel(), N_FEATURES - MAX_MARKERS + marker_numbers])
+    values = np.concatenate([np.sqrt(word_shares), values.ravel(), np.full(len(marks), MARKER_VALUE)])
     order = np.argsort(rows, kind="stable")
-    return SparseRows(
-        offsets_of(np.bincount(rows)),
-        np.concatenate([word_features, features.ravel()]).astype(np.int32)[order],
-        np.concatenate([np.sqrt(word_shares), values.ravel()]).astype(np.float32)[order],
-    )
+    return SparseRows(offsets_of(np.bincount(rows)), features.astype(np.int32)[order], values.astype(np.float32)[order])
+
+
+def _word_hashes(words: Words) -> np.ndarray:
+    """A 32-bit hash of each distinct form, lower-cased and without the punctuation around it."""
+    forms = pc.utf8_trim(pc.utf8_lower(words.distinct), string.punctuation).cast(pa.binary()).to_pylist()
+    return np.fromiter(map(xxhash.xxh32_intdigest, forms), np.int64, len(forms))
+
+
+def _vocabularies(texts: pa.Array) -> pa.ListArray:
+    """The distinct word hashes of each text."""
+    words = Words.of(texts)
+    rows, hashes = np.divmod(np.unique(owners_of(words.offsets) << 32 | _word_hashes(words)[words.codes]), 2**32)
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(texts))), hashes)
+
+
+def _markers(sample: DataFrame) -> np.ndarray:
+    """The markers of a stored sample: the ``MAX_MARKERS`` with the highest log likelihood ratio (Dunning, 1993)."""
+    counts = F.count("*").alias("n"), F.count_if(F.col("label") == 0).alias("n_bad")
+    n_examples, n_bad = sample.agg(*counts).first()
+    if n_bad in (0, n_examples):
+        return np.empty(0, np.int64)
 
+    def evidence(count: Column, usual_share: float) -> Column:
+        return count * F.log(F.greatest(count, F.lit(1)) / (F.col("n") * usual_share))
 
-def _describe_as_arrow(texts: pa.Array, metadata: pa.ListArray) -> pa.StructArray:
-    return describe(texts, metadata).to_arrow()
+    ratio = evidence(F.col("n_bad"), n_bad / n_examples) + evidence(F.expr("n - n_bad"), 1 - n_bad / n_examples)
+    vocabulary = text_function(_vocabularies, "array<long>", stay_put=True)
+    uses = sample.select("label", vocabulary("text").alias("words")).withColumn("word", F.explode("words"))
+    pure = uses.groupBy("word").agg(*counts).where(F.col("n_bad") >= MARKER_PURITY * F.col("n"))
+    best = pure.where(ratio >= math.log(_MARKER_ODDS * n_examples)).orderBy(ratio.desc(), "word").limit(MAX_MARKERS)
+    return np.array(sorted(row.word for row in best.collect()), np.int64)
 
 
 def _structure(
@@ -156,11 +203,11 @@ def _metadata_buckets(docs: DataFrame, metadata: Sequence[str]) -> Column:
 
 
 def _score(docs: DataFrame, model: QualityModel, text_column: str) -> Column:
-    machine = WorkerCopy(docs.sparkSession, model.machine)
+    machine, markers = WorkerCopy(docs.sparkSession, model.machine), model.markers
 
     def scores(texts: pa.Array, metadata: pa.ListArray) -> np.ndarray:
         has_words = pc.binary_length(pc.utf8_trim_whitespace(texts)).to_numpy() > 0
-        return machine.get().probabilities(describe(texts, metadata)) * has_words
+        return machine.get().probabilities(describe(texts, metadata, markers)) * has_words
 
     score = text_function(scores, "double", stay_put=True)
     return score(whole_text(text_column), _metadata_buckets(docs, model.metadata))

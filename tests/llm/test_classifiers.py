@@ -66,6 +66,25 @@ def test_quality_on_odd_rows(spark):
     assert quality.score_quality(docs.limit(0), model).isEmpty()
 
 
+def test_one_telling_word_spoils_a_text_of_any_length(spark):
+    # Made up for the test: the bad texts differ from the good ones by a single invented insult.
+    rows = [(at, prose(at, 300) + " zorblax" * (at % 5 == 0)) for at in range(300)]
+    labels = frame(spark, [(at, int(at % 5 > 0)) for at in range(300)], "doc_id long, quality int")
+    model = quality.fit_quality_model(documents(spark, rows), labels)
+    unseen = [prose(1000 + n_words, n_words) for n_words in (200, 400, 50_000)]
+    docs = documents(spark, enumerate([*unseen, *(f"{text} Zorblax! ka lo." for text in unseen)]))
+    assert len(model.markers) == 1
+    assert {row.doc_id for row in quality.drop_low_quality(docs, model, 0.3).collect()} == {0, 1, 2}
+
+
+def test_a_model_taught_to_reject_toxic_text_does_so_and_keeps_clean_text(spark, sample_dir):
+    corpus = Corpus(spark, sample_dir)
+    held_out = corpus.read("documents").join(corpus.read("labels"), "doc_id").where(is_held_out()).where("quality = 1")
+    scored = quality.score_quality(held_out, corpus.quality_model(reject_toxic=True))
+    rejected = dict(scored.groupBy("toxic").agg(F.avg((F.col("quality_score") < 0.3).cast("int"))).collect())
+    assert rejected[0] < 0.02 and rejected[1] > 0.7
+
+
 def test_ngram_counts_cover_whole_texts_across_windows():
     texts = ["", "Ab, 1 ab!", "ba " * 100_000, "é"]
     found = [Counter() for _ in texts]
