@@ -32,8 +32,12 @@ from scoreloom.sources.scratch import pin, releasing_pins
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects, which include null and blank texts. Repeated rows fare alike."""
-    return drop_low_quality(on_all_cores(docs), Corpus(spark, sf_dir).quality_model(), MIN_QUALITY_SCORE)
+    """Drop the documents that the classifier rejects, which include null and blank texts. Repeated rows fare alike.
+
+    Toxic text is unfit for training too, so the classifier learns it as bad beside the text of low quality.
+    """
+    model = Corpus(spark, sf_dir).quality_model(reject_toxic=True)
+    return drop_low_quality(on_all_cores(docs), model, MIN_QUALITY_SCORE)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
