@@ -36,11 +36,12 @@ WORD_KINDS = {
     "ending a sentence": r"[.!?]$",
 }
 
-# The features lie in four ranges, in this order.
-WORD_BUCKETS, METADATA_BUCKETS, STRUCTURE_FEATURES, MAX_MARKERS = 2**15, 2**10, 2**9, 2**12
-N_FEATURES = WORD_BUCKETS + METADATA_BUCKETS + STRUCTURE_FEATURES + MAX_MARKERS
+# The features lie in three ranges, in this order. The markers follow them.
+WORD_BUCKETS, METADATA_BUCKETS, STRUCTURE_FEATURES = 2**15, 2**10, 2**9
+FIRST_MARKER = WORD_BUCKETS + METADATA_BUCKETS + STRUCTURE_FEATURES
 _BINS = 16
 
+MAX_MARKERS = 2**12
 # The least share of bad examples among those that hold a marker.
 MARKER_PURITY = 0.95
 # Luck may give a word a marker's evidence once in so many times the number of examples.
@@ -86,7 +87,7 @@ def fit_quality_model(
     markers = _markers(sample)
     sparse_row = text_function(lambda texts, buckets: describe(texts, buckets, markers).to_arrow(), SPARSE_ROW)
     examples = sample.withColumn("row", sparse_row("text", "metadata")).select("draw", "label", "row.*")
-    return QualityModel(fit_machine(pin(examples), N_FEATURES, training), markers, tuple(metadata))
+    return QualityModel(fit_machine(pin(examples), FIRST_MARKER + len(markers), training), markers, tuple(metadata))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text") -> DataFrame:
@@ -111,14 +112,11 @@ def describe(texts: pa.Array, metadata: pa.ListArray, markers: np.ndarray) -> Sp
     A marker weighs ``MARKER_VALUE``, however long the text is.
     """
     n_texts, words = len(texts), Words.of(texts)
-    hashes, owners = _word_hashes(words), owners_of(words.offsets)
-    cells, counts = np.unique(owners * WORD_BUCKETS + (hashes % WORD_BUCKETS)[words.codes], return_counts=True)
+    buckets = _hashes(words.distinct) % WORD_BUCKETS
+    cells, counts = np.unique(owners_of(words.offsets) * WORD_BUCKETS + buckets[words.codes], return_counts=True)
     word_rows, word_features = np.divmod(cells, WORD_BUCKETS)
     word_shares = counts / np.diff(words.offsets)[word_rows]
-
-    marked = np.isin(hashes, markers)[words.codes]
-    marks = np.unique(owners[marked] * MAX_MARKERS + np.searchsorted(markers, hashes[words.codes[marked]]))
-    marked_rows, marker_numbers = np.divmod(marks, MAX_MARKERS)
+    marked_rows, marker_numbers = _marks(words, markers)
 
     shares, sizes = _structure(texts, words, word_rows, word_shares)
     levels = np.hstack([np.sqrt(shares) * _BINS, np.log2(1 + sizes)]).astype(np.int64).clip(0, _BINS - 1)
@@ -135,22 +133,35 @@ def describe(texts: pa.Array, metadata: pa.ListArray, markers: np.ndarray) -> Sp
     values = np.hstack([np.full(indicators.shape, indicators.shape[1] ** -0.5), numbers])
 
     rows = np.concatenate([word_rows, np.repeat(np.arange(n_texts), features.shape[1]), marked_rows])
-    features = np.concatenate([word_features, features.ravel(), N_FEATURES - MAX_MARKERS + marker_numbers])
-    values = np.concatenate([np.sqrt(word_shares), values.ravel(), np.full(len(marks), MARKER_VALUE)])
+    features = np.concatenate([word_features, features.ravel(), FIRST_MARKER + marker_numbers])
+    values = np.concatenate([np.sqrt(word_shares), values.ravel(), np.full(len(marked_rows), MARKER_VALUE)])
     order = np.argsort(rows, kind="stable")
     return SparseRows(offsets_of(np.bincount(rows)), features.astype(np.int32)[order], values.astype(np.float32)[order])
 
 
-def _word_hashes(words: Words) -> np.ndarray:
-    """A 32-bit hash of each distinct form, lower-cased and without the punctuation around it."""
-    forms = pc.utf8_trim(pc.utf8_lower(words.distinct), string.punctuation).cast(pa.binary()).to_pylist()
-    return np.fromiter(map(xxhash.xxh32_intdigest, forms), np.int64, len(forms))
+def _hashes(forms: pa.Array) -> np.ndarray:
+    """A 32-bit hash of each form in lower case."""
+    lowered = pc.utf8_lower(forms).cast(pa.binary()).to_pylist()
+    return np.fromiter(map(xxhash.xxh32_intdigest, lowered), np.int64, len(lowered))
+
+
+def _bare_hashes(words: Words) -> np.ndarray:
+    """The hash of each distinct form without the punctuation around it, under which it may be a marker."""
+    return _hashes(pc.utf8_trim(words.distinct, string.punctuation))
+
+
+def _marks(words: Words, markers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text's number and the number of a marker in it."""
+    hashes = _bare_hashes(words)
+    marked = np.isin(hashes, markers)[words.codes]
+    numbers = np.searchsorted(markers, hashes[words.codes[marked]])
+    return np.divmod(np.unique(owners_of(words.offsets)[marked] * MAX_MARKERS + numbers), MAX_MARKERS)
 
 
 def _vocabularies(texts: pa.Array) -> pa.ListArray:
     """The distinct word hashes of each text."""
     words = Words.of(texts)
-    rows, hashes = np.divmod(np.unique(owners_of(words.offsets) << 32 | _word_hashes(words)[words.codes]), 2**32)
+    rows, hashes = np.divmod(np.unique(owners_of(words.offsets) << 32 | _bare_hashes(words)[words.codes]), 2**32)
     return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(texts))), hashes)
 
 
