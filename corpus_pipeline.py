@@ -41,14 +41,14 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeated runs of lines and update ``n_chars``. Null and empty texts are unchanged.
+    """Delete later repeated runs of lines and boilerplate, and update ``n_chars``. Null and empty texts are unchanged.
 
     Every row stays, repeated ones too. Those that lose all their text form one group in the next stage.
     """
     wrapped = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
     n_chars = F.when(F.size("removed_lines") > 0, F.length("text")).otherwise(F.col("others.n_chars"))
     row = F.col("others").withField("n_chars", n_chars).withField("text", F.col("text"))
-    return remove_repeated_runs(wrapped).select([row[name].alias(name) for name in docs.columns])
+    return remove_repeated_runs(wrapped, boilerplate=True).select([row[name].alias(name) for name in docs.columns])
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,10 +7,14 @@ so all its occurrences are guaranteed to select the same line.
 Positions are joined on their fingerprints, and those that share one are extended up and down. All positions of a
 fingerprint are extended at once and stay matched while their lines agree, so no pairs are formed however often
 a passage occurs. Extensions of up to ``min_lines`` lines suffice, because those of a longer run overlap.
+
+A shorter run is boilerplate if more texts hold it than chance explains. To find those, every short run is a
+fingerprint of its own and is counted over the whole corpus.
 """
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections.abc import Sequence
 
@@ -22,27 +26,41 @@ from pyspark.sql import functions as F
 from scoreloom.functions.expressions import bind
 from scoreloom.llm.groups import HotKeys, join_to_first, row_key
 from scoreloom.llm.tasks import text_function, whole_text
+from scoreloom.operators.joins import lookup
 from scoreloom.sources.scratch import pin
 
 # Per line that is not blank: its hash, the words before it and its line number. The last two end with the totals.
 _OUTLINE = "hashes array<long>, words_before array<int>, numbers array<int>, selected array<int>"
 
+# Chance is judged generously, as if every word were about as frequent as the commonest word of a language.
+CHANCE_WORD_SHARE = 0.05
+# Of all runs of one size, so many may be expected to pass for boilerplate by chance.
+FALSE_ALARMS = 0.01
+
 
 def remove_repeated_runs(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_lines: int = 3, min_words: int = 50
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    min_lines: int = 3,
+    min_words: int = 50,
+    boilerplate: bool = False,
 ) -> DataFrame:
     """Delete the runs that occurred earlier from the texts, and add the deleted line numbers as ``removed_lines``.
 
     Earlier means a lower id, null last, or further up in the same text. Lines are compared by a 64-bit hash of
     their words, so spacing does not matter. Blank lines are not compared; they go with the line before them.
 
+    With ``boilerplate``, runs below ``min_lines`` and ``min_words`` go too if more different texts hold them than
+    chance explains. Two texts suffice for a long sentence, while a lone word must be very common.
+
     Every row stays, with an empty text if nothing is left of it, and the first occurrence of every line survives.
     Null and empty texts are unchanged. Rows equal in id and text are one document and get equal results. No rows
     give no rows.
     """
     outlines = _outlines(docs, id_column, text_column, min_lines, min_words)
     repeated_rows = HotKeys.of(outlines, "row_key")
-    runs = _later_runs(repeated_rows.thin(outlines), min_lines, min_words)
+    runs = _later_runs(repeated_rows.thin(outlines), min_lines, min_words, boilerplate)
     numbers = F.array_distinct(F.flatten(F.collect_set(F.sequence("first_line", "last_line"))))
     cuts = pin(runs.groupBy("row_key").agg(F.sort_array(numbers).alias("removed")))
 
@@ -72,7 +90,7 @@ def _outlines(docs: DataFrame, id_column: str, text_column: str, min_lines: int,
     return pin(keyed.select("row_key", "outline.*"))
 
 
-def _later_runs(outlines: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+def _later_runs(outlines: DataFrame, min_lines: int, min_words: int, boilerplate: bool) -> DataFrame:
     """Overlapping spans (``row_key``, ``first_line``, ``last_line``, from 0) that cover all later repeated runs."""
     fingerprints = F.transform("selected", lambda at: F.struct(at.alias("at"), F.col("hashes")[at].alias("hash")))
     positions = outlines.select("row_key", F.inline(fingerprints))
@@ -81,11 +99,32 @@ def _later_runs(outlines: DataFrame, min_lines: int, min_words: int) -> DataFram
     seeded = outlines.join(shared.groupBy("row_key").agg(F.collect_set("at").alias("seeds")), "row_key")
 
     extensions = F.flatten(F.transform("seeds", lambda seed: _extensions(seed, min_lines, min_words)))
-    extended = pin(seeded.select("row_key", F.inline(extensions)))
-    later = join_to_first(extended, "hash", place, min_rows=2).where(place > F.col("first"))
+    runs = seeded.select("row_key", F.inline(extensions))
+    if boilerplate:
+        runs = runs.union(_boilerplate(outlines, min_lines, min_words).select(*runs.columns))
+    later = join_to_first(pin(runs), "hash", place, min_rows=2).where(place > F.col("first"))
     return later.select("row_key", "first_line", "last_line")
 
 
+def _boilerplate(outlines: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """All occurrences of the short runs that more different texts hold than chance explains."""
+    runs = pin(outlines.select("row_key", F.inline(_short_runs(min_lines, min_words))))
+    size = ["n_lines", "n_words"]
+    counts = pin(runs.groupBy("hash", *size).agg(F.count_distinct("row_key.digest").alias("n_texts")))
+    totals = counts.groupBy(*size).agg(F.sum("n_texts").alias("n_runs"))
+    repeated = counts.where("n_texts > 1").join(F.broadcast(totals), size)
+    telling = repeated.where(_beyond_chance(F.col("n_texts"), F.col("n_words"), F.col("n_runs")))
+    return lookup(runs, pin(telling.select("hash", "n_texts")), ["hash"]).where("n_texts IS NOT NULL")
+
+
+def _beyond_chance(n_texts: Column, n_words: Column, n_runs: Column) -> Column:
+    """Whether, by Chernoff's bound, no wording is likely to come up ``n_texts`` times among ``n_runs`` random ones."""
+    log_wordings = n_words * -math.log(CHANCE_WORD_SHARE)
+    log_expected = F.log(n_runs) - log_wordings
+    surprise = n_texts * (F.log(n_texts) - log_expected - 1) + F.exp(log_expected)
+    return (F.log(n_texts) > log_expected) & (surprise >= log_wordings - math.log(FALSE_ALARMS))
+
+
 def winnow(hashes: Sequence[int], words_before: Sequence[int], min_lines: int, min_words: int) -> list[int]:
     """The positions that hold the least hash of some window, the first of them on a tie."""
     selected = set()
@@ -109,17 +148,11 @@ def _outline(utf8: bytes, min_lines: int, min_words: int) -> tuple[list[int], ..
 
 def _extensions(seed: Column, min_lines: int, min_words: int) -> Column:
     """The runs that count among those which grow from a seed line, up and down, to at most ``min_lines`` lines."""
-    words_before, numbers = F.col("words_before"), F.col("numbers")
+    words_before = F.col("words_before")
 
     def run(start: Column, end: Column) -> Column:
         counts = (end - start >= min_lines) | (words_before[end] - words_before[start] >= min_words)
-        described = F.struct(
-            F.xxhash64(F.slice("hashes", start + 1, end - start)).alias("hash"),
-            start.alias("at"),
-            numbers[start].alias("first_line"),
-            (numbers[end] - 1).alias("last_line"),
-        )
-        return F.when(counts, described)
+        return F.when(counts, _described(start, end))
 
     def downwards(start: Column) -> Column:
         ends = F.sequence(seed + 1, F.least(start + min_lines, F.size("hashes")))
@@ -127,3 +160,30 @@ def _extensions(seed: Column, min_lines: int, min_words: int) -> Column:
 
     upwards = F.sequence(F.greatest(seed - min_lines + 1, F.lit(0)), seed)
     return F.array_compact(F.flatten(F.transform(upwards, downwards)))
+
+
+def _short_runs(min_lines: int, min_words: int) -> Column:
+    """Every run that is too short to count by its size, with its ``n_lines`` and ``n_words``."""
+    words_before = F.col("words_before")
+
+    def run(start: Column, end: Column) -> Column:
+        n_lines, n_words = end - start, words_before[end] - words_before[start]
+        described = _described(start, end, n_lines.alias("n_lines"), n_words.alias("n_words"))
+        return F.when((n_lines < min_lines) & (n_words < min_words), described)
+
+    def downwards(_: Column, start: Column) -> Column:
+        ends = F.sequence(start + 1, F.least(start + min_lines, F.size("hashes")))
+        return F.transform(ends, lambda end: run(start, end))
+
+    return F.array_compact(F.flatten(F.transform("hashes", downwards)))
+
+
+def _described(start: Column, end: Column, *more: Column) -> Column:
+    numbers = F.col("numbers")
+    return F.struct(
+        F.xxhash64(F.slice("hashes", start + 1, end - start)).alias("hash"),
+        start.alias("at"),
+        numbers[start].alias("first_line"),
+        (numbers[end] - 1).alias("last_line"),
+        *more,
+    )

@@ -60,8 +60,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each document's text without the runs of three lines, or fifty words, that occurred before."""
-    cleaned = remove_repeated_runs(Corpus(spark, data_dir).read("documents").select("doc_id", "text"))
+    """Give each document's text without the boilerplate and the runs of three lines, or fifty words, seen before."""
+    documents = Corpus(spark, data_dir).read("documents").select("doc_id", "text")
+    cleaned = remove_repeated_runs(documents, boilerplate=True)
     return cleaned.select("doc_id", "text", "removed_lines", F.size("removed_lines").alias("n_removed_lines"))
 
 

@@ -7,8 +7,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
+from scoreloom.llm import queries
 from scoreloom.llm.line_dedup import remove_repeated_runs, winnow
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, frame
 from tests.llm.texts import documents, prose
 
 
@@ -38,6 +40,22 @@ def test_exactly_the_later_runs_go_although_every_line_is_common(sliced, min_lin
     assert_same_rows(found.select("doc_id", "text", "removed_lines").collect(), brute_force(docs, min_lines, min_words))
 
 
+def test_short_boilerplate_goes_and_chance_repeats_stay(either, folder):
+    # Made up for the test: a footer, a sentence in two texts, and lone words that are telling only as a pair.
+    shared = {"All rights reserved.": range(30), prose(1, 20): (3, 50), "Back\nTop": range(60, 72)}
+    rows, expected = [], []
+    for doc_id in range(200):
+        own = [f"word{doc_id % 20}", prose(100 + doc_id, 60)]
+        text = "\n".join([*own, *(run for run, ids in shared.items() if doc_id in ids)])
+        rows.append((doc_id, text, len(text)))
+        expected.append((doc_id, "\n".join([*own, *(run for run, ids in shared.items() if doc_id == ids[0])])))
+    docs = frame(either, rows, "doc_id long, text string, n_chars long")
+    (folder / "documents.parquet").write(docs)
+    staged = corpus_pipeline.deduplicate_lines(either, docs, folder.path)
+    for cleaned in (queries.deduplicated_lines(either, folder.path), staged):
+        assert_same_rows(cleaned.select("doc_id", "text").collect(), expected)
+
+
 def test_winnowing_selects_few_lines_but_one_of_every_window():
     hashes = random.Random(0).sample(range(10**9), 3000)
     selected = set(winnow(hashes, range(3001), min_lines=9, min_words=1000))
