@@ -83,6 +83,13 @@ class Bm25Index:
             for query, block in self._open_blocks(np.repeat(queries[pairs], n_spans[pairs]), spans, threshold):
                 yield from ((query, entry, score) for entry, score in self._walk(block, threshold))
 
+    def best_score(self, lists: np.ndarray, entries: range) -> float:
+        """The highest score, however low, that the query of these distinct lists gives one of the entries."""
+        starts, ends = (self._span_offsets[self._list_offsets[lists + step]] for step in (0, 1))
+        postings = ranges(starts, ends - starts)
+        postings = postings[(self._entries[postings] >= entries.start) & (self._entries[postings] < entries.stop)]
+        return float(np.bincount(self._entries[postings] - entries.start, self._weights[postings], minlength=1).max())
+
     def _open_blocks(self, queries: np.ndarray, spans: np.ndarray, threshold: float) -> Iterator[tuple]:
         """Each query and its spans in a block where their maxima add up to the threshold."""
         cells = queries * self._n_blocks + self._entries[self._span_offsets[spans]] // BLOCK_ENTRIES

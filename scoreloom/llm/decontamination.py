@@ -3,12 +3,14 @@
 Texts are compared as lower-cased words without punctuation. The terms of the index are pairs of adjacent words,
 whose posting lists are far shorter than those of single words. Items are indexed in entries of at most
 ``ENTRY_WORDS`` words, and documents are read in passages of twice that length which overlap by half, so a copied
-entry lies wholly inside some passage.
+entry lies wholly inside some passage. A verbatim excerpt of a long item may score too little to be retrieved, so
+excerpts are also looked up by their hashes.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -20,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreloom.llm.arrays import Words, offsets_of, owners_of
+from scoreloom.llm.arrays import Words, offsets_of, owners_of, ranges
 from scoreloom.llm.bm25 import Bm25Index, Collection
 from scoreloom.llm.tasks import WorkerCopy, text_function, whole_text
 from scoreloom.operators.joins import lookup
@@ -43,7 +45,8 @@ class LeakRule:
     An item is retrieved if a passage reaches ``min_score`` of the BM25 score of a verbatim copy. The overlap of its
     question, and of its answer, is the share of their words that recur near that passage in phrases of three. It
     has leaked if either overlap reaches ``min_overlap`` and ``min_shared_words`` words recur, or all words of a
-    shorter item. Items of fewer than ``min_item_words`` words cannot be told from chance and match nothing.
+    shorter item. Whatever its score and overlaps, it has also leaked if ``min_shared_words`` of its words recur in
+    one unbroken run. Items of fewer than ``min_item_words`` words cannot be told from chance and match nothing.
     """
 
     min_score: float = 0.25
@@ -153,6 +156,26 @@ class ItemWords:
         """For pairs of codes, hashes of their words, which are the same in every shard."""
         return (self._hashes[firsts] * _PAIR_MULTIPLIER + self._hashes[seconds]).view(np.int64)
 
+    def excerpts_in(self, codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, the place in it and the hash of every run of ``min_shared_words`` words that all have a code."""
+        width, unknown = max(1, self._rule.min_shared_words), offsets_of(codes < 0)
+        starts = np.flatnonzero(unknown[width:] == unknown[:-width])
+        rows = np.searchsorted(offsets, starts, "right") - 1
+        inside = starts + width <= offsets[rows + 1]
+        starts, rows = starts[inside], rows[inside]
+        hashes = np.zeros(len(starts), np.uint64)
+        for step in range(width):
+            hashes = hashes * _PAIR_MULTIPLIER + self._hashes[codes[starts + step]]
+        return rows, starts - offsets[rows], hashes.view(np.int64)
+
+    def excerpts(self) -> np.ndarray:
+        """The sorted hashes of all items' excerpts, and the item of each."""
+        wholes = [np.concatenate(self.parts_of(item)) for item in range(len(self.ids))]
+        lengths = np.array(list(map(len, wholes)), np.int64)
+        items, _, hashes = self.excerpts_in(np.concatenate([np.empty(0, np.int64), *wholes]), offsets_of(lengths))
+        telling = lengths[items] >= max(2, self._rule.min_item_words)
+        return np.unique(np.column_stack([hashes, items])[telling], axis=0).T.copy()
+
     def entries(self) -> tuple[list[int], np.ndarray, np.ndarray]:
         """The item of each entry, each entry's offset, and the terms of all entries."""
         entries = [(item, codes) for item in range(len(self.ids)) for codes in self._entries_of(item)]
@@ -186,6 +209,7 @@ class LeakFinder:
         self._rule, self._items = rule, ItemWords(items, rule)
         self._entry_items, offsets, terms = self._items.entries()
         self._index = Bm25Index(owners_of(offsets), terms, collection) if len(terms) else None
+        self._excerpt_hashes, self._excerpt_items = self._items.excerpts()
 
     def find(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text its leaks, each with the passage that shares most words."""
@@ -199,8 +223,27 @@ class LeakFinder:
                 own = codes[words.offsets[row] : words.offsets[row + 1]]
                 if leak := self._verify(item, score, own, (passage - first_passages[row]) * ENTRY_WORDS):
                     best[row][item] = max(leak, best[row].get(item, leak))
+            missed = [hit for hit in self._excerpt_hits(codes, words.offsets) if hit[1] not in best[hit[0]]]
+            for row, item, start in missed:
+                own = codes[words.offsets[row] : words.offsets[row + 1]]
+                leak = self._measure(item, self._score(item, own, start), own, start)
+                best[row][item] = max(leak, best[row].get(item, leak))
         return [[(self._items.ids[item], *leak[1:]) for item, leak in sorted(leaks.items())] for leaks in best]
 
+    def _excerpt_hits(self, codes: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int, int]]:
+        """For every verbatim excerpt its text, its item and the start of the passage in which it begins."""
+        rows, places, hashes = self._items.excerpts_in(codes, offsets)
+        firsts, ends = (np.searchsorted(self._excerpt_hashes, hashes, side) for side in ("left", "right"))
+        rows, starts = (np.repeat(values, ends - firsts) for values in (rows, places - places % ENTRY_WORDS))
+        return set(zip(rows.tolist(), self._excerpt_items[ranges(firsts, ends - firsts)].tolist(), starts.tolist()))
+
+    def _score(self, item: int, codes: np.ndarray, start: int) -> float:
+        """The score of an item's best entry for the passage at ``start``."""
+        passage = codes[start : start + 2 * ENTRY_WORDS + 1]
+        *_, lists = self._passage_queries(passage, offsets_of([len(passage)]))
+        entries = range(bisect_left(self._entry_items, item), bisect_left(self._entry_items, item + 1))
+        return self._index.best_score(np.unique(lists), entries)
+
     def _passage_queries(self, codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The number of each text's first passage, and the pairs (passage, posting list) of all indexed terms."""
         first_passages = offsets_of(np.diff(offsets) // ENTRY_WORDS + 1)
@@ -214,16 +257,19 @@ class LeakFinder:
         return first_passages, np.concatenate([passages, passages[twice] - 1]), np.concatenate([lists, lists[twice]])
 
     def _verify(self, item: int, score: float, codes: np.ndarray, start: int) -> tuple | None:
-        """The shared words, score and overlaps of an item around the passage at ``start``, if they make a leak."""
+        """The measures of a retrieved item, if they make a leak."""
+        n_shared, _, *overlaps = leak = self._measure(item, score, codes, start)
+        enough_words = n_shared >= min(self._rule.min_shared_words, sum(map(len, self._items.parts_of(item))))
+        return leak if enough_words and max(overlap or 0 for overlap in overlaps) >= self._rule.min_overlap else None
+
+    def _measure(self, item: int, score: float, codes: np.ndarray, start: int) -> tuple:
+        """The shared words, score and overlaps of an item around the passage at ``start``."""
         parts = [part.tolist() for part in self._items.parts_of(item)]
         n_words = sum(map(len, parts))
         nearby = codes[max(0, start - n_words) : start + 2 * ENTRY_WORDS + n_words].tolist()
         shared = [_shared_words(part, nearby) for part in parts]
         overlaps = [count / len(part) if part else None for count, part in zip(shared, parts)]
-        enough_words = sum(shared) >= min(self._rule.min_shared_words, n_words)
-        if enough_words and max(overlap or 0 for overlap in overlaps) >= self._rule.min_overlap:
-            return sum(shared), min(round(score, 9), 1.0), *overlaps
-        return None
+        return sum(shared), min(round(score, 9), 1.0), *overlaps
 
 
 def plain_words(texts: pa.Array) -> Words:

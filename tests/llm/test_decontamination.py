@@ -48,6 +48,21 @@ def test_an_item_is_found_at_every_offset_among_the_passages(spark):
         assert finder.find(pa.array(texts)) == [[(item_id, 1.0, 1.0, None)]] * 100
 
 
+def test_every_excerpt_of_thirteen_words_leaks_however_long_the_item(spark):
+    words = [f"w{at}" for at in range(340)]
+    items = frame(spark, [(7, " ".join(words[:300]), " ".join(words[300:])), (3, prose(1, 60), "")], ITEM)
+    (finder,) = leak_finders(items, LeakRule(), n_shards=1)
+
+    def found(width: int) -> list[list[tuple]]:
+        texts = [" ".join([prose(0, at), *words[at : at + width], "end"]) for at in range(341 - width)]
+        return finder.find(pa.array(texts))
+
+    for leaks in (*found(13), *found(149)):
+        assert [leak[0] for leak in leaks] == [7] and 0 < leaks[0][1] <= 1
+    assert found(13)[0][0][2:] == (13 / 300, 0.0) and not any(found(12))
+    assert finder.find(pa.array([" ".join(words[:7]), " ".join(words[7:14])])) == [[], []]
+
+
 def test_a_partial_copy_gets_its_bm25_score_over_all_items_however_they_are_sharded(spark):
     shared = [f"shared{at}" for at in range(10)]
     questions = [[*shared, *(f"own{item}x{at}" for at in range(10))] for item in range(12)]
