@@ -103,7 +103,7 @@ class PageOutline:
         self.containers = sorted(usable, key=lambda element: -element.score * element.weight)
 
     def at(self, path: str) -> list[Element]:
-        """The containers at a path. A bare ``div`` or cell could be anything, so of those only the best is taken."""
+        """The containers at a path. A bare ``div`` or cell could be anything, so it must share the best's parent."""
         steps = path.split(">")
         reached: set[Element | None] = {None}
         for step in steps:
@@ -111,7 +111,8 @@ class PageOutline:
             if not reached:
                 return []
         found = [element for element in self.containers if element in reached]
-        return found[:1] if steps[-1] in ("div", "td") else found
+        is_bare = steps[-1] in ("div", "td")
+        return [element for element in found if not is_bare or element.parent is found[0].parent]
 
     def text_of(self, containers: Sequence[Element]) -> str:
         """The blocks inside the containers in page order, each with single spaces, parted by a blank line."""

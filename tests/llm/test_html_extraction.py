@@ -63,6 +63,18 @@ def test_the_vote_corrects_a_page_whose_sidebar_is_longer_and_allows_two_templat
     assert origins == [("body>div.k#", True), ("body>div.q", False)]
 
 
+@pytest.mark.parametrize("wrapper, tag", [("<div>", "div"), ("<table><tr>", "td")])
+def test_an_article_split_over_unnamed_siblings_is_kept_whole(spark, wrapper, tag):
+    def page(parts: list[str]) -> str:
+        return wrapper + f"<{tag} class=ad>x</{tag}>".join(f"<{tag}><p>{part}</{tag}>" for part in parts)
+
+    articles = [[prose(1, 160), prose(2, 30)], [prose(3, 30), prose(4, 160)], [LONG, prose(5, 60), prose(6, 60)]]
+    assert own_text(page(articles[1])) == "\n\n".join(articles[1])
+    pages = frame(spark, [(at, f"https://a.example/{at}", page(parts)) for at, parts in enumerate(articles)], PAGE)
+    found = extract_main_text(pages).orderBy("page_id").collect()
+    assert [(row.text, row.by_consensus) for row in found] == [("\n\n".join(parts), True) for parts in articles]
+
+
 def test_every_template_that_reaches_the_quorum_wins_however_many_a_host_has(spark):
     names = [*string.ascii_lowercase * 3, "rare", "rare"]
     pages = frame(spark, [(1, "https://a.example/", f"<div class={name}><p>{LONG}</div>") for name in names], PAGE)
