@@ -15,7 +15,7 @@ from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -46,11 +46,12 @@ def format_tool_chats(
     """One row per conversation and ``part``: ``chat``, ``n_messages``, ``n_calls``, ``valid`` and its ``problems``.
 
     ``tools`` maps a tool's name to the JSON Schema of its arguments. A conversation of more than ``part_turns`` turns
-    continues in further parts, so none has to fit one task; a result moves to the part of its call.
+    continues in further parts, so none has to fit one task. A call moves to the latest part of any call that it
+    needs, directly or not, and a result to the part of its call.
 
     Nothing is dropped for being wrong. It stays in place and is named in ``problems``: a malformed, unanswered or
-    repeated call, an unknown tool or role, invalid arguments, a dependency that is unknown, circular or in a later
-    part, and a result without a call or beyond a call's first. A null text is empty, null turn numbers come last,
+    repeated call, an unknown tool or role, invalid arguments, a dependency that is unknown or circular,
+    and a result without a call or beyond a call's first. A null text is empty, null turn numbers come last,
     and tied ones are ordered by a hash of their content. Repeated rows count once, and null ids form one
     conversation. Other columns are ignored, and no rows give no rows.
     """
@@ -147,7 +148,11 @@ def _link(calls: DataFrame, results: DataFrame) -> DataFrame:
     first_results = results.groupBy(key).agg(F.min("place").alias("result"))
     links = pin(first_calls.join(first_results.hint("shuffle_hash"), "key", "left"))
 
-    needs = calls.select("conversation", "part", F.explode("needs").alias("call_id"), F.lit("need").alias("kind"))
+    needs = calls.select("conversation", "part", "place", "position", F.explode("needs").alias("call_id"))
+    known = lookup(needs.select("*", key), links, ["key"]).where("call IS NOT NULL")
+    moves = _moves(pin(known.select(_site(own).alias("site"), _site(F.col("call")).alias("needed"))))
+
+    needs = needs.withColumn("kind", F.lit("need"))
     mentions = calls.withColumn("kind", F.lit("call")).unionByName(needs, allowMissingColumns=True)
     mentions = mentions.unionByName(results.withColumn("kind", F.lit("result")), allowMissingColumns=True)
     kind, call, result = F.col("kind"), F.col("call"), F.col("result")
@@ -159,14 +164,54 @@ def _link(calls: DataFrame, results: DataFrame) -> DataFrame:
         .when((kind == "result") & call.isNull(), "result_without_call")
         .when((kind == "result") & ~is_answer, "repeated_result")
         .when((kind == "need") & call.isNull(), "unknown_dependency")
-        .when((kind == "need") & (call["part"] > F.col("part")), "dependency_in_later_part")
     )
     found = {
         "link_problem": F.when(problem.isNotNull(), F.concat_ws(": ", problem, "call_id")),
         "is_linked": is_first_call | is_answer,
         "part": F.when(is_answer, call["part"]).otherwise(F.col("part")),
     }
-    return lookup(mentions.select("*", key), links, ["key"]).withColumns(found).drop("key", "call", "result")
+    linked = lookup(mentions.select("*", key), links, ["key"]).withColumns(found)
+    if moves is not None:
+        linked = lookup(linked.withColumn("site", _site(F.when(is_answer, call).otherwise(own))), moves, ["site"])
+        linked = linked.withColumn("part", F.coalesce("moved_to", "part")).drop("site", "moved_to")
+    return linked.drop("key", "call", "result")
+
+
+def _site(call: Column) -> Column:
+    """Where in which conversation a call was logged."""
+    return F.struct("conversation", *(call[name].alias(name) for name in ("part", "place", "position")))
+
+
+def _moves(needs: DataFrame) -> DataFrame | None:
+    """For stored pairs (``site``, ``needed``), the calls that must be ``moved_to`` a later part, if there are any.
+
+    Each pass follows all chains within a logged part to their ends, so only a step between parts costs another.
+    """
+    moves, asking = None, needs.withColumns({"moved_to": F.col("site.part"), "wanted": F.col("needed.part")})
+    schema, logged = StructType([needs.schema["site"]]).add("moved_to", "long"), ["conversation", "part"]
+    while not asking.where(F.col("wanted") > F.coalesce("moved_to", "site.part")).isEmpty():
+        parts = asking.select("site.conversation", "site.part", "site", "needed", "wanted")
+        parts = parts.withColumn("latest", F.max("wanted").over(Window.partitionBy(*logged))).where("latest > part")
+        settled = parts.groupBy(*logged).applyInArrow(_latest_wanted, schema)
+        moves = pin(settled.where("moved_to > site.part").distinct())
+        asking = lookup(lookup(needs, moves, ["site"]), moves.toDF("needed", "wanted"), ["needed"])
+        asking = pin(asking.withColumn("wanted", F.coalesce("wanted", "needed.part")))
+    return moves
+
+
+def _latest_wanted(needs: pa.Table) -> pa.Table:
+    """Give each call of one part the latest part that it wants, itself or through others of the same part."""
+    sites, needed = (list(map(repr, needs[name].to_pylist())) for name in ("site", "needed"))
+    dependants, latest = defaultdict(list), {}
+    for site, other in zip(sites, needed):
+        dependants[other].append(site)
+    for part, first in sorted(zip(needs["wanted"].to_pylist(), sites), reverse=True):
+        waiting = [first]
+        while waiting:
+            if (site := waiting.pop()) not in latest:
+                latest[site] = part
+                waiting += dependants[site]
+    return pa.table({"site": needs["site"], "moved_to": [latest[site] for site in sites]})
 
 
 def _record(events: list[dict[str, Any]]) -> tuple[str, int, int, bool, list[str]]:

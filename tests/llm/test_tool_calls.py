@@ -79,6 +79,20 @@ def test_a_huge_conversation_is_split_into_parts_without_parting_calls_and_resul
     assert ids == [str(number // 2) for number in range(300)]
 
 
+def test_needs_and_cycles_are_followed_across_parts(either):
+    def turns(**needs: str | None) -> list[tuple]:
+        calls = [("assistant", call(name, {"$result": needed} if needed else 0)) for name, needed in needs.items()]
+        return [*calls, *(("tool", result(name)) for name in needs)]
+
+    logs = {None: turns(a="b", b="d", c=None, d="g", e="a", f=None, g=None), 1: turns(a="d", b=None, c=None, d="a")}
+    found = []
+    for chat in formatted(either, logs, part_turns=3):
+        ids = [said.get("tool_call_id") or said["tool_calls"][0]["id"] for said in json.loads(chat.chat)["messages"]]
+        found.append((chat.part, "".join(ids), chat.problems))
+    assert found[:3] == [(0, "cc", []), (1, "ff", []), (2, "ggddbbaaee", [])]
+    assert found[3:] == [(0, "bbcc", []), (1, "aadd", ["circular_dependency"])]
+
+
 def test_null_ids_null_and_tied_turns_and_no_rows(spark):
     turns = frame(spark, [(None, None, "user", "last"), (None, 5, "user", "a"), (None, 5, "user", "b")], TURN)
     (chat,) = format_tool_chats(turns, {}).collect()
