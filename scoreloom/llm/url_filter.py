@@ -24,6 +24,8 @@ ALLOW, BLOCK = "allow", "block"
 
 # FP-growth lists every subset of a frequent basket, so a wider set of tokens is split into several.
 _BASKET_TOKENS = 12
+# The split keeps combinations of up to so many tokens together. Larger ones are grown from those.
+_SEED_TOKENS = 3
 
 
 class FixedRule(NamedTuple):
@@ -36,7 +38,7 @@ class FixedRule(NamedTuple):
 
 @dataclass(frozen=True)
 class Mining:
-    """Which combinations of up to ``max_tokens`` tokens become blocking rules.
+    """Which combinations of tokens, of any size, become blocking rules.
 
     A rule must fit ``min_count`` unwanted examples, which are at least ``min_support`` of all examples and at least
     ``min_confidence`` of those that it fits.
@@ -45,7 +47,6 @@ class Mining:
     min_support: float = 0.0005
     min_count: int = 5
     min_confidence: float = 0.6
-    max_tokens: int = 3
 
 
 def mine_url_rules(
@@ -53,10 +54,11 @@ def mine_url_rules(
 ) -> DataFrame:
     """The rules ``tokens`` => unwanted, with ``support``, ``confidence`` and the ``rarest`` of their tokens.
 
-    FP-growth proposes the combinations that are frequent among unwanted URLs, and each is then counted on all
-    examples. A rule is dropped if a part of it is a rule too. Of tokens that only ever occur together, the first in
-    the alphabet stands for all in a combination. Examples with a null label are ignored, repeated ones count each
-    time, and without unwanted examples there are no rules.
+    FP-growth proposes the small combinations that are frequent among unwanted URLs, and each is then counted on all
+    examples. Those that lack confidence grow a token at a time until none is left. A rule is dropped if a part of it
+    is a rule too. Tokens that only ever occur together are mined as one, and each of them then gets its own rules.
+    Examples with a null label are ignored, repeated ones count each time, and without unwanted examples there are
+    no rules.
     """
     labelled = examples.select(tokens_of(url_column), F.col(label_column).cast("boolean")).toDF("url_tokens", "bad")
     labelled = pin(labelled.where("bad IS NOT NULL"))
@@ -77,13 +79,23 @@ def mine_url_rules(
         minSupport=min(1.0, (min_count - 0.5) / max(1, baskets.count())),
         numPartitions=shuffle_partitions(examples.sparkSession),
     )
-    itemsets = growth.fit(baskets).freqItemsets.where(F.size("items") <= mining.max_tokens)
-
-    candidates = pin(_with_rarest(pin(itemsets.select(F.sort_array("items").alias("tokens"))), tokens))
-    rules = frequent(_matches(token_sets, candidates), "rule").where(F.col("confidence") >= mining.min_confidence)
-    rules = pin(rules.select("rule.*", (F.col("n_bad") / max(1, n_examples)).alias("support"), "confidence"))
+    itemsets = growth.fit(baskets).freqItemsets.where(F.size("items") <= _SEED_TOKENS)
+
+    def measured(candidates: DataFrame) -> DataFrame:
+        counted = frequent(_matches(token_sets, _with_rarest(candidates, tokens)), "rule")
+        return pin(counted.select("rule.*", "n", (F.col("n_bad") / max(1, n_examples)).alias("support"), "confidence"))
+
+    is_rule, size = F.col("confidence") >= mining.min_confidence, _SEED_TOKENS
+    seeds = measured(pin(itemsets.select(F.sort_array("items").alias("tokens"))))
+    rules, level = seeds.where(is_rule), seeds.where(F.size("tokens") == size)
+    while not (candidates := pin(_grown(level.where(~is_rule), size))).isEmpty():
+        # What fits the same examples as one of its parts has a needless token, and so has all that grows from it.
+        level, size = measured(candidates).where("n < least_n").drop("least_n"), size + 1
+        rules = rules.unionByName(level.where(is_rule))
     implied = _matches(rules.select(F.col("tokens").alias("url_tokens")), rules).where("url_tokens != rule.tokens")
-    return pin(rules.join(implied, F.col("tokens") == F.col("url_tokens"), "left_anti"))
+    rules = pin(rules.join(implied, F.col("tokens") == F.col("url_tokens"), "left_anti"))
+    rules = _with_rarest(_with_companions(rules, tokens.where(~is_rule), size), tokens)
+    return pin(rules.select("tokens", "rarest", "support", "confidence"))
 
 
 def judge_urls(
@@ -128,9 +140,9 @@ def _matches(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _baskets(unwanted: DataFrame, members: DataFrame, tokens: DataFrame, mining: Mining) -> DataFrame:
-    """Narrow baskets, such that whatever could be a rule in an unwanted URL lies together in at least one.
+    """Narrow baskets, such that whatever could be the seed of a rule in an unwanted URL lies together in at least one.
 
-    A token that is a rule alone needs no company. The others are cut into groups, and every choice of ``max_tokens``
+    A token that is a rule alone needs no company. The others are cut into groups, and every choice of ``_SEED_TOKENS``
     groups is a basket. Most URLs have no more groups than that, and so one such basket.
     """
     alone = F.col("confidence") >= mining.min_confidence
@@ -144,18 +156,41 @@ def _baskets(unwanted: DataFrame, members: DataFrame, tokens: DataFrame, mining:
     )
     urls = lookup(unwanted, pin(contents), ["url_tokens"])
 
-    width = max(1, _BASKET_TOKENS // mining.max_tokens)
-    n_groups = F.greatest(F.ceil(F.size("others") / width).cast("int"), F.lit(mining.max_tokens))
+    width = _BASKET_TOKENS // _SEED_TOKENS
+    n_groups = F.greatest(F.ceil(F.size("others") / width).cast("int"), F.lit(_SEED_TOKENS))
     chosen = urls.where(F.size("others") > 0).select("others", F.lit(-1).alias("group"), F.array().alias("basket"))
-    for remaining in range(mining.max_tokens, 0, -1):
+    for remaining in range(_SEED_TOKENS, 0, -1):
         chosen = chosen.withColumn("group", F.explode(F.sequence(F.col("group") + 1, n_groups - remaining)))
         chosen = chosen.withColumn("basket", F.concat("basket", F.slice("others", F.col("group") * width + 1, width)))
     return chosen.select("basket").union(urls.select(F.explode("singles")))
 
 
+def _grown(undecided: DataFrame, size: int) -> DataFrame:
+    """The ``tokens`` whose parts of ``size`` tokens, one fewer, are all undecided, and the ``least_n`` of those."""
+    stems = undecided.select(F.slice("tokens", 1, size - 1).alias("stem"), F.element_at("tokens", -1).alias("one"))
+    pairs = stems.join(stems.toDF("stem", "other"), "stem").where("one < other")
+    grown = pairs.select(F.concat("stem", F.array("one", "other")).alias("tokens"))
+    parts = grown.withColumn("part", F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token))))
+    known = parts.join(undecided.select(F.col("tokens").alias("part"), "n"), "part")
+    counted = known.groupBy("tokens").agg(F.count("*").alias("n_parts"), F.min("n").alias("least_n"))
+    return counted.where(F.col("n_parts") == size + 1).drop("n_parts")
+
+
+def _with_companions(rules: DataFrame, merged: DataFrame, max_size: int) -> DataFrame:
+    """Each rule once for every choice among the ``merged`` tokens that occur in just the same examples as its own."""
+    kinds = merged.groupBy("occurrences").agg(F.min("token").alias("token"), F.collect_list("token").alias("kind"))
+    members = lookup(rules.withColumn("token", F.explode("tokens")), pin(kinds.drop("occurrences")), ["token"])
+    choices = F.collect_list(F.coalesce("kind", F.array("token"))).alias("choices")
+    chosen = members.groupBy("tokens", "support", "confidence").agg(choices).withColumn("tokens", F.array())
+    for at in range(max_size):
+        chosen = chosen.withColumn("token", F.explode_outer(F.get("choices", at)))
+        chosen = chosen.withColumn("tokens", F.concat("tokens", F.array("token")))
+    return chosen.select(F.sort_array(F.array_compact("tokens")).alias("tokens"), "support", "confidence")
+
+
 def _with_rarest(itemsets: DataFrame, tokens: DataFrame) -> DataFrame:
-    members = lookup(itemsets.withColumn("token", F.explode("tokens")), tokens, ["token"])
-    return members.groupBy("tokens").agg(F.min_by("token", F.struct("n", "token")).alias("rarest"))
+    members = lookup(itemsets.withColumn("token", F.explode("tokens")), tokens.select("token", "n"), ["token"])
+    return members.groupBy(*itemsets.columns).agg(F.min_by("token", F.struct("n", "token")).alias("rarest"))
 
 
 def _longest_fixed_rule(rules: Sequence[FixedRule]) -> Column:

@@ -64,6 +64,16 @@ def test_a_rule_of_tokens_far_apart_in_wide_urls_is_not_missed(spark):
     assert [row.tokens for row in mined.collect()] == [["path:w00", "path:w10", "path:w21"]]
 
 
+def test_rules_of_many_tokens_are_found_with_each_of_their_constant_companions(spark):
+    subsets = [own for size in range(7) for own in combinations("abcdef", size)]
+    rows = [("http://1/" + "/".join(own).replace("a", "a/z"), set("abcde") <= set(own)) for own in subsets]
+    mined = mine_url_rules(frame(spark, rows * 5, EXAMPLE))
+    expected = [([f"path:{word}" for word in rule], 2 / 64, 1.0) for rule in ("abcde", "bcdez")]
+    assert_same_rows(mined.select("tokens", "support", "confidence").collect(), expected)
+    cases = [("http://1/z/b/c/d/e", "block"), ("http://1/a/z/b/c/d", "allow")]
+    assert_same_rows(judge_urls(frame(spark, cases, "url string"), mined).select("url", "verdict").collect(), cases)
+
+
 def test_a_frequent_url_of_thousands_of_tokens_does_not_explode(spark):
     long = "http://a.example/" + "/".join(f"w{number}" for number in range(3000))
     undecided = long.replace("w", "v")
