@@ -7,8 +7,10 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import SparkSession
 
+from scoreloom.models.fitting import PACKED_ROWS_SETTING
 from scoreloom.operators.slices import SLICE_ROWS_SETTING
 from scoreloom.session import build_session
 from scoreloom.sources.folders import Folder
@@ -47,6 +49,21 @@ def either(request: pytest.FixtureRequest) -> SparkSession:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def packing(spark: SparkSession) -> SparkSession:
+    """A session that packs training rows however few they are."""
+    session = spark.newSession()
+    session.conf.set(PACKED_ROWS_SETTING, "0")
+    return session
+
+
+@pytest.fixture
+def no_row_caches(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Fails any fit that would cache objects for every row."""
+    for kind in (RandomForestClassifier, GBTClassifier):
+        monkeypatch.setattr(kind, "fit", lambda *_: pytest.fail("the rows were not packed"))
+
+
 @pytest.fixture
 def folder(spark: SparkSession, tmp_path: Path) -> Folder:
     return Folder(spark, str(tmp_path))
