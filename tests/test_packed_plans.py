@@ -16,3 +16,9 @@ def test_tuning_fits_every_fold_and_the_winner(packing, odd_dir):
     assert len(rows) == 6 and sum(row.fold_rows for row in rows) == 3 * rows[0].training_rows
     best = max(rows, key=lambda row: row.mean_auc)
     assert best.is_best and best.model_version == 5 and best.test_auc > 0.6
+
+
+def test_both_candidates_compete(packing, odd_dir):
+    results = training.train_and_register(packing, odd_dir, candidates=fitting.default_candidates(trees=2)).collect()
+    loser, winner = sorted(results, key=lambda row: row.roc_auc)
+    assert (loser.model_version, winner.model_version) == (None, 5) and loser.roc_auc > 0.6
