@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from scoreloom.jobs.cycles import Retraining
 from scoreloom.models import fitting
-from scoreloom.plans import training
+from scoreloom.plans import streams, training
+from scoreloom.tables import EXPORTED_AT
 
 pytestmark = pytest.mark.usefixtures("no_row_caches")
 
@@ -22,3 +24,14 @@ def test_both_candidates_compete(packing, odd_dir):
     results = training.train_and_register(packing, odd_dir, candidates=fitting.default_candidates(trees=2)).collect()
     loser, winner = sorted(results, key=lambda row: row.roc_auc)
     assert (loser.model_version, winner.model_version) == (None, 5) and loser.roc_auc > 0.6
+
+
+@pytest.fixture
+def how(packing):
+    return Retraining(EXPORTED_AT, {"random_forest": fitting.random_forest(2, 2)})
+
+
+def test_the_loop_retrains(packing, tiny_dir, how):
+    steps = streams.continuous_retraining(packing, tiny_dir, batches=2, how=Retraining(candidates=how.candidates))
+    actions = {step.action for step in steps.collect()}
+    assert "retrained" in actions and "retraining_failed" not in actions
