@@ -35,3 +35,8 @@ def test_the_loop_retrains(packing, tiny_dir, how):
     steps = streams.continuous_retraining(packing, tiny_dir, batches=2, how=Retraining(candidates=how.candidates))
     actions = {step.action for step in steps.collect()}
     assert "retrained" in actions and "retraining_failed" not in actions
+
+
+def test_a_forest_is_good_on_held_out_rows(packing, sample_dir):
+    scored = training.train_random_forest(packing, sample_dir, estimator=fitting.random_forest(15))
+    assert scored.where("is_test").selectExpr("avg(int(prediction = approved))").first()[0] >= 0.76
