@@ -6,7 +6,7 @@ import pytest
 
 from scoreloom.jobs.cycles import Retraining
 from scoreloom.models import fitting
-from scoreloom.plans import streams, training
+from scoreloom.plans import lifecycle, streams, training
 from scoreloom.tables import EXPORTED_AT
 
 pytestmark = pytest.mark.usefixtures("no_row_caches")
@@ -40,3 +40,8 @@ def test_the_loop_retrains(packing, tiny_dir, how):
 def test_a_forest_is_good_on_held_out_rows(packing, sample_dir):
     scored = training.train_random_forest(packing, sample_dir, estimator=fitting.random_forest(15))
     assert scored.where("is_test").selectExpr("avg(int(prediction = approved))").first()[0] >= 0.76
+
+
+def test_a_release_finishes_every_stage(packing, odd_dir, how):
+    stages = lifecycle.release_and_monitor(packing, odd_dir, how=how).collect()
+    assert [stage.status for stage in stages] == ["finished"] * 7 and stages[5].result == 5
