@@ -45,3 +45,8 @@ def test_a_forest_is_good_on_held_out_rows(packing, sample_dir):
 def test_a_release_finishes_every_stage(packing, odd_dir, how):
     stages = lifecycle.release_and_monitor(packing, odd_dir, how=how).collect()
     assert [stage.status for stage in stages] == ["finished"] * 7 and stages[5].result == 5
+
+
+def test_drift_leads_to_a_new_champion(packing, sample_dir, how):
+    decision = lifecycle.drift_gated_retrain(packing, sample_dir, how=how).first()
+    assert (decision.retrained, decision.champion_before, decision.champion_after) == (True, 9, 11)
