@@ -50,3 +50,8 @@ def test_a_release_finishes_every_stage(packing, odd_dir, how):
 def test_drift_leads_to_a_new_champion(packing, sample_dir, how):
     decision = lifecycle.drift_gated_retrain(packing, sample_dir, how=how).first()
     assert (decision.retrained, decision.champion_before, decision.champion_after) == (True, 9, 11)
+
+
+def test_a_cycle_serves_its_version(packing, odd_dir, how):
+    result = lifecycle.retrain_cycle(packing, odd_dir, how=how).first()
+    assert (result.model_type, result.model_version, result.serving_version) == ("random_forest", 5, 5)
