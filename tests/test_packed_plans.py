@@ -55,3 +55,8 @@ def test_drift_leads_to_a_new_champion(packing, sample_dir, how):
 def test_a_cycle_serves_its_version(packing, odd_dir, how):
     result = lifecycle.retrain_cycle(packing, odd_dir, how=how).first()
     assert (result.model_type, result.model_version, result.serving_version) == ("random_forest", 5, 5)
+
+
+def test_a_restart_registers_one_version_per_cycle(packing, odd_dir, how):
+    attempts = lifecycle.retrain_restart(packing, odd_dir, how=how).collect()
+    assert [(row.newest_version, row.serving_version) for row in attempts] == [(5, 2), (5, 5), (5, 5), (6, 6)]
