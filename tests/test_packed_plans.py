@@ -60,3 +60,9 @@ def test_a_cycle_serves_its_version(packing, odd_dir, how):
 def test_a_restart_registers_one_version_per_cycle(packing, odd_dir, how):
     attempts = lifecycle.retrain_restart(packing, odd_dir, how=how).collect()
     assert [(row.newest_version, row.serving_version) for row in attempts] == [(5, 2), (5, 5), (5, 5), (6, 6)]
+
+
+def test_each_segment_gets_a_model(packing, odd_dir, how):
+    scored = training.train_named_models(packing, odd_dir, candidates=how.candidates)
+    versions = scored.where("probability BETWEEN 0 AND 1").select("model_name", "model_version").distinct()
+    assert sorted(versions.collect()) == [("general", 2), ("large_loans", 1), ("small_loans", 1)]
