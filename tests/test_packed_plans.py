@@ -66,3 +66,8 @@ def test_each_segment_gets_a_model(packing, odd_dir, how):
     scored = training.train_named_models(packing, odd_dir, candidates=how.candidates)
     versions = scored.where("probability BETWEEN 0 AND 1").select("model_name", "model_version").distinct()
     assert sorted(versions.collect()) == [("general", 2), ("large_loans", 1), ("small_loans", 1)]
+
+
+def test_the_training_loss_falls_with_every_tree(packing, odd_dir):
+    curve = training.boosting_loss_curve(packing, odd_dir, fitting.gradient_boosting(7)).collect()
+    assert len(curve) == 7 and all(later.train_loss < earlier.train_loss for earlier, later in zip(curve, curve[1:]))
