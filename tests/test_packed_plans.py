@@ -71,3 +71,11 @@ def test_each_segment_gets_a_model(packing, odd_dir, how):
 def test_the_training_loss_falls_with_every_tree(packing, odd_dir):
     curve = training.boosting_loss_curve(packing, odd_dir, fitting.gradient_boosting(7)).collect()
     assert len(curve) == 7 and all(later.train_loss < earlier.train_loss for earlier, later in zip(curve, curve[1:]))
+
+
+def test_a_published_model_scores_as_it_did_when_grown(packing, odd_dir):
+    scored = training.publish_model(packing, odd_dir, estimator=fitting.gradient_boosting(2))
+    gap, variety = scored.selectExpr(
+        "max(abs(probability_fitted - probability_loaded))", "stddev(probability_loaded)"
+    ).first()
+    assert gap <= 1e-12 and variety > 0.1
