@@ -7,10 +7,10 @@ follow from the data alone, so any cluster, and any task that is run again, pack
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
+from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import count, groupby
 from operator import itemgetter
 from pathlib import Path
 
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.llm.arrays import ranges
+from scoreloom.llm.arrays import ranges, run_offsets
 from scoreloom.llm.id_ranges import in_ranges
 from scoreloom.llm.tasks import WorkerCopy, text_chunks, whole_text
 from scoreloom.llm.tokens import TextEncoder, Tokens
@@ -105,36 +105,45 @@ def cheapest_cuts(
     has the least ``cost + position``, and a queue in which that sum rises has it at its head. The few i that
     lie one of the ``short_lengths`` before j need no padding, and are tried beside the head.
     """
-    queue = deque([(0, 0)])
-    totals, before = {0: 0}, {}
-    exact_starts = _exact_starts(np.array(positions), short_lengths)
-    for position, penalty in zip(positions[1:], penalties[1:]):
-        while queue[0][1] < position - window:
+    places = np.array(positions)
+    first_in_reach = np.searchsorted(places, places[1:] - window).tolist()
+    exact_starts = _exact_starts(places, short_lengths)
+    queue, totals, before = deque([0]), [0], [0]
+    for end, first, penalty, starts in zip(count(1), first_in_reach, penalties[1:], exact_starts[1:]):
+        while (best := queue[0]) < first:
             queue.popleft()
-        total, before[position] = queue[0]
-        total += window
-        for start in exact_starts.get(position, ()):
-            if (unpadded := totals[start] + position - start) < total:
-                total, before[position] = unpadded, start
-        totals[position] = total = total + penalty
-        while queue and queue[-1][0] >= total:
+        total = totals[best] + window
+        for start in starts:
+            if (unpadded := totals[start] + positions[end] - positions[start]) < total:
+                total, best = unpadded, start
+        total += penalty
+        while queue and totals[queue[-1]] >= total:
             queue.pop()
-        queue.append((total, position))
-    cuts = [positions[-1]]
+        queue.append(end)
+        totals.append(total)
+        before.append(best)
+    cuts = [len(positions) - 1]
     while cuts[-1]:
         cuts.append(before[cuts[-1]])
-    return cuts[::-1]
+    return places[cuts[::-1]].tolist()
 
 
-def _exact_starts(positions: np.ndarray, lengths: Sequence[int]) -> dict[int, list[int]]:
-    """For the positions that have any, the positions that lie exactly one of the lengths before them."""
-    starts = defaultdict(list)
+def _exact_starts(positions: np.ndarray, lengths: Sequence[int]) -> list[tuple[int, ...]]:
+    """For each position, the numbers of those that lie exactly one of the lengths before it."""
+    starts: list[tuple[int, ...]] = [()] * len(positions)
     for length in lengths:
-        for end in positions[positions[np.searchsorted(positions, positions - length)] == positions - length].tolist():
-            starts[end].append(end - length)
+        ends = np.flatnonzero(np.isin(positions - length, positions, kind="table"))
+        for end, start in zip(ends.tolist(), np.searchsorted(positions, positions[ends] - length).tolist()):
+            starts[end] += (start,)
     return starts
 
 
+def _merged(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The union of two rising arrays. Merging them is many times faster than the hashing in ``np.union1d``."""
+    both = np.sort(np.concatenate([first, second]), kind="stable")
+    return both[run_offsets(both)[:-1]]
+
+
 def _stretches(rows: Iterable[tuple], limit: int) -> Iterator[tuple[list[int | None], list[str]]]:
     doc_ids, texts, size = [], [], 0
     for _, doc_id, text in rows:
@@ -149,7 +158,7 @@ def _stretches(rows: Iterable[tuple], limit: int) -> Iterator[tuple[list[int | N
 
 def _allowed_cuts(doc_offsets: np.ndarray, sentence_ends: np.ndarray, packing: Packing) -> tuple[list[int], list[int]]:
     """The positions at which a sequence may end, and their penalties."""
-    boundaries = np.union1d(doc_offsets, sentence_ends)
+    boundaries = _merged(doc_offsets, sentence_ends)
     step = max(1, packing.window // 16)
     n_forced = (np.diff(boundaries) - 1) // step
     forced = np.repeat(boundaries[:-1], n_forced) + step * ranges(np.ones_like(n_forced), n_forced)
@@ -169,7 +178,7 @@ def _pieces(doc_ids: list[int | None], tokens: Tokens, packing: Packing, first_s
     positions, penalties = _allowed_cuts(doc_offsets, inner_ends, packing)
     cuts = np.array(cheapest_cuts(positions, penalties, packing.window, packing.short_lengths))
 
-    edges = np.union1d(cuts, doc_offsets)
+    edges = _merged(cuts, doc_offsets)
     starts = edges[:-1]
     documents, sequences = (np.searchsorted(offsets, starts, "right") - 1 for offsets in (doc_offsets, cuts))
     return pa.record_batch(

@@ -6,7 +6,8 @@ import os
 import re
 from array import array
 from dataclasses import dataclass
-from itertools import batched, chain
+from itertools import batched, chain, product
+from string import ascii_letters, ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ SENTENCE_END = "[.!?…。！？][\"'”’»)\\]]*"
 MAX_REMEMBERED_BYTES = 2**26
 _WORDS_AT_ONCE = 256
 _SPACING_PROBE = " One  two,\nthree's\t4 5.\r\nÉnd a\x0bb\x0cc "
+_CLOSING_MARKS = ".,;:!?"
 
 # No word holds a line break, so as a token of its own it parts the words that are encoded in one call.
 _SEPARATOR = "\n"
@@ -39,7 +41,9 @@ class TextEncoder:
     """A tokenizer of the ``tokenizers`` library, applied without special tokens, truncation or padding.
 
     One that drops white space gives a word the same ids wherever it stands. Each distinct word is then encoded
-    once, and words are remembered up to ``MAX_REMEMBERED_BYTES``, which saves most of the time.
+    once, and words are remembered up to ``MAX_REMEMBERED_BYTES``, which saves most of the time. If it also parts a
+    word from its closing mark, "end", "end," and "end." count as one word. If it does nothing to a word of ASCII
+    letters but lower its case, such words go straight to its model.
     """
 
     def __init__(self, definition: str):
@@ -48,8 +52,11 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
         self._drops_white_space = self._ids(_SPACING_PROBE) == list(chain(*map(self._ids, _SPACING_PROBE.split())))
+        self._loose_marks = "".join(filter(self._stands_alone, _CLOSING_MARKS))
+        self._model_alone = Tokenizer(self._tokenizer.model) if self._only_lowers_letters() else None
         if self._drops_white_space:
-            self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+            for tokenizer in filter(None, (self._tokenizer, self._model_alone)):
+                tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
 
     def encode(self, texts: list[str]) -> Tokens:
         """The tokens of whole texts."""
@@ -59,8 +66,10 @@ class TextEncoder:
 
     def _encode_words(self, texts: list[str]) -> Tokens:
         words = Words.of(pa.array(texts, pa.string()))
-        by_form = self._recall_or_learn(words.distinct)
-        ids, word_offsets = words.expand(by_form.flatten().to_numpy(), offsets_of(by_form.value_lengths()))
+        parts = _parted_from_marks(words.distinct, self._loose_marks, lower=self._model_alone is not None)
+        by_part = self._recall_or_learn(parts.distinct)
+        form_ids, part_offsets = parts.expand(by_part.flatten().to_numpy(), offsets_of(by_part.value_lengths()))
+        ids, word_offsets = words.expand(form_ids, part_offsets[parts.offsets])
         return Tokens(ids, word_offsets[words.offsets], word_offsets[1:][words.matching(f"{SENTENCE_END}$")])
 
     def _recall_or_learn(self, forms: pa.Array) -> pa.ListArray:
@@ -68,15 +77,15 @@ class TextEncoder:
         places = pc.index_in(self._known_words, forms).fill_null(-1).to_numpy()
         rows = np.full(len(forms), -1)
         rows[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = forms.filter(rows < 0)
-        rows[rows < 0] = len(self._known_words) + np.arange(len(new))
-
-        texts = (_SEPARATOR.join([*some, ""]) for some in batched(new.to_numpy(zero_copy_only=False), _WORDS_AT_ONCE))
-        parted = np.fromiter(chain.from_iterable(map(self._ids, texts)), np.uint32)
-        ends = np.flatnonzero(parted == self._tokenizer.token_to_id(_SEPARATOR))
-        learned = pa.ListArray.from_arrays(offsets_of(np.diff(ends, prepend=-1) - 1), np.delete(parted, ends))
-
-        words, ids = pa.concat_arrays([self._known_words, new]), pa.concat_arrays([self._known_ids, learned])
+        plain = pc.ascii_is_alpha(forms).to_numpy(zero_copy_only=False) & (self._model_alone is not None)
+        words, ids = [self._known_words], [self._known_ids]
+        for new, tokenizer in (((rows < 0) & plain, self._model_alone), ((rows < 0) & ~plain, self._tokenizer)):
+            if new.any():
+                rows[new] = sum(map(len, words)) + np.arange(new.sum())
+                words.append(forms.filter(new))
+                ids.append(_ids_of_words(tokenizer, words[-1]))
+
+        words, ids = pa.concat_arrays(words), pa.concat_arrays(ids)
         if words.nbytes + ids.nbytes <= MAX_REMEMBERED_BYTES:
             self._known_words, self._known_ids = words, ids
         return ids.take(rows)
@@ -91,5 +100,52 @@ class TextEncoder:
             offsets.append(len(ids))
         return Tokens(np.array(ids, np.uint32), np.array(offsets), np.concatenate(sentence_ends))
 
+    def _stands_alone(self, mark: str) -> bool:
+        """Whether the model gets the same pieces with and without a space between a small letter and this mark."""
+        if any(mark in token for token in self._added_tokens()):
+            return False
+        words = map("".join, product(("", "Wor", "it'", "4", f"a{mark}"), ascii_lowercase))
+        return all(self._pieces(word + mark) == self._pieces(word) + self._pieces(mark) for word in words)
+
+    def _only_lowers_letters(self) -> bool:
+        """Whether the model gets a word of ASCII letters in one piece, in lower case."""
+        if any(map(str.isalpha, self._added_tokens())):
+            return False
+        return all(self._pieces(word) == [word.lower()] for word in (*ascii_letters, ascii_letters * 100))
+
+    def _added_tokens(self) -> list[str]:
+        return [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+
+    def _pieces(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = text if normalizer is None else normalizer.normalize_str(text)
+        return [normal] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(normal)]
+
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _ids_of_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    texts = (_SEPARATOR.join([*some, ""]) for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_AT_ONCE))
+    encoded = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
+    parted = np.fromiter(chain.from_iterable(encoded), np.uint32)
+    ends = np.flatnonzero(parted == tokenizer.token_to_id(_SEPARATOR))
+    return pa.ListArray.from_arrays(offsets_of(np.diff(ends, prepend=-1) - 1), np.delete(parted, ends))
+
+
+def _parted_from_marks(forms: pa.Array, marks: str, lower: bool) -> Words:
+    """Each form as a text of one word, or of two if it ends in a small ASCII letter and one of the marks.
+
+    With ``lower``, words of ASCII letters alone are put in lower case.
+    """
+    starts = offsets_of(pc.binary_length(forms))
+    spelled = pc.binary_join(pa.ListArray.from_arrays([0, len(forms)], forms), "")[0].as_buffer()
+    letters, parted = np.frombuffer(spelled, np.uint8), np.diff(starts) > 1
+    last = starts[1:][parted] - 1
+    parted[parted] = np.isin(letters[last], [*marks.encode()]) & np.isin(letters[last - 1], [*ascii_lowercase.encode()])
+    edges = np.insert(starts, np.flatnonzero(parted) + 1, starts[1:][parted] - 1).astype(np.int32)
+    parts = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), spelled)
+    if lower:
+        parts = pc.if_else(pc.ascii_is_alpha(parts), pc.ascii_lower(parts), parts)
+    encoded = parts.dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets_of(1 + parted))
