@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 
 from scoreloom import loans
@@ -50,6 +51,28 @@ def test_packed_boosting_gives_the_model_of_mllib(spark, packing, monkeypatch, n
     assert (scored["first"] - scored["second"]).abs().max() < 1e-10
 
 
+@pytest.mark.parametrize("depth", [1, 5])
+def test_packed_boosting_gives_the_model_of_mllib_where_leaves_close_early(spark, packing, depth):
+    estimator = fitting.gradient_boosting(3, depth).setMinInstancesPerNode(120)
+    plain, grown = (fit(applications(own, 3_000), estimator) for own in (spark, packing))
+    scored = probabilities(applications(spark, 3_000), plain, grown)
+    assert (scored["first"] - scored["second"]).abs().max() < 1e-10
+
+
+def test_below_the_root_boosting_adds_up_at_most_half_of_the_rows(packing, monkeypatch):
+    results = []
+    for name in ("reduce", "treeReduce"):
+
+        def recorded(*arguments, job=getattr(RDD, name)):
+            results.append(job(*arguments))
+            return results[-1]
+
+        monkeypatch.setattr(RDD, name, recorded)
+    fit(applications(packing, 2_000), fitting.gradient_boosting(trees=1, depth=3))
+    root, second, third = (sums[0, 0].sum() for sums in results if isinstance(sums, np.ndarray))
+    assert root == 2_000 and max(second, third) <= 1_000
+
+
 def test_a_packed_forest_agrees_with_that_of_mllib(spark, packing):
     plain, grown = (fit(applications(own, 20_000), fitting.random_forest(60, 6)) for own in (spark, packing))
     scored = probabilities(applications(spark, 5_000), plain, grown)
